@@ -12,6 +12,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = (
     "vigilist.plans.sync",
+    "vigilist.plans.impact",
+    "vigilist.plans.quality",
+    "vigilist.plans.screening",
+    "vigilist.plans.networks",
+    "vigilist.plans.learning",
+    "vigilist.streaming",
 )
 
 

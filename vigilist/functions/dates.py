@@ -32,6 +32,11 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
+def as_instant(time_utc: ColumnOrName) -> Column:
+    """A zone-less UTC timestamp as a point in time, which is what watermarks need."""
+    return F.timestamp_micros(micros_between(moment(_EPOCH), time_utc))
+
+
 def time_slot(time: ColumnOrName, width: timedelta) -> Column:
     """The number of the fixed-width slot that holds the time; neighbouring slots differ by one."""
     elapsed, size = micros_between(moment(_EPOCH), time), F.lit(micros(width))

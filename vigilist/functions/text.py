@@ -94,6 +94,11 @@ def parse_integer(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(r"\A *[+-]?[0-9]+ *\z"), F.trim(text).try_cast("bigint"))
 
 
+def is_other_script(text: ColumnOrName) -> Column:
+    """Whether the text has a letter of any script but Latin."""
+    return as_column(text).rlike(r"[\p{L}&&[^\p{IsLatin}\p{IsCommon}]]")
+
+
 def strip_accents(text: ColumnOrName) -> Column:
     """Replace accented Latin letters by their base letters."""
     latin_letters = map(chr, range(0x00C0, 0x0250))

@@ -73,3 +73,16 @@ def join_on_any_key(left: DataFrame, right: DataFrame, key_pairs: KeyPairs, keep
     if keep_unmatched:
         parts.append(lacking_any_key(left, right, key_pairs))
     return union_all(parts)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, lane_size: int = 1000) -> DataFrame:
+    """An inner join for keys that may repeat often on both sides.
+
+    Spark judges skew by a join's input and so misses a key whose *output* is huge. Here each key's
+    right rows are dealt into lanes of about ``lane_size``, and every left row visits every lane.
+    """
+    lanes = right.groupBy(key).agg(F.ceil(F.count("*") / lane_size).alias("_lanes"))
+    dealt = skew_join(right, lanes, [key]).withColumn("_lane", F.pmod(F.xxhash64(*right.columns), "_lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    visiting = skew_join(left, lanes, [key]).withColumn("_lane", every_lane)
+    return visiting.join(dealt, [key, "_lane"]).drop("_lane", "_lanes")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName, as_column
@@ -21,25 +21,43 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
+def _slotted(rows: DataFrame) -> DataFrame:
+    """Let each partition count its own rows."""
+    return rows.withColumns({_SLICE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()})
+
+
+def _position_among_slotted(rows: DataFrame) -> tuple[Column, int]:
+    """Join the partitions' counts up: each slotted row's position from 0, and how many there are.
+
+    Only one row per partition is fetched, and the rows themselves stay where they are.
+    """
+    slices = rows.where(F.isnotnull(_SLICE)).groupBy(_SLICE).agg(F.min(_SLOT), F.count("*")).collect()
+    offsets = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
+    total = 0
+    for index, first_slot, size in sorted(slices):
+        offsets[index] = total - first_slot
+        total += size
+    return F.col(_SLOT) + F.get(F.lit(offsets), F.col(_SLICE)), total
+
+
+def with_positions(stored_rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Number the rows of a plain file scan from 0 in their stored order, and count them."""
+    slotted = _slotted(stored_rows)
+    position, total = _position_among_slotted(slotted)
+    return slotted.withColumn(column, position).drop(_SLICE, _SLOT), total
+
+
 def append_numbered(
     kept: DataFrame, new: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """``kept`` as it is, plus ``new`` with the ids ``after + 1``, ``after + 2``, ... in the given order.
 
-    The new rows are sorted into range slices that each count their own rows. The result is pinned,
-    so a retry cannot renumber it, and only one count per slice is needed to join the slices up.
+    The new rows are sorted into range partitions, not into one. The result is pinned, so it can be
+    read any number of times without being renumbered.
     """
-    slotted = new.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()})
-    rows = pin(union_all([kept, slotted]))
-    slices = rows.where(F.isnotnull(_SLICE)).groupBy(_SLICE).agg(F.min(_SLOT), F.count("*")).collect()
-
-    offsets = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
-    next_id = after + 1
-    for index, first_slot, size in sorted(slices):
-        offsets[index] = next_id - first_slot
-        next_id += size
-    new_id = F.col(_SLOT) + F.get(F.lit(offsets), F.col(_SLICE))
-    return rows.withColumn(id_column, F.coalesce(new_id, id_column)).drop(_SLICE, _SLOT)
+    rows = pin(union_all([kept, _slotted(new.orderBy(*order))]))
+    position, _ = _position_among_slotted(rows)
+    return rows.withColumn(id_column, F.coalesce(position + 1 + after, id_column)).drop(_SLICE, _SLOT)
 
 
 def assign_ids(rows: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -119,15 +119,20 @@ def _rules(
     )
 
 
+def main_detail_values() -> dict[str, Column]:
+    """The main list's detail columns and the snapshot values they take. ``state`` holds the city."""
+    copied = ("address", "country", "id_type", "id_number", "dob", "gender")
+    return {**{column: incoming(column) for column in copied}, "state": F.coalesce(incoming("city"), F.lit(""))}
+
+
 def main_rules(stamp: RunStamp) -> MergeRules:
     """New main entries carry deletion stamps, and local time in ``updated_at_utc``.
 
     Existing entries were written that way, so new ones follow suit; the first update clears both.
     """
-    copied = ("address", "country", "id_type", "id_number", "dob", "gender")
     return _rules(
         stamp,
-        details={**{column: incoming(column) for column in copied}, "state": F.coalesce(incoming("city"), F.lit(""))},
+        details=main_detail_values(),
         insert_only={
             **dict.fromkeys(("deleted_by", "del_approved_by"), F.lit(stamp.actor)),
             **dict.fromkeys(("deleted_at", "del_approved_at", "updated_at_utc"), stamp.local()),
