@@ -18,6 +18,7 @@ AREAS = (
     "vigilist.plans.networks",
     "vigilist.plans.learning",
     "vigilist.streaming",
+    "vigilist.plans.steps",
 )
 
 

@@ -39,7 +39,7 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
 
 
 def string_rollup(rows: DataFrame, key: str, value: str, limit: int, separator: str = ";") -> DataFrame:
-    """Join each key's non-null values, sorted, into one text, where that stays below a length limit.
+    """Join each non-null key's non-null values, sorted, into one text, where that stays below a length limit.
 
     Returns the key, ``value_count``, ``full_length`` (of the whole text without trailing spaces)
     and ``text``, which is null if there is no value or ``full_length`` reaches the limit. The

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.plans.impact import changes, masks
 from vigilist.plans.sync.candidates import main_candidates
-from vigilist.plans.sync.details import entity_profiles, main_details
+from vigilist.plans.sync.details import main_snapshot
 from vigilist.plans.sync.queries import main_changes
 from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder
@@ -20,9 +20,7 @@ def strength_mask_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, where main entries differ from the feed, and whether the sync will repair it."""
     tables = TableFolder(spark, data_dir)
-    settings = read_settings(tables["sync_settings"])
-    candidates = main_candidates(tables["feed_names"], settings.strength_mask)
-    details = main_details(candidates, entity_profiles(tables, settings.id_code))
+    details = main_snapshot(tables, read_settings(tables["sync_settings"]))
     return changes.entry_field_diffs(details, MAIN.entries_in(tables["list_entries"]), MAIN.feed_group)
 
 

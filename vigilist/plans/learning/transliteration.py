@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.flags import shares_bits
-from vigilist.functions.text import ColumnOrName, is_one_of, is_other_script, strip_accents
+from vigilist.functions.text import ColumnOrName, is_other_script, strip_accents
 from vigilist.operators.grouping import most_frequent
 from vigilist.operators.joins import having_partner, skew_join
 from vigilist.operators.similarity import edit_distance_pairs
 from vigilist.plans.screening.coverage import party_totals
-from vigilist.plans.sync.candidates import ORIGINAL_SCRIPT, PRIMARY_NAME
+from vigilist.plans.sync.candidates import PRIMARY_NAME, is_original_script
 from vigilist.plans.sync.staging import is_valid_name
 from vigilist.sources.scratch import pin
 
@@ -32,7 +32,7 @@ def plain(text: ColumnOrName) -> Column:
 def example_pairs(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """The distinct pairs of an original-script alias, ``foreign``, and its entity's usual ``latin`` name."""
     names = names.where(is_valid_name())
-    script_aliases = aliases.where(is_one_of("subtype", ORIGINAL_SCRIPT))
+    script_aliases = aliases.where(is_original_script())
     foreign = having_partner(names.where(is_other_script("name")), script_aliases, ["entity_id", "alt_id"])
     primary = names.where(shares_bits("name_bits", PRIMARY_NAME) & ~is_other_script("name"))
     latin = most_frequent(primary, ["entity_id"], "name").select("entity_id", plain("name").alias("latin"))

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.plans.screening import coverage, estimates, links, outcomes, resends, rules, search, transfers
-from vigilist.plans.sync.queries import RUN_TIME, main_changes
+from vigilist.plans.sync.queries import main_changes
+from vigilist.plans.sync.trial import RUN_TIME
 from vigilist.sources.tables import read_table, read_tables
 
 HITS_SINCE = datetime(2026, 6, 15)

@@ -60,10 +60,14 @@ def is_in_category(categories: Sequence[str]) -> Column:
     return is_live() & is_one_of("category", *categories)
 
 
+def is_original_script() -> Column:
+    """Whether a ``feed_aliases`` row describes a name in its original script; never null."""
+    return is_one_of("subtype", ORIGINAL_SCRIPT).eqNullSafe(True)
+
+
 def original_script_aliases(aliases: DataFrame) -> DataFrame:
     """The (entity_id, alt_id) pairs that are described as original-script names and as nothing else."""
-    is_original_script = F.coalesce(is_one_of("subtype", ORIGINAL_SCRIPT), F.lit(False))
-    described = aliases.groupBy("entity_id", "alt_id").agg(F.bool_and(is_original_script).alias("only_script"))
+    described = aliases.groupBy("entity_id", "alt_id").agg(F.bool_and(is_original_script()).alias("only_script"))
     return described.where("only_script").drop("only_script")
 
 

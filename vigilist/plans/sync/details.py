@@ -17,8 +17,10 @@ from vigilist.functions.text import (
 from vigilist.operators.grouping import string_rollup
 from vigilist.operators.joins import skew_join, union_all
 from vigilist.operators.sequences import assign_ids, highest_id
+from vigilist.plans.sync.candidates import main_candidates
 from vigilist.plans.sync.staging import ADDRESS_WIDTH, ID_NUMBER_WIDTH, PLACE_WIDTH
 from vigilist.sources.scratch import pin
+from vigilist.sources.settings import Settings
 from vigilist.sources.tables import Tables
 
 GENDER_CODES = {"Male": "M", "Female": "F"}
@@ -29,11 +31,15 @@ def is_birth_date() -> Column:
     return is_one_of("date_type", "Date of Birth")
 
 
+def listed_gender() -> Column:
+    """An aggregate of an entity's rows: 'F' if one says so, else 'M' if one says so, else null."""
+    return F.min(map_values("gender", GENDER_CODES))
+
+
 def entity_profiles(tables: Tables, id_code: str | None) -> DataFrame:
     """Per entity its first live address, identifier and birth date, and its gender, in list form.
 
     The four tables are stacked and reduced by one aggregation instead of being joined one by one.
-    Where an entity's rows disagree on the gender, 'F' wins.
     """
 
     def part(rows: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -49,7 +55,7 @@ def entity_profiles(tables: Tables, id_code: str | None) -> DataFrame:
     )
     firsts = stacked.groupBy("entity_id").agg(
         *[F.min(name).alias(name) for name in ("place", "paper", "birth")],
-        F.min(map_values("gender", GENDER_CODES)).alias("gender"),
+        listed_gender().alias("gender"),
     )
     return firsts.select(
         "entity_id",
@@ -63,14 +69,15 @@ def entity_profiles(tables: Tables, id_code: str | None) -> DataFrame:
     )
 
 
-def main_details(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+def main_snapshot(tables: Tables, settings: Settings) -> DataFrame:
     """Each main candidate with its entity's profile; the profile columns are null if there is none."""
-    return skew_join(candidates, profiles, ["entity_id"], "left")
+    candidates = main_candidates(tables["feed_names"], settings.strength_mask)
+    return skew_join(candidates, entity_profiles(tables, settings.id_code), ["entity_id"], "left")
 
 
 def reference_rollup(references: DataFrame, notice: str = OVERFLOW_NOTICE) -> DataFrame:
     """Per entity the titles of the official lists naming it as one text, or a notice if that is too long."""
-    rolled = string_rollup(references.where(F.isnotnull("entity_id")), "entity_id", "list_ref", ADDRESS_WIDTH)
+    rolled = string_rollup(references, "entity_id", "list_ref", ADDRESS_WIDTH)
     return rolled.select(
         "entity_id",
         F.col("value_count").alias("ref_count"),

@@ -21,6 +21,7 @@ from vigilist.operators.merge import (
     snapshot_merge,
 )
 from vigilist.operators.sequences import highest_id
+from vigilist.plans.sync.staging import MAIN_SNAPSHOT, OWNERSHIP_SNAPSHOT, conform
 
 MERGE_KEYS = ("group_id", "ref_key", "name_key")
 OWNERSHIP_SOURCE = "Sanctions Control Ownership"
@@ -165,13 +166,15 @@ def merge_main(details: DataFrame, entries: DataFrame, groups: Sequence[int], st
     """Merge the main details into each of the groups. New ids follow the whole list's highest."""
     new_ids = NewIds(highest_id(entries, "entry_id"), ["group_id", F.col("ref_key").cast("bigint"), "name_key"])
     target = with_entry_keys(entries.where(in_groups(groups)))
-    return snapshot_merge(_offered_to(details, groups), target, main_rules(stamp), new_ids)
+    snapshot = _offered_to(conform(details, MAIN_SNAPSHOT), groups)
+    return snapshot_merge(snapshot, target, main_rules(stamp), new_ids)
 
 
 def merge_ownership(details: DataFrame, entries: DataFrame, group_id: int, stamp: RunStamp) -> Merge:
     """Merge the ownership details, which bring their own ids, into one group."""
     target = with_entry_keys(entries.where(in_groups([group_id])))
-    return snapshot_merge(_offered_to(details, [group_id]), target, ownership_rules(stamp))
+    snapshot = _offered_to(conform(details, OWNERSHIP_SNAPSHOT), [group_id])
+    return snapshot_merge(snapshot, target, ownership_rules(stamp))
 
 
 def list_update(merge: Merge, entries: DataFrame, groups: Sequence[int], stamp: RunStamp) -> ListUpdate:

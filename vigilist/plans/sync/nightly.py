@@ -13,8 +13,8 @@ from vigilist.functions.flags import is_active
 from vigilist.operators.joins import union_all
 from vigilist.operators.merge import ADDED, REMOVED, UPDATED
 from vigilist.plans.sync import staging
-from vigilist.plans.sync.candidates import OWNERSHIP_CATEGORIES, main_candidates, ownership_candidates
-from vigilist.plans.sync.details import entity_profiles, main_details, ownership_details
+from vigilist.plans.sync.candidates import OWNERSHIP_CATEGORIES, ownership_candidates
+from vigilist.plans.sync.details import main_snapshot, ownership_details
 from vigilist.plans.sync.merging import ListUpdate, RunStamp, in_groups, list_update, merge_main, merge_ownership
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.settings import Settings, read_settings
@@ -82,8 +82,7 @@ def sync_main_list(tables: Tables, settings: Settings, store: ListStore, job: Sy
 
     def merge() -> ListUpdate:
         entries, groups = store.entries(), job.groups_of(MAIN)
-        candidates = main_candidates(tables["feed_names"], settings.strength_mask)
-        details = main_details(candidates, entity_profiles(tables, settings.id_code))
+        details = main_snapshot(tables, settings)
         return list_update(merge_main(details, entries, groups, job.stamp), entries, groups, job.stamp)
 
     return _store_run(store, job, staging.find_violations(tables), merge)

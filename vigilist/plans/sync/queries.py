@@ -16,14 +16,13 @@ from vigilist.operators.joins import union_all
 from vigilist.plans.sync import candidates, details, history, merging, nightly, staging
 from vigilist.plans.sync.merging import RunStamp
 from vigilist.plans.sync.nightly import SyncJob
+from vigilist.plans.sync.trial import RUN_TIME, TRIAL_JOB, main_trial, ownership_trial
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.scratch import scratch_path
-from vigilist.sources.settings import Settings, read_settings
+from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder, Tables, read_table
 from vigilist.sources.watchlists import MAIN, OWNERSHIP
 
-RUN_TIME = datetime(2026, 7, 1)
-TRIAL_JOB = SyncJob(RunStamp(RUN_TIME))
 MONTH_END_RUNS = (datetime(2026, 4, 30, 15), datetime(2026, 5, 31, 15), datetime(2026, 6, 30, 15))
 
 
@@ -31,25 +30,18 @@ def _set_aside(spark: SparkSession, tables: Tables, limits: tuple[staging.Limit,
     return staging.quarantine(staging.find_violations(tables, limits), scratch_path(spark, "quarantine"))
 
 
-def _main_trial(spark: SparkSession, data_dir: str) -> tuple[Tables, Settings, ListStore]:
-    tables = TableFolder(spark, data_dir).verified([*nightly.MAIN_INPUTS, "list_entries"])
-    settings = read_settings(tables["sync_settings"])
-    return tables, settings, nightly.open_store(spark, scratch_path(spark, "lists"), MAIN, tables["list_entries"])
-
-
 def _synced_main(spark: SparkSession, data_dir: str, job: SyncJob = TRIAL_JOB) -> tuple[ListStore, str]:
-    tables, settings, store = _main_trial(spark, data_dir)
+    tables, settings, store = main_trial(spark, data_dir)
     return store, nightly.sync_main_list(tables, settings, store, job)
 
 
 def _backfilled_main(spark: SparkSession, data_dir: str) -> tuple[ListStore, dict[datetime, str]]:
-    tables, settings, store = _main_trial(spark, data_dir)
+    tables, settings, store = main_trial(spark, data_dir)
     return store, history.backfill(tables, settings, store, TRIAL_JOB, MONTH_END_RUNS)
 
 
 def _synced_ownership(spark: SparkSession, data_dir: str) -> tuple[ListStore, str]:
-    tables = TableFolder(spark, data_dir).verified([*nightly.OWNERSHIP_INPUTS, "list_entries"])
-    store = nightly.open_store(spark, scratch_path(spark, "lists"), OWNERSHIP, tables["list_entries"])
+    tables, store = ownership_trial(spark, data_dir)
     return store, nightly.sync_ownership_list(tables, store, TRIAL_JOB)
 
 
@@ -86,8 +78,7 @@ def main_details(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     settings = read_settings(tables["sync_settings"])
     _set_aside(spark, tables, staging.ALL_LIMITS)
-    names = candidates.main_candidates(tables["feed_names"], settings.strength_mask)
-    return details.main_details(names, details.entity_profiles(tables, settings.id_code))
+    return details.main_snapshot(tables, settings)
 
 
 def main_changes(spark: SparkSession, data_dir: str, group_id: int = MAIN.feed_group) -> DataFrame:

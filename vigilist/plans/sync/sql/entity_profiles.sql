@@ -1,18 +1,14 @@
--- The details that the main list shows for each entity that has a name.
--- uses: partial_date_keys
+-- The details that the main list shows for each entity.
+-- uses: partial_date_keys, configured_id_code
 SELECT entity_id,
        CASE WHEN length(place.address) <= 400 THEN place.address END AS address,
        place.city[:100] AS city,
        place.country[:100] AS country,
-       CASE WHEN rtrim(paper.id_type, ' ') <> '' THEN (
-           SELECT min(setting_key)[:2]
-           FROM sync_settings
-           WHERE lower(rtrim(module, ' ')) = 'id_method' AND lower(rtrim(setting_value, ' ')) = 'y'
-       ) END AS id_type,
+       CASE WHEN rtrim(paper.id_type, ' ') <> '' THEN (SELECT id_code FROM configured_id_code) END AS id_type,
        paper.id_number[:44] AS id_number,
        birth.date_key AS dob,
        CASE WHEN person.female THEN 'F' WHEN person.male THEN 'M' END AS gender
-FROM (SELECT DISTINCT entity_id FROM feed_names)
+FROM (SELECT entity_id FROM feed_names UNION SELECT entity_id FROM feed_entities)
 LEFT JOIN (SELECT DISTINCT ON (entity_id) * FROM feed_addresses WHERE deleted = 0 ORDER BY row_id) place
     USING (entity_id)
 LEFT JOIN (SELECT DISTINCT ON (entity_id) * FROM feed_identifiers WHERE deleted = 0 ORDER BY row_id) paper

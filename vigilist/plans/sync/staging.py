@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vigilist.functions.dates import DATE_KEY_WIDTH
 from vigilist.functions.text import any_of
 from vigilist.operators.joins import union_all
+from vigilist.sources.settings import ID_CODE_WIDTH
 from vigilist.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -100,3 +101,45 @@ def quarantine(violations: DataFrame, path: str, strict: bool = False) -> DataFr
         raise StagingError(report)
     logger.log(logging.WARNING if any(found.values()) else logging.INFO, report)
     return violations.sparkSession.read.schema(violations.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class StagedColumn:
+    name: str
+    data_type: str = "string"
+    width: int | None = None
+    required: bool = False
+
+
+# The shape in which a snapshot enters the merge of the main list.
+MAIN_SNAPSHOT = (
+    StagedColumn("entity_id", "bigint", required=True),
+    StagedColumn("name", width=NAME_WIDTH, required=True),
+    StagedColumn("version", width=VERSION_WIDTH, required=True),
+    StagedColumn("address", width=ADDRESS_WIDTH),
+    StagedColumn("city", width=PLACE_WIDTH),
+    StagedColumn("country", width=PLACE_WIDTH),
+    StagedColumn("id_type", width=ID_CODE_WIDTH),
+    StagedColumn("id_number", width=ID_NUMBER_WIDTH),
+    StagedColumn("dob", width=DATE_KEY_WIDTH),
+    StagedColumn("gender"),
+)
+OWNERSHIP_SNAPSHOT = (*MAIN_SNAPSHOT[:4], StagedColumn("entry_id", "bigint", required=True))
+
+
+def conform(rows: DataFrame, shape: Iterable[StagedColumn]) -> DataFrame:
+    """Bring rows into a shape; a column they lack is null.
+
+    Computing the result fails on a null in a required column and on text wider than its column. This
+    guards the lists against snapshots that were not built by the stages of this package.
+    """
+    present = set(rows.columns)
+    columns = []
+    for column in shape:
+        value = (F.col(column.name) if column.name in present else F.lit(None)).cast(column.data_type)
+        faults = [value.isNull()] if column.required else []
+        faults += [F.length(value) > column.width] if column.width else []
+        if faults:
+            value = F.when(any_of(faults), F.raise_error(f"{column.name} is missing or too long")).otherwise(value)
+        columns.append(value.alias(column.name))
+    return rows.select(*columns)

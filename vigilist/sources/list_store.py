@@ -86,6 +86,15 @@ class ListStore:
         """Make the run's list current and its audit rows part of the log, in one step."""
         self._commits.commit({"runs": [asdict(stored) for stored in [*self.runs, run]]})
 
+    def adopt(self, entries: DataFrame, at_utc: datetime) -> None:
+        """Take over a list that was kept elsewhere, unchanged and with an empty log, as the first run."""
+        if self.runs:
+            raise ValueError(f"the {self.watchlist.name} list is already stored")
+        run = self.begin("adopted", at_utc)
+        self.write_entries(run, entries)
+        self.write_log(run, empty_table(self.spark, self.watchlist.log_schema))
+        self.commit(run)
+
     def _initial_entries(self) -> DataFrame:
         return empty_table(self.spark, self.watchlist.entry_schema) if self._initial is None else self._initial
 
