@@ -3,13 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilist.functions.text import any_of
+
 KeyPairs = Sequence[tuple[str, str]]
 
 _KEY_HASH = "_key_hash"
 
+# Bounds the broadcast list of salted keys. A key beyond it has under a thousandth of the rows and joins unsalted.
+_MAX_HOT_KEYS = 1000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
@@ -49,6 +54,43 @@ def flag_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return skew_join(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def full_join_to_unique(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], row_id: str, lane_size: int = 200_000
+) -> DataFrame:
+    """A full outer join with a side that must hold each key once; computing it fails otherwise.
+
+    Spark cannot split the partitions of a full outer join, so the keys that ``rows`` holds more than
+    ``lane_size`` times, null ones included, are salted: their rows are dealt into lanes by ``row_id``,
+    and their partner is copied into each lane. The uniqueness check shares the join's shuffle and sort.
+    """
+    key, lanes = F.struct(*keys).alias("_key"), F.coalesce("_lanes", F.lit(1))
+    hot_keys = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / lane_size).alias("_lanes"))
+        .where(lanes > 1)
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(_MAX_HOT_KEYS)
+        .select(key, "_lanes")
+    )
+
+    def with_lanes(side: DataFrame) -> DataFrame:
+        return side.select("*", key).join(F.broadcast(hot_keys), "_key", "left").drop("_key")
+
+    dealt = with_lanes(rows).withColumns({"_lane": F.pmod(F.xxhash64(row_id), lanes), "_dealt": F.lit(True)})
+    can_match = ~any_of(map(F.isnull, keys))
+    complaint = F.concat(F.lit("a key that must be unique occurs twice: "), F.to_json(F.struct(*keys)))
+    copied = (
+        with_lanes(unique)
+        .withColumn("_lanes", F.when(can_match, F.col("_lanes")))
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("_holders", F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy("_lane")))
+        .where(F.when(F.col("_holders") > 1, F.raise_error(complaint)).otherwise(True))
+    )
+    # A hot key is known to have rows, so a copy that finds its lane empty is not an unmatched row.
+    joined = dealt.drop("_lanes").join(copied, [*keys, "_lane"], "full").where(F.col("_dealt") | F.isnull("_lanes"))
+    return joined.drop("_lane", "_lanes", "_dealt", "_holders")
+
+
 def lacking_any_key(left: DataFrame, right: DataFrame, key_pairs: KeyPairs) -> DataFrame:
     """The left rows that no right row matches on any of the (left column, right column) pairs."""
     for left_key, right_key in key_pairs:

@@ -18,15 +18,14 @@ complete: whatever it lacks is soft-deleted.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.flags import is_active, is_deleted
 from vigilist.functions.text import ColumnOrName, fold
-from vigilist.operators.joins import skew_join, union_all
-from vigilist.operators.sequences import append_numbered
+from vigilist.operators.joins import full_join_to_unique, union_all
+from vigilist.operators.sequences import number_rows
 from vigilist.sources.scratch import pin
 
 INSERT, UPDATE, REACTIVATE, SOFT_DELETE = "insert", "update", "reactivate", "soft_delete"
@@ -65,38 +64,17 @@ def action_for_target_row(in_snapshot: Column, snapshot_version: Column) -> Colu
     )
 
 
-class Reconciliation(NamedTuple):
-    """Both parts have the keys, the snapshot row as the struct ``incoming``, and ``action``."""
+def reconcile(snapshot: DataFrame, target: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Every target row and every snapshot row that the target lacks, each with its ``action``.
 
-    existing: DataFrame
-    new: DataFrame
-
-
-def reconcile(snapshot: DataFrame, target: DataFrame, keys: Sequence[str]) -> Reconciliation:
-    """Judge every target row and find the snapshot rows that the target lacks.
-
-    The snapshot must hold each key once. This is a full outer join taken apart into a left and an
-    anti join, because Spark cannot split the hot or null keys of a full outer join.
+    The snapshot's row is attached as the struct ``incoming``. Computing the result fails if the
+    snapshot holds a key twice, since a target row could then be changed in two ways.
     """
     values = [column for column in snapshot.columns if column not in keys]
     offered = snapshot.select(*keys, F.struct(*values).alias("incoming"))
-    action = action_for_target_row(F.isnotnull("incoming"), incoming("version"))
-    return Reconciliation(
-        existing=skew_join(target, offered, keys, "left").withColumn("action", action),
-        new=offered.join(target.select(*keys).distinct(), list(keys), "left_anti").withColumn("action", F.lit(INSERT)),
-    )
-
-
-def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, except that computing them fails if two of them share a key."""
-    values = F.struct(*[column for column in rows.columns if column not in keys])
-    complaint = F.concat(F.lit("the snapshot holds a merge key more than once: "), F.to_json(F.struct(*keys)))
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.first(values).alias("_values"))
-        .where(F.when(F.col("_rows") > 1, F.raise_error(complaint)).otherwise(True))
-        .select(*keys, "_values.*")
-    )
+    joined = full_join_to_unique(target.withColumn("_in_target", F.lit(True)), offered, keys, id_column)
+    judged = action_for_target_row(F.isnotnull("incoming"), incoming("version"))
+    return joined.withColumn("action", F.when(F.col("_in_target"), judged).otherwise(INSERT)).drop("_in_target")
 
 
 @dataclass(frozen=True)
@@ -149,9 +127,10 @@ def snapshot_merge(snapshot: DataFrame, target: DataFrame, rules: MergeRules, ne
 
     Without ``new_ids``, ``rules.on_insert`` must supply the id of each insert.
     """
-    existing, new = reconcile(require_unique(snapshot, rules.keys), target, rules.keys)
-    inserts = new.withColumns(dict(rules.on_insert)).drop("incoming")
-    existing = existing.withColumn("incoming", F.when(is_refresh(), F.col("incoming")))
-    if new_ids is None:
-        return Merge(pin(union_all([existing, inserts])), rules)
-    return Merge(append_numbered(existing, inserts, rules.id_column, new_ids.after, new_ids.order), rules)
+    is_insert = F.col("action").eqNullSafe(INSERT)
+    judged = reconcile(snapshot, target, rules.keys, rules.id_column)
+    judged = pin(judged.withColumn("incoming", F.when(F.isnotnull("action"), F.col("incoming"))))
+    inserts = judged.where(is_insert).select(*rules.keys, "action", "incoming")
+    if new_ids:
+        inserts = number_rows(inserts, rules.id_column, new_ids.after, new_ids.order)
+    return Merge(union_all([judged.where(~is_insert), inserts.withColumns(dict(rules.on_insert))]), rules)

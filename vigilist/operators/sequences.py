@@ -27,11 +27,11 @@ def _slotted(rows: DataFrame) -> DataFrame:
 
 
 def _position_among_slotted(rows: DataFrame) -> tuple[Column, int]:
-    """Join the partitions' counts up: each slotted row's position from 0, and how many there are.
+    """Join the partitions' counts up: each row's position from 0, and how many there are.
 
     Only one row per partition is fetched, and the rows themselves stay where they are.
     """
-    slices = rows.where(F.isnotnull(_SLICE)).groupBy(_SLICE).agg(F.min(_SLOT), F.count("*")).collect()
+    slices = rows.groupBy(_SLICE).agg(F.min(_SLOT), F.count("*")).collect()
     offsets = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
     total = 0
     for index, first_slot, size in sorted(slices):
@@ -47,23 +47,21 @@ def with_positions(stored_rows: DataFrame, column: str) -> tuple[DataFrame, int]
     return slotted.withColumn(column, position).drop(_SLICE, _SLOT), total
 
 
-def append_numbered(
-    kept: DataFrame, new: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """``kept`` as it is, plus ``new`` with the ids ``after + 1``, ``after + 2``, ... in the given order.
+def number_rows(rows: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Give the rows the ids ``after + 1``, ``after + 2``, ... in the given order.
 
-    The new rows are sorted into range partitions, not into one. The result is pinned, so it can be
-    read any number of times without being renumbered.
+    The rows are sorted into range partitions, not into one. The result is pinned, so it can be read
+    any number of times without being renumbered.
     """
-    rows = pin(union_all([kept, _slotted(new.orderBy(*order))]))
-    position, _ = _position_among_slotted(rows)
-    return rows.withColumn(id_column, F.coalesce(position + 1 + after, id_column)).drop(_SLICE, _SLOT)
+    slotted = pin(_slotted(rows.orderBy(*order)))
+    position, _ = _position_among_slotted(slotted)
+    return slotted.withColumn(id_column, position + 1 + after).drop(_SLICE, _SLOT)
 
 
 def assign_ids(rows: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """Give the rows whose id is null the consecutive ids that follow ``after``; others keep theirs."""
-    waiting = F.isnull(id_column)
-    return append_numbered(rows.where(~waiting), rows.where(waiting), id_column, after, order)
+    rows, waiting = pin(rows), F.isnull(id_column)
+    return rows.where(~waiting).unionByName(number_rows(rows.where(waiting), id_column, after, order))
 
 
 def running_total(rows: DataFrame, key: str, order: Sequence[str], value: ColumnOrName, total: str) -> DataFrame:

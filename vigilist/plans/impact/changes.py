@@ -21,7 +21,7 @@ def entry_field_diffs(details: DataFrame, entries: DataFrame, group_id: int) ->
         F.struct(F.lit(field).alias("field"), F.col(field).alias("list_value"), value.alias("feed_value"))
         for field, value in main_detail_values().items()
     ]
-    matched = compare(details, entries, group_id).existing.where(F.isnotnull("incoming"))
+    matched = compare(details, entries, group_id).where(F.isnotnull("entry_id") & F.isnotnull("incoming"))
     applied = F.coalesce(is_refresh(), F.lit(False))
     compared = matched.select("entry_id", F.inline(F.array(*fields)), applied.alias("applied"))
     return compared.where(~F.col("list_value").eqNullSafe(F.col("feed_value")))
@@ -29,7 +29,7 @@ def entry_field_diffs(details: DataFrame, entries: DataFrame, group_id: int) ->
 
 def soft_delete_reasons(candidates: DataFrame, names: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:
     """Why each entry that the sync would remove has no candidate, judged against all name rows."""
-    removed = compare(candidates, entries, group_id).existing.where(F.col("action") == SOFT_DELETE)
+    removed = compare(candidates, entries, group_id).where(F.col("action") == SOFT_DELETE)
     delivered = with_feed_keys(names)
     removed = flag_partner(removed, delivered, ["ref_key"], "entity_in_feed")
     removed = flag_partner(removed, delivered, ["ref_key", "name_key"], "name_in_feed")

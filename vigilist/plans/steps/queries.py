@@ -35,7 +35,7 @@ def _main_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.main_candidates(read_table(spark, data_dir, "feed_names"), mask)
 
 
-def _main_comparison(spark: SparkSession, data_dir: str) -> merge.Reconciliation:
+def _main_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.compare(_main_candidates(spark, data_dir), _entries(spark, data_dir, MAIN), MAIN.feed_group)
 
 
@@ -203,17 +203,13 @@ def left_join_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main feed group's entries and the main candidates, with the side or sides that each is found on."""
-    existing, new = _main_comparison(spark, data_dir)
-    sides = [
-        existing.withColumn("found_in", F.when(F.isnull("incoming"), "list").otherwise("both")),
-        new.withColumn("found_in", F.lit("feed")),
-    ]
-    return joins.union_all(sides).select("ref_key", "name_key", "entry_id", "found_in")
+    side = F.when(F.isnull("incoming"), "list").when(F.isnull("entry_id"), "feed").otherwise("both")
+    return _main_comparison(spark, data_dir).select("ref_key", "name_key", "entry_id", side.alias("found_in"))
 
 
 def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main candidates that have no entry in the feed group, not even a deleted one."""
-    return _main_comparison(spark, data_dir).new.select("incoming.*")
+    return _main_comparison(spark, data_dir).where(F.col("action") == merge.INSERT).select("incoming.*")
 
 
 # Aggregations, picks and numbering
@@ -380,7 +376,7 @@ def change_image(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of changes to the main feed group by action, with the code that each is logged under."""
-    changes = joins.union_all(part.select("action") for part in _main_comparison(spark, data_dir)).dropna()
+    changes = _main_comparison(spark, data_dir).where(F.isnotnull("action"))
     return changes.groupBy("action", merge.action_code().alias("action_code")).agg(F.count("*").alias("changes"))
 
 

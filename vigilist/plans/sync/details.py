@@ -19,7 +19,6 @@ from vigilist.operators.joins import skew_join, union_all
 from vigilist.operators.sequences import assign_ids, highest_id
 from vigilist.plans.sync.candidates import main_candidates
 from vigilist.plans.sync.staging import ADDRESS_WIDTH, ID_NUMBER_WIDTH, PLACE_WIDTH
-from vigilist.sources.scratch import pin
 from vigilist.sources.settings import Settings
 from vigilist.sources.tables import Tables
 
@@ -107,7 +106,7 @@ def ownership_details(candidates: DataFrame, references: DataFrame, entries: Dat
     entry under its old one. That is where the gaps in this list's numbering come from.
     """
     titles = reference_rollup(references).select("entity_id", F.col("refs").alias("address"))
-    described = pin(with_existing_ids(skew_join(candidates, titles, ["entity_id"], "left"), entries, group_id))
+    described = with_existing_ids(skew_join(candidates, titles, ["entity_id"], "left"), entries, group_id)
     return assign_ids(
         described.withColumn("entry_id", F.col("existing_id")),
         "entry_id",

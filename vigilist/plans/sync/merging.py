@@ -10,16 +10,7 @@ from pyspark.sql import functions as F
 
 from vigilist.functions.dates import moment
 from vigilist.functions.text import fold
-from vigilist.operators.merge import (
-    Merge,
-    MergeRules,
-    NewIds,
-    Reconciliation,
-    action_code,
-    incoming,
-    reconcile,
-    snapshot_merge,
-)
+from vigilist.operators.merge import INSERT, Merge, MergeRules, NewIds, action_code, incoming, reconcile, snapshot_merge
 from vigilist.operators.sequences import highest_id
 from vigilist.plans.sync.staging import MAIN_SNAPSHOT, OWNERSHIP_SNAPSHOT, conform
 
@@ -72,21 +63,20 @@ def _offered_to(snapshot: DataFrame, groups: Sequence[int]) -> DataFrame:
     return with_feed_keys(snapshot).withColumn("group_id", each_group)
 
 
-def compare(snapshot: DataFrame, entries: DataFrame, group_id: int) -> Reconciliation:
+def compare(snapshot: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:
     """Match a snapshot with one group of a list, without changing anything."""
-    group = [group_id]
-    return reconcile(_offered_to(snapshot, group), with_entry_keys(entries.where(in_groups(group))), MERGE_KEYS)
+    target = with_entry_keys(entries.where(in_groups([group_id])))
+    return reconcile(_offered_to(snapshot, [group_id]), target, MERGE_KEYS, "entry_id")
 
 
 def preview_changes(candidates: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:
     """One row per change that syncing the group would make. An insert has no ``entry_id`` yet."""
-    existing, new = compare(candidates, entries, group_id)
-    inserts = new.withColumns({"entity_ref": F.col("ref_key"), "name": incoming("name")})
-    changes = existing.where(F.isnotnull("action")).unionByName(inserts, allowMissingColumns=True)
+    is_insert = F.col("action") == INSERT
+    changes = compare(candidates, entries, group_id).where(F.isnotnull("action"))
     return changes.select(
         "entry_id",
-        "entity_ref",
-        "name",
+        F.when(is_insert, F.col("ref_key")).otherwise(F.col("entity_ref")).alias("entity_ref"),
+        F.when(is_insert, incoming("name")).otherwise(F.col("name")).alias("name"),
         "action",
         action_code().alias("action_code"),
         F.col("version").alias("old_version"),

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilist.operators.merge import incoming
-from vigilist.operators.sequences import append_numbered, highest_id
+from vigilist.operators.joins import lacking_partner, skew_join, union_all
+from vigilist.operators.sequences import highest_id, number_rows
 from vigilist.plans.sync.candidates import main_candidates
-from vigilist.plans.sync.merging import FROM_FEED, compare, in_groups
+from vigilist.plans.sync.merging import FROM_FEED, in_groups, with_entry_keys, with_feed_keys
 from vigilist.plans.sync.staging import NAME_LIMITS, find_violations
+from vigilist.sources.scratch import pin
 from vigilist.sources.watchlists import MAIN
 from vigilist.streaming.jobs import AppendJob, UpsertJob
 
@@ -22,22 +23,25 @@ def upserted_entries(
 ) -> DataFrame:
     """The entries that some name rows add or change. A version never goes down, so order does not matter.
 
-    New ids lie above those of ``entries`` and above ``reserved_ids``.
+    New ids lie above those of ``entries`` and above ``reserved_ids``. The batch's candidates are pinned,
+    so Spark knows when they are few enough to be matched without shuffling the list.
     """
-    existing, new = compare(main_candidates(names, strength_mask), entries, group_id)
-    version = F.greatest("version", incoming("version"))
+    keys = ["ref_key", "name_key"]
+    offered = pin(with_feed_keys(main_candidates(names, strength_mask)))
+    matched = skew_join(with_entry_keys(entries), offered.select(*keys, F.col("version").alias("offered")), keys)
+
+    version = F.greatest("version", "offered")
     is_current = F.col("version").eqNullSafe(version) & F.col("del_flag").eqNullSafe("N")
-    refreshed = existing.where(F.isnotnull("incoming") & ~is_current).withColumn("version", version)
-    inserts = new.select(
-        "group_id",
+    refreshed = matched.where(~is_current).withColumn("version", version).select(*entries.columns)
+    new = lacking_partner(offered, matched, keys).select(
+        "name",
+        "version",
         F.col("ref_key").alias("entity_ref"),
-        incoming("name"),
-        incoming("version"),
+        F.lit(group_id).cast("bigint").alias("group_id"),
         F.lit(FROM_FEED).alias("entry_flag"),
     )
-    after = max(reserved_ids, highest_id(entries, "entry_id"))
-    numbered = append_numbered(refreshed.select(*entries.columns), inserts, "entry_id", after, ["entity_ref", "name"])
-    return numbered.withColumn("del_flag", F.lit("N"))
+    inserts = number_rows(new, "entry_id", max(reserved_ids, highest_id(entries, "entry_id")), ["entity_ref", "name"])
+    return union_all([refreshed, inserts]).withColumn("del_flag", F.lit("N"))
 
 
 def main_list_upsert(
