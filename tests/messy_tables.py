@@ -16,6 +16,7 @@ NAMES = [
     "Northern Grain Trading Company", "Northern Grain Trading Companyy", "northern grain trading company ltd",
     "x" * 350, "x" * 349 + "y", "x" * 351, None,
 ]
+NEAR_NAMES = ["Acmee", "cme", "Иван Петро", "𠀁𠀇", "c", "Northern Grain Trading Compamy", "x" * 349]
 VERSIONS = ["20260101", "20260430", "20260501", "20260531", "20260630", "20260701", "2026", "2026 ", "", "2026-01-01", None]
 REFERENCES = ["pacs.008-NOTPROVIDED"] * 6 + [f"pacs.008-{n}" for n in range(25)]
 REFERENCES += ["PACS.008-1 ", " pacs.008-1", "pacsX008-2", "pacs.008-", "", " ", None, None]
@@ -68,7 +69,7 @@ def _time(rng: random.Random) -> datetime | None:
 
 def _transfer(rng: random.Random) -> str:
     def party(tag: str) -> str:
-        name = rng.choice([*NAMES, *(f"Customer {n}" for n in range(40)), "&lt;"])
+        name = rng.choice([*NAMES, *(f"Customer {n}" for n in range(40)), *NEAR_NAMES, "&lt;"])
         escaped = (name or "").replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace("'", "&apos;")
         return "" if name is None else f"<{tag}><Nm>{escaped}</Nm></{tag}>"
 

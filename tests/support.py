@@ -2,12 +2,16 @@
 
 import os
 from collections import Counter
+from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilist.sources.schemas import SCHEMAS
 
@@ -40,12 +44,11 @@ def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow(schema, [dict(zip(schema, row)) for row in rows]), ddl)
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
+def write_tables(folder: Path, without: Sequence[str] = (), **rows: list[dict]) -> str:
     """A folder with all input tables; those not given are empty, except for the usual settings."""
-    folder.mkdir(parents=True, exist_ok=True)
     content = {"sync_settings": DEFAULT_SETTINGS, **rows}
-    for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow(schema, content.get(name, [])), folder / f"{name}.parquet")
+    for name in SCHEMAS.keys() - without:
+        write_file(folder / f"{name}.parquet", name, content.get(name, []))
     return str(folder)
 
 
@@ -80,3 +83,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPE_OF.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    partitions = rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"].to_pylist()
+    return max(Counter(partitions).values()) / len(partitions)

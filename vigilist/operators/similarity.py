@@ -1,4 +1,8 @@
-"""Exact similarity joins on text. Texts only meet where they share a signature, and no match is missed."""
+"""Exact similarity joins on text. Texts only meet where they share a signature, and no match is missed.
+
+Signatures travel with a 64-bit hash of their text instead of the text itself. Every pair is verified
+on the real texts afterwards, so a hash collision can only add a pair that is then rejected.
+"""
 
 import json
 from collections.abc import Sequence
@@ -16,6 +20,9 @@ _SEGMENT_WIDTH = 3
 # By the number of edits: the segments at which a text's signatures stop growing with its length.
 _MAX_SEGMENTS = {1: 32, 2: 8}
 
+# Comparing a text with up to this many others directly is cheaper than making its signatures.
+_SMALL_GROUP = 32
+
 # Sets with more trigrams than this are signed by pairs of trigrams; triples would be too many.
 _LARGE_SET = 64
 
@@ -25,23 +32,34 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def _join_signatures(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Spark's size estimates ignore how signatures multiply rows, so it must not pick a broadcast here."""
+    return left.join(right.hint("merge"), "_signature")
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor)).cast("int")
 
 
-def _edit_signatures(texts: DataFrame, text: str, edits: int, growths: Sequence[Sequence[int]]) -> DataFrame:
-    """Hash what remains of each text when ``edits`` of its segments are blanked out, in every possible way.
+def _blankings(edits: int, max_growth: int) -> list[dict]:
+    """Each choice of segments to blank out, with the characters by which each may have grown or shrunk."""
+    changes = range(-max_growth, max_growth + 1)
+    found = {}
+    for blanked in combinations(range(_MAX_SEGMENTS[edits]), edits):
+        for growth in product(changes, repeat=edits):
+            spent = sum(map(abs, growth))
+            # Once growth has used up all edits, it does not matter which unchanged segment is blanked too.
+            essence = tuple(change for change in zip(blanked, growth) if change[1] or spent < edits)
+            if spent <= edits:
+                found.setdefault(essence, {"blanked": blanked, "growth": growth})
+    return list(found.values())
 
-    A growth says how many characters each blanked segment has gained over the text it is meant to meet.
-    """
-    blankings = [
-        {"blanked": blanked, "growth": growth}
-        for blanked in combinations(range(_MAX_SEGMENTS[edits]), edits)
-        for growth in growths
-    ]
-    each_blanking = F.from_json(F.lit(json.dumps(blankings)), "array<struct<blanked: array<int>, growth: array<int>>>")
-    blanked, growth = F.col("blanked"), F.col("growth")
-    length, segments = F.col("_length"), F.col("_segments")
+
+def _edit_signatures(texts: DataFrame, text: str, text_id: str, edits: int, max_growth: int) -> DataFrame:
+    """Hash what remains of each text under each blanking, cut as a text without that growth would be."""
+    blanking_type = "array<struct<blanked: array<int>, growth: array<int>>>"
+    each_blanking = F.inline(F.from_json(F.lit(json.dumps(_blankings(edits, max_growth))), blanking_type))
+    blanked, growth, length, segments = map(F.col, ("blanked", "growth", "_length", "_segments"))
 
     pieces, start, shift = [], F.lit(0), F.lit(0)
     for edit in range(edits):
@@ -51,38 +69,52 @@ def _edit_signatures(texts: DataFrame, text: str, edits: int, growths: Sequence[
 
     natural_segments = _div(length + _SEGMENT_WIDTH - 1, _SEGMENT_WIDTH)
     return (
-        _spread(texts, *texts.columns)
-        .select("*", F.inline(each_blanking))
+        texts.select("*", each_blanking)
         .withColumn("_length", F.length(text) - shift)
         .withColumn("_segments", F.greatest(F.lit(edits), F.least(natural_segments, F.lit(_MAX_SEGMENTS[edits]))))
         .where((length >= 0) & (blanked[edits - 1] < segments))
-        .select(*texts.columns, F.xxhash64(length, blanked, *pieces).alias("_signature"))
+        .select(text_id, F.xxhash64("_group", length, blanked, *pieces).alias("_signature"))
     )
 
 
+def _pairs_by_signature(left: DataFrame, right: DataFrame, within: Sequence[str], edits: int) -> DataFrame:
+    """Candidate pairs from two tables that hold the ``within`` columns and, last, their text."""
+
+    def signed(texts: DataFrame, text_id: str, max_growth: int) -> tuple[DataFrame, DataFrame]:
+        named = _spread(texts.withColumn(text_id, F.xxhash64(*texts.columns)), text_id).distinct()
+        grouped = named.withColumn("_group", F.xxhash64(F.lit(0), *within))
+        return named, _edit_signatures(grouped, texts.columns[-1], text_id, edits, max_growth)
+
+    (left, probes), (right, targets) = signed(left, "_left", edits), signed(right, "_right", 0)
+    met = _join_signatures(probes, targets).select("_left", "_right").distinct()
+    return skew_join(skew_join(met, left, ["_left"]), right, ["_right", *within]).drop("_left", "_right")
+
+
 def edit_distance_pairs(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_edits: int, within: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct pairs of texts at most one or two edits apart, with their Levenshtein ``distance``.
 
-    ``within`` names columns that must be equal as well. A text is cut into segments; k edits touch at
-    most k of them, so two close texts agree on everything outside some k segments. That is most of
-    the text, which keeps a common word such as 'holdings' from bringing unrelated names together.
-    The left side gets several times more signatures, so pass the smaller side there.
+    A text is cut into segments; k edits touch at most k of them, so two close texts agree on
+    everything outside some k segments. That is most of the text, which keeps a common word such as
+    'holdings' from bringing unrelated names together. The left side gets several times more
+    signatures, so pass the smaller side there.
+
+    ``within`` names columns that must be equal as well. Where they leave only a few right texts to
+    choose from, those are compared directly.
     """
     if max_edits not in _MAX_SEGMENTS:
         raise ValueError(f"max_edits must be one of {sorted(_MAX_SEGMENTS)}")
-    changes = range(-max_edits, max_edits + 1)
-    growths = [growth for growth in product(changes, repeat=max_edits) if sum(map(abs, growth)) <= max_edits]
-    probes = _edit_signatures(left.select(*within, left_text).distinct(), left_text, max_edits, growths)
-    targets = _edit_signatures(right.select(*within, right_text).distinct(), right_text, max_edits, [[0] * max_edits])
-    # Spark's size estimates ignore how signatures multiply rows, so it must not pick a broadcast here.
-    return (
-        probes.join(targets.hint("merge"), ["_signature", *within])
-        .select(*within, left_text, right_text, F.levenshtein(left_text, right_text, max_edits).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    left, right = left.select(*within, left_text).dropna(), right.select(*within, right_text).dropna()
+    if within:
+        crowded = right.groupBy(*within).count().where(F.col("count") > _SMALL_GROUP)
+        direct = skew_join(left.distinct(), skew_join(right, crowded, within, "left_anti").distinct(), within)
+        left, right = (skew_join(side, crowded, within, "left_semi") for side in (left, right))
+        candidates = direct.unionByName(_pairs_by_signature(left, right, within, max_edits))
+    else:
+        candidates = _pairs_by_signature(left, right, within, max_edits)
+    distance = F.levenshtein(left_text, right_text, max_edits).alias("distance")
+    return candidates.select(*within, left_text, right_text, distance).where(F.col("distance") >= 0)
 
 
 def trigrams(text: ColumnOrName) -> Column:
@@ -90,6 +122,22 @@ def trigrams(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
 
 
+def _ranked_trigrams(texts: DataFrame) -> DataFrame:
+    """Per text its trigrams from rare to common, their number, and a 64-bit map of their hashes."""
+    grams = texts.withColumn("gram", F.explode(trigrams("text"))).withColumn("gram", F.xxhash64("gram"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    # Two fillers that all texts share let even a single trigram make up a triple.
+    return (
+        _spread(skew_join(grams, grams.groupBy("gram").count(), ["gram"]), "id")
+        .groupBy("id", "text")
+        .agg(
+            F.concat(by_rarity, F.lit([0, 0])).alias("rarest_first"),
+            F.count("*").alias("size"),
+            F.bit_or(F.expr("shiftleft(1L, int(pmod(gram, 64)))")).alias("bitmap"),
+        )
+    )
+
+
 def _trigram_signatures(ranked: DataFrame, side: str, may_lack: Fraction, by_pairs: Column) -> DataFrame:
     """Hash every choice of trigrams that could be the rarest three (or two) shared with a partner.
 
@@ -104,7 +152,10 @@ def _trigram_signatures(ranked: DataFrame, side: str, may_lack: Fraction, by_pai
         .withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", F.explode(F.sequence(F.col("first") + 1, spare + 1)))
         .withColumn("third", F.explode(thirds))
-        .select(F.col("text").alias(side), F.col("size").alias(f"{side}_size"), F.xxhash64(*chosen).alias("_signature"))
+        .select(
+            *[F.col(column).alias(f"{column}_{side}") for column in ("id", "size", "bitmap")],
+            F.xxhash64(*chosen).alias("_signature"),
+        )
     )
 
 
@@ -112,33 +163,31 @@ def trigram_similar_pairs(rows: DataFrame, text: str, threshold: Fraction) -> Da
     """Every pair of different texts whose trigram sets reach the Jaccard threshold, once.
 
     Returns ``text_a``, ``text_b`` and ``similarity``. With trigrams ordered from rare to common, two
-    similar texts must share three of their first few, so only texts that do are compared. This is
-    prefix filtering with k-wise signatures (Wang, Li and Feng, SIGMOD 2012).
+    similar texts must share three of their first few (Wang, Li and Feng, SIGMOD 2012). Of the texts
+    that do, most are dismissed inside the join because their bitmaps differ in too many places.
     """
-    grams = rows.select(F.col(text).alias("text")).distinct().withColumn("gram", F.explode(trigrams("text")))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    # Two fillers that all texts share let even a single trigram make up a triple.
-    ranked = (
-        _spread(skew_join(grams, grams.groupBy("gram").count(), ["gram"]), "text")
-        .groupBy("text")
-        .agg(F.concat(by_rarity, F.lit(["", ""])).alias("rarest_first"), F.count("*").alias("size"))
-    )
+    texts = _spread(rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).dropna(), "id").distinct()
+    ranked, size = _ranked_trigrams(texts), F.col("size")
+    may_differ = (1 - threshold) / (1 + threshold)
 
-    size = F.col("size")
     partner_may_be_large = size * threshold.denominator > _LARGE_SET * threshold.numerator
     either_scheme = F.explode(F.array_distinct(F.array(size > _LARGE_SET, partner_may_be_large)))
-    smaller = _trigram_signatures(ranked, "text_a", (1 - threshold) / (1 + threshold), either_scheme)
-    larger = _trigram_signatures(ranked, "text_b", 1 - threshold, size > _LARGE_SET)
-
-    size_a, size_b, shared = F.col("text_a_size"), F.col("text_b_size"), F.col("shared")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
-    union = size_a + size_b - shared
-    return (
-        larger.join(smaller.hint("merge"), "_signature")
-        .where(in_order & (size_a * threshold.denominator >= size_b * threshold.numerator))
-        .drop("_signature")
+    smaller = _trigram_signatures(ranked, "a", may_differ, either_scheme)
+    larger = _trigram_signatures(ranked, "b", 1 - threshold, size > _LARGE_SET)
+
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    differing_bits = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
+    met = (
+        _join_signatures(larger, smaller)
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
+        .where(differing_bits * may_differ.denominator <= (size_a + size_b) * may_differ.numerator)
+        .select("id_a", "id_b")
         .distinct()
-        .withColumn("shared", F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b"))))
-        .where(shared * threshold.denominator >= union * threshold.numerator)
-        .select("text_a", "text_b", (shared / union).alias("similarity"))
     )
+    for side in "ab":
+        met = skew_join(met, texts.toDF(f"id_{side}", f"text_{side}"), [f"id_{side}"])
+
+    shared = F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b")))
+    either = F.size(F.array_union(trigrams("text_a"), trigrams("text_b")))
+    similar = met.where(shared * threshold.denominator >= either * threshold.numerator)
+    return similar.select("text_a", "text_b", (shared / either).alias("similarity"))

@@ -56,7 +56,7 @@ def _has_field(kinds: str, field: str) -> Column:
 
 
 def entity_facts(tables: Tables) -> DataFrame:
-    """The distinct (entity_id, kind, value) facts. Names lose accents, punctuation and word order."""
+    """The distinct (entity_id, kind, value) facts, values hashed. Names lose accents, punctuation and word order."""
 
     def facts(rows: DataFrame, **values: Column) -> DataFrame:
         each = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()]
@@ -78,7 +78,8 @@ def entity_facts(tables: Tables) -> DataFrame:
             facts(tables["feed_entities"].where(is_live()), gender=map_values("gender", GENDER_CODES)),
         ]
     )
-    return all_facts.where(F.isnotnull("entity_id") & (F.col("value") != "")).distinct()
+    stated = all_facts.where(F.isnotnull("entity_id") & (F.col("value") != ""))
+    return stated.withColumn("value", F.xxhash64("value")).distinct()
 
 
 def _candidate_pairs(shared_facts: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _candidate_pairs(shared_facts: DataFrame) -> DataFrame:
     """
     narrowings = shared_facts.groupBy("entity_id").agg(
         F.array_compact(
-            F.array(F.lit(""), *[F.min(F.when(F.col("kind") == kind, F.col("value"))) for kind in _NARROWING_KINDS])
+            F.array(F.lit(0), *[F.min(F.when(F.col("kind") == kind, F.col("value"))) for kind in _NARROWING_KINDS])
         ).alias("narrowings")
     )
     blocks = skew_join(shared_facts.where(F.col("kind").isin(*_BLOCKING_KINDS)), narrowings, ["entity_id"])

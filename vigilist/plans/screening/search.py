@@ -51,7 +51,8 @@ def newest_with_hits(messages: DataFrame, hits: DataFrame, row_count: int) -> Da
 def search_payloads(messages: DataFrame, since: datetime, keywords: Sequence[str]) -> DataFrame:
     """The messages from a moment on whose payload holds one of the keywords, newest first."""
     found = messages.where(is_since(since) & contains_any("payload", keywords))
-    return found.select("client_ref", "created_at", "payload").orderBy(F.desc("created_at"))
+    # A sort samples its input first. With a shuffle in between, that does not search all payloads twice.
+    return found.select("client_ref", "created_at", "payload").hint("rebalance").orderBy(F.desc("created_at"))
 
 
 def search_inventory(settings: DataFrame, keywords: Sequence[str]) -> DataFrame:

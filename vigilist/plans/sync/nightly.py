@@ -56,7 +56,9 @@ class SyncJob:
         return f"sync-{self.stamp.at_utc.isoformat()}-groups-{groups}"
 
 
-def _store_run(store: ListStore, job: SyncJob, violations: DataFrame, merge: Callable[[], ListUpdate]) -> str:
+def _store_run(
+    store: ListStore, job: SyncJob, violations: Callable[[], DataFrame], merge: Callable[[], ListUpdate]
+) -> str:
     """Set the violations aside, merge, write list and log, and commit, unless the run is already stored."""
     run_id = job.run_id(store.watchlist)
     if store.has_run(run_id):
@@ -68,7 +70,9 @@ def _store_run(store: ListStore, job: SyncJob, violations: DataFrame, merge: Cal
         job.before_step(store.watchlist.name, name)
         return action(*arguments)
 
-    set_aside = partial(staging.quarantine, violations, store.quarantine_path(run), job.strict)
+    def set_aside() -> None:
+        staging.quarantine(violations(), store.quarantine_path(run), job.strict)
+
     _, update = side_by_side(store.spark, [set_aside, partial(step, "merge", merge)])
     write_log = partial(step, "write log", store.write_log, run, update.log)
     write_entries = partial(step, "write entries", store.write_entries, run, update.entries)
@@ -85,7 +89,7 @@ def sync_main_list(tables: Tables, settings: Settings, store: ListStore, job: Sy
         details = main_snapshot(tables, settings)
         return list_update(merge_main(details, entries, groups, job.stamp), entries, groups, job.stamp)
 
-    return _store_run(store, job, staging.find_violations(tables), merge)
+    return _store_run(store, job, partial(staging.find_violations, tables), merge)
 
 
 def sync_ownership_list(tables: Tables, store: ListStore, job: SyncJob) -> str:
@@ -97,7 +101,7 @@ def sync_ownership_list(tables: Tables, store: ListStore, job: SyncJob) -> str:
         details = ownership_details(candidates, tables["feed_references"], entries, group)
         return list_update(merge_ownership(details, entries, group, job.stamp), entries, [group], job.stamp)
 
-    return _store_run(store, job, staging.find_violations(tables, staging.NAME_LIMITS), merge)
+    return _store_run(store, job, partial(staging.find_violations, tables, staging.NAME_LIMITS), merge)
 
 
 def open_store(spark: SparkSession, store_dir: str, watchlist: Watchlist, list_entries: DataFrame | None) -> ListStore:
