@@ -76,16 +76,14 @@ def test_planted_themes_are_recovered(spark):
             noisy_channel = channel if rng.random() < 0.8 else rng.choice(["api", "mobile"])
             messages.append(payment(len(messages), debtor, amount, channel=noisy_channel))
             hits.append({"origin_id": len(hits), "rule_id": rule_id, "detected_name": name, "hit_result": "False"})
-    hits += [{"origin_id": 0, "rule_id": 3, "hit_result": "True"}] * 500
+    hits += [{**hits[-1], "hit_result": "True"}] * 120 + [{"rule_id": 3}] * 500
 
     themes = hit_themes.false_hit_themes(table(spark, "messages", messages), table(spark, "screening_hits", hits), 2)
-    assert_same_rows(
-        themes.select("theme", "false_hits", "share", "rule", "rule_share", "name_match", "name_shape", "channel"),
-        [
-            (1, 60, 0.6, "1", 1.0, "shared word", "one word", "online"),
-            (2, 40, 0.4, "2", 1.0, "same name", "two words", "branch"),
-        ],
-    )
+    shown = ("false_hits", "false_rate", "rule", "rule_share", "name_match", "name_shape", "channel")
+    assert list(map(tuple, themes.select(*shown).collect())) == [
+        (60, 1.0, "1", 1.0, "shared word", "one word", "online"),
+        (40, 0.25, "2", 1.0, "same name", "two words", "branch"),
+    ]
 
 
 def test_planted_duplicates_are_merged_and_namesakes_are_not(spark):

@@ -83,8 +83,8 @@ def _sync(args: argparse.Namespace) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     spark = build_session()
-    tables = TableFolder(spark, args.data).verified([*nightly.MAIN_INPUTS, "list_entries"])
-    store = nightly.open_store(spark, args.store, MAIN, tables["list_entries"])
+    tables = TableFolder(spark, args.data).verified(nightly.MAIN_INPUTS)
+    store = nightly.open_store(spark, args.store, MAIN, tables)
     job = _sync_job(args, min(args.times))
     for run_id in history.backfill(tables, read_settings(tables["sync_settings"]), store, job, args.times).values():
         print(run_id)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName
 from vigilist.operators.joins import skew_join
+from vigilist.session import shuffle_partitions
 
 _SEGMENT_WIDTH = 3
 
@@ -29,7 +30,7 @@ _LARGE_SET = 64
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions before a step that multiplies rows, however small its input looks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _join_signatures(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,52 +1,66 @@
 """Recurring kinds of false hit, each a candidate for a change of rule."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilist.functions.text import words
 from vigilist.operators.grouping import most_frequent
 from vigilist.operators.joins import skew_join
-from vigilist.plans.learning.hit_context import FACETS, with_context
-from vigilist.plans.screening.links import is_false_hit
+from vigilist.plans.learning.hit_context import FACETS, UNKNOWN, with_context
+from vigilist.plans.screening.links import is_false_hit, is_true_hit
+from vigilist.plans.screening.rules import result_counts
 from vigilist.sources.scratch import pin
 
+_PROFILE = ("rule_name", *FACETS)
 _HASHED_FEATURES = 2**12
 
+# Why a rule fired says more about a false hit than which payment it fired on.
+_FACET_WEIGHTS = {"rule": 2, "name_match": 3, "name_shape": 2, "channel": 1, "amount_band": 1}
 
-def _clustered(profiles: DataFrame, themes: int) -> DataFrame:
-    """Add a ``cluster`` to each distinct combination of facets, weighted by its ``count``."""
-    if profiles.count() <= themes:
-        return profiles.withColumn("cluster", F.xxhash64(*FACETS))
-    hasher = FeatureHasher(inputCols=list(FACETS), outputCol="features", numFeatures=_HASHED_FEATURES)
-    vectors = hasher.transform(profiles)
-    k_means = KMeans(k=themes, weightCol="count", predictionCol="cluster", seed=1, maxIter=15)
-    return k_means.fit(vectors).transform(vectors)
 
+def _terms() -> Column:
+    """A profile as weighted terms. The words of the rule's name make related rules lie close together."""
+    facets = [F.array_repeat(F.concat(F.lit(f"{facet}="), facet), weight) for facet, weight in _FACET_WEIGHTS.items()]
+    return F.concat(words("rule_name"), *facets)
 
-def false_hit_themes(messages: DataFrame, hits: DataFrame, themes: int = 8) -> DataFrame:
-    """Cluster the false hits into at most ``themes`` themes, numbered from the largest.
 
-    Each theme shows, for every facet and for the list name, its commonest value and the share of its
-    hits that have it. Hits are reduced to their distinct combinations of facets before k-means runs,
-    so the cost of its iterations does not grow with the log.
+def _with_themes(profiles: DataFrame, themes: int) -> DataFrame:
+    """Fit k-means to the profiles, weighted by their false hits, and give every profile its ``theme``."""
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
+    vectors = hasher.transform(profiles.withColumn("terms", _terms()))
+    examples = vectors.where(F.col("false_hits") > 0)
+    if examples.isEmpty():
+        return profiles.withColumn("theme", F.lit(0))
+    k_means = KMeans(k=themes, weightCol="false_hits", predictionCol="theme", seed=1, maxIter=15)
+    return k_means.fit(examples).transform(vectors)
+
+
+def false_hit_themes(messages: DataFrame, hits: DataFrame, themes: int) -> DataFrame:
+    """Cluster the false hits into at most ``themes`` themes, the largest first.
+
+    For each facet and for the list name, a theme shows the commonest value and the share of its false
+    hits that have it. ``true_hits`` fall into the same theme, so silencing it would lose them too.
+    K-means runs on the distinct combinations of facets, so its iterations do not grow with the log.
     """
-    named_profiles = pin(with_context(hits.where(is_false_hit()), messages).groupBy(*FACETS, "name_key").count())
-    profiles = pin(named_profiles.groupBy(*FACETS).agg(F.sum("count").alias("count")).orderBy(*FACETS))
-    assigned = skew_join(named_profiles, _clustered(profiles, themes).select(*FACETS, "cluster"), FACETS)
-
-    traits = (*FACETS, "name_key")
-    cells = assigned.unpivot(["cluster", "count"], list(traits), "trait", "value")
-    commonest = most_frequent(cells, ["cluster", "trait"], "value", weight=F.col("count"))
-    summary = commonest.groupBy("cluster").pivot("trait", list(traits)).agg(F.max(F.struct("value", "frequency")))
-    sizes = assigned.groupBy("cluster").agg(F.sum("count").alias("false_hits"))
-
-    all_false_hits = profiles.agg(F.sum("count")).scalar()
-    # This window holds one row per theme.
-    by_size = Window.orderBy(F.desc("false_hits"), *traits)
-    columns = [F.row_number().over(by_size).alias("theme"), "false_hits"]
-    columns.append((F.col("false_hits") / all_false_hits).alias("share"))
+    decided = with_context(hits.where(is_false_hit() | is_true_hit()).drop("rule_name"), messages)
+    rule_names = most_frequent(hits, ["rule_id"], "rule_name")
+    described = skew_join(decided, rule_names, ["rule_id"], "left").fillna(UNKNOWN, subset="rule_name")
+    per_name = pin(described.groupBy(*_PROFILE, "name_key").agg(*result_counts()))
+
+    totals = [F.sum(count).alias(count) for count in ("false_hits", "true_hits")]
+    profiles = _with_themes(pin(per_name.groupBy(*_PROFILE).agg(*totals).orderBy(*_PROFILE)), themes)
+    themed = skew_join(per_name, profiles.select(*_PROFILE, "theme"), _PROFILE)
+
+    traits, false_hits = [*_PROFILE, "name_key"], F.col("false_hits")
+    cells = themed.unpivot(["theme", "false_hits"], traits, "trait", "value")
+    commonest = most_frequent(cells, ["theme", "trait"], "value", weight=false_hits)
+    summary = commonest.groupBy("theme").pivot("trait", traits).agg(F.max(F.struct("value", "frequency")))
+
+    columns = ["theme", "false_hits", "true_hits", (false_hits / (false_hits + F.col("true_hits"))).alias("false_rate")]
     for trait in traits:
         columns.append(F.col(f"{trait}.value").alias(trait))
-        columns.append((F.col(f"{trait}.frequency") / F.col("false_hits")).alias(f"{trait}_share"))
-    return summary.join(sizes, "cluster").select(*columns)
+        columns.append((F.col(f"{trait}.frequency") / false_hits).alias(f"{trait}_share"))
+    sizes = profiles.groupBy("theme").agg(*totals).where(false_hits > 0)
+    return sizes.join(summary, "theme").select(*columns).orderBy(F.desc("false_hits"), "theme")

@@ -17,7 +17,7 @@ def false_hit_scores(
     return hit_scores.false_hit_scores(messages, hits, cutoff, model_dir or scratch_path(spark, "model"))
 
 
-def false_hit_themes(spark: SparkSession, data_dir: str, themes: int = 8) -> DataFrame:
+def false_hit_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
     """False hits clustered by rule, name shape and payment context, one row per theme."""
     return hit_themes.false_hit_themes(*read_tables(spark, data_dir, "messages", "screening_hits"), themes)
 

@@ -33,13 +33,16 @@ def newest_with_hits(messages: DataFrame, hits: DataFrame, row_count: int) -> Da
     """The newest ``row_count`` rows of messages paired with their hits, newest first.
 
     Every message gives at least one row, so only the newest ``row_count`` messages can contribute.
-    Their earliest time is found from the time column alone and then pushed into the scan, which
+    The last of them is found from time and id alone and then pushed into the scan as a filter, which
     spares reading the payloads of all older messages.
     """
     newest_first = [F.desc("created_at"), "message_id"]
-    dated = messages.where(F.isnotnull("created_at"))
-    cutoff = dated.orderBy(F.desc("created_at")).limit(row_count).agg(F.min("created_at")).first()[0]
-    newest = keyed_messages(dated.where(is_since(cutoff or datetime.max))).orderBy(*newest_first).limit(row_count)
+    leaders = messages.where(F.isnotnull("created_at")).select("created_at", "message_id").orderBy(*newest_first)
+    last = leaders.limit(row_count).orderBy("created_at", F.desc("message_id")).first()
+    last_time, last_id = last or (datetime.max, 0)
+    is_leader = is_since(last_time) & ((F.col("created_at") > moment(last_time)) | (F.col("message_id") <= last_id))
+    # The limit removes nothing here; it tells Spark how small this side of the joins is.
+    newest = keyed_messages(messages.where(is_leader)).orderBy(*newest_first).limit(row_count)
 
     row_order = [*newest_first, *HIT_DETAILS]
     pairs = join_on_any_key(newest.select("message_id", "ref_key", "created_at"), keyed_hits(hits), LINKS)

@@ -99,13 +99,15 @@ def with_existing_ids(candidates: DataFrame, entries: DataFrame, group_id: int)
     return keyed.join(active_ids, ["entity_id", "name_key"], "left").select(*candidates.columns, "existing_id")
 
 
-def ownership_details(candidates: DataFrame, references: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:
+def ownership_details(
+    candidates: DataFrame, references: DataFrame, entries: DataFrame, group_id: int, notice: str = OVERFLOW_NOTICE
+) -> DataFrame:
     """Each ownership candidate with its list titles as ``address`` and the ``entry_id`` it would be stored under.
 
     A candidate without an active entry draws a new id, even if the merge then restores a deleted
     entry under its old one. That is where the gaps in this list's numbering come from.
     """
-    titles = reference_rollup(references).select("entity_id", F.col("refs").alias("address"))
+    titles = reference_rollup(references, notice).select("entity_id", F.col("refs").alias("address"))
     described = with_existing_ids(skew_join(candidates, titles, ["entity_id"], "left"), entries, group_id)
     return assign_ids(
         described.withColumn("entry_id", F.col("existing_id")),

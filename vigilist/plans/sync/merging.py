@@ -132,7 +132,7 @@ def main_rules(stamp: RunStamp) -> MergeRules:
     )
 
 
-def ownership_rules(stamp: RunStamp) -> MergeRules:
+def ownership_rules(stamp: RunStamp, source: str) -> MergeRules:
     """Ownership entries hold the list titles in ``address`` and no personal details."""
     nothing, empty = F.lit(None).cast("string"), F.lit("")
     return _rules(
@@ -144,7 +144,7 @@ def ownership_rules(stamp: RunStamp) -> MergeRules:
         },
         insert_only={
             "entry_id": incoming("entry_id"),
-            "source": F.lit(OWNERSHIP_SOURCE),
+            "source": F.lit(source),
             "updated_at_utc": stamp.utc(),
             **dict.fromkeys(("id_number", "tax_id", "tax_id_code", "issued_by"), empty),
         },
@@ -160,11 +160,13 @@ def merge_main(details: DataFrame, entries: DataFrame, groups: Sequence[int], st
     return snapshot_merge(snapshot, target, main_rules(stamp), new_ids)
 
 
-def merge_ownership(details: DataFrame, entries: DataFrame, group_id: int, stamp: RunStamp) -> Merge:
+def merge_ownership(
+    details: DataFrame, entries: DataFrame, group_id: int, stamp: RunStamp, source: str = OWNERSHIP_SOURCE
+) -> Merge:
     """Merge the ownership details, which bring their own ids, into one group."""
     target = with_entry_keys(entries.where(in_groups([group_id])))
     snapshot = _offered_to(conform(details, OWNERSHIP_SNAPSHOT), [group_id])
-    return snapshot_merge(snapshot, target, ownership_rules(stamp))
+    return snapshot_merge(snapshot, target, ownership_rules(stamp, source))
 
 
 def list_update(merge: Merge, entries: DataFrame, groups: Sequence[int], stamp: RunStamp) -> ListUpdate:

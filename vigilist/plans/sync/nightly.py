@@ -14,8 +14,16 @@ from vigilist.operators.joins import union_all
 from vigilist.operators.merge import ADDED, REMOVED, UPDATED
 from vigilist.plans.sync import staging
 from vigilist.plans.sync.candidates import OWNERSHIP_CATEGORIES, ownership_candidates
-from vigilist.plans.sync.details import main_snapshot, ownership_details
-from vigilist.plans.sync.merging import ListUpdate, RunStamp, in_groups, list_update, merge_main, merge_ownership
+from vigilist.plans.sync.details import OVERFLOW_NOTICE, main_snapshot, ownership_details
+from vigilist.plans.sync.merging import (
+    OWNERSHIP_SOURCE,
+    ListUpdate,
+    RunStamp,
+    in_groups,
+    list_update,
+    merge_main,
+    merge_ownership,
+)
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.settings import Settings, read_settings
 from vigilist.sources.tables import TableFolder, Tables
@@ -44,6 +52,8 @@ class SyncJob:
     main_groups: Sequence[int] = (MAIN.feed_group,)
     ownership_group: int = OWNERSHIP.feed_group
     ownership_categories: Sequence[str] = OWNERSHIP_CATEGORIES
+    ownership_source: str = OWNERSHIP_SOURCE
+    overflow_notice: str = OVERFLOW_NOTICE
     strict: bool = False
     before_step: Callable[[str, str], None] = log_step
 
@@ -98,15 +108,19 @@ def sync_ownership_list(tables: Tables, store: ListStore, job: SyncJob) -> str:
     def merge() -> ListUpdate:
         entries, group = store.entries(), job.ownership_group
         candidates = ownership_candidates(tables, job.ownership_categories)
-        details = ownership_details(candidates, tables["feed_references"], entries, group)
-        return list_update(merge_ownership(details, entries, group, job.stamp), entries, [group], job.stamp)
+        details = ownership_details(candidates, tables["feed_references"], entries, group, job.overflow_notice)
+        merged = merge_ownership(details, entries, group, job.stamp, job.ownership_source)
+        return list_update(merged, entries, [group], job.stamp)
 
     return _store_run(store, job, partial(staging.find_violations, tables, staging.NAME_LIMITS), merge)
 
 
-def open_store(spark: SparkSession, store_dir: str, watchlist: Watchlist, list_entries: DataFrame | None) -> ListStore:
-    """A list's store, which starts from its rows in ``list_entries`` as long as it holds no run."""
-    return ListStore(spark, store_dir, watchlist, None if list_entries is None else watchlist.entries_in(list_entries))
+def open_store(spark: SparkSession, store_dir: str, watchlist: Watchlist, tables: TableFolder) -> ListStore:
+    """A list's store that starts from the folder's ``list_entries``, which later runs no longer need."""
+    store = ListStore(spark, store_dir, watchlist, lambda: watchlist.entries_in(tables["list_entries"]))
+    if not store.runs:
+        tables.verified(["list_entries"])
+    return store
 
 
 def run_summary(store: ListStore, job: SyncJob) -> DataFrame:
@@ -140,12 +154,12 @@ def sync_both_lists(
     run side by side; if one fails the other is still stored, and a restart does only what is left.
     A store without runs starts from the folder's ``list_entries``, or empty if ``adopt_entries`` is off.
     """
-    adopted = ["list_entries"] if adopt_entries else []
-    tables = TableFolder(spark, data_dir).verified([*MAIN_INPUTS, *OWNERSHIP_INPUTS, *adopted])
+    tables = TableFolder(spark, data_dir).verified([*MAIN_INPUTS, *OWNERSHIP_INPUTS])
     settings = read_settings(tables["sync_settings"])
-    list_entries = tables["list_entries"] if adopt_entries else None
-    main, ownership = (open_store(spark, store_dir, watchlist, list_entries) for watchlist in (MAIN, OWNERSHIP))
-
-    halves = [partial(sync_main_list, tables, settings, main, job), partial(sync_ownership_list, tables, ownership, job)]
-    side_by_side(spark, halves)
+    main, ownership = (
+        open_store(spark, store_dir, watchlist, tables) if adopt_entries else ListStore(spark, store_dir, watchlist)
+        for watchlist in (MAIN, OWNERSHIP)
+    )
+    main_half = partial(sync_main_list, tables, settings, main, job)
+    side_by_side(spark, [main_half, partial(sync_ownership_list, tables, ownership, job)])
     return run_summary(main, job).unionByName(run_summary(ownership, job))

@@ -18,12 +18,12 @@ TRIAL_JOB = SyncJob(RunStamp(RUN_TIME))
 
 def main_trial(spark: SparkSession, data_dir: str) -> tuple[Tables, Settings, ListStore]:
     """The checked inputs of the main sync, and a new store that starts from the folder's main list."""
-    tables = TableFolder(spark, data_dir).verified([*MAIN_INPUTS, "list_entries"])
+    tables = TableFolder(spark, data_dir).verified(MAIN_INPUTS)
     settings = read_settings(tables["sync_settings"])
-    return tables, settings, open_store(spark, scratch_path(spark, "lists"), MAIN, tables["list_entries"])
+    return tables, settings, open_store(spark, scratch_path(spark, "lists"), MAIN, tables)
 
 
 def ownership_trial(spark: SparkSession, data_dir: str) -> tuple[Tables, ListStore]:
     """The checked inputs of the ownership sync, and a new store that starts from the folder's ownership list."""
-    tables = TableFolder(spark, data_dir).verified([*OWNERSHIP_INPUTS, "list_entries"])
-    return tables, open_store(spark, scratch_path(spark, "lists"), OWNERSHIP, tables["list_entries"])
+    tables = TableFolder(spark, data_dir).verified(OWNERSHIP_INPUTS)
+    return tables, open_store(spark, scratch_path(spark, "lists"), OWNERSHIP, tables)

@@ -1,9 +1,14 @@
 """A Spark session with the settings these jobs run best under."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_override_lock = threading.Lock()
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -13,6 +18,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One sync alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column costs more than building the column.
@@ -29,3 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the session's number of shuffle partitions for the length of a block; None keeps it."""
+    with _override_lock:
+        before = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -8,6 +8,7 @@
     <store_dir>/<list name>/data/<folder>/quarantine/   the feed rows that run set aside
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -27,9 +28,11 @@ class StoredRun:
 
 
 class ListStore:
-    """One stored watchlist. Until its first run is committed it shows ``initial``, or no entries."""
+    """One stored watchlist. Before its first run it holds what ``initial`` returns, or no entries."""
 
-    def __init__(self, spark: SparkSession, store_dir: str, watchlist: Watchlist, initial: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, store_dir: str, watchlist: Watchlist, initial: Callable[[], DataFrame] | None = None
+    ):
         self.spark = spark
         self.watchlist = watchlist
         self._initial = initial
@@ -96,7 +99,7 @@ class ListStore:
         self.commit(run)
 
     def _initial_entries(self) -> DataFrame:
-        return empty_table(self.spark, self.watchlist.entry_schema) if self._initial is None else self._initial
+        return self._initial() if self._initial else empty_table(self.spark, self.watchlist.entry_schema)
 
     def _path(self, run: StoredRun, table: str) -> str:
         return f"{self._commits.path(run.folder)}/{table}"

@@ -36,6 +36,7 @@ class TableFolder(Mapping[str, DataFrame]):
         self._spark = spark
         self._data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -54,7 +55,9 @@ class TableFolder(Mapping[str, DataFrame]):
         Parquet reads a missing column as nulls, and a sync would take that for an empty feed and
         soft-delete the whole list. Every job that writes a list therefore checks first.
         """
-        side_by_side(self._spark, [partial(self._verify, name) for name in dict.fromkeys(names)])
+        unchecked = sorted(set(names) - self._verified)
+        side_by_side(self._spark, [partial(self._verify, name) for name in unchecked])
+        self._verified.update(unchecked)
         return self
 
     def _verify(self, name: str) -> None:

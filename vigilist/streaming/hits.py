@@ -1,8 +1,10 @@
 """Jobs over the stream of screening hits. None sets a watermark: a hit counts however late it comes."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +32,17 @@ BURST_SCHEMA = {
 
 
 def distinct_hits(hits: DataFrame, folder: str) -> AppendJob:
-    """Pass each hit on once. The state holds every hit ever seen, so use the RocksDB state store."""
-    return AppendJob(hits.dropDuplicates(), folder)
+    """Pass each hit on once. The state holds every hit ever seen, so use the RocksDB state store.
+
+    Streaming deduplication does no work before its shuffle, so a flood of copies of one hit would all
+    reach one task. Each task therefore drops the repeats within its own Arrow batches first.
+    """
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return AppendJob(hits.mapInArrow(drop_nearby_repeats, hits.schema).dropDuplicates(), folder)
 
 
 def hourly_rule_hits(hits: DataFrame, folder: str) -> UpsertJob:

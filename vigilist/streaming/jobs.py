@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vigilist.session import using_shuffle_partitions
 from vigilist.sources.schemas import SCHEMAS, Schema, ddl
 from vigilist.sources.upsert_table import UpsertTable
 
@@ -27,10 +28,16 @@ class StreamJob(ABC):
     rows: DataFrame
     folder: str
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new rows at an interval such as '1 minute', or work off what has arrived and stop."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Look for new rows at an interval such as '1 minute', or work off what has arrived and stop.
+
+        ``partitions`` replaces the session's number of shuffle partitions for this job. Its state keeps
+        that number for good, and every batch pays for each partition even if it is empty.
+        """
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with using_shuffle_partitions(self.rows.sparkSession, partitions):
+            return writer.start()
 
     @abstractmethod
     def result(self) -> DataFrame:

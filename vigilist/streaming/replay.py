@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilist.operators.sequences import with_positions
+from vigilist.session import shuffle_partitions
 from vigilist.sources.files import Folder
 from vigilist.sources.scratch import scratch_path
 from vigilist.sources.tables import read_table
 from vigilist.streaming.jobs import StreamJob, read_inbox
 
+_ROWS_PER_PARTITION = 100_000
+
 
 class Replay:
     """Hands whole tables to streaming jobs in a few equal deliveries, in their stored order."""
@@ -18,7 +21,7 @@ class Replay:
         self._data_dir = data_dir
         self._deliveries = deliveries
         self._root = Folder(spark, scratch_path(spark, "replay"))
-        self._tables: list[str] = []
+        self._row_counts: dict[str, int] = {}
 
     def stream(self, table: str) -> DataFrame:
         """The stream on which the table's rows will arrive during ``run``."""
@@ -26,7 +29,7 @@ class Replay:
         delivery = F.call_function("div", F.col("position") * self._deliveries, F.lit(max(row_count, 1)))
         waiting = rows.withColumn("delivery", delivery).drop("position")
         waiting.write.partitionBy("delivery").parquet(f"{self._root.path}/waiting/{table}")
-        self._tables.append(table)
+        self._row_counts[table] = row_count
         return read_inbox(self._spark, self._root.make_subfolder(f"inbox/{table}"), table)
 
     def folder(self, name: str) -> str:
@@ -36,10 +39,15 @@ class Replay:
     def run(self, job: StreamJob, *side_jobs: StreamJob) -> DataFrame:
         """Return the job's final table. All jobs stop after each delivery and resume from their checkpoints."""
         for delivery in range(self._deliveries):
-            for table in self._tables:
+            for table in self._row_counts:
                 waiting = f"waiting/{table}/delivery={delivery}"
                 if self._root.has(waiting):
                     self._root.rename(waiting, f"inbox/{table}/delivery-{delivery}")
-            for query in [each.start() for each in (job, *side_jobs)]:
+            for query in [each.start(partitions=self._partitions()) for each in (job, *side_jobs)]:
                 query.awaitTermination()
         return job.result()
+
+    def _partitions(self) -> int:
+        """The session's shuffle partitions, or fewer if the rows could not fill them."""
+        needed = max(sum(self._row_counts.values()) // _ROWS_PER_PARTITION, self._spark.sparkContext.defaultParallelism)
+        return min(needed, shuffle_partitions(self._spark))
