@@ -7,9 +7,9 @@ from vigilist.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session that retries failed tasks, in a zone with daylight saving so that any dependence on it shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -17,7 +17,8 @@ NAMES = [
     "x" * 350, "x" * 349 + "y", "x" * 351, None,
 ]
 NEAR_NAMES = ["Acmee", "cme", "Иван Петро", "𠀁𠀇", "c", "Northern Grain Trading Compamy", "x" * 349]
-VERSIONS = ["20260101", "20260430", "20260501", "20260531", "20260630", "20260701", "2026", "2026 ", "", "2026-01-01", None]
+VERSIONS = ["20260101", "20260430", "20260501", "20260531", "20260630", "20260701"]
+VERSIONS += ["2026", "2026 ", "", "2026-01-01", None]
 REFERENCES = ["pacs.008-NOTPROVIDED"] * 6 + [f"pacs.008-{n}" for n in range(25)]
 REFERENCES += ["PACS.008-1 ", " pacs.008-1", "pacsX008-2", "pacs.008-", "", " ", None, None]
 # The fixed moments that jobs compare with, a daylight-saving gap, and a time before 1970.
@@ -97,8 +98,9 @@ def _value(rng: random.Random, column: str, data_type: str):
 
 def _rows(rng: random.Random, table: str, count: int, **fixed) -> list[dict]:
     """``fixed`` maps a column to a function of the row number."""
+    columns = SCHEMAS[table].items()
     return [
-        {column: fixed[column](n) if column in fixed else _value(rng, column, kind) for column, kind in SCHEMAS[table].items()}
+        {column: fixed[column](n) if column in fixed else _value(rng, column, kind) for column, kind in columns}
         for n in rng.sample(range(count), count)
     ]
 

@@ -38,7 +38,8 @@ def test_distinct_parties_are_within_five_percent(spark, data_dir):
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, data_dir):
     delay = "epoch_us(screened_at) - epoch_us(created_at)"
     pairs = f"messages JOIN screening_hits ON origin_id = message_id AND {delay} IS NOT NULL"
-    delays = dict(exact(data_dir, f"SELECT lower(rtrim(channel, ' ')), list_sort(list({delay})) FROM {pairs} GROUP BY 1"))
+    per_channel = f"SELECT lower(rtrim(channel, ' ')), list_sort(list({delay})) FROM {pairs} GROUP BY 1"
+    delays = dict(exact(data_dir, per_channel))
 
     estimated = queries.approx_screening_delay(spark, data_dir).collect()
     assert Counter(row.channel_key for row in estimated) == Counter(list(delays))

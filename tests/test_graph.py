@@ -35,7 +35,8 @@ def test_chains_stars_and_tangles_are_found_whole(spark, task_sized):
 
 
 def test_the_nearest_source_wins_and_ties_go_to_the_least(spark):
-    edges = [("x", "m"), ("m", "b"), ("m", "n"), ("n", "o"), ("o", "p"), ("x", "y"), ("q", "r"), ("m", "m"), ("x", None)]
+    edges = [("x", "m"), ("m", "b"), ("m", "n"), ("n", "o"), ("o", "p"), ("x", "y"), ("q", "r")]
+    edges += [("m", "m"), ("x", None)]
     sources = frame(spark, "node string", [("x",), ("b",), ("b",), ("alone",)])
     expected = [("x", 0, "x"), ("b", 0, "b"), ("alone", 0, "alone")]
     expected += [("m", 1, "b"), ("y", 1, "x"), ("n", 2, "b"), ("o", 3, "b")]

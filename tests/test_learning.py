@@ -110,7 +110,8 @@ def test_planted_duplicates_are_merged_and_namesakes_are_not(spark):
             add(entity_id + 1000, respelt, birth[: rng.choice([1, 3, 3])], number, rng.choice([address, "Unknown"]))
             planted.add((entity_id + 1000, entity_id))
 
-    resolved = duplicates.resolve_entities({name: table(spark, name, content) for name, content in rows.items()}).collect()
+    feed = {name: table(spark, name, content) for name, content in rows.items()}
+    resolved = duplicates.resolve_entities(feed).collect()
     merged = {(row.entity_id, row.party_id) for row in resolved if row.entity_id != row.party_id}
     assert sorted(row.entity_id for row in resolved) == sorted(row["entity_id"] for row in rows["feed_entities"])
     assert len(merged & planted) >= 0.95 * len(planted)
@@ -132,7 +133,8 @@ def test_unseen_names_are_spelt_from_learnt_letters_and_syllables(spark):
     rng = random.Random(3)
     syllables = dict(zip("山川田中木林𠀁", ["sha", "chu", "tia", "zho", "mui", "lin", "kao"]))
     examples = [cyrillic_name(rng) for _ in range(200)]
-    examples += [(name := "".join(rng.choices(list(syllables), k=4)), "".join(map(syllables.get, name))) for _ in range(40)]
+    han_names = ["".join(rng.choices(list(syllables), k=4)) for _ in range(40)]
+    examples += [(name, "".join(map(syllables.get, name))) for name in han_names]
     rng.shuffle(examples)
     held_out = dict(examples[:60])
     training = [example for example in examples if example[0] not in held_out]
@@ -147,7 +149,8 @@ def test_a_name_without_a_latin_spelling_is_linked_to_its_payer(spark):
     for entity_id in range(150):
         foreign, latin = cyrillic_name(rng)
         entity = {"entity_id": entity_id, "version": "1"}
-        names += [{**entity, "alt_id": 0, "name": latin.title(), "name_bits": 3}, {**entity, "alt_id": 1, "name": foreign}]
+        names.append({**entity, "alt_id": 0, "name": latin.title(), "name_bits": 3})
+        names.append({**entity, "alt_id": 1, "name": foreign})
         aliases.append({"entity_id": entity_id, "alt_id": 1, "subtype": "OSN"})
     names += [{"entity_id": 999, "name": "Саша Жукональ"}, {"entity_id": None, "name": "Саша"}, {"entity_id": 5}]
     payers = ["Sasha  ZHUKONAL", "Sasha Zhukonál", "Sacha Zhukonal", "Masha Zhukova", "Саша Жукональ"]

@@ -67,11 +67,13 @@ def test_only_plain_keys_in_the_group_match(spark):
 def test_what_each_action_writes_to_the_main_list_and_its_log(spark):
     before = {1: entry(1, "1", version="1"), 2: entry(2, "2"), 3: entry(3, "3"), 50: entry(50, "1", group_id=None)}
     offered = [(1, "ACME", "2", "1 Main St", None), (3, "Acme", "2", "moved", "Oslo"), (4, "New", "2", None, "Lyon")]
-    details, listed = frame(spark, f"{CANDIDATE}, address string, city string", offered), entries(spark, [*before.values()])
+    details = frame(spark, f"{CANDIDATE}, address string, city string", offered)
+    listed = entries(spark, list(before.values()))
     update = list_update(merge_main(details, listed, [1], STAMP), listed, [1], STAMP)
     after, log = by_id(update.entries, MAIN.entry_schema), by_id(update.log, MAIN.log_schema)
 
-    deletion = {"deleted_by": "robot", "del_approved_by": "robot", "deleted_at": LOCAL_TIME, "del_approved_at": LOCAL_TIME}
+    deletion = {"deleted_by": "robot", "del_approved_by": "robot"}
+    deletion |= {"deleted_at": LOCAL_TIME, "del_approved_at": LOCAL_TIME}
     cleared = dict.fromkeys([*deletion, "deleted_at_utc", "country", "id_type", "id_number", "dob", "gender"])
     refreshed = {"version": "2", "entry_flag": "D", "updated_at_utc": UTC_TIME, "address": "1 Main St", "state": ""}
     assert after[1] == {**before[1], **cleared, **refreshed}

@@ -7,13 +7,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, bag, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, bag, frame, write_tables
 from vigilist.catalog import expected_sql
 from vigilist.plans.sync import history, nightly, queries
 from vigilist.plans.sync.merging import RunStamp
-from vigilist.plans.sync.staging import StagingError
+from vigilist.plans.sync.staging import REPORT_COLUMNS, StagingError
 from vigilist.plans.sync.trial import RUN_TIME, TRIAL_JOB, main_trial
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.schemas import SchemaError
@@ -67,6 +68,20 @@ def test_crashes_retries_and_the_next_night_store_each_change_once(spark, messy_
     assert_synced_once(spark, store_dir, messy_dir)
 
 
+def test_tasks_that_die_halfway_change_nothing(spark, messy_dir):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost on purpose")
+
+    tables, settings, store = main_trial(spark, messy_dir)
+    flaky = {name: tables[name].mapInArrow(die_on_first_attempt, tables[name].schema) for name in nightly.MAIN_INPUTS}
+    nightly.sync_main_list(flaky, settings, store, TRIAL_JOB)
+    assert_matches_sql(store.entries(), expected_sql("main_list_sync"), messy_dir)
+    set_aside = spark.read.parquet(store.quarantine_path(store.runs[0])).select(*REPORT_COLUMNS)
+    assert_matches_sql(set_aside, expected_sql("staging_violations"), messy_dir)
+
+
 @pytest.mark.parametrize("masks", [[], [None], ["six"], ["6.0"], ["6", "7"]])
 def test_an_unusable_mask_stops_the_job_before_any_write(spark, tmp_path, masks):
     settings = [{"module": "feed", "setting_key": "strength_mask", "setting_value": mask} for mask in masks]
@@ -80,8 +95,9 @@ def test_an_unusable_mask_stops_the_job_before_any_write(spark, tmp_path, masks)
 @pytest.mark.parametrize("version", [None, pa.array([], pa.int32())], ids=["missing", "of another type"])
 def test_a_changed_column_stops_the_job_before_any_write(spark, tmp_path, version):
     data_dir = write_tables(tmp_path / "data")
-    names = pq.read_table(f"{data_dir}/feed_names.parquet").drop_columns("version")
-    pq.write_table(names if version is None else names.append_column("version", version), f"{data_dir}/feed_names.parquet")
+    path = f"{data_dir}/feed_names.parquet"
+    names = pq.read_table(path).drop_columns("version")
+    pq.write_table(names if version is None else names.append_column("version", version), path)
     with pytest.raises(SchemaError, match="feed_names: version"):
         nightly.sync_both_lists(spark, data_dir, str(tmp_path / "store"), TRIAL_JOB)
     with pytest.raises(SchemaError, match="feed_names: version"):
@@ -98,7 +114,8 @@ def test_unfit_rows_are_set_aside_whole_or_stop_a_strict_run(spark, tmp_path, ca
 
     run_id = nightly.sync_main_list(tables, settings, store, TRIAL_JOB)
     set_aside = spark.read.parquet(store.quarantine_path(store.run(run_id)))
-    assert_same_rows(set_aside.select("column_name", "problem", *good), [("version", "missing", 1, 4, "Acme", None, 1, 2)])
+    expected = [("version", "missing", 1, 4, "Acme", None, 1, 2)]
+    assert_same_rows(set_aside.select("column_name", "problem", *good), expected)
     assert "1 missing" in caplog.text
     assert store.entries().count() == 1
 
@@ -138,6 +155,31 @@ def test_every_past_state_is_rebuilt_from_the_last_list_and_the_log(backfilled):
         assert_same_rows(rebuilt, backfilled.entries(run.run_id))
 
 
+def test_the_log_of_an_undo_agrees_with_what_it_changed(backfilled):
+    run_id = backfilled.runs[-1].run_id
+    states = backfilled.entries_before(run_id), backfilled.entries(run_id)
+    assert {row.agrees for row in history.reconcile_with_log(*states, backfilled.log(run_id)).collect()} == {True}
+
+
+def test_a_log_that_lies_is_found_out(spark):
+    columns = "entry_id bigint, del_flag string, state string, country string"
+    before = frame(spark, columns, [(n, "N", "x", None) for n in range(1, 7)])
+    after = frame(spark, columns, [(n, "N", None, "x") for n in (1, 2, 3, 4, 7)] + [(5, "N", "x", None)])
+    honest = [(n, "N", "x", None, "02") for n in (1, 3, 3, 5)]
+    log = frame(spark, f"{columns}, action_code string", [*honest, (4, "N", "y", None, "02")])
+    assert_same_rows(
+        history.reconcile_with_log(before, after, log),
+        [
+            ("changed", "update", True, 1, 1),
+            ("changed", None, False, 1, 2),
+            ("changed", "update", False, 2, 3),
+            ("unchanged", "update", False, 1, 5),
+            ("missing", None, False, 1, 6),
+            ("new", None, False, 1, 7),
+        ],
+    )
+
+
 def test_ids_are_never_reused_across_runs_or_groups(backfilled):
     assert set(bag(backfilled.entries().select("entry_id")).values()) == {1}
 

@@ -38,7 +38,9 @@ def test_joins_are_equi_joins_and_nothing_runs_in_python(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["message_hit_pairs", "false_hit_payments", "daily_channel_hit_rate", "hit_link_faults"])
+@pytest.mark.parametrize(
+    "name", ["message_hit_pairs", "false_hit_payments", "daily_channel_hit_rate", "hit_link_faults"]
+)
 def test_payloads_are_not_read_where_they_are_not_needed(plan_of, name):
     assert "payload" not in plan_of(name)
 

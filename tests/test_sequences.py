@@ -24,12 +24,6 @@ def test_new_ids_are_consecutive_in_order_whatever_the_partitioning(spark, confi
     assert_same_rows(sequences.assign_ids(rows, "id", 2**40, ["n"]), expected)
 
 
-def test_positions_follow_the_stored_order(spark):
-    rows, total = sequences.with_positions(spark.range(10, numPartitions=16), "position")
-    assert total == 10
-    assert_same_rows(rows, [(n, n) for n in range(10)])
-
-
 def test_a_running_total_carries_across_the_slices_of_a_hot_key(spark, configured):
     configured({"spark.sql.shuffle.partitions": "24"})
     rng = random.Random(2)

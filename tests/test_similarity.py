@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from vigilist.operators.similarity import edit_distance_pairs, trigram_similar_pairs
@@ -40,8 +41,9 @@ def close_pairs(left, right, max_edits):
     return [(*pair, distance) for pair, distance in distances.items() if distance <= max_edits]
 
 
+@pytest.mark.parametrize("bucket_size", [1, 64])
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_no_close_pair_is_missed(spark, max_edits):
+def test_no_close_pair_is_missed(spark, max_edits, bucket_size):
     texts = families(random.Random(max_edits), [*range(28), 95, 96, 97, 130], variants=12, max_edits=2)
     left, right = texts[::2], texts[1::2]
     found = edit_distance_pairs(
@@ -50,6 +52,7 @@ def test_no_close_pair_is_missed(spark, max_edits):
         frame(spark, "b string", [(text,) for text in [*right, None]]),
         "b",
         max_edits,
+        bucket_size=bucket_size,
     )
     expected = close_pairs(left, right, max_edits)
     assert len(expected) > 150
@@ -63,7 +66,16 @@ def test_small_and_crowded_groups_are_both_searched_fully(spark):
     left = frame(spark, "g int, a string", [(g, text) for g in groups for text in groups[g][::2]] + [(None, "x")])
     right = frame(spark, "g int, b string", [(g, text) for g in groups for text in groups[g][1::2]] + [(None, "x")])
     expected = [(g, *pair) for g, texts in groups.items() for pair in close_pairs(texts[::2], texts[1::2], 2)]
-    assert_same_rows(edit_distance_pairs(left, "a", right, "b", 2, within=["g"]), expected)
+    assert_same_rows(edit_distance_pairs(left, "a", right, "b", 2, within=["g"], bucket_size=32), expected)
+
+
+def test_numbered_names_are_not_all_compared_with_each_other(spark):
+    def numbered(column: str, suffix: str):
+        number = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 12)
+        name = F.concat(F.lit("long shared words " * 5), number, F.lit(suffix))
+        return spark.range(50_000).select(name.alias(column))
+
+    assert edit_distance_pairs(numbered("a", ""), "a", numbered("b", "!"), "b", 1).count() == 50_000
 
 
 def test_more_than_two_edits_are_refused(spark):
@@ -76,7 +88,8 @@ def test_no_similar_pair_is_missed(spark, threshold):
     texts = families(random.Random(4), [*range(3, 90, 3), 200], variants=8, max_edits=3)
     texts += ["aaa", "aaaa", "abab", "baba", "ab", ""]
     grams = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in texts if len(text) >= 3}
-    similarity = {(a, b): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in combinations(grams, 2)}
+    pairs = combinations(grams, 2)
+    similarity = {(a, b): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in pairs}
     expected = [(*sorted(pair), float(value)) for pair, value in similarity.items() if value >= threshold]
 
     found = trigram_similar_pairs(frame(spark, "t string", [(text,) for text in [*texts, None]]), "t", threshold)

@@ -1,14 +1,16 @@
 """Commits, the upsert table and the scratch folder."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_same_rows, frame, table
+from vigilist.concurrency import side_by_side
 from vigilist.sources.commits import CommitLog, ConcurrentCommitError
 from vigilist.sources.list_store import ListStore
-from vigilist.sources.scratch import pin, shared_folder
+from vigilist.sources.scratch import pin, scratch_scope, shared_folder
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
 
@@ -62,6 +64,15 @@ def test_pinned_rows_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_what_was_pinned_within_it(spark):
+    outside = pin(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, [lambda: pin(outside)])
+        assert inside.count() == 3
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inside.inputFiles())
+    assert pin(outside).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -102,6 +102,12 @@ def _export(args: argparse.Namespace) -> None:
     _deliver(store.log(args.run) if args.log else store.entries(args.run), args)
 
 
+def _verify(args: argparse.Namespace) -> None:
+    spark = build_session()
+    store = nightly.open_store(spark, args.store, MAIN, TableFolder(spark, args.data))
+    history.reconcile_with_log(store.entries_before(args.run), store.entries(args.run), store.log(args.run)).show()
+
+
 def _as_of(args: argparse.Namespace) -> None:
     store = ListStore(build_session(), args.store, MAIN)
     _deliver(history.list_as_of(store.entries(), store.log(), args.time), args)
@@ -180,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--log", action="store_true", help="the audit log instead of the entries")
     option("--run", help="as left, or as logged, by this run")
 
+    option = command("verify", _verify, "Check a run's audit rows against the main list before and after.", data, store)
+    option("--run", required=True)
+
     option = command("as-of", _as_of, "Rebuild the main list as it stood at a past moment.", store, output)
     option("--time", type=_utc_time, required=True)
 

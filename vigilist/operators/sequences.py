@@ -1,8 +1,9 @@
 """Numbering, running totals and gaps over ordered rows, without sending a whole group to one task."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName, as_column
@@ -21,41 +22,23 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
-def _slotted(rows: DataFrame) -> DataFrame:
-    """Let each partition count its own rows."""
-    return rows.withColumns({_SLICE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()})
-
-
-def _position_among_slotted(rows: DataFrame) -> tuple[Column, int]:
-    """Join the partitions' counts up: each row's position from 0, and how many there are.
-
-    Only one row per partition is fetched, and the rows themselves stay where they are.
-    """
-    slices = rows.groupBy(_SLICE).agg(F.min(_SLOT), F.count("*")).collect()
-    offsets = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
-    total = 0
-    for index, first_slot, size in sorted(slices):
-        offsets[index] = total - first_slot
-        total += size
-    return F.col(_SLOT) + F.get(F.lit(offsets), F.col(_SLICE)), total
-
-
-def with_positions(stored_rows: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Number the rows of a plain file scan from 0 in their stored order, and count them."""
-    slotted = _slotted(stored_rows)
-    position, total = _position_among_slotted(slotted)
-    return slotted.withColumn(column, position).drop(_SLICE, _SLOT), total
-
-
 def number_rows(rows: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """Give the rows the ids ``after + 1``, ``after + 2``, ... in the given order.
 
-    The rows are sorted into range partitions, not into one. The result is pinned, so it can be read
-    any number of times without being renumbered.
+    The rows are sorted into range slices that each count their own, and only one count per slice is
+    fetched to join them up. The result is pinned, so reading it again cannot renumber it.
     """
-    slotted = pin(_slotted(rows.orderBy(*order)))
-    position, _ = _position_among_slotted(slotted)
-    return slotted.withColumn(id_column, position + 1 + after).drop(_SLICE, _SLOT)
+    counters = {_SLICE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()}
+    slotted = pin(rows.orderBy(*order).withColumns(counters))
+    slices = sorted(slotted.groupBy(_SLICE).agg(F.min(_SLOT), F.count("*")).collect())
+
+    offsets = [0] * (slices[-1][_SLICE] + 1 if slices else 0)
+    next_id = after + 1
+    for index, first_slot, size in slices:
+        offsets[index] = next_id - first_slot
+        next_id += size
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), F.col(_SLICE))
+    return slotted.withColumn(id_column, F.col(_SLOT) + offset).drop(*counters)
 
 
 def assign_ids(rows: DataFrame, id_column: str, after: int, order: Sequence[ColumnOrName]) -> DataFrame:

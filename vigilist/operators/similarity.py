@@ -1,7 +1,7 @@
 """Exact similarity joins on text. Texts only meet where they share a signature, and no match is missed.
 
 Signatures travel with a 64-bit hash of their text instead of the text itself. Every pair is verified
-on the real texts afterwards, so a hash collision can only add a pair that is then rejected.
+on the whole texts afterwards.
 """
 
 import json
@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from vigilist.functions.text import ColumnOrName
 from vigilist.operators.joins import skew_join
 from vigilist.session import shuffle_partitions
+from vigilist.sources.scratch import pin
 
-_SEGMENT_WIDTH = 3
+_SEGMENTS = 8
 
-# By the number of edits: the segments at which a text's signatures stop growing with its length.
-_MAX_SEGMENTS = {1: 32, 2: 8}
-
-# Comparing a text with up to this many others directly is cheaper than making its signatures.
-_SMALL_GROUP = 32
+# A bucket with more right-hand texts than this is divided further instead of being compared directly.
+_BUCKET_SIZE = 256
 
 # Sets with more trigrams than this are signed by pairs of trigrams; triples would be too many.
 _LARGE_SET = 64
@@ -42,78 +40,107 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor)).cast("int")
 
 
-def _blankings(edits: int, max_growth: int) -> list[dict]:
-    """Each choice of segments to blank out, with the characters by which each may have grown or shrunk."""
+def _each_blanking(edits: int, max_growth: int) -> Column:
+    """A generator of every choice of segments to blank out, with how much each may have grown or shrunk.
+
+    The columns are ``segment0``, ``growth0``, ``segment1`` and so on. Arrays instead would make the
+    generated code too long for the JVM to compile.
+    """
     changes = range(-max_growth, max_growth + 1)
     found = {}
-    for blanked in combinations(range(_MAX_SEGMENTS[edits]), edits):
+    for blanked in combinations(range(_SEGMENTS), edits):
         for growth in product(changes, repeat=edits):
             spent = sum(map(abs, growth))
             # Once growth has used up all edits, it does not matter which unchanged segment is blanked too.
             essence = tuple(change for change in zip(blanked, growth) if change[1] or spent < edits)
             if spent <= edits:
-                found.setdefault(essence, {"blanked": blanked, "growth": growth})
-    return list(found.values())
-
+                found.setdefault(essence, blanked + growth)
+    columns = [f"{kind}{edit}" for kind in ("segment", "growth") for edit in range(edits)]
+    rows = json.dumps([dict(zip(columns, values)) for values in found.values()])
+    return F.inline(F.from_json(F.lit(rows), f"array<struct<{', '.join(f'{column}: int' for column in columns)}>>"))
 
-def _edit_signatures(texts: DataFrame, text: str, text_id: str, edits: int, max_growth: int) -> DataFrame:
-    """Hash what remains of each text under each blanking, cut as a text without that growth would be."""
-    blanking_type = "array<struct<blanked: array<int>, growth: array<int>>>"
-    each_blanking = F.inline(F.from_json(F.lit(json.dumps(_blankings(edits, max_growth))), blanking_type))
-    blanked, growth, length, segments = map(F.col, ("blanked", "growth", "_length", "_segments"))
 
-    pieces, start, shift = [], F.lit(0), F.lit(0)
-    for edit in range(edits):
-        pieces.append(F.substr(text, start + shift + 1, _div(length * blanked[edit], segments) - start))
-        start, shift = _div(length * (blanked[edit] + 1), segments), shift + growth[edit]
-    pieces.append(F.substr(text, start + shift + 1))
+def _subdivide(bucketed: DataFrame, edits: int, max_growth: int) -> DataFrame:
+    """Put each row into one finer bucket per blanking of its ``_rest``, the part not yet known to be equal.
 
-    natural_segments = _div(length + _SEGMENT_WIDTH - 1, _SEGMENT_WIDTH)
+    The new signature hashes the old one and what the blanking keeps; what it blanks is the new rest.
+    A rest that is assumed to have grown is cut where its partner of the original length would be.
+    """
+    length, segments = F.col("length"), F.col("segments")
+    blanked = [F.col(f"segment{edit}") for edit in range(edits)]
+    kept, rest, position, shift = [], [], F.lit(1), F.lit(0)
+    for edit, segment in enumerate(blanked):
+        start = _div(length * segment, segments) + shift + 1
+        shift = shift + F.col(f"growth{edit}")
+        end = _div(length * (segment + 1), segments) + shift + 1
+        kept.append(F.substr("_rest", position, start - position))
+        rest.append(F.substr("_rest", start, end - start))
+        position = end
+    signature = F.xxhash64("_signature", length, *blanked, *kept, F.substr("_rest", position))
+
+    text_id = bucketed.columns[0]
     return (
-        texts.select("*", each_blanking)
-        .withColumn("_length", F.length(text) - shift)
-        .withColumn("_segments", F.greatest(F.lit(edits), F.least(natural_segments, F.lit(_MAX_SEGMENTS[edits]))))
-        .where((length >= 0) & (blanked[edits - 1] < segments))
-        .select(text_id, F.xxhash64("_group", length, blanked, *pieces).alias("_signature"))
+        _spread(bucketed, text_id)
+        .distinct()
+        .withColumn("length", F.length("_rest"))
+        .select("*", _each_blanking(edits, max_growth))
+        .withColumn("length", length - shift)
+        .withColumn("segments", F.greatest(F.lit(edits), F.least(length, F.lit(_SEGMENTS))))
+        .where((length >= 0) & (blanked[-1] < segments))
+        .select(text_id, signature.alias("_signature"), F.concat(*rest).alias("_rest"))
     )
 
 
-def _pairs_by_signature(left: DataFrame, right: DataFrame, within: Sequence[str], edits: int) -> DataFrame:
-    """Candidate pairs from two tables that hold the ``within`` columns and, last, their text."""
+def _close_bucket_mates(left: DataFrame, right: DataFrame, edits: int, bucket_size: int) -> DataFrame:
+    """The (_left, _right) ids with close rests in one bucket; crowded buckets are subdivided as far as needed."""
+
+    def compared_with(targets: DataFrame) -> DataFrame:
+        mates = _join_signatures(left, targets.withColumnRenamed("_rest", "_target_rest"))
+        return mates.where(F.levenshtein("_rest", "_target_rest", edits) >= 0).select("_left", "_right")
+
+    sizes = right.groupBy("_signature").agg(F.count("*").alias("texts"), F.max(F.length("_rest")).alias("longest"))
+    crowded = pin(sizes.where((F.col("texts") > bucket_size) & (F.col("longest") > edits)))
+    if crowded.isEmpty():
+        return compared_with(right)
 
-    def signed(texts: DataFrame, text_id: str, max_growth: int) -> tuple[DataFrame, DataFrame]:
-        named = _spread(texts.withColumn(text_id, F.xxhash64(*texts.columns)), text_id).distinct()
-        grouped = named.withColumn("_group", F.xxhash64(F.lit(0), *within))
-        return named, _edit_signatures(grouped, texts.columns[-1], text_id, edits, max_growth)
+    def subdivided(bucketed: DataFrame, max_growth: int) -> DataFrame:
+        inside = skew_join(bucketed, crowded, ["_signature"], "left_semi").select(*bucketed.columns)
+        return _subdivide(pin(inside), edits, max_growth)
 
-    (left, probes), (right, targets) = signed(left, "_left", edits), signed(right, "_right", 0)
-    met = _join_signatures(probes, targets).select("_left", "_right").distinct()
-    return skew_join(skew_join(met, left, ["_left"]), right, ["_right", *within]).drop("_left", "_right")
+    in_finer_buckets = _close_bucket_mates(subdivided(left, edits), subdivided(right, 0), edits, bucket_size)
+    return compared_with(skew_join(right, crowded, ["_signature"], "left_anti")).union(in_finer_buckets)
 
 
 def edit_distance_pairs(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_edits: int, within: Sequence[str] = ()
+    left: DataFrame,
+    left_text: str,
+    right: DataFrame,
+    right_text: str,
+    max_edits: int,
+    within: Sequence[str] = (),
+    bucket_size: int = _BUCKET_SIZE,
 ) -> DataFrame:
     """The distinct pairs of texts at most one or two edits apart, with their Levenshtein ``distance``.
 
     A text is cut into segments; k edits touch at most k of them, so two close texts agree on
-    everything outside some k segments. That is most of the text, which keeps a common word such as
-    'holdings' from bringing unrelated names together. The left side gets several times more
-    signatures, so pass the smaller side there.
+    everything outside some k segments, and meet in the bucket for that. Where many texts agree that
+    far, such as numbered subsidiaries, the same is done again with the segments in which they differ.
 
-    ``within`` names columns that must be equal as well. Where they leave only a few right texts to
-    choose from, those are compared directly.
+    ``within`` names columns that must be equal as well. The left side enters several times more
+    buckets than the right, so pass the smaller side there. Both are read more than once.
     """
-    if max_edits not in _MAX_SEGMENTS:
-        raise ValueError(f"max_edits must be one of {sorted(_MAX_SEGMENTS)}")
-    left, right = left.select(*within, left_text).dropna(), right.select(*within, right_text).dropna()
-    if within:
-        crowded = right.groupBy(*within).count().where(F.col("count") > _SMALL_GROUP)
-        direct = skew_join(left.distinct(), skew_join(right, crowded, within, "left_anti").distinct(), within)
-        left, right = (skew_join(side, crowded, within, "left_semi") for side in (left, right))
-        candidates = direct.unionByName(_pairs_by_signature(left, right, within, max_edits))
-    else:
-        candidates = _pairs_by_signature(left, right, within, max_edits)
+    if max_edits not in (1, 2):
+        raise ValueError("max_edits must be 1 or 2")
+
+    def prepared(rows: DataFrame, text: str, text_id: str, max_growth: int) -> tuple[DataFrame, DataFrame]:
+        texts = rows.select(*within, text).dropna().withColumn(text_id, F.xxhash64(*within, text))
+        bucketed = texts.select(text_id, F.xxhash64(F.lit(0), *within).alias("_signature"), F.col(text).alias("_rest"))
+        return texts.distinct(), bucketed.distinct() if within else _subdivide(bucketed, max_edits, max_growth)
+
+    left, probes = prepared(left, left_text, "_left", max_edits)
+    right, targets = prepared(right, right_text, "_right", 0)
+    met = _close_bucket_mates(probes, targets, max_edits, bucket_size).distinct()
+    candidates = skew_join(skew_join(met, left, ["_left"]), right, ["_right", *within])
     distance = F.levenshtein(left_text, right_text, max_edits).alias("distance")
     return candidates.select(*within, left_text, right_text, distance).where(F.col("distance") >= 0)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vigilist.functions.text import fold, is_one_of
 from vigilist.operators.grouping import first_row_per_key
 from vigilist.operators.joins import flag_partner, having_partner, skew_join
-from vigilist.operators.merge import INSERT, SOFT_DELETE, incoming, is_refresh
+from vigilist.operators.merge import INSERT, SOFT_DELETE, is_refresh
 from vigilist.operators.similarity import edit_distance_pairs
 from vigilist.plans.sync.merging import BY_HAND, compare, main_detail_values, with_feed_keys
 from vigilist.sources.scratch import pin

@@ -42,12 +42,13 @@ def _actions_per_mask(names: DataFrame, entries: DataFrame) -> DataFrame:
 
     version = F.greatest(*[F.when(shares_bits("mask", bit), F.col(strength)) for strength, bit in STRENGTHS.items()])
     is_offered = F.isnotnull("offered_version")
-    action = F.when(F.isnotnull("entries"), action_for_target_row(is_offered, F.col("offered_version")))
+    for_entries = action_for_target_row(is_offered, F.col("offered_version"))
+    action = F.when(F.isnotnull("entries"), for_entries).when(is_offered, INSERT)
     return (
         listed.join(offered, ["ref_key", "name_key"], "full")
         .select("*", _every_mask())
         .withColumn("offered_version", version)
-        .select("mask", action.when(is_offered, INSERT).alias("measure"), F.coalesce("entries", F.lit(1)).alias("count"))
+        .select("mask", action.alias("measure"), F.coalesce("entries", F.lit(1)).alias("count"))
     )
 
 

@@ -221,7 +221,8 @@ def resolve_entities(tables: Tables, min_probability: float = 0.5) -> DataFrame:
     ``match_probability`` are null if no other entity was worth comparing.
     """
     pairs = scored_pairs(tables).select("a", "b", "match_probability")
-    parties = connected_components(pairs.where(F.col("match_probability") >= min_probability)).toDF("entity_id", "party")
+    matches = pairs.where(F.col("match_probability") >= min_probability)
+    parties = connected_components(matches).toDF("entity_id", "party")
     either_way = pairs.union(pairs.select("b", "a", "match_probability"))
     closest = first_row_per_key(
         either_way.toDF("entity_id", "closest_entity_id", "match_probability"),

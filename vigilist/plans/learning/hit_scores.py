@@ -38,7 +38,7 @@ def fit_model(described_hits: DataFrame) -> PipelineModel:
         weightCol="count",
         regParam=_PENALTY / examples.agg(F.sum("count")).first()[0],
         standardization=False,
-        maxIter=40,
+        maxIter=20,
         tol=1e-4,
     )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)

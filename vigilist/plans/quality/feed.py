@@ -1,4 +1,4 @@
-"""Checks that help to judge a feed snapshot before it is synced."""
+"""Checks that help to assess a feed snapshot before it is synced."""
 
 import re
 from collections.abc import Sequence

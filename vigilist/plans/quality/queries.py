@@ -19,7 +19,7 @@ def orphan_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every text column of the feed, to judge a delivery before it is synced."""
+    """A profile of every text column of the feed, to assess a delivery before it is synced."""
     return feed.column_profile(TableFolder(spark, data_dir))
 
 

@@ -25,6 +25,7 @@ from vigilist.plans.sync.merging import (
     merge_ownership,
 )
 from vigilist.sources.list_store import ListStore
+from vigilist.sources.scratch import scratch_scope
 from vigilist.sources.settings import Settings, read_settings
 from vigilist.sources.tables import TableFolder, Tables
 from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
@@ -83,10 +84,11 @@ def _store_run(
     def set_aside() -> None:
         staging.quarantine(violations(), store.quarantine_path(run), job.strict)
 
-    _, update = side_by_side(store.spark, [set_aside, partial(step, "merge", merge)])
-    write_log = partial(step, "write log", store.write_log, run, update.log)
-    write_entries = partial(step, "write entries", store.write_entries, run, update.entries)
-    side_by_side(store.spark, [write_log, write_entries])
+    with scratch_scope(store.spark):
+        _, update = side_by_side(store.spark, [set_aside, partial(step, "merge", merge)])
+        write_log = partial(step, "write log", store.write_log, run, update.log)
+        write_entries = partial(step, "write entries", store.write_entries, run, update.entries)
+        side_by_side(store.spark, [write_log, write_entries])
     step("commit", store.commit, run)
     return run_id
 

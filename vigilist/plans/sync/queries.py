@@ -100,6 +100,12 @@ def main_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.log(run_id)
 
 
+def main_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence for auditors that a stored sync logged exactly the entries it changed, with the right values."""
+    store, run_id = _synced_main(spark, data_dir)
+    return history.reconcile_with_log(store.entries_before(run_id), store.entries(run_id), store.log(run_id))
+
+
 def main_sync_many_groups(spark: SparkSession, data_dir: str, groups: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Sync several groups of the main list in one merge, and count each group's changes."""
     store, run_id = _synced_main(spark, data_dir, replace(TRIAL_JOB, main_groups=groups))
@@ -150,6 +156,13 @@ def ownership_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.ownership_details(names, tables["feed_references"], entries, OWNERSHIP.feed_group)
 
 
+def ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ownership entries that today's feed would add, change, restore or remove. Writes nothing."""
+    tables = TableFolder(spark, data_dir)
+    names, entries = candidates.ownership_candidates(tables), OWNERSHIP.entries_in(tables["list_entries"])
+    return merging.preview_changes(names, entries, OWNERSHIP.feed_group)
+
+
 def ownership_list_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership list as stored after merging the owned and controlled entities into its feed group."""
     store, run_id = _synced_ownership(spark, data_dir)

@@ -4,5 +4,7 @@ SELECT *
 FROM valid_names
 WHERE name_bits & 1 = 1
   AND strength_bits & (
-      SELECT TRY_CAST(setting_value AS BIGINT) FROM sync_settings WHERE module = 'feed' AND setting_key = 'strength_mask'
+      SELECT TRY_CAST(setting_value AS BIGINT)
+      FROM sync_settings
+      WHERE module = 'feed' AND setting_key = 'strength_mask'
   ) <> 0

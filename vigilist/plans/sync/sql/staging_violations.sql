@@ -4,7 +4,8 @@ FROM (
            'too_long' AS problem, length(name) AS value_length, 350 AS width
     FROM feed_names
     UNION ALL SELECT 'feed_names', NULL, entity_id, 'version', 'too_long', length(version), 8 FROM feed_names
-    UNION ALL SELECT 'feed_addresses', row_id, entity_id, 'address', 'too_long', length(address), 400 FROM feed_addresses
+    UNION ALL SELECT 'feed_addresses', row_id, entity_id, 'address', 'too_long', length(address), 400
+    FROM feed_addresses
     UNION ALL SELECT 'feed_addresses', row_id, entity_id, 'city', 'cut', length(city), 100 FROM feed_addresses
     UNION ALL SELECT 'feed_addresses', row_id, entity_id, 'country', 'cut', length(country), 100 FROM feed_addresses
     UNION ALL SELECT 'feed_dates', row_id, entity_id, 'year_part', 'too_long', length(year_part), 8 FROM feed_dates

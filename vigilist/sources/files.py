@@ -49,9 +49,19 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
-    def make_temporary_subfolder(self, label: str) -> str:
-        """Create a folder with a fresh name, which is removed again when this application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        path = self.make_subfolder(name)
-        self._fs.deleteOnExit(self._child(name))
-        return path
+
+class TemporaryFolder(Folder):
+    """A folder created here under a fresh name, and removed when the application ends at the latest.
+
+    It is the only kind of thing that this package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._created = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)

@@ -3,13 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilist.sources.files import Folder
+from vigilist.sources.files import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,14 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose content lasts until this application ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     with _lock:
         parent = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, parent)
         if owner not in _application_folders:
-            _application_folders[owner] = Folder(spark, parent).make_temporary_subfolder("vigilist")
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+            _application_folders[owner] = TemporaryFolder(spark, parent, "vigilist")
+        return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path whose content lasts until the application ends, or the ``scratch_scope`` around it."""
+    return f"{(_scope.get() or _application_folder(spark)).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block pins as soon as the block ends, so that repeated work does not pile up copies."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def pin(rows: DataFrame) -> DataFrame:

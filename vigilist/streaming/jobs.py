@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vigilist.session import using_shuffle_partitions
 from vigilist.sources.schemas import SCHEMAS, Schema, ddl
+from vigilist.sources.scratch import scratch_scope
 from vigilist.sources.upsert_table import UpsertTable
 
 
@@ -83,7 +84,8 @@ class UpsertJob(StreamJob):
         if table.has_batch(batch_id):
             # A replayed batch must still be computed, or a stateful step before it would not save its state.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(batch.sparkSession):
             table.upsert(batch_id, self.changed_rows(batch, table.read()) if self.changed_rows else batch)
 
     def _table(self, spark: SparkSession) -> UpsertTable:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilist.operators.sequences import with_positions
 from vigilist.session import shuffle_partitions
 from vigilist.sources.files import Folder
 from vigilist.sources.scratch import scratch_path
@@ -14,7 +13,7 @@ _ROWS_PER_PARTITION = 100_000
 
 
 class Replay:
-    """Hands whole tables to streaming jobs in a few equal deliveries, in their stored order."""
+    """Hands whole tables to streaming jobs in a few deliveries, each with the next part of every file."""
 
     def __init__(self, spark: SparkSession, data_dir: str, deliveries: int = 3):
         self._spark = spark
@@ -25,9 +24,9 @@ class Replay:
 
     def stream(self, table: str) -> DataFrame:
         """The stream on which the table's rows will arrive during ``run``."""
-        rows, row_count = with_positions(read_table(self._spark, self._data_dir, table), "position")
-        delivery = F.call_function("div", F.col("position") * self._deliveries, F.lit(max(row_count, 1)))
-        waiting = rows.withColumn("delivery", delivery).drop("position")
+        rows, position = read_table(self._spark, self._data_dir, table), F.col("_metadata.row_index")
+        row_count, last_position = rows.agg(F.count("*"), F.max(position)).first()
+        waiting = rows.withColumn("delivery", F.floor(position * self._deliveries / ((last_position or 0) + 1)))
         waiting.write.partitionBy("delivery").parquet(f"{self._root.path}/waiting/{table}")
         self._row_counts[table] = row_count
         return read_inbox(self._spark, self._root.make_subfolder(f"inbox/{table}"), table)
