@@ -58,3 +58,9 @@ def test_queries_are_listed_with_their_parameters(capsys):
 def test_refusals_are_explained(spark, tmp_path, capsys, arguments, complaint):
     assert main([*arguments, "--data", write_tables(tmp_path, sync_settings=[])]) == 1
     assert complaint in capsys.readouterr().err
+
+
+def test_a_missing_store_is_not_exported_as_an_empty_list(spark, tmp_path, capsys):
+    assert main(["export", "main", "--store", str(tmp_path), "--output", f"{tmp_path}/out"]) == 1
+    assert "no main list is stored" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()

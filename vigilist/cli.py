@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.catalog import Query, named_queries
@@ -18,7 +19,7 @@ from vigilist.sources.commits import ConcurrentCommitError
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder
-from vigilist.sources.watchlists import MAIN, OWNERSHIP
+from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
 from vigilist.streaming import hits, messages, names
 from vigilist.streaming.jobs import StreamJob, read_inbox
 
@@ -97,8 +98,16 @@ def _list_runs(args: argparse.Namespace) -> None:
             print(f"{name}\t{run.run_id}\t{run.folder}")
 
 
+def _existing_store(args: argparse.Namespace, watchlist: Watchlist) -> ListStore:
+    """A mistyped path must not pass for an empty watchlist."""
+    store = ListStore(build_session(), args.store, watchlist)
+    if not store.runs:
+        raise LookupError(f"no {watchlist.name} list is stored in {args.store}")
+    return store
+
+
 def _export(args: argparse.Namespace) -> None:
-    store = ListStore(build_session(), args.store, _WATCHLISTS[args.list])
+    store = _existing_store(args, _WATCHLISTS[args.list])
     _deliver(store.log(args.run) if args.log else store.entries(args.run), args)
 
 
@@ -109,12 +118,12 @@ def _verify(args: argparse.Namespace) -> None:
 
 
 def _as_of(args: argparse.Namespace) -> None:
-    store = ListStore(build_session(), args.store, MAIN)
+    store = _existing_store(args, MAIN)
     _deliver(history.list_as_of(store.entries(), store.log(), args.time), args)
 
 
 def _roll_back(args: argparse.Namespace) -> None:
-    print(history.roll_back(ListStore(build_session(), args.store, MAIN), args.run, args.time))
+    print(history.roll_back(_existing_store(args, MAIN), args.run, args.time))
 
 
 def _stream_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJob]:
@@ -218,7 +227,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("vigilist").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (ValueError, LookupError, ConcurrentCommitError) as refusal:
+    except (ValueError, LookupError, AnalysisException, ConcurrentCommitError) as refusal:
         print(f"vigilist: {refusal}", file=sys.stderr)
         return 1
     return 0
