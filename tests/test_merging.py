@@ -124,6 +124,13 @@ def test_ownership_ids_are_lent_by_active_entries_and_skipped_by_restored_ones(s
     )
 
 
+def test_titles_that_are_too_long_only_by_trailing_spaces_are_listed(spark):
+    titles, listed = "x" * 399 + "   ", entries(spark, [], OWNERSHIP)
+    references = frame(spark, "entity_id bigint, list_ref string", [(1, titles)])
+    details = ownership_details(frame(spark, CANDIDATE, [(1, "Acme", "2")]), references, listed, 27)
+    assert_same_rows(merge_ownership(details, listed, 27, STAMP).next_state().select("address"), [(titles,)])
+
+
 def test_a_candidate_takes_its_spelling_and_version_from_eligible_rows_only(spark):
     rows = [("Acme", "3", 1, 2), ("ACME", "1", 3, 4), ("Acme ", "2", 1, 6)]
     rows += [("ACME ", "9", 2, 6), ("Acme", "8", 1, 1), ("Acme", "7", None, 6), ("Acme", "999999999", 1, 6)]

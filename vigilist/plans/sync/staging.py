@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vigilist.functions.dates import DATE_KEY_WIDTH
-from vigilist.functions.text import any_of
+from vigilist.functions.text import any_of, trimmed_length
 from vigilist.operators.joins import union_all
 from vigilist.sources.settings import ID_CODE_WIDTH
 from vigilist.sources.tables import Tables
@@ -130,15 +130,15 @@ OWNERSHIP_SNAPSHOT = (*MAIN_SNAPSHOT[:4], StagedColumn("entry_id", "bigint", req
 def conform(rows: DataFrame, shape: Iterable[StagedColumn]) -> DataFrame:
     """Bring rows into a shape; a column they lack is null.
 
-    Computing the result fails on a null in a required column and on text wider than its column. This
-    guards the lists against snapshots that were not built by the stages of this package.
+    Computing the result fails on a null in a required column and on text wider than its column,
+    trailing spaces aside. This guards the lists against snapshots that were built elsewhere.
     """
     present = set(rows.columns)
     columns = []
     for column in shape:
         value = (F.col(column.name) if column.name in present else F.lit(None)).cast(column.data_type)
         faults = [value.isNull()] if column.required else []
-        faults += [F.length(value) > column.width] if column.width else []
+        faults += [trimmed_length(value) > column.width] if column.width else []
         if faults:
             value = F.when(any_of(faults), F.raise_error(f"{column.name} is missing or too long")).otherwise(value)
         columns.append(value.alias(column.name))
