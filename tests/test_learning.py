@@ -86,6 +86,13 @@ def test_planted_themes_are_recovered(spark):
     ]
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_false_hit_than_themes(spark, kinds):
+    hits = table(spark, "screening_hits", [{"rule_id": rule_id, "hit_result": "False"} for rule_id in range(kinds)])
+    themes = hit_themes.false_hit_themes(table(spark, "messages", []), hits, 12)
+    assert_same_rows(themes.select("rule", "false_hits"), [(str(rule_id), 1) for rule_id in range(kinds)])
+
+
 def test_planted_duplicates_are_merged_and_namesakes_are_not(spark):
     rng, rows = random.Random(2), defaultdict(list)
 

@@ -1,4 +1,4 @@
-"""Commits, the upsert table and the scratch folder."""
+"""Declared schemas, commits, the upsert table and the scratch folder."""
 
 from datetime import datetime
 from pathlib import Path
@@ -10,11 +10,22 @@ from tests.support import assert_same_rows, frame, table
 from vigilist.concurrency import side_by_side
 from vigilist.sources.commits import CommitLog, ConcurrentCommitError
 from vigilist.sources.list_store import ListStore
+from vigilist.sources.schemas import SchemaError
 from vigilist.sources.scratch import pin, scratch_scope, shared_folder
+from vigilist.sources.tables import declared_tables
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
 
 
+def test_tables_from_elsewhere_are_widened_but_never_guessed_at(spark):
+    narrow = spark.sql("SELECT 'Owned' AS category, false AS deleted, 7 AS entity_id, 'x' AS extra")
+    widened = declared_tables({"feed_categories": narrow})["feed_categories"]
+    assert widened.dtypes == [("entity_id", "bigint"), ("category", "string"), ("deleted", "int")]
+    assert_same_rows(widened, [(7, "Owned", 0)])
+    with pytest.raises(SchemaError, match="entity_id should be bigint but is string; deleted .* is missing"):
+        declared_tables({"feed_categories": narrow.selectExpr("category", "extra AS entity_id")})
+
+
 def test_the_latest_commit_is_found_however_many_there_are(spark, tmp_path):
     for number in range(10):
         commits = CommitLog(spark, str(tmp_path))

@@ -33,7 +33,8 @@ def _with_themes(profiles: DataFrame, themes: int) -> DataFrame:
     examples = vectors.where(F.col("false_hits") > 0)
     if examples.isEmpty():
         return profiles.withColumn("theme", F.lit(0))
-    k_means = KMeans(k=themes, weightCol="false_hits", predictionCol="theme", seed=1, maxIter=15)
+    # Unlike the block solver, the row solver copes with having fewer distinct profiles than themes.
+    k_means = KMeans(k=themes, weightCol="false_hits", predictionCol="theme", seed=1, maxIter=15, solver="row")
     return k_means.fit(examples).transform(vectors)
 
 

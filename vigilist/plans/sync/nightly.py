@@ -147,21 +147,28 @@ def run_summary(store: ListStore, job: SyncJob) -> DataFrame:
     )
 
 
+def sync_stores(tables: Tables, main: ListStore, ownership: ListStore, job: SyncJob) -> DataFrame:
+    """Bring both lists in step with the feed tables, and return one summary row per list.
+
+    The settings are checked before anything is written. The two halves are independent and run side
+    by side; if one fails the other is still stored, and a restart does only what is left.
+    """
+    settings = read_settings(tables["sync_settings"])
+    main_half = partial(sync_main_list, tables, settings, main, job)
+    side_by_side(main.spark, [main_half, partial(sync_ownership_list, tables, ownership, job)])
+    return run_summary(main, job).unionByName(run_summary(ownership, job))
+
+
 def sync_both_lists(
     spark: SparkSession, data_dir: str, store_dir: str, job: SyncJob, adopt_entries: bool = True
 ) -> DataFrame:
-    """The whole nightly job. Returns one summary row per list.
+    """The whole nightly job, from a folder of tables with checked schemas to a folder of stored lists.
 
-    Schemas and settings are checked before anything is written. The two halves are independent and
-    run side by side; if one fails the other is still stored, and a restart does only what is left.
     A store without runs starts from the folder's ``list_entries``, or empty if ``adopt_entries`` is off.
     """
     tables = TableFolder(spark, data_dir).verified([*MAIN_INPUTS, *OWNERSHIP_INPUTS])
-    settings = read_settings(tables["sync_settings"])
     main, ownership = (
         open_store(spark, store_dir, watchlist, tables) if adopt_entries else ListStore(spark, store_dir, watchlist)
         for watchlist in (MAIN, OWNERSHIP)
     )
-    main_half = partial(sync_main_list, tables, settings, main, job)
-    side_by_side(spark, [main_half, partial(sync_ownership_list, tables, ownership, job)])
-    return run_summary(main, job).unionByName(run_summary(ownership, job))
+    return sync_stores(tables, main, ownership, job)

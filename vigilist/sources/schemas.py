@@ -104,6 +104,9 @@ SCHEMAS: dict[str, Schema] = {
     "sync_settings": {"module": "string", "setting_key": "string", "setting_value": "string"},
 }
 
+# The types in which databases often hold flags and ids, by the declared type they widen to without loss.
+_NARROWER_TYPES = {"int": ("boolean", "tinyint", "smallint"), "bigint": ("tinyint", "smallint", "int")}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -113,13 +116,14 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{column}` {data_type}" for column, data_type in schema.items())
 
 
-def require_declared_columns(table: str, found: StructType) -> None:
+def require_declared_columns(table: str, found: StructType, allow_widening: bool = False) -> None:
     """Raise ``SchemaError`` unless every declared column is there with its type. Extra columns are fine."""
     types = {field.name: field.dataType.simpleString() for field in found}
+    also_accepted = _NARROWER_TYPES if allow_widening else {}
     faults = [
         f"{column} should be {declared} but is {types.get(column, 'missing')}"
         for column, declared in SCHEMAS[table].items()
-        if types.get(column) != declared
+        if types.get(column) not in (declared, *also_accepted.get(declared, ()))
     ]
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")

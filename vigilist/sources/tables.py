@@ -1,7 +1,7 @@
 """The input tables, looked up by name.
 
 Jobs that need several tables take any mapping from table name to DataFrame, so tables from a
-catalog or a JDBC source can be passed in a plain dict.
+catalog or a JDBC source can be passed through ``declared_tables`` instead of being read from a folder.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -24,6 +24,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def declared_tables(tables: Tables) -> dict[str, DataFrame]:
+    """Tables from any source, checked against their declared schemas and with narrow integers widened."""
+    for name, rows in tables.items():
+        require_declared_columns(name, rows.schema, allow_widening=True)
+    return {
+        name: rows.select(*[rows[column].cast(kind) for column, kind in SCHEMAS[name].items()])
+        for name, rows in tables.items()
+    }
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]).limit(0)
