@@ -3,6 +3,8 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, frame, table
@@ -92,6 +94,36 @@ def test_what_each_action_writes_to_the_main_list_and_its_log(spark):
         assert log[image["entry_id"]] == {column: expected[column] for column in MAIN.log_schema}
 
 
+some_entries = st.lists(
+    st.fixed_dictionaries(
+        {
+            "entity_ref": st.sampled_from(["1", "2", "3", "03", None]),
+            "group_id": st.sampled_from([1, 1, 2, 3, None]),
+            "version": st.sampled_from(["1", "2", None]),
+            "del_flag": st.sampled_from(["N", "Y", "P", None]),
+        }
+    ),
+    min_size=8,
+    max_size=20,
+)
+some_snapshots = st.dictionaries(st.integers(1, 5), st.sampled_from(["1", "2"]), min_size=2)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(rows=some_entries, versions=some_snapshots)
+def test_any_merge_keeps_all_ids_spares_other_groups_and_settles_at_once(spark, rows, versions):
+    snapshot = frame(spark, CANDIDATE, [(entity_id, "ACME", version) for entity_id, version in versions.items()])
+    listed = entries(spark, [entry(entry_id, **row) for entry_id, row in enumerate(rows, 1)])
+    update = list_update(merge_main(snapshot, listed, [1, 2], STAMP), listed, [1, 2], STAMP)
+    before, after = by_id(listed, MAIN.entry_schema), by_id(update.entries, MAIN.entry_schema)
+
+    changed = [entry_id for entry_id in after if after[entry_id] != before.get(entry_id)]
+    assert sorted(after) == list(range(1, update.entries.count() + 1))
+    assert_same_rows(update.log.select("entry_id"), [(entry_id,) for entry_id in changed])
+    assert {after[entry_id]["group_id"] for entry_id in changed} <= {1, 2}
+    assert merge_main(snapshot, update.entries, [1, 2], STAMP).change_log().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("offered", "complaint"),
     [

@@ -10,7 +10,7 @@ from vigilist.catalog import expected_sql
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
 from vigilist.streaming import hits, messages, names, queries
-from vigilist.streaming.jobs import read_inbox
+from vigilist.streaming.jobs import AppendJob, read_inbox, run_together
 
 
 def at(minutes: float) -> datetime:
@@ -71,6 +71,15 @@ def test_intake_files_late_messages_by_day_and_sets_broken_ones_aside(spark, har
     assert_same_rows(set_aside, [(2, "<Docum", "cut_off"), (4, None, "no_time")])
 
 
+def test_a_failing_job_stops_those_running_with_it(spark, harness):
+    write_file(harness.root / "messages" / "1.parquet", "messages", [{"message_id": 1}])
+    healthy = AppendJob(harness.stream("messages"), f"{harness.folder}/healthy")
+    failing = AppendJob(harness.stream("messages").where("raise_error('broken on purpose') IS NULL"), harness.folder)
+    with pytest.raises(Exception, match="broken on purpose"):
+        run_together([failing, healthy], every="1 second")
+    assert not spark.streams.active
+
+
 def test_a_hit_is_remembered_across_restarts(harness):
     def job():
         return hits.distinct_hits(harness.stream("screening_hits"), harness.folder)

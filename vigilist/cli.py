@@ -21,7 +21,7 @@ from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder
 from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
 from vigilist.streaming import hits, messages, names
-from vigilist.streaming.jobs import StreamJob, read_inbox
+from vigilist.streaming.jobs import StreamJob, read_inbox, run_together
 
 _WATCHLISTS = {watchlist.name: watchlist for watchlist in (MAIN, OWNERSHIP)}
 _STREAMS = ("intake", "keyword-alerts", "listed-parties", "pairs", "distinct-hits", "hourly-hits", "bursts", "names")
@@ -157,8 +157,7 @@ def _stream_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJo
 
 
 def _stream(args: argparse.Namespace) -> None:
-    for query in [job.start(args.every) for job in _stream_jobs(build_session(), args)]:
-        query.awaitTermination()
+    run_together(_stream_jobs(build_session(), args), args.every)
 
 
 def _parser() -> argparse.ArgumentParser:

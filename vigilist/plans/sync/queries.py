@@ -1,7 +1,8 @@
 """The sync and its stages over a folder of tables.
 
-These are trial runs at a fixed time: whatever they store goes to a scratch folder that lasts as long
-as the Spark application. ``nightly.sync_both_lists`` is the entry point that keeps its results.
+These are trial runs at a fixed time: unless a ``quarantine_dir`` is given, whatever they store goes to
+a scratch folder that lasts as long as the Spark application. ``nightly.sync_both_lists`` is the entry
+point that keeps its results.
 """
 
 from contextlib import suppress
@@ -26,8 +27,11 @@ from vigilist.sources.watchlists import MAIN, OWNERSHIP
 MONTH_END_RUNS = (datetime(2026, 4, 30, 15), datetime(2026, 5, 31, 15), datetime(2026, 6, 30, 15))
 
 
-def _set_aside(spark: SparkSession, tables: Tables, limits: tuple[staging.Limit, ...]) -> DataFrame:
-    return staging.quarantine(staging.find_violations(tables, limits), scratch_path(spark, "quarantine"))
+def _set_aside(
+    spark: SparkSession, tables: Tables, limits: tuple[staging.Limit, ...], folder: str, strict: bool = False
+) -> DataFrame:
+    violations = staging.find_violations(tables, limits)
+    return staging.quarantine(violations, folder or scratch_path(spark, "quarantine"), strict)
 
 
 def _synced_main(spark: SparkSession, data_dir: str, job: SyncJob = TRIAL_JOB) -> tuple[ListStore, str]:
@@ -53,11 +57,10 @@ def _labelled(column: str, parts: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())
 
 
-def staging_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def staging_violations(spark: SparkSession, data_dir: str, strict: bool = False, quarantine_dir: str = "") -> DataFrame:
     """Every feed value that the sync must leave out or shorten; the rows go whole to a quarantine."""
     tables = TableFolder(spark, data_dir).verified(staging.tables_of(staging.ALL_LIMITS))
-    stored = staging.quarantine(staging.find_violations(tables), scratch_path(spark, "quarantine"), strict)
-    return stored.select(*staging.REPORT_COLUMNS)
+    return _set_aside(spark, tables, staging.ALL_LIMITS, quarantine_dir, strict).select(*staging.REPORT_COLUMNS)
 
 
 def partial_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +68,19 @@ def partial_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_dates").select("row_id", "entity_id", partial_date().alias("date_key"))
 
 
-def main_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_candidates(spark: SparkSession, data_dir: str, quarantine_dir: str = "") -> DataFrame:
     """The feed names fit for the main list, each once at its latest version; invalid rows are set aside."""
     tables = TableFolder(spark, data_dir)
     settings = read_settings(tables["sync_settings"])
-    _set_aside(spark, tables, staging.NAME_LIMITS)
+    _set_aside(spark, tables, staging.NAME_LIMITS, quarantine_dir)
     return candidates.main_candidates(tables["feed_names"], settings.strength_mask)
 
 
-def main_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_details(spark: SparkSession, data_dir: str, quarantine_dir: str = "") -> DataFrame:
     """Each main candidate with its entity's first address, identifier and birth date, and its gender."""
     tables = TableFolder(spark, data_dir)
     settings = read_settings(tables["sync_settings"])
-    _set_aside(spark, tables, staging.ALL_LIMITS)
+    _set_aside(spark, tables, staging.ALL_LIMITS, quarantine_dir)
     return details.main_snapshot(tables, settings)
 
 
@@ -136,11 +139,14 @@ def main_list_as_of(spark: SparkSession, data_dir: str, at_utc: datetime = datet
 
 
 def ownership_candidates(
-    spark: SparkSession, data_dir: str, categories: tuple[str, ...] = candidates.OWNERSHIP_CATEGORIES
+    spark: SparkSession,
+    data_dir: str,
+    categories: tuple[str, ...] = candidates.OWNERSHIP_CATEGORIES,
+    quarantine_dir: str = "",
 ) -> DataFrame:
     """The names of entities in an ownership or control category; invalid rows are set aside."""
     tables = TableFolder(spark, data_dir)
-    _set_aside(spark, tables, staging.NAME_LIMITS)
+    _set_aside(spark, tables, staging.NAME_LIMITS, quarantine_dir)
     return candidates.ownership_candidates(tables, categories)
 
 

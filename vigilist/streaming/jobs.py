@@ -95,3 +95,16 @@ class UpsertJob(StreamJob):
         if self.initial is not None:
             self._table(self.rows.sparkSession).seed(self.initial)
         return self.rows.writeStream.outputMode("update").foreachBatch(self.store_batch)
+
+
+def run_together(jobs: Sequence[StreamJob], every: str | None = None, partitions: int | None = None) -> None:
+    """Start the jobs and wait until all have ended. If one fails, the others are stopped and its error is raised."""
+    running: list[StreamingQuery] = []
+    try:
+        for job in jobs:
+            running.append(job.start(every, partitions))
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
+    finally:
+        for query in running:
+            query.stop()

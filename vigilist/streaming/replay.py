@@ -7,7 +7,7 @@ from vigilist.session import shuffle_partitions
 from vigilist.sources.files import Folder
 from vigilist.sources.scratch import scratch_path
 from vigilist.sources.tables import read_table
-from vigilist.streaming.jobs import StreamJob, read_inbox
+from vigilist.streaming.jobs import StreamJob, read_inbox, run_together
 
 _ROWS_PER_PARTITION = 100_000
 
@@ -42,8 +42,7 @@ class Replay:
                 waiting = f"waiting/{table}/delivery={delivery}"
                 if self._root.has(waiting):
                     self._root.rename(waiting, f"inbox/{table}/delivery-{delivery}")
-            for query in [each.start(partitions=self._partitions()) for each in (job, *side_jobs)]:
-                query.awaitTermination()
+            run_together([job, *side_jobs], partitions=self._partitions())
         return job.result()
 
     def _partitions(self) -> int:
