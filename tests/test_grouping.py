@@ -1,5 +1,8 @@
 """Picking from and rolling up groups."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +26,14 @@ def test_leaders_are_picked_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in final_plan(leaders)
 
 
+@pytest.mark.parametrize("tile", [1, 3, 100])
+def test_tiles_count_every_pair_once(spark, tile):
+    sets = [("abcdefg", 1), ("bdg", 10), ("d", 100), ("abcdef", 1000)]
+    expected = Counter(pair for items, weight in sets for pair in [*combinations(items, 2)] * weight)
+    rows = frame(spark, "items string, n int", sets).withColumn("items", F.split("items", ""))
+    assert_same_rows(grouping.co_occurrences(rows, "items", "n", tile), [(*pair, n) for pair, n in expected.items()])
+
+
 def test_a_rollup_keeps_repeats_and_is_measured_without_trailing_spaces(spark):
     values = {
         1: ["b", None, "", "b"],

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName, trimmed_length
-from vigilist.operators.joins import skew_join
+from vigilist.operators.joins import skew_join, spread
 
 
 def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -33,6 +33,29 @@ def repeated_keys(rows: DataFrame, keys: Sequence[ColumnOrName], *measures: Colu
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *measures).where(F.col("row_count") > 1)
 
 
+def co_occurrences(sets: DataFrame, items: str, weight: str, tile: int = 100) -> DataFrame:
+    """For every two items ``a`` < ``b``, the total weight of the sorted sets that hold both, as ``together``.
+
+    A set's pairs are cut into tiles of at most ``tile`` by ``tile``, which are spread over all tasks.
+    Each task adds up its pairs as it makes them, so only totals are shuffled.
+    """
+    size, first, second = F.size(items), F.col("_first"), F.col("_second")
+    tiles = (
+        sets.where(size > 1)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
+        .withColumn("_second", F.explode(F.sequence(first, size, F.lit(tile))))
+        .select(F.slice(items, first, tile).alias("a"), F.slice(items, second, tile).alias("b"), weight)
+    )
+    return (
+        spread(tiles, "a", "b")
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.sum(weight).alias("together"))
+    )
+
+
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """A generator of one row per condition that is true, holding that condition's label."""
     return F.explode(F.array_remove(F.array(*[F.when(c, label).otherwise("") for label, c in conditions.items()]), ""))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import any_of
+from vigilist.session import shuffle_partitions
 
 KeyPairs = Sequence[tuple[str, str]]
 
@@ -21,6 +22,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions before a step that multiplies rows, however small its input looks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join whose hot keys Spark can spread over many tasks.
 
@@ -55,7 +61,7 @@ def flag_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
 
 
 def full_join_to_unique(
-    rows: DataFrame, unique: DataFrame, keys: Sequence[str], row_id: str, lane_size: int = 200_000
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], row_id: str, lane_size: int = 20_000
 ) -> DataFrame:
     """A full outer join with a side that must hold each key once; computing it fails otherwise.
 

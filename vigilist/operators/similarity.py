@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName
-from vigilist.operators.joins import skew_join
-from vigilist.session import shuffle_partitions
+from vigilist.operators.joins import skew_join, spread
 from vigilist.sources.scratch import pin
 
 _SEGMENTS = 8
@@ -26,11 +25,6 @@ _BUCKET_SIZE = 256
 _LARGE_SET = 64
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions before a step that multiplies rows, however small its input looks."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
 def _join_signatures(left: DataFrame, right: DataFrame) -> DataFrame:
     """Spark's size estimates ignore how signatures multiply rows, so it must not pick a broadcast here."""
     return left.join(right.hint("merge"), "_signature")
@@ -80,7 +74,7 @@ def _subdivide(bucketed: DataFrame, edits: int, max_growth: int) -> DataFrame:
 
     text_id = bucketed.columns[0]
     return (
-        _spread(bucketed, text_id)
+        spread(bucketed, text_id)
         .distinct()
         .withColumn("length", F.length("_rest"))
         .select("*", _each_blanking(edits, max_growth))
@@ -156,7 +150,7 @@ def _ranked_trigrams(texts: DataFrame) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     # Two fillers that all texts share let even a single trigram make up a triple.
     return (
-        _spread(skew_join(grams, grams.groupBy("gram").count(), ["gram"]), "id")
+        spread(skew_join(grams, grams.groupBy("gram").count(), ["gram"]), "id")
         .groupBy("id", "text")
         .agg(
             F.concat(by_rarity, F.lit([0, 0])).alias("rarest_first"),
@@ -194,7 +188,7 @@ def trigram_similar_pairs(rows: DataFrame, text: str, threshold: Fraction) -> Da
     similar texts must share three of their first few (Wang, Li and Feng, SIGMOD 2012). Of the texts
     that do, most are dismissed inside the join because their bitmaps differ in too many places.
     """
-    texts = _spread(rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).dropna(), "id").distinct()
+    texts = spread(rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).dropna(), "id").distinct()
     ranked, size = _ranked_trigrams(texts), F.col("size")
     may_differ = (1 - threshold) / (1 + threshold)
 

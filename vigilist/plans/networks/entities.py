@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigilist.functions.flags import is_live
 from vigilist.functions.text import fold, has_digit
 from vigilist.operators.graph import connected_components
-from vigilist.operators.grouping import repeated_keys
+from vigilist.operators.grouping import co_occurrences, repeated_keys
 from vigilist.operators.joins import fan_out_join, skew_join, union_all
 from vigilist.operators.similarity import trigram_similar_pairs
 from vigilist.sources.scratch import pin
@@ -68,22 +68,19 @@ def official_list_overlap(references: DataFrame) -> DataFrame:
     is expanded only once however many entities have it.
     """
     named = references.select("entity_id", fold("list_ref").alias("title"))
-    combinations = (
+    combinations = pin(
         named.where(F.isnotnull("entity_id") & (F.col("title") != ""))
         .groupBy("entity_id")
         .agg(F.sort_array(F.collect_set("title")).alias("titles"))
         .groupBy("titles")
         .count()
     )
-    each_title = combinations.select("*", F.posexplode("titles").alias("position", "title_a"))
-    sizes = each_title.groupBy("title_a").agg(F.sum("count").alias("entities_a"))
-    later_titles = F.slice("titles", F.col("position") + 2, F.size("titles"))
+    sizes = combinations.withColumn("title", F.explode("titles")).groupBy("title").agg(F.sum("count"))
     either = F.col("entities_a") + F.col("entities_b") - F.col("shared")
     return (
-        each_title.withColumn("title_b", F.explode(later_titles))
-        .groupBy("title_a", "title_b")
-        .agg(F.sum("count").alias("shared"))
-        .join(sizes, "title_a")
+        co_occurrences(combinations, "titles", "count")
+        .toDF("title_a", "title_b", "shared")
+        .join(sizes.toDF("title_a", "entities_a"), "title_a")
         .join(sizes.toDF("title_b", "entities_b"), "title_b")
         .select("title_a", "title_b", "shared", "entities_a", "entities_b", (F.col("shared") / either).alias("jaccard"))
     )
