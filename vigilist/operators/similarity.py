@@ -16,7 +16,8 @@ from vigilist.functions.text import ColumnOrName
 from vigilist.operators.joins import skew_join, spread
 from vigilist.sources.scratch import pin
 
-_SEGMENTS = 8
+# Texts that share a bucket agree on all but one part in this many.
+_SEGMENTS_PER_EDIT = 4
 
 # A bucket with more right-hand texts than this is divided further instead of being compared directly.
 _BUCKET_SIZE = 256
@@ -42,7 +43,7 @@ def _each_blanking(edits: int, max_growth: int) -> Column:
     """
     changes = range(-max_growth, max_growth + 1)
     found = {}
-    for blanked in combinations(range(_SEGMENTS), edits):
+    for blanked in combinations(range(edits * _SEGMENTS_PER_EDIT), edits):
         for growth in product(changes, repeat=edits):
             spent = sum(map(abs, growth))
             # Once growth has used up all edits, it does not matter which unchanged segment is blanked too.
@@ -79,7 +80,7 @@ def _subdivide(bucketed: DataFrame, edits: int, max_growth: int) -> DataFrame:
         .withColumn("length", F.length("_rest"))
         .select("*", _each_blanking(edits, max_growth))
         .withColumn("length", length - shift)
-        .withColumn("segments", F.greatest(F.lit(edits), F.least(length, F.lit(_SEGMENTS))))
+        .withColumn("segments", F.greatest(F.lit(edits), F.least(length, F.lit(edits * _SEGMENTS_PER_EDIT))))
         .where((length >= 0) & (blanked[-1] < segments))
         .select(text_id, signature.alias("_signature"), F.concat(*rest).alias("_rest"))
     )
