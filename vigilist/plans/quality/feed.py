@@ -3,13 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.dates import partial_date
 from vigilist.functions.flags import is_live
 from vigilist.functions.text import fold, is_blank, is_one_of
 from vigilist.operators.joins import flag_partner, skew_join, union_all
+from vigilist.operators.sequences import with_successors
 from vigilist.plans.sync.candidates import is_current_entity, is_in_category, original_script_aliases
 from vigilist.plans.sync.details import is_birth_date
 from vigilist.plans.sync.staging import is_valid_name
@@ -20,21 +21,17 @@ from vigilist.sources.tables import Tables
 def name_version_history(names: DataFrame) -> DataFrame:
     """One row per version of each entity's name, numbered, with its successor and its deliveries.
 
-    Deliveries are counted first, so the window sees one row per day on which a name changed.
+    No name has more versions than the whole feed, and as long as versions are dates those are few.
     """
-    in_order = Window.partitionBy("entity_id", "name_key").orderBy("version")
-    return (
+    versions = (
         names.dropna(subset=["entity_id", "name", "version"])
         .groupBy("entity_id", fold("name").alias("name_key"), "version")
         .agg(F.count("*").alias("deliveries"))
-        .select(
-            "entity_id",
-            "name_key",
-            "version",
-            F.row_number().over(in_order).alias("version_no"),
-            F.lead("version").over(in_order).alias("next_version"),
-            "deliveries",
-        )
+    )
+    versions_in_feed = names.agg(F.approx_count_distinct("version")).first()[0]
+    history = with_successors(versions, ["entity_id", "name_key"], "version", largest_group=versions_in_feed)
+    return history.withColumnsRenamed({"place": "version_no", "successor": "next_version"}).select(
+        "entity_id", "name_key", "version", "version_no", "next_version", "deliveries"
     )
 
 
