@@ -36,10 +36,45 @@ def test_a_query_takes_typed_parameters(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/found"), [(None, times[1], "URGENT")])
 
 
-def test_a_stream_works_off_its_inbox(spark, tmp_path):
-    write_file(tmp_path / "in" / "messages" / "1.parquet", "messages", [{"message_id": 7, "payload": "False Hit"}])
-    assert main(["stream", "keyword-alerts", "--inbox", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/table"), [(7, "false hit", 1, None, None)])
+def test_backfill_then_verify(spark, tmp_path, capsys):
+    folders = ["--data", write_tables(tmp_path / "data", feed_names=[NAME]), "--store", f"{tmp_path}/store"]
+    assert main(["backfill", *folders, "--times", "2026-01-01", "2025-12-31"]) == 0
+    before_delivery, on_delivery = capsys.readouterr().out.split()
+    for run_id, inserted in [(before_delivery, False), (on_delivery, True)]:
+        assert main(["verify", *folders, "--run", run_id]) == 0
+        assert ("|new|insert|true|1|" in capsys.readouterr().out.replace(" ", "")) == inserted
+
+
+@pytest.mark.parametrize(
+    ("job", "telling_column"),
+    [
+        ("intake", "status"),
+        ("keyword-alerts", "occurrences"),
+        ("listed-parties", "first_entry_id"),
+        ("pairs", "screened_at"),
+        ("distinct-hits", "txn_ref"),
+        ("hourly-hits", "hour_start"),
+        ("bursts", "first_at"),
+        ("names", "entity_ref"),
+    ],
+)
+def test_each_stream_works_off_its_inbox(spark, configured, tmp_path, job, telling_column):
+    configured({"spark.sql.shuffle.partitions": "1"})
+    # A payload made up for the test.
+    time, payload = datetime(2026, 1, 1), "<CdtTrfTxInf><Dbtr><Nm>Acme</Nm></CdtTrfTxInf>False Hit</Document>"
+    arrivals = {
+        "messages": {"message_id": 7, "created_at": time, "payload": payload},
+        "screening_hits": {"origin_id": 7, "screened_at": time, "detected_name": "Acme"},
+        "feed_names": NAME,
+    }
+    for table, row in arrivals.items():
+        write_file(tmp_path / "in" / table / "1.parquet", table, [row])
+    listed = {"entry_id": 1, "list_name": "ownership", "name": "Acme", "del_flag": "N"}
+    data = write_tables(tmp_path / "data", list_entries=[listed])
+
+    assert main(["stream", job, "--inbox", f"{tmp_path}/in", "--data", data, "--output", f"{tmp_path}/out"]) == 0
+    stored = spark.read.parquet(*map(str, (tmp_path / "out" / "table").rglob("part-*.parquet")))
+    assert stored.select(telling_column).count() == 1
 
 
 def test_queries_are_listed_with_their_parameters(capsys):

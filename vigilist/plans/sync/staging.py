@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.dates import DATE_KEY_WIDTH
@@ -34,6 +34,8 @@ class StagingError(ValueError):
 
 @dataclass(frozen=True)
 class Limit:
+    """A column must fit the ``width`` or, if none is given, must not be null."""
+
     table: str
     column: str
     problem: str
@@ -92,31 +94,36 @@ def quarantine(violations: DataFrame, path: str, strict: bool = False) -> DataFr
 
     In strict mode a missing or too long value then raises ``StagingError``.
     """
-    tally = Observation()
+    violations.write.parquet(path)
+    stored = violations.sparkSession.read.schema(violations.schema).parquet(path)
     counts = [F.count_if(F.col("problem") == problem).alias(problem) for problem in (MISSING, TOO_LONG, CUT)]
-    violations.observe(tally, *counts).write.parquet(path)
-    found = tally.get
+    found = stored.agg(*counts).first()
     report = f"{found[MISSING]} missing, {found[TOO_LONG]} too long and {found[CUT]} cut feed values are in {path}"
     if strict and (found[MISSING] or found[TOO_LONG]):
         raise StagingError(report)
-    logger.log(logging.WARNING if any(found.values()) else logging.INFO, report)
-    return violations.sparkSession.read.schema(violations.schema).parquet(path)
+    logger.log(logging.WARNING if any(found) else logging.INFO, report)
+    return stored
 
 
 @dataclass(frozen=True)
 class StagedColumn:
+    """One column of the shape that ``conform`` enforces."""
+
     name: str
     data_type: str = "string"
     width: int | None = None
     required: bool = False
 
 
-# The shape in which a snapshot enters the merge of the main list.
-MAIN_SNAPSHOT = (
+# The shapes in which snapshots enter the merges.
+_ANY_SNAPSHOT = (
     StagedColumn("entity_id", "bigint", required=True),
     StagedColumn("name", width=NAME_WIDTH, required=True),
     StagedColumn("version", width=VERSION_WIDTH, required=True),
     StagedColumn("address", width=ADDRESS_WIDTH),
+)
+MAIN_SNAPSHOT = (
+    *_ANY_SNAPSHOT,
     StagedColumn("city", width=PLACE_WIDTH),
     StagedColumn("country", width=PLACE_WIDTH),
     StagedColumn("id_type", width=ID_CODE_WIDTH),
@@ -124,7 +131,7 @@ MAIN_SNAPSHOT = (
     StagedColumn("dob", width=DATE_KEY_WIDTH),
     StagedColumn("gender"),
 )
-OWNERSHIP_SNAPSHOT = (*MAIN_SNAPSHOT[:4], StagedColumn("entry_id", "bigint", required=True))
+OWNERSHIP_SNAPSHOT = (*_ANY_SNAPSHOT, StagedColumn("entry_id", "bigint", required=True))
 
 
 def conform(rows: DataFrame, shape: Iterable[StagedColumn]) -> DataFrame:
