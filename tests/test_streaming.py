@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import assert_same_rows, bag, duck, table, write_file
+from tests.support import assert_same_rows, bag, duck, sample_dir, table, write_file
 from vigilist.catalog import expected_sql
+from vigilist.sources.tables import read_tables
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
-from vigilist.streaming import hits, messages, names, queries
+from vigilist.streaming import hits, messages, names, pairs, queries
 from vigilist.streaming.jobs import AppendJob, read_inbox, run_together
 
 
@@ -117,9 +118,12 @@ def test_a_late_hit_unites_two_bursts(harness, crash_after_next_upsert):
 
 @pytest.mark.parametrize(("max_lateness", "late_pairs"), [(None, [(1, 7)]), ("1 day", [])])
 def test_pairs_form_whichever_side_comes_first(harness, max_lateness, late_pairs):
+    changing_busy_keys = iter([["r", "2"], [], ["1"]])
+
     def job():
         streams = harness.stream("messages"), harness.stream("screening_hits")
-        return messages.message_hit_pairs(*streams, harness.folder, max_lateness=max_lateness)
+        tuning = {"max_lateness": max_lateness, "busy_keys": next(changing_busy_keys)}
+        return pairs.message_hit_pairs(*streams, harness.folder, **tuning)
 
     def hit(rule_id, minutes, **keys):
         return {"rule_id": rule_id, "screened_at": at(minutes), **keys}
@@ -132,6 +136,11 @@ def test_pairs_form_whichever_side_comes_first(harness, max_lateness, late_pairs
     assert_same_rows(stored.select("message_id", "rule_id"), [(1, 1), (1, 2), (1, 2), (2, 6), *late_pairs])
 
 
+def test_the_placeholder_reference_is_found_to_be_busy(spark):
+    busy_keys = pairs.find_busy_keys(*read_tables(spark, sample_dir("sf0.01"), "messages", "screening_hits"))
+    assert "pacs.008-notprovided" in busy_keys and len(busy_keys) <= 100
+
+
 def test_an_upsert_never_deletes_lowers_or_renumbers(spark, harness, crash_after_next_upsert):
     listed = {"list_name": "main", "group_id": 1, "name": "Acme", "version": "5", "del_flag": "N"}
     rows = [{**listed, "entry_id": 1, "entity_ref": "1", "del_flag": "Y"}, {**listed, "entry_id": 2, "entity_ref": "2"}]

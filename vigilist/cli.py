@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.catalog import Query, named_queries
+from vigilist.functions.text import fold_literal
 from vigilist.plans.screening.search import CLEARING_NOTES
 from vigilist.plans.sync import history, nightly
 from vigilist.plans.sync.merging import RunStamp
@@ -20,7 +21,7 @@ from vigilist.sources.list_store import ListStore
 from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder
 from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
-from vigilist.streaming import hits, messages, names
+from vigilist.streaming import hits, messages, names, pairs
 from vigilist.streaming.jobs import StreamJob, read_inbox, run_together
 
 _WATCHLISTS = {watchlist.name: watchlist for watchlist in (MAIN, OWNERSHIP)}
@@ -138,8 +139,8 @@ def _stream_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJo
         case "keyword-alerts":
             return [messages.keyword_alerts(inbox("messages"), CLEARING_NOTES, folder)]
         case "pairs":
-            sent, raised = inbox("messages"), inbox("screening_hits")
-            return [messages.message_hit_pairs(sent, raised, folder, max_lateness=args.max_lateness)]
+            tuning = {"max_lateness": args.max_lateness, "busy_keys": args.busy_keys}
+            return [pairs.message_hit_pairs(inbox("messages"), inbox("screening_hits"), folder, **tuning)]
         case "distinct-hits":
             return [hits.distinct_hits(inbox("screening_hits"), folder)]
         case "hourly-hits":
@@ -217,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", help="folder with list_entries and sync_settings, for listed-parties and names")
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
     option("--max-lateness", help="for pairs: forget rows after this time, such as '4 days'")
+    option("--busy-keys", type=fold_literal, nargs="+", default=[], help="for pairs: much-used references to salt")
     return parser
 
 
