@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -200,7 +199,3 @@ def test_undoing_twice_does_nothing_and_older_runs_cannot_be_undone(backfilled):
     with pytest.raises(ValueError, match="at a later time"):
         history.roll_back(backfilled, runs[-1].run_id, RUN_TIME)
     assert backfilled.runs == runs
-
-
-def test_stored_lists_are_divided_by_group(backfilled):
-    assert {"group_id=1", "group_id=27"} <= {Path(file).parent.name for file in backfilled.entries().inputFiles()}

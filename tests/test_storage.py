@@ -56,6 +56,23 @@ def test_a_store_keeps_its_runs_in_order(spark, tmp_path):
         store.log("unknown")
 
 
+def test_a_run_rewrites_only_its_own_groups(spark, tmp_path):
+    store, state, states = ListStore(spark, str(tmp_path), MAIN), {1: "old", 2: "old", None: "old"}, {}
+    for run_id, groups in {"a": [1], "b": [1, 2], "c": [1], "d": [1], "e": [3], "f": [4]}.items():
+        state |= {group: run_id for group in groups if group != 4}
+        run = store.begin(run_id, datetime(2026, 1, 1), groups)
+        rows = [{"group_id": group, "version": version} for group, version in state.items()]
+        store.write_entries(run, table(spark, "list_entries", rows))
+        store.commit(run)
+        states[run_id] = list(state.items())
+
+    store = ListStore(spark, str(tmp_path), MAIN)
+    for run_id, expected in states.items():
+        assert_same_rows(store.entries(run_id).select("group_id", "version"), expected)
+    written = (tmp_path / "main" / store.run("c").folder / "entries").glob("group_id=*")
+    assert [folder.name for folder in written] == ["group_id=1"]
+
+
 def test_upserts_replace_by_key_across_merges_and_replays(spark, tmp_path):
     def reopened():
         return UpsertTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], max_layers=3)

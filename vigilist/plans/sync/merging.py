@@ -13,6 +13,7 @@ from vigilist.functions.text import fold
 from vigilist.operators.merge import INSERT, Merge, MergeRules, NewIds, action_code, incoming, reconcile, snapshot_merge
 from vigilist.operators.sequences import highest_id
 from vigilist.plans.sync.staging import MAIN_SNAPSHOT, OWNERSHIP_SNAPSHOT, conform
+from vigilist.sources.watchlists import in_groups
 
 MERGE_KEYS = ("group_id", "ref_key", "name_key")
 OWNERSHIP_SOURCE = "Sanctions Control Ownership"
@@ -43,11 +44,6 @@ class ListUpdate(NamedTuple):
     log: DataFrame
 
 
-def in_groups(groups: Sequence[int]) -> Column:
-    """Whether an entry is in one of the groups; false for an entry without a group."""
-    return F.isnotnull("group_id") & F.col("group_id").isin(list(groups))
-
-
 def with_entry_keys(entries: DataFrame) -> DataFrame:
     """Add the folded ``ref_key`` and ``name_key``. References compare as text, so '007' is not entity 7."""
     return entries.withColumns({"ref_key": fold("entity_ref"), "name_key": fold("name")})

@@ -15,20 +15,12 @@ from vigilist.operators.merge import ADDED, REMOVED, UPDATED
 from vigilist.plans.sync import staging
 from vigilist.plans.sync.candidates import OWNERSHIP_CATEGORIES, ownership_candidates
 from vigilist.plans.sync.details import OVERFLOW_NOTICE, main_snapshot, ownership_details
-from vigilist.plans.sync.merging import (
-    OWNERSHIP_SOURCE,
-    ListUpdate,
-    RunStamp,
-    in_groups,
-    list_update,
-    merge_main,
-    merge_ownership,
-)
+from vigilist.plans.sync.merging import OWNERSHIP_SOURCE, ListUpdate, RunStamp, list_update, merge_main, merge_ownership
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.scratch import scratch_scope
 from vigilist.sources.settings import Settings, read_settings
 from vigilist.sources.tables import TableFolder, Tables
-from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
+from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist, in_groups
 
 logger = logging.getLogger(__name__)
 
@@ -75,7 +67,7 @@ def _store_run(
     if store.has_run(run_id):
         logger.info("%s list: %s is already stored", store.watchlist.name, run_id)
         return run_id
-    run = store.begin(run_id, job.stamp.at_utc)
+    run = store.begin(run_id, job.stamp.at_utc, job.groups_of(store.watchlist))
 
     def step(name: str, action: Callable, *arguments):
         job.before_step(store.watchlist.name, name)

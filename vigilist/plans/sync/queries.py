@@ -22,7 +22,7 @@ from vigilist.sources.list_store import ListStore
 from vigilist.sources.scratch import scratch_path
 from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder, Tables, read_table
-from vigilist.sources.watchlists import MAIN, OWNERSHIP
+from vigilist.sources.watchlists import MAIN, OWNERSHIP, in_groups
 
 MONTH_END_RUNS = (datetime(2026, 4, 30, 15), datetime(2026, 5, 31, 15), datetime(2026, 6, 30, 15))
 
@@ -131,7 +131,7 @@ def scheduled_sync_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_list_as_of(spark: SparkSession, data_dir: str, at_utc: datetime = datetime(2026, 5, 15)) -> DataFrame:
     """The main list's feed group at a past moment, rebuilt from the list and log of the month-end runs."""
     store, _ = _backfilled_main(spark, data_dir)
-    in_feed_group = merging.in_groups([MAIN.feed_group])
+    in_feed_group = in_groups([MAIN.feed_group])
     past = history.list_as_of(store.entries().where(in_feed_group), store.log().where(in_feed_group), at_utc)
     identity = ("entry_id", "name", "entity_ref", "version", "del_flag")
     description = ("address", "state", "country", "id_type", "id_number", "dob", "gender")

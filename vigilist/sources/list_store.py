@@ -3,28 +3,38 @@
 ::
 
     <store_dir>/<list name>/commits/0000000002.json     the runs so far, and their folders
-    <store_dir>/<list name>/data/<folder>/entries/      the whole list after that run, by group_id
+    <store_dir>/<list name>/data/<folder>/entries/      the groups that run synced, by group_id
     <store_dir>/<list name>/data/<folder>/log/          that run's audit rows
     <store_dir>/<list name>/data/<folder>/quarantine/   the feed rows that run set aside
+
+The first run stores the whole list. Later runs store only their own groups and leave the others where they are.
 """
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vigilist.operators.joins import union_all
 from vigilist.sources.commits import CommitLog
 from vigilist.sources.schemas import Schema, ddl
 from vigilist.sources.tables import empty_table
-from vigilist.sources.watchlists import Watchlist
+from vigilist.sources.watchlists import Watchlist, in_groups
 
 
 @dataclass(frozen=True)
 class StoredRun:
+    """``groups`` are those whose entries lie in the run's folder; None stands for the whole list."""
+
     run_id: str
     at_utc: str
     folder: str
+    groups: list[int] | None
+
+    def holds_entry(self) -> Column:
+        return F.lit(True) if self.groups is None else in_groups(self.groups)
 
 
 class ListStore:
@@ -54,15 +64,13 @@ class ListStore:
 
     def entries(self, after_run: str | None = None) -> DataFrame:
         """The current list, or the list as one run left it."""
-        if after_run is None and not self.runs:
-            return self._initial_entries()
-        run = self.runs[-1] if after_run is None else self.run(after_run)
-        return self._read(self.watchlist.entry_schema, [run], "entries")
+        runs = self.runs
+        return self._entries_after(runs if after_run is None else runs[: runs.index(self.run(after_run)) + 1])
 
     def entries_before(self, run_id: str) -> DataFrame:
         """The list that a run started from."""
-        position = self.runs.index(self.run(run_id))
-        return self.entries(self.runs[position - 1].run_id) if position else self._initial_entries()
+        runs = self.runs
+        return self._entries_after(runs[: runs.index(self.run(run_id))])
 
     def log(self, run_id: str | None = None) -> DataFrame:
         """The whole audit log, or the rows of one run."""
@@ -71,16 +79,17 @@ class ListStore:
     def quarantine_path(self, run: StoredRun) -> str:
         return self._path(run, "quarantine")
 
-    def begin(self, run_id: str, at_utc: datetime) -> StoredRun:
-        """Choose a fresh folder for a run. What is written there stays invisible until ``commit``."""
+    def begin(self, run_id: str, at_utc: datetime, groups: list[int] | None = None) -> StoredRun:
+        """Choose a fresh folder for a run that changes these groups. It stays invisible until ``commit``."""
         if self.has_run(run_id):
             raise ValueError(f"run {run_id} is already stored")
         if self.runs and at_utc < datetime.fromisoformat(self.runs[-1].at_utc):
             raise ValueError(f"run {run_id} is older than the last stored run, which would disorder the log")
-        return StoredRun(run_id, at_utc.isoformat(), self._commits.new_folder())
+        return StoredRun(run_id, at_utc.isoformat(), self._commits.new_folder(), groups if self.runs else None)
 
     def write_entries(self, run: StoredRun, entries: DataFrame) -> None:
-        entries.select(*self.watchlist.entry_schema).write.partitionBy("group_id").parquet(self._path(run, "entries"))
+        own = entries.where(run.holds_entry()).select(*self.watchlist.entry_schema)
+        own.write.partitionBy("group_id").parquet(self._path(run, "entries"))
 
     def write_log(self, run: StoredRun, log: DataFrame) -> None:
         log.select(*self.watchlist.log_schema).write.parquet(self._path(run, "log"))
@@ -98,8 +107,18 @@ class ListStore:
         self.write_log(run, empty_table(self.spark, self.watchlist.log_schema))
         self.commit(run)
 
-    def _initial_entries(self) -> DataFrame:
-        return self._initial() if self._initial else empty_table(self.spark, self.watchlist.entry_schema)
+    def _entries_after(self, runs: list[StoredRun]) -> DataFrame:
+        """Each group from the last of these runs that stored it."""
+        if not runs:
+            return self._initial() if self._initial else empty_table(self.spark, self.watchlist.entry_schema)
+        parts, found = [], set()
+        for run in reversed(runs):
+            if run.groups is None or not found.issuperset(run.groups):
+                parts.append(self._read(self.watchlist.entry_schema, [run], "entries").where(~in_groups(found)))
+            if run.groups is None:
+                break
+            found.update(run.groups)
+        return union_all(parts)
 
     def _path(self, run: StoredRun, table: str) -> str:
         return f"{self._commits.path(run.folder)}/{table}"

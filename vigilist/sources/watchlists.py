@@ -1,8 +1,9 @@
 """The two watchlists and the columns of their entries and audit logs."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.sources.schemas import SCHEMAS, Schema
@@ -22,6 +23,11 @@ class Watchlist:
         return list_entries.where(F.col("list_name") == self.name).select(*self.entry_schema)
 
 
+def in_groups(groups: Iterable[int]) -> Column:
+    """Whether an entry is in one of the groups; false for an entry without a group."""
+    return F.isnotnull("group_id") & F.col("group_id").isin(list(groups))
+
+
 def _without(schema: Schema, *columns: str) -> dict[str, str]:
     return {column: data_type for column, data_type in schema.items() if column not in columns}
 
