@@ -80,8 +80,8 @@ def daily_channel_hit_rate(messages: DataFrame, hits: DataFrame) -> DataFrame:
 def whitelist_candidates(messages: DataFrame, hits: DataFrame, min_cleared: int = 2) -> DataFrame:
     """Pairs of payer and list name that analysts cleared in several messages and never confirmed.
 
-    Messages that share a reference and a payer are counted together before they meet that
-    reference's hits. Hits by id then add only the messages that the reference has not cleared.
+    Messages with the same sender's reference and payer are counted together before they meet their
+    hits. Hits by id then add only the messages that were not cleared that way.
     """
     transfers = message_transfers(keyed_messages(messages), "ref_key", "created_at")
     payers = transfers.select("message_id", "ref_key", "created_at", fold("debtor").alias("debtor_key"))
