@@ -3,10 +3,8 @@
 import random
 from itertools import pairwise
 
-import pytest
-
 from tests.support import assert_same_rows, frame
-from vigilist.operators.graph import TASK_SIZED_GRAPH, connected_components, nearest_sources
+from vigilist.operators.graph import connected_components, nearest_sources
 
 
 def merged_sets(edges) -> set[frozenset]:
@@ -17,8 +15,7 @@ def merged_sets(edges) -> set[frozenset]:
     return components
 
 
-@pytest.mark.parametrize("task_sized", [0, 60, TASK_SIZED_GRAPH], ids=["contraction only", "both", "one contraction"])
-def test_chains_stars_and_tangles_are_found_whole(spark, task_sized):
+def test_chains_stars_and_tangles_are_found_whole(spark):
     rng = random.Random(1)
     ascending_chain = list(pairwise(range(2**40, 2**40 + 150)))
     shuffled_chain = list(pairwise(rng.sample(range(-300, -200), 100)))
@@ -27,13 +24,17 @@ def test_chains_stars_and_tangles_are_found_whole(spark, task_sized):
     edges = ascending_chain + shuffled_chain + star + tangle + tangle[:5]
 
     rows = frame(spark, "a bigint, b bigint", [*edges, (7777, 7777), (8888, None)])
-    labels = connected_components(rows, task_sized).collect()
+    labels = connected_components(rows).collect()
     found = {label: frozenset(node for node, other in labels if other == label) for _, label in labels}
     assert set(found.values()) == merged_sets(edges)
     assert len(labels) == sum(map(len, found.values()))
     assert all(label in members for label, members in found.items())
 
 
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(frame(spark, "a bigint, b bigint", [(1, 1), (2, None)])).isEmpty()
+
+
 def test_the_nearest_source_wins_and_ties_go_to_the_least(spark):
     edges = [("x", "m"), ("m", "b"), ("m", "n"), ("n", "o"), ("o", "p"), ("x", "y"), ("q", "r")]
     edges += [("m", "m"), ("x", None)]

@@ -11,7 +11,7 @@ from vigilist.concurrency import side_by_side
 from vigilist.sources.commits import CommitLog, ConcurrentCommitError
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.schemas import SchemaError
-from vigilist.sources.scratch import pin, scratch_scope, shared_folder
+from vigilist.sources.scratch import pin, scratch_scope, shared_folder, unpin
 from vigilist.sources.tables import declared_tables
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
@@ -101,15 +101,24 @@ def test_a_scope_removes_only_what_was_pinned_within_it(spark):
     assert pin(outside).count() == 3
 
 
-def test_a_single_machine_falls_back_on_one_temporary_folder(tmp_path, monkeypatch):
+def test_unpinning_removes_that_copy_alone(spark):
+    superseded = pin(spark.range(3))
+    current = pin(superseded)
+    unpin(superseded)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in superseded.inputFiles())
+    assert current.count() == 3
+    with pytest.raises(KeyError):
+        unpin(spark.read.parquet(*current.inputFiles()))
+
+
+def test_a_single_machine_falls_back_on_its_temporary_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    laptop = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    session = SimpleNamespace(sparkContext=laptop, conf={})
-    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+    laptop = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=laptop, conf={})) == tmp_path.as_uri()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

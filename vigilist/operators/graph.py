@@ -1,18 +1,10 @@
 """Connected components and breadth-first search over edge tables."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.operators.joins import skew_join, union_all
-from vigilist.sources.scratch import pin
-
-# A contracted graph with at most this many edges (4 MB) is finished within a single task.
-TASK_SIZED_GRAPH = 250_000
+from vigilist.sources.scratch import pin, unpin
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -49,41 +41,20 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simplified(edges)
 
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    """One leader per component of a graph that is known to be small."""
-
-    def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "leader": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(find_leaders, "node bigint, leader bigint")
-
-
-def connected_components(edges: DataFrame, task_sized: int = TASK_SIZED_GRAPH) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the bigint edges (a, b) with a ``component``, which is one of its nodes.
 
-    The graph is contracted step by step, each step removing a constant share of the nodes in
-    expectation, so even a long chain takes only logarithmically many (Bögeholz, Brand and Todor,
+    The graph is contracted until no edge is left, each step removing a constant share of the nodes
+    in expectation, so even a long chain takes only logarithmically many (Bögeholz, Brand and Todor,
     ICDE 2020). A hub costs nothing extra: its neighbours are only ever reduced by ``min_by``.
-    Once no more than ``task_sized`` edges are left, one task settles them.
     """
     edges = pin(_simplified(edges))
     steps = []
-    for step in count():
-        steps.append(pin(_choose_leaders(edges, step)))
-        edges = pin(_contract(edges, steps[-1]))
-        remaining = edges.count()
-        if remaining <= task_sized:
-            break
-    if remaining:
-        steps.append(_finish_in_one_task(edges))
+    while not steps or not edges.isEmpty():
+        steps.append(pin(_choose_leaders(edges, len(steps))))
+        superseded, edges = edges, pin(_contract(edges, steps[-1]))
+        unpin(superseded)
+    unpin(edges)
 
     labels = steps.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(steps):

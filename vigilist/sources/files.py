@@ -62,6 +62,9 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
 
+    def remove_subfolder(self, name: str) -> None:
+        self._fs.delete(self._child(name), True)
+
     def remove(self) -> None:
         self._fs.delete(self._created, True)
         self._fs.cancelDeleteOnExit(self._created)

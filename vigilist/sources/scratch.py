@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from vigilist.sources.files import TemporaryFolder
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_copies: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,10 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vigilist-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
@@ -37,9 +39,13 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
         return _application_folders[owner]
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path whose content lasts until the application ends, or the ``scratch_scope`` around it."""
-    return f"{(_scope.get() or _application_folder(spark)).path}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -61,6 +67,15 @@ def pin(rows: DataFrame) -> DataFrame:
     is Parquet, so later steps read only the columns they need and Spark knows its true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "pinned")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _current_folder(spark), f"pinned-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder.path}/{name}")
+    pinned = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _copies[pinned] = folder, name
+    return pinned
+
+
+def unpin(*pinned: DataFrame) -> None:
+    """Remove copies that ``pin`` returned, once nothing will read them again."""
+    for rows in pinned:
+        folder, name = _copies.pop(rows)
+        folder.remove_subfolder(name)
