@@ -58,6 +58,7 @@ POOLS = {
     "txn_ref": REFERENCES[5:] + ["nowhere"] + [None] * 20,
     "channel": ["online", "Online ", "branch", "", None],
     "hit_result": ["False"] * 6 + ["false ", "True", "TRUE", "maybe", None],
+    "action_code": ["01", "01", "02", "03", "01 ", None],
     "rule_id": [1, 1, 2, 3, None],
     "rule_name": ["Exact", "exact", "Fuzzy", None],
     "manual_action": ["Not Match", "not match ", "Match", "", " ", None],
@@ -139,4 +140,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "messages": _rows(rng, "messages", 240, message_id=lambda n: n - 20, payload=lambda n: rng.choice(payloads)),
         "screening_hits": hits + rng.sample(hits, 20),
         "sync_settings": [dict(zip(SCHEMAS["sync_settings"], row)) for row in settings],
+        "main_log_archive": _rows(rng, "main_log_archive", 400, entry_id=lambda n: rng.choice([None, *range(-24, 0)])),
     }

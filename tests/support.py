@@ -95,5 +95,6 @@ def final_plan(rows: DataFrame) -> str:
 
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
-    partitions = rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"].to_pylist()
-    return max(Counter(partitions).values()) / len(partitions)
+    per_task = rows.mapInArrow(lambda batches: [pa.record_batch({"rows": [sum(map(len, batches))]})], "rows bigint")
+    counts = [row.rows for row in per_task.collect()]
+    return max(counts) / sum(counts)

@@ -34,7 +34,19 @@ def test_tiles_count_every_pair_once(spark, tile):
     assert_same_rows(grouping.co_occurrences(rows, "items", "n", tile), [(*pair, n) for pair, n in expected.items()])
 
 
-def test_a_rollup_keeps_repeats_and_is_measured_without_trailing_spaces(spark):
+@pytest.mark.parametrize(("width", "separator"), [(1, ";"), (7, ", ")])
+def test_the_pieces_of_a_rollup_join_up_to_the_whole_text(spark, width, separator):
+    values = {1: ["b", None, "", "b"], 2: [None], 3: [""], 4: ["𠀁" * 30, "a ", "a"], 5: ["xy"] * 3000, None: ["dropped"]}
+    expected = [(2, 1, None, None)]
+    for key in (1, 3, 4, 5):
+        text = separator.join(sorted(value for value in values[key] if value is not None))
+        starts = range(0, max(len(text), 1), width)
+        expected += [(key, number, text[start : start + width], len(text)) for number, start in enumerate(starts, 1)]
+    rows = frame(spark, "k int, v string", [(key, value) for key in values for value in values[key]])
+    assert_same_rows(grouping.string_rollup(rows, "k", "v", width, separator), expected)
+
+
+def test_a_short_rollup_keeps_repeats_and_is_measured_without_trailing_spaces(spark):
     values = {
         1: ["b", None, "", "b"],
         2: [None],
@@ -55,9 +67,9 @@ def test_a_rollup_keeps_repeats_and_is_measured_without_trailing_spaces(spark):
         (6, 2, 2, " ;  "),
         (7, 5000, 4999, None),
     ]
-    assert_same_rows(grouping.string_rollup(rows, "k", "v", limit=10), expected)
+    assert_same_rows(grouping.rollup_if_short(rows, "k", "v", limit=10), expected)
 
 
 def test_a_separator_that_would_spoil_the_measure_is_refused(spark):
     with pytest.raises(ValueError, match="separator"):
-        grouping.string_rollup(frame(spark, "k int, v string", []), "k", "v", 10, separator="; ")
+        grouping.rollup_if_short(frame(spark, "k int, v string", []), "k", "v", 10, separator="; ")

@@ -1,31 +1,40 @@
-"""Inputs in which one key holds most rows on both sides. Pairing them up would take billions of rows.
+"""Stored inputs in which one key holds most rows on both sides, with broadcasts off as they would be at scale.
 
 The names and payloads are made up for the tests.
 """
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan, largest_partition_share
 from vigilist.functions.dates import moment
+from vigilist.operators.grouping import string_rollup
 from vigilist.plans.networks import entities, payments
 from vigilist.plans.screening import coverage, links, outcomes, resends, search
 from vigilist.plans.sync.details import reference_rollup
+from vigilist.plans.sync.timeline import entry_timelines
 from vigilist.sources.schemas import SCHEMAS
+from vigilist.sources.scratch import pin
 
-ROWS = 60_000
+ROWS = 20_000
+NAMES = 500
 
 
-@pytest.fixture
-def many(spark, configured):
-    """Makes a table from constants or from expressions of the row number ``id``; other columns are null."""
+@pytest.fixture(autouse=True)
+def without_broadcasts(configured):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
-    def make(table, **values):
+
+@pytest.fixture(scope="module")
+def many(spark):
+    """Stores a table made from constants or from expressions of the row number ``id``; other columns are null."""
+
+    def make(table, rows=ROWS, **values):
         columns = [F.lit(values.get(column)).cast(kind).alias(column) for column, kind in SCHEMAS[table].items()]
-        return spark.range(ROWS).select(*columns)
+        return pin(spark.range(rows).select(*columns))
 
     return make
 
@@ -34,41 +43,88 @@ def nth_second():
     return moment(datetime(2026, 6, 1)) + F.make_dt_interval(secs=F.col("id").cast("decimal(18,6)"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def messages(many):
-    payload = "<CdtTrfTxInf><Dbtr><Nm>Acme</Nm></Dbtr></CdtTrfTxInf>"
+    """All under one reference and to one payee. Only the first payer pays twice."""
+    transfer = "<CdtTrfTxInf><Dbtr><Nm>Payer %d</Nm></Dbtr><Cdtr><Nm>Acme</Nm></Cdtr></CdtTrfTxInf>"
+    payload = F.format_string(transfer, F.greatest("id", F.lit(1)))
     return many("messages", message_id=F.col("id"), client_ref="shared", created_at=nth_second(), payload=payload)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def hits(many):
-    cleared = {"hit_result": "False", "manual_action": "Not Match", "detected_name": "Acme"}
+    """One for each message by id, all under the shared reference too, on many names."""
+    name = F.format_string("Name %03d", F.col("id") % NAMES)
+    cleared = {"hit_result": "False", "manual_action": "Not Match", "detected_name": name}
     return many("screening_hits", txn_ref="SHARED", origin_id=F.col("id"), screened_at=nth_second(), **cleared)
 
 
-def test_outcomes_under_one_shared_reference(messages, hits):
-    results = outcomes.message_outcomes(messages, hits, search.CLEARING_NOTES)
-    assert_same_rows(results.groupBy("hits", "outcome").count(), [(ROWS, "false", ROWS)])
-    flagged = outcomes.false_hit_payments(messages, hits)
-    assert_same_rows(flagged.groupBy("false_hits", "false_names").count(), [(ROWS, "acme", ROWS)])
-    assert_same_rows(outcomes.whitelist_candidates(messages, hits).select("cleared_messages"), [(ROWS,)])
+def largest_join_output(rows) -> int:
+    """Runs the rows' plan, which must have only equi-joins, and returns the most rows that any join made."""
+    assert not re.search("CartesianProduct|NestedLoopJoin", final_plan(rows))
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        own = node.metrics().apply("numOutputRows").value() if "Join" in kind else 0
+        return max([own, *map(below, children)])
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_outcomes_do_not_pair_a_shared_reference_up(messages, hits):
+    results = outcomes.message_outcomes(messages, hits, search.CLEARING_NOTES).groupBy("hits", "outcome").count()
+    assert largest_join_output(results) <= ROWS
+    assert_same_rows(results, [(ROWS, "false", ROWS)])
+
+
+def test_false_hits_do_not_multiply_messages_by_names(messages, hits):
+    flagged = outcomes.false_hit_payments(messages, hits).groupBy("false_hits", "false_names").count()
+    assert largest_join_output(flagged) <= ROWS
+    assert_same_rows(flagged, [(ROWS, ";".join(f"name {number:03}" for number in range(NAMES)), ROWS)])
+
+
+def test_the_whitelist_does_not_multiply_payers_by_names(messages, hits):
+    exempt = outcomes.whitelist_candidates(messages, hits).groupBy("debtor_key", "cleared_messages").count()
+    assert largest_join_output(exempt) <= ROWS
+    assert_same_rows(exempt, [("payer 1", 2, NAMES)])
+
+
+def test_the_pairs_of_a_shared_reference_are_spread_over_tasks(messages, hits):
+    pairs = links.message_hit_pairs(messages, hits.where(F.col("origin_id") < NAMES)).select("message_id")
+    assert largest_partition_share(pairs) <= 0.25
+    assert pairs.count() == ROWS * NAMES
+
+
+def test_the_payments_to_a_name_of_many_entities_are_spread_over_tasks(many, messages):
+    added = many("list_entries", NAMES, name="ACME", entity_ref=F.col("id")).withColumn("action", F.lit("insert"))
+    found = coverage.lookback(added, messages).select("entity_id")
+    assert largest_partition_share(found) <= 0.25
+    assert found.count() == ROWS * NAMES
 
 
 def test_links_and_cases_under_one_shared_reference(messages, hits):
-    assert links.link_faults(messages, hits).isEmpty()
+    faults = links.link_faults(messages, hits)
+    assert largest_join_output(faults) <= ROWS and faults.isEmpty()
     assert_same_rows(search.newest_with_hits(messages, hits, 3).select("message_id"), [(ROWS - 1,)] * 3)
     cases = payments.screening_cases(messages, hits)
     assert_same_rows(cases.groupBy("case_id", "case_size").count(), [(0, ROWS, ROWS)])
 
 
-def test_one_message_sent_again_and_again(messages):
-    copies = resends.resent_messages(messages)
+def test_one_message_sent_again_and_again(many):
+    sent = many("messages", message_id=F.col("id"), client_ref="shared", created_at=nth_second(), payload="same")
+    copies = resends.resent_messages(sent)
     assert copies.where("copy_no = message_id AND delay_us = message_id * 1000000").count() == ROWS - 1
 
 
-def test_one_name_on_all_entries_and_in_all_payments(many, messages, hits):
+def test_one_name_on_all_entries_and_in_all_payments(many, messages):
     entries = many("list_entries", entry_id=F.col("id"), name="ACME", del_flag="N", created_at_utc=nth_second())
-    assert coverage.missed_hits(messages, hits.limit(0), entries).where("entries = message_id + 1").count() == ROWS
+    hits = many("screening_hits", detected_name="Acme", screened_at=nth_second())
+    assert coverage.missed_hits(messages, hits, entries).where("entries = message_id + 1").count() == ROWS
     assert coverage.hits_on_unlisted_names(hits, entries).isEmpty()
 
 
@@ -81,5 +137,13 @@ def test_one_address_for_half_the_entities_and_one_chain_through_the_rest(many):
 
 
 def test_one_entity_on_all_official_lists(many):
-    rolled = reference_rollup(many("feed_references", entity_id=1, list_ref="title"), notice="many")
-    assert_same_rows(rolled, [(1, ROWS, 6 * ROWS - 1, "many")])
+    references = many("feed_references", entity_id=1, list_ref="title")
+    assert_same_rows(reference_rollup(references, notice="many"), [(1, ROWS, 6 * ROWS - 1, "many")])
+    pieces = string_rollup(references, "entity_id", "list_ref", width=6)
+    assert_same_rows(pieces.groupBy("piece").count(), [("title;", ROWS - 1), ("title", 1)])
+
+
+def test_one_entry_changed_in_every_run(many):
+    log = many("main_log_archive", entry_id=1, action_code="02", action_at=nth_second(), version=F.col("id") + 1)
+    states = entry_timelines(log, many("list_entries", 1, entry_id=1, version=ROWS + 1))
+    assert states.where("state_no = version AND (valid_from IS NULL) = (state_no = 1)").count() == ROWS + 1

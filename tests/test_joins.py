@@ -29,7 +29,7 @@ def test_joining_on_any_key_equals_an_or_join(spark, left, right):
 @few_examples
 @given(left=rows, right=rows)
 def test_lanes_do_not_change_an_inner_join(spark, left, right):
-    joined = joins.fan_out_join(frame(spark, "k int, a int", left), frame(spark, "k int, b int", right), "k", 1)
+    joined = joins.fan_out_join(frame(spark, "k int, a int", left), frame(spark, "k int, b int", right), ["k"], 1)
     assert_same_rows(joined, [(k, a, b) for k, a in left for other, b in right if k is not None and k == other])
 
 

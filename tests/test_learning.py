@@ -93,36 +93,58 @@ def test_fewer_kinds_of_false_hit_than_themes(spark, kinds):
     assert_same_rows(themes.select("rule", "false_hits"), [(str(rule_id), 1) for rule_id in range(kinds)])
 
 
-def test_planted_duplicates_are_merged_and_namesakes_are_not(spark):
-    rng, rows = random.Random(2), defaultdict(list)
+@pytest.fixture(scope="module")
+def planted_feed(spark):
+    """A feed with a very common name, namesakes, and duplicates of several kinds, each as (copy, original)."""
+    rng, rows, planted = random.Random(2), defaultdict(list), defaultdict(set)
 
-    def add(entity_id, name, birth, number, address):
+    def any_birth():
+        return rng.randint(1930, 2000), rng.randint(1, 12), rng.randint(1, 28)
+
+    def add(entity_id, name, births, number, address):
         live = {"entity_id": entity_id, "deleted": 0}
         rows["feed_entities"].append(live)
         rows["feed_names"].append({"entity_id": entity_id, "name": name, "name_bits": 3})
-        date = dict(zip(("year_part", "month_part", "day_part"), map(str, birth)))
-        rows["feed_dates"].append({**live, "row_id": entity_id, "date_type": "Date of Birth", **date})
+        for birth in births:
+            date = dict(zip(("year_part", "month_part", "day_part"), map(str, birth)))
+            rows["feed_dates"].append({**live, "date_type": "Date of Birth", **date})
         rows["feed_identifiers"].append({**live, "row_id": entity_id, "id_number": number})
         rows["feed_addresses"].append({**live, "row_id": entity_id, "address": address, "city": "Oslo"})
 
-    planted = set()
-    for entity_id in range(600):
-        name = "Jon Common" if rng.random() < 1 / 3 else made_up_name(rng)
-        birth = (rng.randint(1930, 2000), rng.randint(1, 12), rng.randint(1, 28))
+    for entity_id in range(900):
+        is_common = rng.random() < 1 / 3
+        name, birth, number = "Jon Common" if is_common else made_up_name(rng), any_birth(), f"P{entity_id}"
         address = "1 Mailbox Row" if rng.random() < 0.1 else f"{entity_id} Main St"
-        add(entity_id, name, birth, f"P{entity_id}", address)
-        if rng.random() < 0.15:
-            respelt = rng.choice([name.upper(), ", ".join(name.split()[::-1]), name.replace("o", "ó"), name + "y"])
-            number = f"P{entity_id}" if name == "Jon Common" or rng.random() < 0.5 else "N/A"
-            add(entity_id + 1000, respelt, birth[: rng.choice([1, 3, 3])], number, rng.choice([address, "Unknown"]))
-            planted.add((entity_id + 1000, entity_id))
+        add(entity_id, name, [birth], number, address)
 
-    feed = {name: table(spark, name, content) for name, content in rows.items()}
-    resolved = duplicates.resolve_entities(feed).collect()
+        copy_id, kind = entity_id + 1000, rng.choice(["respelt", "misspelt", "second birth", "namesake", *[None] * 12])
+        if kind == "respelt":
+            respelt = rng.choice([name.upper(), ", ".join(name.split()[::-1]), name.replace("o", "ó"), name + "y"])
+            shown = number if is_common or rng.random() < 0.5 else "N/A"
+            add(copy_id, respelt, [birth[: rng.choice([1, 3, 3])]], shown, rng.choice([address, "Unknown"]))
+        elif kind == "misspelt":
+            at = rng.choice([0, 2, 4])
+            add(copy_id, name[:at] + "z" + name[at + 1 :], [birth], "N/A", "Unknown")
+        elif kind == "second birth":
+            add(copy_id, name, [any_birth(), birth], "N/A", "Unknown")
+        elif kind == "namesake":
+            add(copy_id, name, [any_birth()], f"P{copy_id}", f"{copy_id} Main St")
+        planted[kind].add((copy_id, entity_id))
+    del planted[None]
+    return {name: table(spark, name, content) for name, content in rows.items()}, dict(planted)
+
+
+@pytest.mark.parametrize("block_size", [2, 1000], ids=["narrowed blocks", "all pairs of each block"])
+def test_planted_duplicates_are_merged_and_namesakes_are_not(planted_feed, block_size):
+    feed, planted = planted_feed
+    resolved = duplicates.resolve_entities(feed, block_size=block_size).collect()
     merged = {(row.entity_id, row.party_id) for row in resolved if row.entity_id != row.party_id}
-    assert sorted(row.entity_id for row in resolved) == sorted(row["entity_id"] for row in rows["feed_entities"])
-    assert len(merged & planted) >= 0.95 * len(planted)
-    assert len(merged & planted) >= 0.95 * len(merged)
+    assert_same_rows([row[:1] for row in resolved], feed["feed_entities"].select("entity_id"))
+
+    true_pairs = [pairs for kind, pairs in planted.items() if kind != "namesake"]
+    assert all(len(merged & pairs) >= 0.95 * len(pairs) for pairs in true_pairs)
+    assert len(merged & set().union(*true_pairs)) >= 0.95 * len(merged)
+    assert not merged & planted["namesake"]
 
 
 # A made-up romanisation in which some letters take two Latin letters and one takes none.
@@ -151,6 +173,12 @@ def test_unseen_names_are_spelt_from_learnt_letters_and_syllables(spark):
     assert_same_rows(spelt, held_out.items())
 
 
+def test_a_character_may_stand_for_a_whole_word(spark):
+    examples = [("社", "corporation"), ("行", "marketplace"), ("社行", "corporationmarketplace")]
+    learnt = transliteration.learn_spellings(frame(spark, "foreign string, latin string", examples))
+    assert_same_rows(learnt.select("character", "spelling"), examples[:2])
+
+
 def test_a_name_without_a_latin_spelling_is_linked_to_its_payer(spark):
     rng, names, aliases = random.Random(4), [], []
     for entity_id in range(150):

@@ -9,15 +9,16 @@ import pytest
 from pyspark import TaskContext
 
 from tests.messy_tables import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, bag, frame, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, bag, frame, table, write_file, write_tables
 from vigilist.catalog import expected_sql
-from vigilist.plans.sync import history, nightly, queries
+from vigilist.plans.sync import history, nightly, queries, repair
 from vigilist.plans.sync.merging import RunStamp
 from vigilist.plans.sync.staging import REPORT_COLUMNS, StagingError
 from vigilist.plans.sync.trial import RUN_TIME, TRIAL_JOB, main_trial
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.schemas import SchemaError
 from vigilist.sources.settings import SettingsError
+from vigilist.sources.tables import TableFolder
 from vigilist.sources.watchlists import MAIN, OWNERSHIP
 
 HOUR = timedelta(hours=1)
@@ -104,6 +105,45 @@ def test_a_changed_column_stops_the_job_before_any_write(spark, tmp_path, versio
     assert not (tmp_path / "store").exists()
 
 
+@pytest.mark.parametrize("bad_file", ["0 first", "9 last"])
+@pytest.mark.parametrize("name_bits", [None, pa.array([1], pa.int64())], ids=["missing", "retyped"])
+def test_one_bad_file_among_good_ones_stops_every_job_that_stores(spark, tmp_path, bad_file, name_bits):
+    data_dir, names = write_tables(tmp_path, without=["feed_names"]), tmp_path / "feed_names.parquet"
+    write_file(names / "5.parquet", "feed_names", [{"entity_id": 1}])
+    bad = pq.read_table(names / "5.parquet").drop_columns("name_bits")
+    pq.write_table(bad.append_column("name_bits", name_bits) if name_bits else bad, names / f"{bad_file}.parquet")
+
+    for job in (queries.staging_violations, queries.main_list_sync, queries.ownership_list_sync):
+        with pytest.raises(SchemaError, match="feed_names"):
+            job(spark, data_dir)
+    with pytest.raises(SchemaError, match="feed_names"):
+        nightly.sync_both_lists(spark, data_dir, str(tmp_path / "store"), TRIAL_JOB)
+    assert not (tmp_path / "store").exists()
+
+
+def test_nulls_and_extreme_values_are_not_taken_for_missing_columns(spark, tmp_path):
+    extreme = {"entry_id": -(2**63) + 1, "name": "\U0010ffff", "created_at": datetime(9999, 12, 31, 23, 59, 58)}
+    for number, rows in enumerate([[{}], [extreme], []]):
+        write_file(tmp_path / "list_entries.parquet" / f"{number}.parquet", "list_entries", rows)
+    assert TableFolder(spark, str(tmp_path)).verified(["list_entries"])["list_entries"].count() == 2
+
+
+def test_a_repair_stamps_what_it_deletes_and_a_second_one_changes_nothing(spark, tmp_path):
+    listed = {"list_name": "main", "group_id": 1, "name": "Acme", "entity_ref": "007"}
+    flags = {1: "Y", 2: "N", 3: "n "}
+    rows = [{**listed, "entry_id": number, "del_flag": flag, "deleted_by": "clerk"} for number, flag in flags.items()]
+    entries = MAIN.entries_in(table(spark, "list_entries", [*rows, {**listed, "entry_id": 4, "group_id": 2}]))
+    store = ListStore(spark, str(tmp_path), MAIN, lambda: entries)
+    for at_utc in (RUN_TIME, RUN_TIME, RUN_TIME + timedelta(days=1)):
+        repair.repair_list(store, 1, RunStamp(at_utc, actor="job"))
+
+    expected = [(1, "duplicate of 2", "Y", "clerk"), (2, "7", "N", "clerk"), (3, "duplicate of 2", "Y", "job")]
+    stored = store.entries().select("entry_id", "entity_ref", "del_flag", "deleted_by")
+    assert_same_rows(stored, [*expected, (4, "007", None, None)])
+    logged = store.log().select("entry_id", "entity_ref", "del_flag", "action_code")
+    assert_same_rows(logged, [(1, "007", "Y", "03"), (2, "007", "N", "02"), (3, "007", "n ", "03")])
+
+
 def test_unfit_rows_are_set_aside_whole_or_stop_a_strict_run(spark, tmp_path, caplog):
     good = {"entity_id": 1, "alt_id": 4, "name": "Acme", "version": "1", "name_bits": 1, "strength_bits": 2}
     tables, settings, store = main_trial(spark, write_tables(tmp_path, feed_names=[good, {**good, "version": None}]))

@@ -24,8 +24,7 @@ def test_new_ids_are_consecutive_in_order_whatever_the_partitioning(spark, confi
     assert_same_rows(sequences.assign_ids(rows, "id", 2**40, ["n"]), expected)
 
 
-@pytest.mark.parametrize("largest_group", [100, sequences.TASK_SIZED_GROUP + 1], ids=["window", "sequence"])
-def test_successors_stay_within_their_key(spark, largest_group):
+def test_successors_stay_within_their_key(spark):
     groups = {"a": [7], "hot": sorted(random.Random(4).sample(range(1000), 100)), "z": [1, 2]}
     rows = frame(spark, "k string, v int", [(key, value) for key in groups for value in reversed(groups[key])])
     expected = [
@@ -33,7 +32,7 @@ def test_successors_stay_within_their_key(spark, largest_group):
         for key, values in groups.items()
         for place, (value, successor) in enumerate(pairwise([*values, None]), 1)
     ]
-    assert_same_rows(sequences.with_successors(rows, ["k"], "v", largest_group), expected)
+    assert_same_rows(sequences.with_successors(rows, ["k"], "v"), expected)
 
 
 def test_a_running_total_carries_across_the_slices_of_a_hot_key(spark, configured):

@@ -2,12 +2,13 @@
 
 import uuid
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bag, duck, sample_dir, table, write_file
 from vigilist.catalog import expected_sql
-from vigilist.sources.tables import read_tables
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
 from vigilist.streaming import hits, messages, names, pairs, queries
@@ -118,11 +119,11 @@ def test_a_late_hit_unites_two_bursts(harness, crash_after_next_upsert):
 
 @pytest.mark.parametrize(("max_lateness", "late_pairs"), [(None, [(1, 7)]), ("1 day", [])])
 def test_pairs_form_whichever_side_comes_first(harness, max_lateness, late_pairs):
-    changing_busy_keys = iter([["r", "2"], [], ["1"]])
+    changing_lanes = iter([3, 1, 5])
 
     def job():
         streams = harness.stream("messages"), harness.stream("screening_hits")
-        tuning = {"max_lateness": max_lateness, "busy_keys": next(changing_busy_keys)}
+        tuning = {"max_lateness": max_lateness, "reference_lanes": next(changing_lanes), "id_lanes": 2}
         return pairs.message_hit_pairs(*streams, harness.folder, **tuning)
 
     def hit(rule_id, minutes, **keys):
@@ -136,9 +137,34 @@ def test_pairs_form_whichever_side_comes_first(harness, max_lateness, late_pairs
     assert_same_rows(stored.select("message_id", "rule_id"), [(1, 1), (1, 2), (1, 2), (2, 6), *late_pairs])
 
 
-def test_the_placeholder_reference_is_found_to_be_busy(spark):
-    busy_keys = pairs.find_busy_keys(*read_tables(spark, sample_dir("sf0.01"), "messages", "screening_hits"))
-    assert "pacs.008-notprovided" in busy_keys and len(busy_keys) <= 100
+def test_a_reference_that_turns_hot_later_is_spread_over_tasks(harness, configured):
+    configured({"spark.sql.shuffle.partitions": "8"})
+
+    def job():
+        return pairs.message_hit_pairs(harness.stream("messages"), harness.stream("screening_hits"), harness.folder)
+
+    harness.deliver(job, screening_hits=[{"txn_ref": "later", "screened_at": at(1)}])
+    crowd = [{"message_id": number, "client_ref": "later", "created_at": at(0)} for number in range(800)]
+    rows_per_task = bag(harness.deliver(job, messages=crowd).select(F.input_file_name())).values()
+    assert sum(rows_per_task) == 800 and max(rows_per_task) < 400
+
+
+def test_a_batch_reads_the_stored_list_once(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    listed = [{"entry_id": n, "list_name": "main", "entity_ref": str(n), "name": "Acme"} for n in range(50)]
+    entries = MAIN.entries_in(table(spark, "list_entries", listed))
+    stored = SimpleNamespace(read=lambda: entries.mapInArrow(count_rows, entries.schema), highest_id=49)
+    offered = {"name": "Acme", "version": "1", "name_bits": 1, "strength_bits": 2}
+    batch = table(spark, "feed_names", [{**offered, "entity_id": entity_id} for entity_id in (7, 99)])
+    changed = names.upserted_entries(batch, stored, strength_mask=6, group_id=1, reserved_ids=0)
+    assert_same_rows(changed.select("entry_id", "entity_ref"), [(7, "7"), (50, "99")])
+    assert scanned.value == len(listed)
 
 
 def test_an_upsert_never_deletes_lowers_or_renumbers(spark, harness, crash_after_next_upsert):

@@ -11,9 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.catalog import Query, named_queries
-from vigilist.functions.text import fold_literal
 from vigilist.plans.screening.search import CLEARING_NOTES
-from vigilist.plans.sync import history, nightly
+from vigilist.plans.sync import history, nightly, repair
 from vigilist.plans.sync.merging import RunStamp
 from vigilist.session import build_session
 from vigilist.sources.commits import ConcurrentCommitError
@@ -92,6 +91,13 @@ def _backfill(args: argparse.Namespace) -> None:
         print(run_id)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    spark = build_session()
+    for watchlist in _WATCHLISTS.values():
+        store = nightly.open_store(spark, args.store, watchlist, TableFolder(spark, args.data))
+        repair.stored_repairs(store, repair.repair_list(store, watchlist.feed_group, RunStamp(args.time))).show()
+
+
 def _list_runs(args: argparse.Namespace) -> None:
     for name, watchlist in _WATCHLISTS.items():
         store = ListStore(build_session(), args.store, watchlist)
@@ -139,7 +145,7 @@ def _stream_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJo
         case "keyword-alerts":
             return [messages.keyword_alerts(inbox("messages"), CLEARING_NOTES, folder)]
         case "pairs":
-            tuning = {"max_lateness": args.max_lateness, "busy_keys": args.busy_keys}
+            tuning = {"max_lateness": args.max_lateness, "reference_lanes": args.lanes}
             return [pairs.message_hit_pairs(inbox("messages"), inbox("screening_hits"), folder, **tuning)]
         case "distinct-hits":
             return [hits.distinct_hits(inbox("screening_hits"), folder)]
@@ -188,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("backfill", _backfill, "Catch the main list up on missed runs.", data, store, sync)
     option("--times", type=_utc_time, nargs="+", required=True)
 
+    option = command("repair", _repair, "Rewrite padded references and retire doubled entries.", data, store)
+    option("--time", type=_utc_time, required=True, help="the time under which the repair is logged")
+
     command("runs", _list_runs, "List the stored runs.", store)
 
     option = command("export", _export, "Read a stored list or its audit log.", store, output)
@@ -218,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", help="folder with list_entries and sync_settings, for listed-parties and names")
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
     option("--max-lateness", help="for pairs: forget rows after this time, such as '4 days'")
-    option("--busy-keys", type=fold_literal, nargs="+", default=[], help="for pairs: much-used references to salt")
+    option("--lanes", type=int, default=8, help="for pairs: over how many tasks to spread each reference and hour")
     return parser
 
 

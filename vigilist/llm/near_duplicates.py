@@ -106,14 +106,14 @@ def _open_pairs(spokes: DataFrame, components: DataFrame, threshold: float) -> D
 
     lightest = labelled.groupBy("bucket").agg(F.min("total_weight").alias("lightest"))
     strangers = skew_join(labelled.where(F.col("component") != F.col("hub_component")), lightest, ["bucket"])
-    hopeful = strangers.where(F.col("reach") >= F.col("lightest"))
+    hopeful = pin(strangers.where(F.col("reach") >= F.col("lightest")))
 
     def as_end(rows: DataFrame, end: str) -> DataFrame:
         return rows.select("bucket", F.struct("node", "component", "total_weight", "reach").alias(end))
 
     a, b = F.col("a"), F.col("b")
     return (
-        fan_out_join(as_end(hopeful, "a"), as_end(labelled, "b"), "bucket")
+        fan_out_join(as_end(hopeful, "a"), as_end(labelled, "b"), ["bucket"])
         .where((a.component != b.component) & (a.total_weight <= b.reach) & (b.total_weight <= a.reach))
         .select(F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b"))
         .distinct()

@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName, trimmed_length
-from vigilist.operators.joins import skew_join, spread
+from vigilist.operators.joins import skew_join, spread, union_all
+from vigilist.operators.sequences import running_total
+
+# The pieces of one text are handed to tasks in batches of this many.
+_PIECES_PER_BATCH = 4096
 
 
 def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -61,8 +65,48 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.explode(F.array_remove(F.array(*[F.when(c, label).otherwise("") for label, c in conditions.items()]), ""))
 
 
-def string_rollup(rows: DataFrame, key: str, value: str, limit: int, separator: str = ";") -> DataFrame:
-    """Join each non-null key's non-null values, sorted, into one text, where that stays below a length limit.
+def string_rollup(rows: DataFrame, key: str, value: str, width: int, separator: str = ";") -> DataFrame:
+    """Join each non-null key's non-null values, sorted, into one text of any length, cut into pieces of ``width``.
+
+    Returns the key, ``piece_no`` from 1, the ``piece`` and the whole ``text_length``. An empty text is one
+    empty piece, and a key with only nulls has one null piece. No text is ever built whole: a running
+    total tells each value where it lies, and it sends its parts to the pieces that it reaches into.
+    """
+    if not separator or width < 1:
+        raise ValueError("the separator must not be empty and the width must be positive")
+    rows = rows.where(F.isnotnull(key))
+    lengths = rows.groupBy(key).agg((F.sum(F.length(value) + len(separator)) - len(separator)).alias("text_length"))
+
+    # Every value comes after a separator, and the text begins after the first of them.
+    unit = F.concat(F.lit(separator), value)
+    runs = rows.where(F.isnotnull(value)).groupBy(key, value).agg((F.count("*") * F.length(unit)).alias("_size"))
+    end = F.col("_total") - len(separator)
+    start = end - F.col("_size")
+
+    def whole(dividend: Column, divisor: int) -> Column:
+        return F.call_function("div", F.greatest(dividend, F.lit(0)), F.lit(divisor))
+
+    first, last, batch_start = whole(start, width), whole(end - 1, width), F.col("_batch") * _PIECES_PER_BATCH
+    batches = F.sequence(whole(first, _PIECES_PER_BATCH), whole(last, _PIECES_PER_BATCH))
+    in_batch = F.sequence(F.greatest(first, batch_start), F.least(last, batch_start + _PIECES_PER_BATCH - 1))
+    low, high = F.greatest(start, F.col("_piece") * width), F.least(end, (F.col("_piece") + 1) * width)
+    enough_units = F.repeat(unit, (F.ceil(width / F.length(unit)) + 1).cast("int"))
+    part = F.substr(enough_units, ((low - start) % F.length(unit) + 1).cast("int"), (high - low).cast("int"))
+
+    placed = running_total(runs, key, [value], "_size", "_total").withColumn("_batch", F.explode(batches))
+    pieces = (
+        spread(placed, key, "_batch")
+        .withColumn("_piece", F.explode(in_batch))
+        .groupBy(key, "_batch", "_piece")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(low, part.alias("part"))))["part"], "").alias("piece"))
+    )
+    return union_all([skew_join(pieces, lengths, [key]), lengths.where(F.isnull("text_length"))]).select(
+        key, (F.coalesce("_piece", F.lit(0)) + 1).cast("int").alias("piece_no"), "piece", "text_length"
+    )
+
+
+def rollup_if_short(rows: DataFrame, key: str, value: str, limit: int, separator: str = ";") -> DataFrame:
+    """The text of ``string_rollup`` for a column of limited width, which has no use for longer texts.
 
     Returns the key, ``value_count``, ``full_length`` (of the whole text without trailing spaces)
     and ``text``, which is null if there is no value or ``full_length`` reaches the limit. The

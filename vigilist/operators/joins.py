@@ -1,21 +1,25 @@
 """Joins that stay equi-joins and stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import any_of
 from vigilist.session import shuffle_partitions
 
 KeyPairs = Sequence[tuple[str, str]]
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 _KEY_HASH = "_key_hash"
 
-# Bounds the broadcast list of salted keys. A key beyond it has under a thousandth of the rows and joins unsalted.
+# Bounds the broadcast list of salted keys. A key beyond it has under a thousandth of the work and joins unsalted.
 _MAX_HOT_KEYS = 1000
 
+# This many lanes for each partition even a key out; more would only copy its smaller side more often.
+_LANES_PER_PARTITION = 32
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
@@ -104,33 +108,57 @@ def lacking_any_key(left: DataFrame, right: DataFrame, key_pairs: KeyPairs) -> D
     return left
 
 
-def join_on_any_key(left: DataFrame, right: DataFrame, key_pairs: KeyPairs, keep_unmatched: bool = False) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_size: int = 50_000) -> DataFrame:
+    """An inner join for keys that may repeat often on both sides. Both are read more than once.
+
+    Spark judges skew by a join's input and so misses a key whose *output* is huge. Here each key that
+    makes more than ``lane_size`` pairs gets lanes: the rows of its larger side are dealt into them, and
+    those of its smaller side are copied into all. Other keys take a plain join.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    left_rows, right_rows = F.count_if("_left").cast("double"), F.count_if(~F.col("_left"))
+    hot_keys = (
+        sides.dropna()
+        .groupBy(*keys)
+        .agg(F.ceil(left_rows * right_rows / lane_size).alias("_lanes"), (left_rows >= right_rows).alias("_deals_left"))
+        .where(F.col("_lanes") > 1)
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(_MAX_HOT_KEYS)
+        .toArrow()
+    )
+    if not len(hot_keys):
+        return left.join(right, keys)
+    hot = F.broadcast(spark.createDataFrame(hot_keys))
+    lanes = F.least("_lanes", F.lit(_LANES_PER_PARTITION * shuffle_partitions(spark)))
+
+    def in_lanes(side: DataFrame, is_dealt: Column) -> DataFrame:
+        one_lane, every_lane = F.array(F.pmod(F.xxhash64(*side.columns), lanes)), F.sequence(F.lit(0), lanes - 1)
+        own = F.when(is_dealt, one_lane).otherwise(every_lane)
+        # A shuffle that was asked for by number is one that Spark will not merge into fewer tasks.
+        return spread(side.join(hot, keys).select(*side.columns, F.explode(own).alias("_lane")), *keys, "_lane")
+
+    salted = in_lanes(left, F.col("_deals_left")).join(in_lanes(right, ~F.col("_deals_left")), [*keys, "_lane"])
+    plain = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
+    return plain.unionByName(salted.drop("_lane"))
+
+
+def join_on_any_key(
+    left: DataFrame, right: DataFrame, key_pairs: KeyPairs, keep_unmatched: bool = False, join: Join = fan_out_join
+) -> DataFrame:
     """Join rows that agree on at least one (left column, right column) pair.
 
     An OR in a join condition would compare every row with every other. Instead each key gets its
-    own equi-join, which leaves out what an earlier key has matched. A pair that agrees on several
+    own equi-``join``, which leaves out what an earlier key has matched. A pair that agrees on several
     keys therefore comes once, while repeated input rows stay repeated. Column names must differ
-    between the two sides.
+    between the two sides. Where one side is small, ``skew_join`` saves counting the keys.
     """
     parts = []
     matched_earlier = F.lit(False)
     for left_key, right_key in key_pairs:
-        matches = F.col(left_key) == F.col(right_key)
-        parts.append(left.join(right, matches & ~matched_earlier))
-        matched_earlier = matched_earlier | F.coalesce(matches, F.lit(False))
+        joined = join(left.withColumn("_link", F.col(left_key)), right.withColumn("_link", F.col(right_key)), ["_link"])
+        parts.append(joined.where(~matched_earlier).drop("_link"))
+        matched_earlier = matched_earlier | F.coalesce(F.col(left_key) == F.col(right_key), F.lit(False))
     if keep_unmatched:
         parts.append(lacking_any_key(left, right, key_pairs))
     return union_all(parts)
-
-
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, lane_size: int = 1000) -> DataFrame:
-    """An inner join for keys that may repeat often on both sides.
-
-    Spark judges skew by a join's input and so misses a key whose *output* is huge. Here each key's
-    right rows are dealt into lanes of about ``lane_size``, and every left row visits every lane.
-    """
-    lanes = right.groupBy(key).agg(F.ceil(F.count("*") / lane_size).alias("_lanes"))
-    dealt = skew_join(right, lanes, [key]).withColumn("_lane", F.pmod(F.xxhash64(*right.columns), "_lanes"))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-    visiting = skew_join(left, lanes, [key]).withColumn("_lane", every_lane)
-    return visiting.join(dealt, [key, "_lane"]).drop("_lane", "_lanes")

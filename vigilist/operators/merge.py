@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vigilist.functions.flags import is_active, is_deleted
 from vigilist.functions.text import ColumnOrName, fold
-from vigilist.operators.joins import full_join_to_unique, union_all
+from vigilist.operators.joins import full_join_to_unique, skew_join, union_all
 from vigilist.operators.sequences import number_rows
 from vigilist.sources.scratch import pin
 
@@ -101,12 +101,14 @@ class NewIds:
 
 @dataclass(frozen=True)
 class Merge:
-    """The pinned outcome of a merge, so that the next state and the log cannot disagree.
+    """The outcome of a merge. Its changes are pinned, so that the next state and the log cannot disagree.
 
-    ``rows`` holds every target row as it was and every insert as it will be, each with its ``action``.
+    ``changed`` holds every changed target row as it was and every insert as it will be, each with its
+    ``action``. The ``unchanged`` rows are read straight from the target.
     """
 
-    rows: DataFrame
+    changed: DataFrame
+    unchanged: DataFrame
     rules: MergeRules
 
     def next_state(self) -> DataFrame:
@@ -115,22 +117,30 @@ class Merge:
         values = {name: F.when(refreshed, new).otherwise(F.col(name)) for name, new in self.rules.on_refresh.items()}
         for name, new in self.rules.on_soft_delete.items():
             values[name] = F.when(removed, new).otherwise(values.get(name, F.col(name)))
-        return self.rows.withColumns(values).drop("incoming")
+        return union_all([self.changed.withColumns(values).drop("incoming"), self.unchanged])
 
     def change_log(self) -> DataFrame:
         """One row per change: the new row of an insert, the old row otherwise, and ``action_code``."""
-        return self.rows.where(F.isnotnull("action")).withColumn("action_code", action_code()).drop("incoming")
+        return self.changed.withColumn("action_code", action_code()).drop("incoming")
+
+
+def _other_rows(target: DataFrame, changed: DataFrame, rules: MergeRules) -> DataFrame:
+    """The target rows that are not among the changed ones. Ids may repeat, so all that decides an action counts."""
+    deciding = [*rules.keys, "version", "del_flag"]
+    case = {"_id": F.coalesce(rules.id_column, F.lit(0)), "_state": F.xxhash64(*deciding, *map(F.isnull, deciding))}
+    others = skew_join(target.withColumns(case), changed.withColumns(case).select(*case), list(case), "left_anti")
+    return others.select(*target.columns)
 
 
 def snapshot_merge(snapshot: DataFrame, target: DataFrame, rules: MergeRules, new_ids: NewIds | None = None) -> Merge:
-    """Merge a snapshot into the target rows. A snapshot that holds a key twice is refused.
+    """Merge a snapshot into the target rows, which must not change meanwhile. A key offered twice is refused.
 
     Without ``new_ids``, ``rules.on_insert`` must supply the id of each insert.
     """
-    is_insert = F.col("action").eqNullSafe(INSERT)
-    judged = reconcile(snapshot, target, rules.keys, rules.id_column)
-    judged = pin(judged.withColumn("incoming", F.when(F.isnotnull("action"), F.col("incoming"))))
-    inserts = judged.where(is_insert).select(*rules.keys, "action", "incoming")
+    is_insert = F.col("action") == INSERT
+    judged = pin(reconcile(snapshot, target, rules.keys, rules.id_column).where(F.isnotnull("action")))
+    existing, inserts = judged.where(~is_insert), judged.where(is_insert).select(*rules.keys, "action", "incoming")
     if new_ids:
         inserts = number_rows(inserts, rules.id_column, new_ids.after, new_ids.order)
-    return Merge(union_all([judged.where(~is_insert), inserts.withColumns(dict(rules.on_insert))]), rules)
+    changed = union_all([existing, inserts.withColumns(dict(rules.on_insert))])
+    return Merge(changed, _other_rows(target, existing, rules), rules)

@@ -13,9 +13,6 @@ from vigilist.sources.scratch import pin
 _SLICE = "_slice"
 _SLOT = "_slot"
 
-# A group of up to this many rows may be given to one task whole.
-TASK_SIZED_GROUP = 100_000
-
 # Ids are split at these bits into three levels of blocks, so no window holds more than 2**22 rows.
 _BLOCK_SHIFTS = (20, 42, None)
 
@@ -50,16 +47,12 @@ def assign_ids(rows: DataFrame, id_column: str, after: int, order: Sequence[Colu
     return rows.where(~waiting).unionByName(number_rows(rows.where(waiting), id_column, after, order))
 
 
-def with_successors(rows: DataFrame, keys: Sequence[str], value: str, largest_group: int) -> DataFrame:
+def with_successors(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add each row's ``place`` from 1 among the distinct values of its non-null keys, and the ``successor`` value.
 
-    ``largest_group`` is an upper bound on the rows of one key. If that is small, a plain window does.
-    Otherwise all rows are numbered in one sequence, and each finds its successor by the next number.
+    All rows are numbered in one sequence and each finds its successor by the next number, so no key's
+    rows have to meet in one task.
     """
-    if largest_group <= TASK_SIZED_GROUP:
-        in_order = Window.partitionBy(*keys).orderBy(value)
-        return rows.withColumns({"place": F.row_number().over(in_order), "successor": F.lead(value).over(in_order)})
-
     numbered, number = number_rows(rows, "_number", 0, [*keys, value]), F.col("_number")
     firsts = numbered.groupBy(*keys).agg(F.min(number).alias("_first"))
     successors = numbered.select(*keys, (number - 1).alias("_number"), F.col(value).alias("successor"))

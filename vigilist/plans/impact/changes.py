@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilist.functions.flags import is_active, is_deleted
 from vigilist.functions.text import fold, is_one_of
 from vigilist.operators.grouping import first_row_per_key
-from vigilist.operators.joins import flag_partner, having_partner, skew_join
+from vigilist.operators.joins import flag_partner, having_partner, lacking_partner, skew_join
 from vigilist.operators.merge import INSERT, SOFT_DELETE, is_refresh
 from vigilist.operators.similarity import edit_distance_pairs
-from vigilist.plans.sync.merging import BY_HAND, compare, main_detail_values, with_feed_keys
+from vigilist.plans.sync.merging import BY_HAND, compare, main_detail_values, with_entry_keys, with_feed_keys
 from vigilist.sources.scratch import pin
+from vigilist.sources.watchlists import in_groups
 
 
 def entry_field_diffs(details: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:
@@ -42,6 +44,15 @@ def soft_delete_reasons(candidates: DataFrame, names: DataFrame, entries: DataFr
     return removed.select("entry_id", "entity_ref", "name", reason.alias("reason"))
 
 
+def unbacked_entries(candidates: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:
+    """The group's entries that no candidate matches. Their ``fate`` is 'stuck' if no sync will ever remove them."""
+    listed = with_entry_keys(entries.where(in_groups([group_id])))
+    fate = F.when(is_active(), SOFT_DELETE).when(is_deleted(), "already_deleted").otherwise("stuck")
+    return lacking_partner(listed, with_feed_keys(candidates), ["ref_key", "name_key"]).select(
+        "entry_id", "entity_ref", "name", "version", "del_flag", fate.alias("fate")
+    )
+
+
 def renamed_entries(changes: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pair each soft delete with the most similar insert for the same entity, if there is a close one."""
     keyed = changes.select(

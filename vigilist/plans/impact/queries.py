@@ -1,14 +1,16 @@
-"""Previews of the next sync of the main list's feed group, over a folder of tables."""
+"""Previews of the next sync, over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vigilist.operators.joins import union_all
 from vigilist.plans.impact import changes, masks
-from vigilist.plans.sync.candidates import main_candidates
+from vigilist.plans.sync.candidates import main_candidates, ownership_candidates
 from vigilist.plans.sync.details import main_snapshot
 from vigilist.plans.sync.queries import main_changes
 from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder
-from vigilist.sources.watchlists import MAIN
+from vigilist.sources.watchlists import MAIN, OWNERSHIP
 
 
 def strength_mask_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,20 @@ def soft_delete_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.soft_delete_reasons(candidates, names, entries, MAIN.feed_group)
 
 
+def unbacked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of both feed groups that no feed name backs, among them those that no sync will ever remove."""
+    tables = TableFolder(spark, data_dir)
+    offered = [
+        (MAIN, main_candidates(tables["feed_names"], read_settings(tables["sync_settings"]).strength_mask)),
+        (OWNERSHIP, ownership_candidates(tables)),
+    ]
+    parts = []
+    for watchlist, names in offered:
+        unbacked = changes.unbacked_entries(names, watchlist.entries_in(tables["list_entries"]), watchlist.feed_group)
+        parts.append(unbacked.select(F.lit(watchlist.name).alias("list_name"), "*"))
+    return union_all(parts)
+
+
 def renamed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spelling corrections, which the sync records as one removal and one unrelated insert."""
     return changes.renamed_entries(main_changes(spark, data_dir))

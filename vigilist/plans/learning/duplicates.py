@@ -8,6 +8,7 @@ candidate pairs. Namesakes are therefore merged only where the evidence goes bey
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,9 @@ from vigilist.functions.flags import is_live, shares_bits
 from vigilist.functions.text import is_blank, map_values, words
 from vigilist.operators.graph import connected_components
 from vigilist.operators.grouping import first_row_per_key, repeated_keys
-from vigilist.operators.joins import skew_join, union_all
-from vigilist.plans.networks.entities import held_addresses, held_numbers, links_to_first_holder
+from vigilist.operators.joins import fan_out_join, skew_join, union_all
+from vigilist.operators.similarity import edit_distance_pairs
+from vigilist.plans.networks.entities import held_addresses, held_numbers
 from vigilist.plans.sync.candidates import PRIMARY_NAME
 from vigilist.plans.sync.details import GENDER_CODES, is_birth_date
 from vigilist.sources.scratch import pin
@@ -29,10 +31,10 @@ DIFFERS = "differs"
 
 # Each field's kinds of agreement from strong to weak, with a first guess at their shares among duplicates.
 PRIOR_SHARES = {
-    "names": {"name": 0.85, "name_consonants": 0.08, DIFFERS: 0.07},
-    "births": {"birth_date": 0.70, "birth_year": 0.25, DIFFERS: 0.05},
+    "names": {"name": 0.70, "near_name": 0.10, "name_consonants": 0.04, "common_name": 0.10, DIFFERS: 0.06},
     "numbers": {"number": 0.60, DIFFERS: 0.40},
-    "addresses": {"address": 0.50, DIFFERS: 0.50},
+    "addresses": {"address": 0.45, "common_address": 0.05, DIFFERS: 0.50},
+    "births": {"birth_date": 0.70, "birth_year": 0.25, DIFFERS: 0.05},
     "genders": {"gender": 0.98, DIFFERS: 0.02},
 }
 
@@ -40,9 +42,14 @@ PRIOR_SHARES = {
 _PRIOR_WEIGHT = 20
 _EM_ITERATIONS = 50
 
-# Sharing one of these makes two entities worth comparing; a second shared value narrows a crowded block.
-_BLOCKING_KINDS = ("name", "name_consonants", "number", "address")
-_NARROWING_KINDS = ("name", "birth_date", "birth_year", "number", "address")
+# A match must agree on one of these; a birth date and a gender alone never single a party out.
+_IDENTIFYING_FIELDS = ("names", "numbers", "addresses")
+
+# Agreeing on the second kind means agreeing on the first as well.
+_IMPLIED_BY = {"name_consonants": "name", "birth_year": "birth_date"}
+
+# A name or address that more entities than this hold is a kind of agreement of its own, and says less.
+_RARE_HOLDERS = 8
 
 Shares = dict[str, dict[str, float]]
 
@@ -55,6 +62,16 @@ def _has_field(kinds: str, field: str) -> Column:
     return F.arrays_overlap(kinds, F.lit(_kinds(field)))
 
 
+def _near_spellings(names: DataFrame) -> DataFrame:
+    """For every two spellings one edit apart, a value ``both`` for each entity that has either of them."""
+    spellings = names.where(F.col("spelling") != "").select("spelling")
+    close = edit_distance_pairs(spellings.toDF("one"), "one", spellings.toDF("other"), "other", max_edits=1)
+    either = close.where(F.col("one") < F.col("other")).select(
+        F.concat_ws("/", "one", "other").alias("both"), F.explode(F.array("one", "other")).alias("spelling")
+    )
+    return fan_out_join(names, pin(either), ["spelling"])
+
+
 def entity_facts(tables: Tables) -> DataFrame:
     """The distinct (entity_id, kind, value) facts, values hashed. Names lose accents, punctuation and word order."""
 
@@ -65,13 +82,15 @@ def entity_facts(tables: Tables) -> DataFrame:
     def sorted_text(parts: Column) -> Column:
         return F.array_join(F.sort_array(parts), " ")
 
-    names = tables["feed_names"].select("entity_id", "name").distinct().withColumn("name", sorted_text(words("name")))
-    consonants = F.trim(sorted_text(F.split(F.translate("name", "aeiouy", ""), " ")))
+    delivered = tables["feed_names"].select("entity_id", "name").dropna().distinct()
+    names = pin(delivered.select("entity_id", F.array_join(words("name"), " ").alias("spelling")).distinct())
+    consonants = F.trim(sorted_text(F.split(F.translate("spelling", "aeiouy", ""), " ")))
     births = tables["feed_dates"].where(is_live() & is_birth_date())
     full_date = F.when(F.isnotnull("month_part") & F.isnotnull("day_part"), partial_date())
     all_facts = union_all(
         [
-            facts(names, name=F.col("name"), name_consonants=consonants),
+            facts(names, name=sorted_text(F.split("spelling", " ")), name_consonants=consonants),
+            facts(_near_spellings(names), near_name=F.col("both")),
             facts(births, birth_date=full_date, birth_year=F.regexp_extract("year_part", "[0-9]{4}", 0)),
             facts(held_numbers(tables["feed_identifiers"]), number=F.col("number_key")),
             facts(held_addresses(tables["feed_addresses"]), address=F.concat_ws(", ", "address_key", "city_key")),
@@ -82,20 +101,53 @@ def entity_facts(tables: Tables) -> DataFrame:
     return stated.withColumn("value", F.xxhash64("value")).distinct()
 
 
-def _candidate_pairs(shared_facts: DataFrame) -> DataFrame:
-    """Pairs (a, b) worth comparing: each member of a block with the block's first member.
+def _shared_facts(facts: DataFrame) -> DataFrame:
+    """The facts that several entities hold, with the number of their ``holders``."""
+    shared_values = repeated_keys(facts, ["kind", "value"]).withColumnRenamed("row_count", "holders")
+    kind, is_common = F.col("kind"), F.col("holders") > _RARE_HOLDERS
+    graded = (
+        F.when(is_common & kind.isin(_kinds("names")), "common_name")
+        .when(is_common & kind.isin(_kinds("addresses")), "common_address")
+        .otherwise(kind)
+    )
+    shared = skew_join(facts, shared_values, ["kind", "value"])
+    return shared.select("entity_id", graded.alias("kind"), F.xxhash64("kind", "value").alias("value"), "holders")
 
-    A block is a shared value, alone or together with the entity's least shared value of another kind.
-    Two duplicates with a very common name thus still meet, in the block of that name and their birth
-    date, and the number of pairs stays linear in the number of facts.
+
+def _candidate_pairs(shared_facts: DataFrame, entities: DataFrame, block_size: int) -> DataFrame:
+    """Pairs (a, b) that lead to the same parties and best matches as all pairs with an identifying value in common.
+
+    A block is the entities that share some values, one from each of some fields. Within a block of up to
+    ``block_size`` all pairs are listed. In a larger one, entities that have the same fields filled score
+    alike unless they agree on more, so each member meets only the first of each such group. The block is
+    then narrowed by every further value that could make some of them agree on more.
     """
-    narrowings = shared_facts.groupBy("entity_id").agg(
-        F.array_compact(
-            F.array(F.lit(0), *[F.min(F.when(F.col("kind") == kind, F.col("value"))) for kind in _NARROWING_KINDS])
-        ).alias("narrowings")
-    )
-    blocks = skew_join(shared_facts.where(F.col("kind").isin(*_BLOCKING_KINDS)), narrowings, ["entity_id"])
-    return links_to_first_holder(blocks.select("entity_id", "kind", "value", F.explode("narrowings"))).distinct()
+    fields = list(PRIOR_SHARES)
+    field = F.coalesce(*[F.when(F.col("kind").isin(_kinds(name)), number) for number, name in enumerate(fields)])
+    filled = entities.select("entity_id", F.hash(*[_has_field("kinds", name) for name in fields]).alias("filled"))
+    facts = shared_facts.withColumn("field", field)
+    # Whoever shares a rarer value has met in that value's own block.
+    narrowings = facts.where((F.col("holders") > block_size) | (F.col("field") >= len(_IDENTIFYING_FIELDS)))
+
+    identifying = skew_join(facts.where(F.col("field") < len(_IDENTIFYING_FIELDS)), filled, ["entity_id"])
+    members = identifying.select("entity_id", "filled", F.col("value").alias("block"), F.col("field").alias("last"))
+    pairs = []
+    while True:
+        members = pin(skew_join(members, repeated_keys(members, ["block"]), ["block"]))
+        is_crowded = F.col("row_count") > block_size
+        group = F.when(is_crowded, F.col("filled")).otherwise(F.col("entity_id"))
+        firsts = members.groupBy("block", group).agg(F.min("entity_id").alias("first")).select("block", "first")
+        met = skew_join(members, firsts, ["block"]).where(F.col("entity_id") != F.col("first"))
+        pairs.append(met.select(F.least("entity_id", "first").alias("a"), F.greatest("entity_id", "first").alias("b")))
+
+        crowded = members.where(is_crowded).drop("row_count")
+        if crowded.isEmpty():
+            return union_all(pairs).distinct()
+        members = (
+            fan_out_join(crowded, narrowings.select("entity_id", "value", "field"), ["entity_id"])
+            .where(F.col("field") > F.col("last"))
+            .select("entity_id", "filled", F.xxhash64("block", "value").alias("block"), F.col("field").alias("last"))
+        )
 
 
 def _compared(pairs: DataFrame, shared_facts: DataFrame, entities: DataFrame) -> DataFrame:
@@ -129,19 +181,18 @@ def _pairs_among(count: int) -> float:
     return max(count * (count - 1) / 2, 1.0)
 
 
-def _chance_shares(shared_values: DataFrame, entities: DataFrame) -> tuple[Shares, float]:
+def _chance_shares(shared_facts: DataFrame, entities: DataFrame) -> tuple[Shares, float]:
     """Each outcome's share among all pairs of entities, and the number of those pairs, from counts alone."""
-    holders = F.col("row_count").cast("double")
-    coincidences = dict(shared_values.groupBy("kind").agg(F.sum(holders * (holders - 1) / 2)).collect())
+    coincidences = dict(shared_facts.groupBy("kind").agg(F.sum((F.col("holders") - 1) / 2)).collect())
     with_field = [F.count_if(_has_field("kinds", field)).alias(field) for field in PRIOR_SHARES]
     counts = entities.agg(F.count("*").alias("entities"), *with_field).first()
 
     shares: Shares = {}
     for field in PRIOR_SHARES:
-        pairs, stronger = {}, 0.0
-        for kind in _kinds(field):
-            pairs[kind] = max(coincidences.get(kind, 0.0) - stronger, 1.0)
-            stronger = coincidences.get(kind, 0.0)
+        pairs = {
+            kind: max(coincidences.get(kind, 0.0) - coincidences.get(_IMPLIED_BY.get(kind), 0.0), 1.0)
+            for kind in _kinds(field)
+        }
         pairs[DIFFERS] = max(_pairs_among(counts[field]) - sum(pairs.values()), 1.0)
         shares[field] = {outcome: count / sum(pairs.values()) for outcome, count in pairs.items()}
     return shares, _pairs_among(counts["entities"])
@@ -166,6 +217,15 @@ class MatchModel:
         return odds / (1 + odds)
 
 
+def _factors(guesses: dict[str, float], seen: Counter, by_chance: dict[str, float]) -> dict[str, float]:
+    """How much likelier each outcome is for duplicates than by chance; never more so than a stronger outcome."""
+    ratios = [
+        (seen[outcome] + _PRIOR_WEIGHT * guess) / (seen.total() + _PRIOR_WEIGHT) / by_chance[outcome]
+        for outcome, guess in guesses.items()
+    ]
+    return dict(zip(guesses, accumulate(ratios, min)))
+
+
 def fit_match_model(compared: DataFrame, by_chance: Shares, all_pairs: float) -> MatchModel:
     """Fit the model to the pairs' pattern counts, of which five fields allow only a few hundred."""
     rows = compared.groupBy(*PRIOR_SHARES).count().orderBy(*PRIOR_SHARES).collect()
@@ -174,15 +234,7 @@ def fit_match_model(compared: DataFrame, by_chance: Shares, all_pairs: float) ->
     duplicates = sum(count for _, count in patterns) / 2
     seen = {field: Counter() for field in PRIOR_SHARES}
     for _ in range(_EM_ITERATIONS):
-        factors = {
-            field: {
-                outcome: (seen[field][outcome] + _PRIOR_WEIGHT * guess)
-                / (seen[field].total() + _PRIOR_WEIGHT)
-                / by_chance[field][outcome]
-                for outcome, guess in guesses.items()
-            }
-            for field, guesses in PRIOR_SHARES.items()
-        }
+        factors = {field: _factors(PRIOR_SHARES[field], seen[field], by_chance[field]) for field in PRIOR_SHARES}
         model = MatchModel((duplicates + 1) / all_pairs, factors)
 
         duplicates, seen = 0.0, {field: Counter() for field in PRIOR_SHARES}
@@ -194,15 +246,15 @@ def fit_match_model(compared: DataFrame, by_chance: Shares, all_pairs: float) ->
     return model
 
 
-def scored_pairs(tables: Tables) -> DataFrame:
+def scored_pairs(tables: Tables, block_size: int) -> DataFrame:
     """The candidate pairs (a, b), how they compare on each field, and their ``match_probability``."""
     facts = pin(entity_facts(tables))
-    shared_values = repeated_keys(facts, ["kind", "value"])
-    shared_facts = pin(skew_join(facts, shared_values, ["kind", "value"], "left_semi"))
+    shared_facts = pin(_shared_facts(facts))
     entities = facts.groupBy("entity_id").agg(F.sort_array(F.collect_set("kind")).alias("kinds"), F.count("*"))
 
-    compared = pin(_compared(_candidate_pairs(shared_facts), shared_facts, entities))
-    model = fit_match_model(compared, *_chance_shares(shared_values, entities))
+    pairs = _candidate_pairs(shared_facts, entities, block_size)
+    compared = pin(_compared(pairs, shared_facts.drop("holders"), entities))
+    model = fit_match_model(compared, *_chance_shares(shared_facts, entities))
     return compared.withColumn("match_probability", model.probability())
 
 
@@ -213,14 +265,14 @@ def _display_names(names: DataFrame) -> DataFrame:
     return first_row_per_key(counted, ["entity_id"], ["is_alias", -F.col("count"), "name"]).select("entity_id", "name")
 
 
-def resolve_entities(tables: Tables, min_probability: float = 0.5) -> DataFrame:
+def resolve_entities(tables: Tables, min_probability: float = 0.5, block_size: int = 100) -> DataFrame:
     """One row per entity: the party it is merged into, and the other entity that it most resembles.
 
     ``party_id`` is the lowest entity id of the party, ``party_size`` its number of entities and
     ``party_name`` the name of the first of them that has one. ``closest_entity_id`` and
     ``match_probability`` are null if no other entity was worth comparing.
     """
-    pairs = scored_pairs(tables).select("a", "b", "match_probability")
+    pairs = scored_pairs(tables, block_size).select("a", "b", "match_probability")
     matches = pairs.where(F.col("match_probability") >= min_probability)
     parties = connected_components(matches).toDF("entity_id", "party")
     either_way = pairs.union(pairs.select("b", "a", "match_probability"))

@@ -17,9 +17,6 @@ from vigilist.plans.sync.candidates import PRIMARY_NAME, is_original_script
 from vigilist.plans.sync.staging import is_valid_name
 from vigilist.sources.scratch import pin
 
-# The most Latin letters that one character is taken to stand for.
-_LONGEST_SPELLING = 6
-
 # A transliteration may differ from a party's name by one edit for every so many characters, up to two.
 _CHARACTERS_PER_EDIT = 7
 
@@ -55,7 +52,7 @@ def _with_spellings(rows: DataFrame, table: DataFrame) -> DataFrame:
 def _votes_by_even_split(pairs: DataFrame) -> DataFrame:
     """Where the Latin name divides evenly among the characters, each votes for its share."""
     width = F.ceil(F.length("latin") / F.length("foreign")).cast("int")
-    even = pairs.where((width <= _LONGEST_SPELLING) & (F.length("latin") > width * (F.length("foreign") - 1)))
+    even = pairs.where(F.length("latin") > width * (F.length("foreign") - 1))
     share = F.substr("latin", F.col("position") * width + 1, width)
     return _each_character(even).select("character", share.alias("spelling"))
 
@@ -70,7 +67,7 @@ def _votes_by_remainder(pairs: DataFrame, table: DataFrame) -> DataFrame:
         _each_character(_with_spellings(pairs, table))
         .withColumns({"before": before, "after": after})
         .where(latin.startswith(F.col("before")) & latin.endswith(F.col("after")))
-        .where(remaining.between(0, _LONGEST_SPELLING))
+        .where(remaining >= 0)
         .select("character", F.substr(latin, F.length("before") + 1, remaining).alias("spelling"))
     )
 

@@ -96,8 +96,8 @@ def similar_names(candidates: DataFrame, threshold: Fraction = Fraction(4, 5)) -
         F.col("name_key").alias("text_a"), F.col("name_key").alias("text_b"), F.lit(1.0).alias("similarity")
     )
     name_pairs = trigram_similar_pairs(holders, "name_key", threshold).unionByName(namesakes)
-    with_one = skew_join(name_pairs, holders.toDF("one", "text_a"), ["text_a"])
-    pairs = fan_out_join(with_one, holders.toDF("other", "text_b"), "text_b")
+    with_one = pin(skew_join(name_pairs, holders.toDF("one", "text_a"), ["text_a"]))
+    pairs = fan_out_join(with_one, holders.toDF("other", "text_b"), ["text_b"])
 
     one, other, text_a, text_b = map(F.col, ("one", "other", "text_a", "text_b"))
     return pairs.where((one < other) | ((one > other) & (text_a != text_b))).select(

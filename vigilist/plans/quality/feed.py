@@ -19,17 +19,13 @@ from vigilist.sources.tables import Tables
 
 
 def name_version_history(names: DataFrame) -> DataFrame:
-    """One row per version of each entity's name, numbered, with its successor and its deliveries.
-
-    No name has more versions than the whole feed, and as long as versions are dates those are few.
-    """
+    """One row per version of each entity's name, numbered, with its successor and its deliveries."""
     versions = (
         names.dropna(subset=["entity_id", "name", "version"])
         .groupBy("entity_id", fold("name").alias("name_key"), "version")
         .agg(F.count("*").alias("deliveries"))
     )
-    versions_in_feed = names.agg(F.approx_count_distinct("version")).first()[0]
-    history = with_successors(versions, ["entity_id", "name_key"], "version", largest_group=versions_in_feed)
+    history = with_successors(versions, ["entity_id", "name_key"], "version")
     return history.withColumnsRenamed({"place": "version_no", "successor": "next_version"}).select(
         "entity_id", "name_key", "version", "version_no", "next_version", "deliveries"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import fold, is_one_of
-from vigilist.operators.joins import join_on_any_key, lacking_any_key, skew_join
+from vigilist.operators.joins import Join, join_on_any_key, lacking_any_key, skew_join
 
 LINKS = (("ref_key", "txn_key"), ("message_id", "origin_id"))
 HIT_DETAILS = ("hit_result", "detected_name", "rule_id", "rule_name", "manual_action")
@@ -47,7 +47,8 @@ def message_hit_pairs(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """Every message with each of its hits and the key they share; a message without hits comes once."""
     same_id = F.col("message_id") == F.col("origin_id")
     matched_by = F.when(same_reference() & same_id, "both").when(same_reference(), "reference").when(same_id, "id")
-    pairs = join_on_any_key(keyed_messages(messages), keyed_hits(hits), LINKS, keep_unmatched=True)
+    headers = keyed_messages(messages.select(*MESSAGE_HEADER))
+    pairs = join_on_any_key(headers, keyed_hits(hits), LINKS, keep_unmatched=True)
     return pairs.select(*MESSAGE_HEADER, matched_by.alias("matched_by"), *HIT_DETAILS, "screened_at")
 
 
@@ -56,19 +57,20 @@ def messages_without_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
     return lacking_any_key(keyed_messages(rows), keyed_hits(hits), LINKS).select(*rows.columns)
 
 
-def hit_tallies(messages: DataFrame, hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def hit_tallies(messages: DataFrame, hits: DataFrame, by: Sequence[str] = (), join: Join = skew_join) -> DataFrame:
     """Each message with its hits in bundles: the ``by`` columns, ``hits`` and ``last_screened_at``.
 
     A message's bundles do not overlap, so grouping by message gives exact totals. Hits are bundled
     *before* they meet the messages, so a reference that many messages and many hits share does not
-    multiply out. A message without hits gives no row.
+    multiply out. A message without hits gives no row. If ``by`` can take very many values under one
+    reference, let the bundles meet their messages through ``fan_out_join``.
     """
     totals = (F.count("*").alias("hits"), F.max("screened_at").alias("last_screened_at"))
     messages, hits = keyed_messages(messages), keyed_hits(hits)
     per_reference = hits.groupBy(F.col("txn_key").alias("ref_key"), *by).agg(*totals)
     per_id = hits.groupBy(F.col("origin_id").alias("message_id"), "txn_key", *by).agg(*totals)
 
-    by_reference = skew_join(messages, per_reference, ["ref_key"])
+    by_reference = join(messages, per_reference, ["ref_key"])
     by_id_only = skew_join(per_id, messages, ["message_id"]).where(~same_reference()).drop("txn_key")
     return by_reference.unionByName(by_id_only).drop("ref_key")
 

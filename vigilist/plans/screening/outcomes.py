@@ -2,43 +2,85 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.dates import day_of
 from vigilist.functions.text import contains_any, fold
-from vigilist.operators.joins import flag_partner, skew_join, union_all
+from vigilist.operators.grouping import first_row_per_key
+from vigilist.operators.joins import fan_out_join, flag_partner, skew_join, union_all
 from vigilist.plans.screening.links import (
     MESSAGE_HEADER,
     hit_tallies,
     is_cleared,
     is_false_hit,
     is_true_hit,
+    keyed_hits,
     keyed_messages,
+    same_reference,
 )
-from vigilist.plans.screening.transfers import message_transfers
+from vigilist.plans.screening.transfers import message_transfers, transfer_parties
 from vigilist.sources.scratch import pin
 
 OUTCOMES_BY_SEVERITY = ("clear", "false", "open", "true")
 
 
 def false_hit_payments(messages: DataFrame, hits: DataFrame) -> DataFrame:
-    """The messages with a hit that proved false or was cleared, and the list names behind those hits."""
+    """The messages with a hit that proved false or was cleared, and the list names behind those hits.
+
+    A reference's hits are reduced to one row before they meet its messages. Only a message that also
+    has false hits by id alone needs a list of names of its own.
+    """
     is_false = F.coalesce(is_false_hit() | is_cleared(), F.lit(False))
-    judged = hits.withColumns({"is_false": is_false, "false_name": F.when(is_false, fold("detected_name"))})
-    names = F.sort_array(F.collect_set("false_name"))
+    names = F.sort_array(F.collect_set(F.when(is_false, fold("detected_name"))))
+    totals = F.struct(F.count("*").alias("hits"), F.count_if(is_false).alias("false_hits"), names.alias("names"))
+    messages, hits = keyed_messages(messages.select(*MESSAGE_HEADER)), keyed_hits(hits)
+    per_reference = hits.groupBy(F.col("txn_key").alias("ref_key")).agg(totals.alias("by_reference"))
+    per_id = (
+        skew_join(hits.withColumnRenamed("origin_id", "message_id"), messages, ["message_id"])
+        .where(~same_reference())
+        .groupBy("message_id")
+        .agg(totals.alias("by_id"))
+    )
+
+    def both(field: str, nothing: Column) -> list[Column]:
+        return [F.coalesce(f"{way}.{field}", nothing) for way in ("by_reference", "by_id")]
+
+    shared_names, own_names = both("names", F.array())
+    united = F.sort_array(F.array_union(shared_names, own_names))
+    all_names = F.when(F.size(own_names) > 0, united).otherwise(shared_names)
     return (
-        hit_tallies(messages.select(*MESSAGE_HEADER), judged, by=["is_false", "false_name"])
-        .groupBy(*MESSAGE_HEADER)
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.sum(F.when(F.col("is_false"), F.col("hits"))).alias("false_hits"),
-            F.when(F.size(names) > 0, F.array_join(names, ";")).alias("false_names"),
+        skew_join(messages.join(per_id, "message_id", "left"), per_reference, ["ref_key"], "left")
+        .select(
+            *MESSAGE_HEADER,
+            *[sum(both(count, F.lit(0))).alias(count) for count in ("hits", "false_hits")],
+            F.when(F.size(shared_names) + F.size(own_names) > 0, F.array_join(all_names, ";")).alias("false_names"),
         )
         .where(F.col("false_hits") > 0)
     )
 
 
+def triggering_parties(messages: DataFrame, hits: DataFrame) -> DataFrame:
+    """For each message and list name hit on it, the party whose name is the fewest edits away, however many.
+
+    Ties go to the earliest transfer and then to its payer. A message without parties keeps its rows, with nulls.
+    """
+    named = hits.where(F.isnotnull("detected_name")).withColumns(
+        {"name_key": fold("detected_name"), "is_false": is_false_hit().eqNullSafe(True)}
+    )
+    alerts = (
+        hit_tallies(messages.select("message_id", "client_ref"), named, by=["name_key", "is_false"], join=fan_out_join)
+        .groupBy("message_id", "name_key")
+        .agg(F.sum("hits").alias("hits"), F.sum(F.col("hits") * F.col("is_false").cast("int")).alias("false_hits"))
+    )
+    parties = transfer_parties(message_transfers(messages)).withColumnRenamed("name_key", "party_key")
+    compared = alerts.join(parties, "message_id", "left").withColumn("distance", F.levenshtein("name_key", "party_key"))
+    closest = first_row_per_key(
+        compared.drop("party_key"), ["message_id", "name_key"], ["distance", "transfer_no", F.col("role") != "debtor"]
+    )
+    return closest.select(*alerts.columns, "transfer_no", "role", "party", "distance", "currency", "amount")
+
+
 def message_outcomes(messages: DataFrame, hits: DataFrame, notes: Sequence[str]) -> DataFrame:
     """One outcome per message, and whether a clearing note in its payload contradicts that outcome."""
     has_note = F.coalesce(contains_any("payload", notes), F.lit(False))
@@ -80,12 +122,15 @@ def daily_channel_hit_rate(messages: DataFrame, hits: DataFrame) -> DataFrame:
 def whitelist_candidates(messages: DataFrame, hits: DataFrame, min_cleared: int = 2) -> DataFrame:
     """Pairs of payer and list name that analysts cleared in several messages and never confirmed.
 
-    Messages with the same sender's reference and payer are counted together before they meet their
-    hits. Hits by id then add only the messages that were not cleared that way.
+    A payer with too few messages in all can never qualify and is left out first. Messages with the same
+    sender's reference and payer are counted together before they meet their hits. Hits by id then add
+    only the messages that were not cleared that way.
     """
     transfers = message_transfers(keyed_messages(messages), "ref_key", "created_at")
     payers = transfers.select("message_id", "ref_key", "created_at", fold("debtor").alias("debtor_key"))
     payers = pin(payers.distinct()).where(F.isnotnull("debtor_key"))
+    regulars = payers.groupBy("debtor_key").count().where(F.col("count") >= min_cleared)
+    payers = pin(skew_join(payers, regulars, ["debtor_key"], "left_semi"))
     ruled = hits.where(F.isnotnull("detected_name") & (is_cleared() | is_true_hit())).select(
         fold("txn_ref").alias("ref_key"),
         F.col("origin_id").alias("message_id"),
@@ -100,7 +145,7 @@ def whitelist_candidates(messages: DataFrame, hits: DataFrame, min_cleared: int
     payers_per_reference = payers.groupBy("ref_key", "debtor_key").agg(
         F.count("*").alias("messages"), F.max("created_at").alias("created_at")
     )
-    by_reference = skew_join(payers_per_reference, rulings_per("ref_key"), ["ref_key"])
+    by_reference = fan_out_join(payers_per_reference, rulings_per("ref_key"), ["ref_key"])
     by_id = skew_join(payers, rulings_per("message_id"), ["message_id"])
     by_id = flag_partner(by_id, ruled.where("cleared"), ["ref_key", "name_key"], "counted")
     by_id = by_id.withColumn("messages", (~F.col("counted")).cast("bigint")).select(*by_reference.columns)

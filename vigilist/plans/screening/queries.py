@@ -57,6 +57,11 @@ def false_hit_payments(
     return outcomes.false_hit_payments(search.recent_messages(messages, since, reference_text), hits)
 
 
+def hit_triggering_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each list name hit on a payment, the transfer and party closest to it, which shows what raised the hit."""
+    return outcomes.triggering_parties(*read_tables(spark, data_dir, "messages", "screening_hits"))
+
+
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One screening outcome per message, flagging clearing notes that the log does not bear out."""
     return outcomes.message_outcomes(*read_tables(spark, data_dir, "messages", "screening_hits"), search.CLEARING_NOTES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vigilist.functions.dates import moment
 from vigilist.functions.text import contains_any, is_one_of
-from vigilist.operators.joins import join_on_any_key
+from vigilist.operators.joins import join_on_any_key, skew_join
 from vigilist.plans.screening.links import HIT_DETAILS, LINKS, keyed_hits, keyed_messages
 
 CREDIT_TRANSFER = "pacs.008"
@@ -45,7 +45,8 @@ def newest_with_hits(messages: DataFrame, hits: DataFrame, row_count: int) -> Da
     newest = keyed_messages(messages.where(is_leader)).orderBy(*newest_first).limit(row_count)
 
     row_order = [*newest_first, *HIT_DETAILS]
-    pairs = join_on_any_key(newest.select("message_id", "ref_key", "created_at"), keyed_hits(hits), LINKS)
+    keys = newest.select("message_id", "ref_key", "created_at")
+    pairs = join_on_any_key(keys, keyed_hits(hits), LINKS, join=skew_join)
     first_pairs = pairs.orderBy(*row_order).limit(row_count).select("message_id", *HIT_DETAILS)
     rows = newest.join(first_pairs, "message_id", "left").select(*messages.columns, *HIT_DETAILS)
     return rows.orderBy(*row_order).limit(row_count)

@@ -13,11 +13,9 @@ from vigilist.plans.screening import links, search
 from vigilist.plans.screening.queries import HITS_SINCE
 from vigilist.plans.sync import candidates, details, merging, nightly, staging
 from vigilist.plans.sync.trial import TRIAL_JOB, main_trial
-from vigilist.sources.list_store import ListStore
-from vigilist.sources.scratch import scratch_path
 from vigilist.sources.settings import Settings, read_settings
 from vigilist.sources.tables import TableFolder, read_table, read_tables
-from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
+from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist, in_groups
 
 _DATE_PARTS = ("year_part", "month_part", "day_part")
 
@@ -79,10 +77,11 @@ def typed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoped_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main list adopted into a store, where each group has a folder of its own, and read back."""
-    store = ListStore(spark, scratch_path(spark, "lists"), MAIN)
-    store.adopt(_entries(spark, data_dir, MAIN), TRIAL_JOB.stamp.at_utc)
-    return store.entries()
+    """The stored main list after a sync of one group, showing which entries were rewritten and which left in place."""
+    tables, settings, store = main_trial(spark, data_dir)
+    store.adopt(store.entries(), TRIAL_JOB.stamp.at_utc)
+    run = store.run(nightly.sync_main_list(tables, settings, store, TRIAL_JOB))
+    return store.entries().withColumn("rewritten", F.input_file_name().contains(run.folder))
 
 
 def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +195,7 @@ def lookup_existing_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_join_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both keys of every message beside both keys of each hit that either of them leads to."""
     messages, hits = read_tables(spark, data_dir, "messages", "screening_hits")
-    messages, hits = links.keyed_messages(messages), links.keyed_hits(hits)
+    messages, hits = links.keyed_messages(messages.select("message_id", "client_ref")), links.keyed_hits(hits)
     pairs = joins.join_on_any_key(messages, hits, links.LINKS, keep_unmatched=True)
     return pairs.select("message_id", "client_ref", "origin_id", "txn_ref", "rule_id")
 
@@ -208,8 +207,13 @@ def reconcile_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main candidates that have no entry in the feed group, not even a deleted one."""
-    return _main_comparison(spark, data_dir).where(F.col("action") == merge.INSERT).select("incoming.*")
+    """The main candidates without any entry in the feed group, and that group's entries without a candidate."""
+    keys = ["ref_key", "name_key"]
+    feed = merging.with_feed_keys(_main_candidates(spark, data_dir))
+    listed = merging.with_entry_keys(_entries(spark, data_dir, MAIN).where(in_groups([MAIN.feed_group])))
+    only_in_feed = joins.lacking_partner(feed, listed, keys).withColumn("side", F.lit("feed"))
+    only_in_list = joins.lacking_partner(listed, feed, keys).withColumn("side", F.lit("list"))
+    return joins.union_all([only_in_feed, only_in_list]).select("side", *keys, "entry_id")
 
 
 # Aggregations, picks and numbering
@@ -225,10 +229,9 @@ def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "list_entries").groupBy("list_name").agg(F.max("entry_id").alias("highest_id"))
 
 
-def string_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's list titles, measured, and joined into one text where that fits an address."""
-    references = read_table(spark, data_dir, "feed_references")
-    return grouping.string_rollup(references, "entity_id", "list_ref", staging.ADDRESS_WIDTH)
+def string_rollup(spark: SparkSession, data_dir: str, width: int = 4000) -> DataFrame:
+    """Each entity's list titles joined into one text, which goes on in further numbered pieces if it is long."""
+    return grouping.string_rollup(read_table(spark, data_dir, "feed_references"), "entity_id", "list_ref", width)
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

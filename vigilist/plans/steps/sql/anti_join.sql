@@ -1,2 +1,2 @@
--- uses: main_group_verdicts
-SELECT entity_id, name, new_version AS version FROM main_group_verdicts WHERE group_id = 1 AND entry_id IS NULL
+-- uses: reconcile_join
+SELECT found_in AS side, ref_key, name_key, entry_id FROM reconcile_join WHERE found_in <> 'both'

@@ -1 +1,2 @@
-SELECT * EXCLUDE (list_name, issued_by) FROM list_entries WHERE list_name = 'main'
+-- uses: main_list_sync
+SELECT *, group_id IS NOT DISTINCT FROM 1 AS rewritten FROM main_list_sync

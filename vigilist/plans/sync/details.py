@@ -14,8 +14,8 @@ from vigilist.functions.text import (
     presence_code,
     within_width,
 )
-from vigilist.operators.grouping import string_rollup
-from vigilist.operators.joins import skew_join, union_all
+from vigilist.operators.grouping import rollup_if_short
+from vigilist.operators.joins import having_partner, skew_join, union_all
 from vigilist.operators.sequences import assign_ids, highest_id
 from vigilist.plans.sync.candidates import main_candidates
 from vigilist.plans.sync.staging import ADDRESS_WIDTH, ID_NUMBER_WIDTH, PLACE_WIDTH
@@ -76,7 +76,7 @@ def main_snapshot(tables: Tables, settings: Settings) -> DataFrame:
 
 def reference_rollup(references: DataFrame, notice: str = OVERFLOW_NOTICE) -> DataFrame:
     """Per entity the titles of the official lists naming it as one text, or a notice if that is too long."""
-    rolled = string_rollup(references, "entity_id", "list_ref", ADDRESS_WIDTH)
+    rolled = rollup_if_short(references, "entity_id", "list_ref", ADDRESS_WIDTH)
     return rolled.select(
         "entity_id",
         F.col("value_count").alias("ref_count"),
@@ -107,11 +107,8 @@ def ownership_details(
     A candidate without an active entry draws a new id, even if the merge then restores a deleted
     entry under its old one. That is where the gaps in this list's numbering come from.
     """
-    titles = reference_rollup(references, notice).select("entity_id", F.col("refs").alias("address"))
-    described = with_existing_ids(skew_join(candidates, titles, ["entity_id"], "left"), entries, group_id)
-    return assign_ids(
-        described.withColumn("entry_id", F.col("existing_id")),
-        "entry_id",
-        after=highest_id(entries, "entry_id"),
-        order=["entity_id", fold("name")],
-    )
+    known = with_existing_ids(candidates, entries, group_id).withColumn("entry_id", F.col("existing_id"))
+    numbered = assign_ids(known, "entry_id", highest_id(entries, "entry_id"), order=["entity_id", fold("name")])
+    rolled = reference_rollup(having_partner(references, numbered, ["entity_id"]), notice)
+    described = skew_join(numbered, rolled.select("entity_id", F.col("refs").alias("address")), ["entity_id"], "left")
+    return described.select(*candidates.columns, "address", "existing_id", "entry_id")

@@ -36,6 +36,17 @@ class RunStamp:
     def local(self) -> Column:
         return F.convert_timezone(F.lit("UTC"), F.lit(self.local_zone), self.utc())
 
+    def of_deletion(self) -> dict[str, Column]:
+        """The stamps that a soft delete puts on an entry."""
+        return {
+            **dict.fromkeys(("deleted_by", "del_approved_by"), F.lit(self.actor)),
+            **dict.fromkeys(("deleted_at", "del_approved_at"), self.local()),
+            "deleted_at_utc": self.utc(),
+        }
+
+    def of_audit_row(self) -> dict[str, Column]:
+        return {"action_at": self.utc(), "action_at_utc": self.utc(), "action_by": F.lit(self.actor)}
+
 
 class ListUpdate(NamedTuple):
     """A whole list after a run, and that run's audit rows."""
@@ -92,11 +103,7 @@ def _rules(
         **dict.fromkeys(("created_at", "approved_at"), local),
         **dict.fromkeys(("created_at_utc", "approved_at_utc"), utc),
     }
-    deletion = {
-        **dict.fromkeys(("deleted_by", "del_approved_by"), actor),
-        **dict.fromkeys(("deleted_at", "del_approved_at"), local),
-        "deleted_at_utc": utc,
-    }
+    deletion = stamp.of_deletion()
     return MergeRules(
         keys=MERGE_KEYS,
         id_column="entry_id",
@@ -167,8 +174,7 @@ def merge_ownership(
 
 def list_update(merge: Merge, entries: DataFrame, groups: Sequence[int], stamp: RunStamp) -> ListUpdate:
     """Complete a merge of some groups with the untouched other groups, and stamp its audit rows."""
-    action_stamps = {"action_at": stamp.utc(), "action_at_utc": stamp.utc(), "action_by": F.lit(stamp.actor)}
     return ListUpdate(
         entries=merge.next_state().select(*entries.columns).unionByName(entries.where(~in_groups(groups))),
-        log=merge.change_log().withColumns(action_stamps),
+        log=merge.change_log().withColumns(stamp.of_audit_row()),
     )

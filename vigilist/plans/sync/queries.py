@@ -8,13 +8,16 @@ point that keeps its results.
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilist.concurrency import side_by_side
 from vigilist.functions.dates import partial_date
+from vigilist.operators.grouping import string_rollup
 from vigilist.operators.joins import union_all
-from vigilist.plans.sync import candidates, details, history, merging, nightly, staging
+from vigilist.plans.sync import candidates, details, history, merging, nightly, repair, staging, timeline
 from vigilist.plans.sync.merging import RunStamp
 from vigilist.plans.sync.nightly import SyncJob
 from vigilist.plans.sync.trial import RUN_TIME, TRIAL_JOB, main_trial, ownership_trial
@@ -22,7 +25,7 @@ from vigilist.sources.list_store import ListStore
 from vigilist.sources.scratch import scratch_path
 from vigilist.sources.settings import read_settings
 from vigilist.sources.tables import TableFolder, Tables, read_table
-from vigilist.sources.watchlists import MAIN, OWNERSHIP, in_groups
+from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist, in_groups
 
 MONTH_END_RUNS = (datetime(2026, 4, 30, 15), datetime(2026, 5, 31, 15), datetime(2026, 6, 30, 15))
 
@@ -138,6 +141,12 @@ def main_list_as_of(spark: SparkSession, data_dir: str, at_utc: datetime = datet
     return past.select(*identity, *description, "updated_at_utc", "deleted_at_utc")
 
 
+def main_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every main entry's states with their periods of validity, from the archived audit log and the current list."""
+    tables = TableFolder(spark, data_dir)
+    return timeline.entry_timelines(tables["main_log_archive"], MAIN.entries_in(tables["list_entries"]))
+
+
 def ownership_candidates(
     spark: SparkSession,
     data_dir: str,
@@ -155,6 +164,11 @@ def reference_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.reference_rollup(read_table(spark, data_dir, "feed_references"))
 
 
+def reference_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity the whole text of the official lists naming it, however long, in pieces that fit an address."""
+    return string_rollup(read_table(spark, data_dir, "feed_references"), "entity_id", "list_ref", staging.ADDRESS_WIDTH)
+
+
 def ownership_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ownership candidate with its list titles, and its active entry's id or the next free one."""
     tables = TableFolder(spark, data_dir)
@@ -195,6 +209,18 @@ def list_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled("list_name", {name: store.entries().select(*columns) for name, store in stores.items()})
 
 
+def list_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both lists with padded references rewritten and doubled entries retired, and return the changes."""
+    tables, store_dir = TableFolder(spark, data_dir).verified(["list_entries"]), scratch_path(spark, "lists")
+
+    def repaired(watchlist: Watchlist) -> tuple[str, DataFrame]:
+        store = nightly.open_store(spark, store_dir, watchlist, tables)
+        run_id = repair.repair_list(store, watchlist.feed_group, TRIAL_JOB.stamp)
+        return watchlist.name, repair.stored_repairs(store, run_id)
+
+    return _labelled("list_name", dict(side_by_side(spark, [partial(repaired, one) for one in (MAIN, OWNERSHIP)])))
+
+
 class _Cancelled(Exception):
     """Stops the first attempt of the restart drill."""
 

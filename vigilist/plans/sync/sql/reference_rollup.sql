@@ -1,9 +1,5 @@
+-- uses: joined_list_titles
 SELECT entity_id, ref_count,
        length(rtrim(titles, ' ')) AS full_length,
        CASE WHEN full_length >= 400 THEN 'See the source feed' ELSE titles END AS refs
-FROM (
-    SELECT entity_id, count(list_ref) AS ref_count, string_agg(list_ref, ';' ORDER BY list_ref) AS titles
-    FROM feed_references
-    WHERE entity_id IS NOT NULL
-    GROUP BY entity_id
-)
+FROM joined_list_titles

@@ -104,6 +104,14 @@ SCHEMAS: dict[str, Schema] = {
     "sync_settings": {"module": "string", "setting_key": "string", "setting_value": "string"},
 }
 
+_NOT_IN_MAIN_LOG = ("list_name", "tax_id", "tax_id_code", "issued_by", "source")
+
+SCHEMAS["main_log_archive"] = {
+    **{column: kind for column, kind in SCHEMAS["list_entries"].items() if column not in _NOT_IN_MAIN_LOG},
+    "action_code": "string",
+    "action_at": "timestamp_ntz",
+}
+
 # The types in which databases often hold flags and ids, by the declared type they widen to without loss.
 _NARROWER_TYPES = {"int": ("boolean", "tinyint", "smallint"), "bigint": ("tinyint", "smallint", "int")}
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.concurrency import side_by_side
+from vigilist.sources.file_schemas import require_columns_in_every_file
 from vigilist.sources.schemas import SCHEMAS, Schema, ddl, require_declared_columns
 
 Tables = Mapping[str, DataFrame]
@@ -60,10 +61,10 @@ class TableFolder(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
     def verified(self, names: Iterable[str]) -> "TableFolder":
-        """Check the stored schemas of these tables against the declared ones.
+        """Check the schema of every file of these tables against the declared one.
 
-        Parquet reads a missing column as nulls, and a sync would take that for an empty feed and
-        soft-delete the whole list. Every job that writes a list therefore checks first.
+        Parquet reads a missing column as nulls, and a sync would take that file's names for withdrawn
+        and soft-delete them. Every job that writes a list therefore checks first.
         """
         unchecked = sorted(set(names) - self._verified)
         side_by_side(self._spark, [partial(self._verify, name) for name in unchecked])
@@ -71,4 +72,4 @@ class TableFolder(Mapping[str, DataFrame]):
         return self
 
     def _verify(self, name: str) -> None:
-        require_declared_columns(name, self._spark.read.parquet(f"{self._data_dir}/{name}.parquet").schema)
+        require_columns_in_every_file(self._spark, f"{self._data_dir}/{name}.parquet", name)

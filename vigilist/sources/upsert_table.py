@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilist.operators.joins import lacking_partner, union_all
+from vigilist.operators.sequences import highest_id
 from vigilist.sources.commits import CommitLog
 from vigilist.sources.schemas import Schema, ddl
 from vigilist.sources.tables import empty_table
@@ -18,15 +19,29 @@ class UpsertTable:
 
     A batch writes only its own rows, and readers lay them over the older ones. After ``max_layers``
     batches the layers are merged into a new base, so reading never has to look through many.
+    The greatest value of an ``id_column`` is noted with each commit, so finding it needs no scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: Schema, keys: Sequence[str], max_layers: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: Schema,
+        keys: Sequence[str],
+        max_layers: int = 16,
+        id_column: str | None = None,
+    ):
         self._spark = spark
         self._schema = schema
         self._keys = keys
         self._max_layers = max_layers
+        self._id_column = id_column
         self._commits = CommitLog(spark, root)
 
+    @property
+    def highest_id(self) -> int:
+        return self._commits.latest.get("highest_id", 0)
+
     @property
     def _folders(self) -> list[str]:
         return self._commits.latest.get("folders", [])
@@ -40,16 +55,20 @@ class UpsertTable:
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first rows. Does nothing if the table has been written before."""
         if not self._folders:
-            self._commits.commit({"batch_id": _NO_BATCH, "folders": [self._write(rows)]})
+            self._add(_NO_BATCH, rows)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows. Does nothing if that batch is already stored."""
-        if self.has_batch(batch_id):
-            return
+        if not self.has_batch(batch_id):
+            self._add(batch_id, rows)
+
+    def _add(self, batch_id: int, rows: DataFrame) -> None:
         folders = [*self._folders, self._write(rows)]
+        highest_added = highest_id(self._layered(folders[-1:]), self._id_column) if self._id_column else 0
         if len(folders) > self._max_layers:
             folders = [self._write(self._layered(folders))]
-        self._commits.commit({"batch_id": batch_id, "folders": folders})
+        highest = max(self.highest_id, highest_added)
+        self._commits.commit({"batch_id": batch_id, "folders": folders, "highest_id": highest})
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._commits.new_folder()

@@ -34,13 +34,12 @@ def _without(schema: Schema, *columns: str) -> dict[str, str]:
 
 _MAIN_ENTRY = _without(SCHEMAS["list_entries"], "list_name", "issued_by")
 _OWNERSHIP_ENTRY = _without(SCHEMAS["list_entries"], "list_name", "gender")
-_ACTION = {"action_code": "string", "action_at": "timestamp_ntz"}
 
 MAIN = Watchlist(
     name="main",
     feed_group=1,
     entry_schema=_MAIN_ENTRY,
-    log_schema={**_without(_MAIN_ENTRY, "tax_id", "tax_id_code", "source"), **_ACTION},
+    log_schema=SCHEMAS["main_log_archive"],
 )
 
 OWNERSHIP = Watchlist(
@@ -49,7 +48,8 @@ OWNERSHIP = Watchlist(
     entry_schema=_OWNERSHIP_ENTRY,
     log_schema={
         **_without(_OWNERSHIP_ENTRY, "created_at", "created_at_utc", "updated_at_utc"),
-        **_ACTION,
+        "action_code": "string",
+        "action_at": "timestamp_ntz",
         "action_at_utc": "timestamp_ntz",
         "action_by": "string",
     },

@@ -13,6 +13,7 @@ from vigilist.functions.text import fold
 from vigilist.operators.joins import having_partner
 from vigilist.plans.screening.links import is_false_hit
 from vigilist.plans.screening.rules import result_counts
+from vigilist.sources.upsert_table import UpsertTable
 from vigilist.streaming.jobs import AppendJob, UpsertJob
 
 HOURLY_SCHEMA = {
@@ -52,7 +53,7 @@ def hourly_rule_hits(hits: DataFrame, folder: str) -> UpsertJob:
     return UpsertJob(counts, folder, HOURLY_SCHEMA, keys=("hour_start", "rule_id"))
 
 
-def extend_bursts(hits: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
+def extend_bursts(hits: DataFrame, bursts: UpsertTable, gap: timedelta) -> DataFrame:
     """All bursts of the names that the new hits touch, with those hits worked in.
 
     Hits within one slot of the gap's width always share a burst, so they are summed up per slot first.
@@ -72,7 +73,7 @@ def extend_bursts(hits: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFra
     in_order = Window.partitionBy("name_key").orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.unionByName(having_partner(bursts, slots, ["name_key"]))
+        slots.unionByName(having_partner(bursts.read(), slots, ["name_key"]))
         .withColumn("after_pause", micros_between(reached, "first_at") > micros(gap))
         .withColumn("burst", F.count_if("after_pause").over(in_order))
         .groupBy("name_key", "burst")

@@ -67,14 +67,15 @@ class AppendJob(StreamJob):
 class UpsertJob(StreamJob):
     """Keeps an ``UpsertTable`` current.
 
-    ``changed_rows`` turns a batch and the stored rows into the rows to upsert; without it the batch
+    ``changed_rows`` turns a batch and the stored table into the rows to upsert; without it the batch
     is upserted as it is. A new table starts with the ``initial`` rows.
     """
 
     schema: Schema
     keys: Sequence[str]
-    changed_rows: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    changed_rows: Callable[[DataFrame, UpsertTable], DataFrame] | None = None
     initial: DataFrame | None = None
+    id_column: str | None = None
 
     def result(self) -> DataFrame:
         return self._table(self.rows.sparkSession).read()
@@ -86,10 +87,10 @@ class UpsertJob(StreamJob):
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(batch.sparkSession):
-            table.upsert(batch_id, self.changed_rows(batch, table.read()) if self.changed_rows else batch)
+            table.upsert(batch_id, self.changed_rows(batch, table) if self.changed_rows else batch)
 
     def _table(self, spark: SparkSession) -> UpsertTable:
-        return UpsertTable(spark, f"{self.folder}/table", self.schema, self.keys)
+        return UpsertTable(spark, f"{self.folder}/table", self.schema, self.keys, id_column=self.id_column)
 
     def _writer(self) -> DataStreamWriter:
         if self.initial is not None:

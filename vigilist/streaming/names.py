@@ -14,25 +14,27 @@ from vigilist.plans.sync.candidates import main_candidates
 from vigilist.plans.sync.merging import FROM_FEED, with_entry_keys, with_feed_keys
 from vigilist.plans.sync.staging import NAME_LIMITS, find_violations
 from vigilist.sources.scratch import pin
+from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN, in_groups
 from vigilist.streaming.jobs import AppendJob, UpsertJob
 
 
 def upserted_entries(
-    names: DataFrame, entries: DataFrame, strength_mask: int, group_id: int, reserved_ids: int
+    names: DataFrame, stored: UpsertTable, strength_mask: int, group_id: int, reserved_ids: int
 ) -> DataFrame:
     """The entries that some name rows add or change. A version never goes down, so order does not matter.
 
-    New ids lie above those of ``entries`` and above ``reserved_ids``. The batch's candidates are pinned,
-    so Spark knows when they are few enough to be matched without shuffling the list.
+    New ids lie above the stored ones and above ``reserved_ids``. The stored list is read once, and the
+    batch's candidates are pinned, so Spark knows when they are few enough to match it without a shuffle.
     """
     keys = ["ref_key", "name_key"]
     offered = pin(with_feed_keys(main_candidates(names, strength_mask)))
-    matched = skew_join(with_entry_keys(entries), offered.select(*keys, F.col("version").alias("offered")), keys)
+    versions = offered.select(*keys, F.col("version").alias("offered"))
+    matched = pin(skew_join(with_entry_keys(stored.read()), versions, keys))
 
     version = F.greatest("version", "offered")
     is_current = F.col("version").eqNullSafe(version) & F.col("del_flag").eqNullSafe("N")
-    refreshed = matched.where(~is_current).withColumn("version", version).select(*entries.columns)
+    refreshed = matched.where(~is_current).withColumn("version", version).select(*MAIN.entry_schema)
     new = lacking_partner(offered, matched, keys).select(
         "name",
         "version",
@@ -40,7 +42,7 @@ def upserted_entries(
         F.lit(group_id).cast("bigint").alias("group_id"),
         F.lit(FROM_FEED).alias("entry_flag"),
     )
-    inserts = number_rows(new, "entry_id", max(reserved_ids, highest_id(entries, "entry_id")), ["entity_ref", "name"])
+    inserts = number_rows(new, "entry_id", max(reserved_ids, stored.highest_id), ["entity_ref", "name"])
     return union_all([refreshed, inserts]).withColumn("del_flag", F.lit("N"))
 
 

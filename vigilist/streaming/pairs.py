@@ -8,28 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.dates import as_instant, time_slot
-from vigilist.functions.text import fold
 from vigilist.plans.screening.links import keyed_hits, keyed_messages, same_reference
 from vigilist.sources.files import Folder
 from vigilist.streaming.jobs import AppendJob
 
 _HIT_COLUMNS = ("screened_at", "rule_id", "detected_name", "hit_result")
 _JOIN_KEY = ("by_reference", "link", "lane", "slot")
-_LANES = 32
 
 
-def find_busy_keys(past_messages: DataFrame, past_hits: DataFrame, share: float = 0.02) -> list[str]:
-    """At most ``2 / share`` keys, among them every reference and every hit's message id above that share."""
-    key_columns = (past_messages.select(fold("client_ref")), past_hits.select(F.col("origin_id").cast("string")))
-    frequent = [keys.toDF("key").dropna().freqItems(["key"], share).first()[0] for keys in key_columns]
-    return sorted(set().union(*frequent))
-
-
-def _first_choice(folder: Folder, busy_keys: Sequence[str]) -> list[str]:
-    """The busy keys of the job's first start. The state is laid out by them, so later changes would lose pairs."""
-    if not folder.has("busy_keys.json"):
-        folder.publish_text("busy_keys.json", json.dumps(list(busy_keys)))
-    return json.loads(folder.read_text("busy_keys.json"))
+def _first_choice(folder: Folder, lanes: Sequence[int]) -> list[int]:
+    """The lane counts of the job's first start. The state is laid out by them, so later changes would lose pairs."""
+    if not folder.has("lanes.json"):
+        folder.publish_text("lanes.json", json.dumps(list(lanes)))
+    return json.loads(folder.read_text("lanes.json"))
 
 
 def _under_each_key(rows: DataFrame, reference: str, message_id: str) -> DataFrame:
@@ -42,14 +33,10 @@ def _under_each_key(rows: DataFrame, reference: str, message_id: str) -> DataFra
     return rows.select("*", F.inline(links)).where(F.isnotnull("link"))
 
 
-def _in_lanes(linked: DataFrame, busy_keys: Sequence[str], is_crowd: Column) -> DataFrame:
-    """Under a busy key, the crowded side is dealt into lanes and the other side is copied into all of them."""
-    lanes = (
-        F.when(~F.col("link").isin(busy_keys), F.array(F.lit(0)))
-        .when(is_crowd, F.array(F.pmod(F.hash(*linked.columns), F.lit(_LANES))))
-        .otherwise(F.sequence(F.lit(0), F.lit(_LANES - 1)))
-    )
-    return linked.withColumn("lane", F.explode(lanes))
+def _in_lanes(linked: DataFrame, lanes: Column, is_crowd: Column) -> DataFrame:
+    """Deal the side that may be a crowd into the lanes of its key, and copy the other side into all of them."""
+    one_lane, every_lane = F.array(F.pmod(F.hash(*linked.columns), lanes)), F.sequence(F.lit(0), lanes - 1)
+    return linked.withColumn("lane", F.explode(F.when(is_crowd, one_lane).otherwise(every_lane)))
 
 
 def message_hit_pairs(
@@ -58,7 +45,8 @@ def message_hit_pairs(
     folder: str,
     within: timedelta = timedelta(hours=1),
     max_lateness: str | None = None,
-    busy_keys: Sequence[str] = (),
+    reference_lanes: int = 8,
+    id_lanes: int = 1,
 ) -> AppendJob:
     """Pair each message with the hits that follow it ``within`` a given time.
 
@@ -66,10 +54,12 @@ def message_hit_pairs(
     bounds the state, and drops rows that come later still.
 
     The join key includes a time slot, so a hit looks at two slots of its key and not at its whole past.
-    ``busy_keys`` are salted as well: folded references that many messages share, and the ids of
-    messages with very many hits. They affect speed only.
+    Any reference may turn into a placeholder that very many messages share, so the messages of every
+    reference and slot are dealt into ``reference_lanes``, at the price of keeping each hit that often.
+    ``id_lanes`` does the same for the hits of one message. Both affect speed only.
     """
-    busy_keys = _first_choice(Folder(messages.sparkSession, folder), busy_keys)
+    reference_lanes, id_lanes = _first_choice(Folder(messages.sparkSession, folder), [reference_lanes, id_lanes])
+    lanes = F.when(F.col("by_reference"), reference_lanes).otherwise(id_lanes)
     sent = keyed_messages(messages.where(F.isnotnull("created_at"))).select(
         "message_id",
         "ref_key",
@@ -85,8 +75,8 @@ def message_hit_pairs(
         as_instant("screened_at").alias("raised"),
         F.explode(F.array(own_slot - 1, own_slot)).alias("slot"),
     )
-    sent = _in_lanes(_under_each_key(sent, "ref_key", "message_id"), busy_keys, is_crowd=F.col("by_reference"))
-    raised = _in_lanes(_under_each_key(raised, "txn_key", "origin_id"), busy_keys, is_crowd=~F.col("by_reference"))
+    sent = _in_lanes(_under_each_key(sent, "ref_key", "message_id"), lanes, is_crowd=F.col("by_reference"))
+    raised = _in_lanes(_under_each_key(raised, "txn_key", "origin_id"), lanes, is_crowd=~F.col("by_reference"))
     if max_lateness:
         sent, raised = sent.withWatermark("sent", max_lateness), raised.withWatermark("raised", max_lateness)
 

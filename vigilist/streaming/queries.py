@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilist.functions.text import fold
 from vigilist.plans.screening.search import CLEARING_NOTES
 from vigilist.sources.settings import read_settings
-from vigilist.sources.tables import read_table, read_tables
+from vigilist.sources.tables import read_table
 from vigilist.sources.watchlists import MAIN
 from vigilist.streaming import hits, messages, names, pairs
 from vigilist.streaming.replay import Replay
@@ -33,9 +33,8 @@ def stream_listed_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_hit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving messages paired with the hits that follow within an hour, on either key."""
     replay = Replay(spark, data_dir)
-    sent, raised = replay.stream("messages"), replay.stream("screening_hits")
-    busy_keys = pairs.find_busy_keys(*read_tables(spark, data_dir, "messages", "screening_hits"))
-    return replay.run(pairs.message_hit_pairs(sent, raised, replay.folder("pairs"), busy_keys=busy_keys))
+    sent, raised = replay.stream("messages", without=["payload"]), replay.stream("screening_hits")
+    return replay.run(pairs.message_hit_pairs(sent, raised, replay.folder("pairs")))
 
 
 def stream_distinct_hits(spark: SparkSession, data_dir: str) -> DataFrame:

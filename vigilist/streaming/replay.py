@@ -1,5 +1,7 @@
 """Running streaming jobs over stored tables, to catch up on history or to try a job before it goes live."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ class Replay:
         self._root = Folder(spark, scratch_path(spark, "replay"))
         self._row_counts: dict[str, int] = {}
 
-    def stream(self, table: str) -> DataFrame:
-        """The stream on which the table's rows will arrive during ``run``."""
+    def stream(self, table: str, without: Sequence[str] = ()) -> DataFrame:
+        """The stream on which the table's rows will arrive during ``run``. Columns done ``without`` arrive as null."""
         rows, position = read_table(self._spark, self._data_dir, table), F.col("_metadata.row_index")
         row_count, last_position = rows.agg(F.count("*"), F.max(position)).first()
         waiting = rows.withColumn("delivery", F.floor(position * self._deliveries / ((last_position or 0) + 1)))
-        waiting.write.partitionBy("delivery").parquet(f"{self._root.path}/waiting/{table}")
+        waiting.drop(*without).write.partitionBy("delivery").parquet(f"{self._root.path}/waiting/{table}")
         self._row_counts[table] = row_count
         return read_inbox(self._spark, self._root.make_subfolder(f"inbox/{table}"), table)
 
