@@ -28,6 +28,7 @@ _WINDOWS_BETWEEN_SORTS = 1 << 20
 
 # Where a window lies. Comparing these fields in turn tells which of two windows is the earlier.
 _PLACE = ("doc_rank", "text_tag", "start")
+_OCCURRENCE = ("hash", *_PLACE)
 _PLACES = "address bigint, doc_rank array<bigint>, text_tag array<bigint>, start array<int>"
 _SPANS = "array<struct<start: int, stop: int>>"
 
@@ -38,15 +39,19 @@ def _pick(windows: Windows, chosen: np.ndarray) -> Windows:
     return {name: values[chosen] for name, values in windows.items()}
 
 
-def _comes_again(windows: Windows) -> np.ndarray:
-    """Which windows have the hash of another one with an earlier place."""
+def _sifted(windows: Windows) -> tuple[Windows, Windows]:
+    """The first occurrence of each hash, and the later ones. What repeated rows have in one place counts once."""
     by_hash = np.argsort(windows["hash"])
     occurrences = np.diff(run_starts(windows["hash"][by_hash]), append=len(by_hash))
     shared = by_hash[np.repeat(occurrences > 1, occurrences)]
-    shared = shared[np.lexsort([windows[name][shared] for name in reversed(("hash", *_PLACE))])]
-    again = np.zeros(len(by_hash), bool)
-    again[np.delete(shared, run_starts(windows["hash"][shared]))] = True
-    return again
+    shared = shared[np.lexsort([windows[name][shared] for name in reversed(_OCCURRENCE)])]
+    distinct = shared[run_starts(*(windows[name][shared] for name in _OCCURRENCE))]
+    earliest = run_starts(windows["hash"][distinct])
+
+    is_first = np.ones(len(by_hash), bool)
+    is_first[shared] = False
+    is_first[distinct[earliest]] = True
+    return _pick(windows, is_first), _pick(windows, np.sort(np.delete(distinct, earliest)))
 
 
 def _homeward(windows: Windows, groups: int) -> pa.RecordBatch:
@@ -66,15 +71,17 @@ def _hashed_windows(texts: DataFrame, window: int, buckets: int, own_buckets: ra
             bucket = rolling_hashes(words.hashes(seed=1), starts, window) % buckets
             own = (bucket >= own_buckets.start) & (bucket < own_buckets.stop)
             starts, text, bucket = starts[own], text[own], bucket[own]
-            windows = {
-                "doc_rank": batch["doc_rank"].to_numpy()[text],
-                "text_tag": batch["text_tag"].to_numpy()[text],
-                "start": (starts - starts_of(words.counts)[text]).astype(np.int32),
-                "hash": rolling_hashes(words.hashes(seed=2), starts, window).view(np.int64),
-            }
-            again = _comes_again(windows)
-            yield parcels(bucket[~again], **_pick(windows, ~again))
-            repeats = _homeward(_pick(windows, again), buckets)
+            firsts, later = _sifted(
+                {
+                    "bucket": bucket,
+                    "doc_rank": batch["doc_rank"].to_numpy()[text],
+                    "text_tag": batch["text_tag"].to_numpy()[text],
+                    "start": (starts - starts_of(words.counts)[text]).astype(np.int32),
+                    "hash": rolling_hashes(words.hashes(seed=2), starts, window).view(np.int64),
+                }
+            )
+            yield parcels(firsts.pop("bucket"), **firsts)
+            repeats = _homeward(later, buckets)
             yield repeats.append_column("hash", pa.nulls(len(repeats), pa.list_(pa.int64())))
 
     return texts.mapInArrow(deal, f"{_PLACES}, hash array<bigint>")
@@ -90,13 +97,12 @@ def _later_occurrences(hashed: DataFrame, groups: int) -> DataFrame:
         held: list[Windows] = []
 
         def keep_firsts() -> pa.RecordBatch:
-            windows = {name: np.concatenate([part.pop(name) for part in held]) for name in ("hash", *_PLACE)}
-            again = _comes_again(windows)
-            held[:] = [_pick(windows, ~again)]
-            return _homeward(_pick(windows, again), groups)
+            firsts, later = _sifted({name: np.concatenate([part.pop(name) for part in held]) for name in _OCCURRENCE})
+            held[:] = [firsts]
+            return _homeward(later, groups)
 
         for batch in batches:
-            held.append({name: flat(batch[name]) for name in ("hash", *_PLACE)})
+            held.append({name: flat(batch[name]) for name in _OCCURRENCE})
             if sum(len(part["hash"]) for part in held[1:]) > _WINDOWS_BETWEEN_SORTS:
                 yield keep_firsts()
         yield keep_firsts()
