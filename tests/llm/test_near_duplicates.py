@@ -23,12 +23,16 @@ def shingles(text: str) -> Counter:
 def classes_by_all_pairs(texts: set[str]) -> dict[str, frozenset]:
     counts = {text: shingles(text) for text in texts}
     holders = Counter(shingle for count in counts.values() for shingle in count)
-    rarity = {shingle: 1 + math.log((1 + len(texts)) / (1 + held)) for shingle, held in holders.items()}
-    totals = {text: sum(rarity[shingle] * times for shingle, times in counts[text].items()) for text in texts}
+    rarity = {shingle: 1 + math.log(1.05 / (held / len(texts) + 0.05)) for shingle, held in holders.items()}
+
+    def weight(count: Counter) -> float:
+        return sum(rarity[shingle] * (1 + math.log(times)) for shingle, times in count.items())
+
+    totals = {text: weight(counts[text]) for text in texts}
     classes = {text: frozenset([text]) for text in texts}
     for a, b in combinations(sorted(texts, key=len), 2):
-        common = sum(rarity[shingle] * times for shingle, times in (counts[a] & counts[b]).items())
-        if common and common >= 0.8 * (totals[a] + totals[b] - common):
+        common = weight(counts[a] & counts[b])
+        if common and common >= (0.8 - 1e-9) * (totals[a] + totals[b] - common):
             classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
     return classes
 
@@ -65,6 +69,14 @@ def test_classes_equal_those_of_all_pairs(spark, rows, rule, monkeypatch):
     assert_same_rows([(row.doc_id, row.class_id, row.class_size) for row in result], expected)
 
 
+def test_the_copies_of_a_much_copied_text_still_count_as_similar(spark):
+    rng = random.Random(3)
+    original = prose(rng, 200)
+    texts = [original, *(edited(rng, original, 3) for _ in range(60)), *(prose(rng, 8) for _ in range(1200))]
+    classed = near_duplicate_classes(documents(spark, list(enumerate(texts))))
+    assert_same_rows(classed.where("class_size > 1").select("doc_id", "class_id"), [(one, 0) for one in range(61)])
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(random.Random(2), 200)
     kept = [(1, f"{text} more", "en", "a"), (5, "", None, None), (7, None, None, None), (7, None, None, None)]

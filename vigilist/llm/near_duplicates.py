@@ -31,17 +31,24 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class MinHashRule:
-    """What counts as a near duplicate. The default bands miss one in 14,000 pairs at the threshold, fewer above."""
+    """What counts as a near duplicate. The default bands miss one in 14,000 pairs at the threshold, fewer above.
+
+    Shingles lose weight only as the share of texts that hold them nears ``idf_smoothing``. Without it, the
+    copies of a much-copied text would devalue all that they share and be judged by their few edits.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    idf_smoothing: float = 0.05
     bands: int = 24
     samples_per_band: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.samples_per_band) < 1:
-            raise ValueError("the threshold must lie in (0, 1], and the counts must be positive")
+        if not 0 < self.threshold <= 1 or self.idf_smoothing < 0:
+            raise ValueError("the threshold must lie in (0, 1], and the smoothing must not be negative")
+        if min(self.shingle_words, self.bands, self.samples_per_band) < 1:
+            raise ValueError("the numbers of words, bands and samples must be positive")
 
 
 def _bucket_members(vectors: DataFrame, rule: MinHashRule) -> DataFrame:
@@ -122,7 +129,7 @@ def _open_pairs(spokes: DataFrame, components: DataFrame, threshold: float) -> D
 
 def _text_components(docs: DataFrame, rule: MinHashRule) -> DataFrame:
     """The ``fingerprint`` of each text that is linked to another, with a ``component`` number."""
-    vectors = shingle_vectors(docs, rule.shingle_words, min_shared=rule.threshold - _ROUNDING)
+    vectors = shingle_vectors(docs, rule.shingle_words, rule.idf_smoothing, min_shared=rule.threshold - _ROUNDING)
     members = pin(_bucket_members(vectors, rule))
     spokes = settle(_spokes(members))
 

@@ -76,12 +76,12 @@ def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
     return settle(counted.groupBy("address").applyInArrow(answer, _COUNTS))
 
 
-def shingle_vectors(docs: DataFrame, size: int, min_shared: float) -> DataFrame:
+def shingle_vectors(docs: DataFrame, size: int, smoothing: float, min_shared: float) -> DataFrame:
     """The pinned vectors of the distinct texts that share at least ``min_shared`` of their weight with others.
 
-    A shingle is ``size`` consecutive lower-cased words, or the whole of a shorter text. Its weight is
-    the number of times it occurs in the text, times ``1 + ln((1 + texts) / (1 + texts holding it))``,
-    counted over all distinct texts.
+    A shingle is ``size`` consecutive lower-cased words, or the whole of a shorter text. One that occurs
+    ``n`` times in a text, and in a ``share`` of all distinct texts, has the weight
+    ``(1 + ln(n)) * (1 + ln((1 + smoothing) / (share + smoothing)))``.
 
     Only shared shingles can be part of an intersection, so only they are listed, in ``shingles``
     (sorted) and ``weights``. All shingles count towards ``total_weight`` and its ``mean_weight`` per
@@ -95,7 +95,7 @@ def shingle_vectors(docs: DataFrame, size: int, min_shared: float) -> DataFrame:
         distinct, text, shingle, times = _postings(chunk["text"].combine_chunks(), size)
         holders = np.ones(len(distinct), np.int64)
         holders[np.searchsorted(distinct, flat(answered["shingle"]))] = flat(answered["texts"])
-        weights = times * (1 + np.log((1 + text_count) / (1 + holders)))[shingle]
+        weights = (1 + np.log(times)) * (1 + np.log((1 + smoothing) / (holders / text_count + smoothing)))[shingle]
         is_shared = holders[shingle] > 1
 
         def per_text(values: np.ndarray) -> np.ndarray:
