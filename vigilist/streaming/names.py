@@ -54,7 +54,7 @@ def main_list_upsert(
         upserted_entries, strength_mask=strength_mask, group_id=group_id, reserved_ids=highest_id(entries, "entry_id")
     )
     group = entries.where(in_groups([group_id]))
-    return UpsertJob(names, folder, MAIN.entry_schema, keys=("entry_id",), changed_rows=changed_rows, initial=group)
+    return UpsertJob(names, folder, MAIN.entry_schema, ["entry_id"], changed_rows, group, id_column="entry_id")
 
 
 def invalid_names(names: DataFrame, folder: str) -> AppendJob:
