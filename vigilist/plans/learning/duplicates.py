@@ -183,7 +183,11 @@ def _pairs_among(count: int) -> float:
 
 def _chance_shares(shared_facts: DataFrame, entities: DataFrame) -> tuple[Shares, float]:
     """Each outcome's share among all pairs of entities, and the number of those pairs, from counts alone."""
-    coincidences = dict(shared_facts.groupBy("kind").agg(F.sum((F.col("holders") - 1) / 2)).collect())
+    # A common name is several values, one for each way of agreeing on it, that all lead to the same entities.
+    others = F.col("holders") - 1
+    partners = F.when(F.col("kind") == "common_name", F.max(others)).otherwise(F.sum(others))
+    per_entity = shared_facts.groupBy("entity_id", "kind").agg(partners.alias("partners"))
+    coincidences = dict(per_entity.groupBy("kind").agg(F.sum("partners") / 2).collect())
     with_field = [F.count_if(_has_field("kinds", field)).alias(field) for field in PRIOR_SHARES]
     counts = entities.agg(F.count("*").alias("entities"), *with_field).first()
 
