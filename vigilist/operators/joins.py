@@ -113,7 +113,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_si
 
     Spark judges skew by a join's input and so misses a key whose *output* is huge. Here each key that
     makes more than ``lane_size`` pairs gets lanes: the rows of its larger side are dealt into them, and
-    those of its smaller side are copied into all. Other keys take a plain join.
+    those of its smaller side are copied into all. Other keys take a ``skew_join``.
     """
     spark, keys = left.sparkSession, list(keys)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
@@ -128,7 +128,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_si
         .toArrow()
     )
     if not len(hot_keys):
-        return left.join(right, keys)
+        return skew_join(left, right, keys)
     hot = F.broadcast(spark.createDataFrame(hot_keys))
     lanes = F.least("_lanes", F.lit(_LANES_PER_PARTITION * shuffle_partitions(spark)))
 
@@ -139,7 +139,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_si
         return spread(side.join(hot, keys).select(*side.columns, F.explode(own).alias("_lane")), *keys, "_lane")
 
     salted = in_lanes(left, F.col("_deals_left")).join(in_lanes(right, ~F.col("_deals_left")), [*keys, "_lane"])
-    plain = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
+    plain = skew_join(left.join(hot, keys, "left_anti"), right.join(hot, keys, "left_anti"), keys)
     return plain.unionByName(salted.drop("_lane"))
 
 
