@@ -61,7 +61,8 @@ def collected(result: DataFrame) -> list:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpus import collected, with_clashing_columns
-from tests.support import assert_same_rows
-from vigilist.llm import binary_codes
+from tests.llm.corpus import assert_matches_sql, collected, with_clashing_columns
+from tests.support import assert_same_rows, sample_dir
+from vigilist.llm import binary_codes, expected_sql, queries
 from vigilist.llm.embedding_duplicates import CosineRule, near_duplicate_vectors
 
 
@@ -57,6 +57,11 @@ def test_an_empty_table_stays_empty(spark):
     assert not linked(spark, [])
 
 
+def test_the_query_returns_what_its_sql_does(spark):
+    data_dir = sample_dir("sf0.1")
+    assert_matches_sql(queries.embedding_components(spark, data_dir), expected_sql.EMBEDDING_COMPONENTS, data_dir)
+
+
 @pytest.mark.parametrize("cosine", [0.0, 0.5, 0.9])
 def test_estimates_are_unbiased_and_bounds_keep_just_the_pairs_worth_a_look(cosine):
     generator = np.random.default_rng(2)

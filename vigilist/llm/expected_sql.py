@@ -3,6 +3,66 @@
 They work by brute force, and take ids to be unique and not null.
 """
 
+DOCUMENT_CLASSES = r"""
+WITH RECURSIVE texts AS (
+    SELECT text, min(doc_id) AS node, count(*) AS copies,
+           regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+    WHERE text IS NOT NULL
+    GROUP BY text
+), windows AS (
+    SELECT node, place, string_agg(word, ' ') OVER ahead AS shingle, count(*) OVER ahead AS size
+    FROM (SELECT node, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+), counts AS (
+    SELECT node, shingle, count(*) AS times,
+           count(*) OVER (PARTITION BY shingle) / (SELECT count(*) FROM texts) AS share
+    FROM windows
+    WHERE size = 5 OR place = 1
+    GROUP BY node, shingle
+), weights AS (
+    SELECT node, shingle, (1 + ln(times)) * (1 + ln(1.05 / (share + 0.05))) AS weight FROM counts
+), totals AS (
+    SELECT node, sum(weight) AS total FROM weights GROUP BY node
+), intersections AS (
+    SELECT one.node AS a, other.node AS b, sum(least(one.weight, other.weight)) AS common
+    FROM weights one JOIN weights other USING (shingle)
+    GROUP BY ALL
+), links AS (
+    SELECT a, b
+    FROM intersections JOIN totals one ON one.node = a JOIN totals other ON other.node = b
+    WHERE common / (one.total + other.total - common) >= 0.8 * (1 - 1e-9)
+), reached(node, reachable) AS (
+    SELECT node, node FROM texts UNION SELECT node, b FROM reached JOIN links ON a = reachable
+), classes AS (
+    SELECT reached.node, min(reachable) AS class_id, sum(copies)::BIGINT AS class_size
+    FROM reached JOIN texts ON texts.node = reachable
+    GROUP BY reached.node
+)
+SELECT doc_id, coalesce(class_id, doc_id) AS class_id, coalesce(class_size, 1) AS class_size,
+       coalesce(class_id, doc_id) = doc_id AS kept
+FROM documents LEFT JOIN texts USING (text) LEFT JOIN classes USING (node)
+"""
+
+EMBEDDING_COMPONENTS = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(part), false) FOR part IN embedding])
+      AND list_bool_or([part <> 0 FOR part IN embedding])
+), links AS (
+    SELECT one.vec_id AS a, other.vec_id AS b
+    FROM vectors one JOIN vectors other ON len(one.vector) = len(other.vector) AND one.vec_id <> other.vec_id
+    WHERE list_cosine_similarity(one.vector, other.vector) >= 0.9
+), reached(vec_id, reachable) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = reachable
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(reachable) AS component_id,
+       vec_id = min(reachable) AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
 REPEATED_SPAN_REMOVAL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
