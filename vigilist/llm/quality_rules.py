@@ -33,20 +33,31 @@ class QualityLimits:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting the windows brings equal ones together."""
-    count = F.size(words) - (_REPEAT_WINDOW - 1)
-    offsets = range(_REPEAT_WINDOW)
-    windows = F.arrays_zip(*[F.slice(words, offset + 1, count) for offset in offsets])
-    in_order = F.sort_array(F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), count).alias("start")))
+    """How many words lie in a window that occurs more than once.
 
-    def with_twin(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return (one.window == F.get(ordered, at - 1).window) | (one.window == F.get(ordered, at + 1).window)
+    Sorting brings equal windows together. Each is spelt out as a string that ends in its position,
+    because Spark sorts strings many times faster than structs.
+    """
+    offsets, last_start = range(_REPEAT_WINDOW), F.size(words) - _REPEAT_WINDOW
+
+    def spelt_out(start: Column) -> Column:
+        return F.concat_ws(" ", *[words[start + offset] for offset in offsets], start)
+
+    def window_of(entry: Column) -> Column:
+        return F.substring_index(entry, " ", _REPEAT_WINDOW)
+
+    def start_of(entry: Column) -> Column:
+        return F.substring_index(entry, " ", -1).cast("int")
 
-        return F.filter(ordered, has_twin)
+    def twin_starts(entries: Column) -> Column:
+        seconds = F.filter(
+            F.sequence(F.lit(1), last_start), lambda at: window_of(entries[at - 1]) == window_of(entries[at])
+        )
+        return F.flatten(F.transform(seconds, lambda at: F.array(start_of(entries[at - 1]), start_of(entries[at]))))
 
-    covered = F.transform(once(in_order, with_twin), lambda one: F.array(*[one.start + offset for offset in offsets]))
-    return F.when(count > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    starts = once(F.sort_array(F.transform(F.sequence(F.lit(0), last_start), spelt_out)), twin_starts)
+    covered = F.flatten(F.transform(starts, lambda start: F.array(*[start + offset for offset in offsets])))
+    return F.when(last_start > 0, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _text_measures(text: Column) -> Column:
