@@ -72,7 +72,7 @@ def _chain(html: str, text: str) -> Chain:
 def train_extractor(labelled: DataFrame, max_pages: int = 1000, max_blocks: int = 500) -> ChainModel:
     """Fit the field to a sample of at most ``max_pages`` labelled pages, leaving out those over ``max_blocks`` blocks.
 
-    Spark reads and describes the pages; these two bounds limit what the driver gets to fit. Rows with a
+    Spark reads and describes the pages; these two bounds limit what is collected to fit on. Rows with a
     null teach nothing and repeated pages count once. It is an error if no page with a block is left.
     """
 

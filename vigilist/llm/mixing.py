@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, m
     agree on id and text are taken or left together. Documents without tokens are never taken, and a
     null in a level's column is a value like any other.
 
-    The plan, one row for each leaf, is made on the driver and broadcast; more than ``max_leaves`` are refused.
+    One total for each leaf is collected and its plan is broadcast, so more than ``max_leaves`` are refused.
     """
     key = {
         "leaf": F.struct(*recipe.weights),

@@ -48,7 +48,7 @@ class Vocabulary:
 
 
 def load_vocabulary(model_path: str) -> Vocabulary:
-    """Read a SentencePiece model of the merge (BPE) type from a file on the driver.
+    """Read a SentencePiece model of the merge (BPE) type from a local file, which executors need not see.
 
     The model must have byte fallback, or it could not encode every text. Its normalisation rules, if
     it has any, are not applied, because they cannot be undone.

@@ -4,7 +4,7 @@ The documents that have links are dealt evenly over the shards. In each step the
 the shard that holds most of their neighbours, and the moves are granted as far as the shards' quotas
 allow. At the end the documents without links, which cost no cut wherever they go, level the shards.
 
-Documents and links stay in Spark. The driver sees only totals for a bounded number of lots, which are
+Documents and links stay in Spark. Only the totals of a bounded number of lots are collected, which are
 groups of documents that are placed or moved together.
 """
 
