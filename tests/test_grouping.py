@@ -36,7 +36,7 @@ def test_tiles_count_every_pair_once(spark, tile):
 
 @pytest.mark.parametrize(("width", "separator"), [(1, ";"), (7, ", ")])
 def test_the_pieces_of_a_rollup_join_up_to_the_whole_text(spark, width, separator):
-    values = {1: ["b", None, "", "b"], 2: [None], 3: [""], 4: ["𠀁" * 30, "a ", "a"], 5: ["xy"] * 3000, None: ["dropped"]}
+    values = {1: ["b", None, "", "b"], 2: [None], 3: [""], 4: ["𠀁" * 30, "a ", "a"], 5: ["xy"] * 3000, None: ["c"]}
     expected = [(2, 1, None, None)]
     for key in (1, 3, 4, 5):
         text = separator.join(sorted(value for value in values[key] if value is not None))
