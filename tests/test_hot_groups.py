@@ -107,6 +107,15 @@ def test_the_payments_to_a_name_of_many_entities_are_spread_over_tasks(many, mes
     assert found.count() == ROWS * NAMES
 
 
+def test_the_names_and_parties_of_one_huge_message_meet_in_lanes(many, hits):
+    transfers = "".join(f"<CdtTrfTxInf><Cdtr><Nm>Name {number:03}</Nm></Cdtr></CdtTrfTxInf>" for number in range(NAMES))
+    message = many("messages", 1, message_id=1, client_ref="shared", payload=transfers)
+    explained = outcomes.triggering_parties(message, hits)
+    assert re.search(r"Join \[message_id#\w+, _lane", final_plan(explained))
+    expected = [(f"name {number:03}", number + 1, 0) for number in range(NAMES)]
+    assert_same_rows(explained.select("name_key", "transfer_no", "distance"), expected)
+
+
 def test_links_and_cases_under_one_shared_reference(messages, hits):
     faults = links.link_faults(messages, hits)
     assert largest_join_output(faults) <= ROWS and faults.isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigilist.functions.dates import day_of
 from vigilist.functions.text import contains_any, fold
 from vigilist.operators.grouping import first_row_per_key
-from vigilist.operators.joins import fan_out_join, flag_partner, skew_join, union_all
+from vigilist.operators.joins import fan_out_join, flag_partner, having_partner, skew_join, union_all
 from vigilist.plans.screening.links import (
     MESSAGE_HEADER,
     hit_tallies,
@@ -68,16 +68,16 @@ def triggering_parties(messages: DataFrame, hits: DataFrame) -> DataFrame:
     named = hits.where(F.isnotnull("detected_name")).withColumns(
         {"name_key": fold("detected_name"), "is_false": is_false_hit().eqNullSafe(True)}
     )
-    alerts = (
+    alerts = pin(
         hit_tallies(messages.select("message_id", "client_ref"), named, by=["name_key", "is_false"], join=fan_out_join)
         .groupBy("message_id", "name_key")
         .agg(F.sum("hits").alias("hits"), F.sum(F.col("hits") * F.col("is_false").cast("int")).alias("false_hits"))
     )
     parties = transfer_parties(message_transfers(messages)).withColumnRenamed("name_key", "party_key")
-    compared = alerts.join(parties, "message_id", "left").withColumn("distance", F.levenshtein("name_key", "party_key"))
-    closest = first_row_per_key(
-        compared.drop("party_key"), ["message_id", "name_key"], ["distance", "transfer_no", F.col("role") != "debtor"]
-    )
+    paired = fan_out_join(alerts, pin(having_partner(parties, alerts, ["message_id"])), ["message_id"])
+    compared = paired.withColumn("distance", F.levenshtein("name_key", "party_key")).drop("party_key")
+    nearest_first = [F.isnull("distance"), "distance", "transfer_no", F.col("role") != "debtor"]
+    closest = first_row_per_key(union_all([compared, alerts]), ["message_id", "name_key"], nearest_first)
     return closest.select(*alerts.columns, "transfer_no", "role", "party", "distance", "currency", "amount")
 
 
