@@ -88,7 +88,8 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, training):
 
 
 def test_held_out_documents_get_their_language(spark):
-    truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").to_pylist()}
+    sample = pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").to_pylist()
+    truth = {row["doc_id"]: row["lang"] for row in sample}
     result = queries.document_languages(spark, sample_dir("sf0.01")).collect()
     assert_same_rows([row[:2] for row in result], [(one, zlib.crc32(b"%d" % one) % 4 == 2) for one in truth])
     right = [row.lang_pred == truth[row.doc_id] for row in result if row.held_out]

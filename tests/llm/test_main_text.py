@@ -44,7 +44,8 @@ def test_decoding_and_marginals_equal_an_enumeration_of_all_labellings():
     twice = chain_crf.pair_marginals(np.concatenate([potentials[:2], potentials]), np.array([2, 6]))
     assert twice[2:] == pytest.approx(expected / sum(weights.values()))
     model = chain_crf.ChainModel(dict(zip("abcdef", scores)), transitions.tolist())
-    assert tuple(chain_crf.viterbi(model, [[name, "unseen"] for name in "abcdef"], steps)) == max(weights, key=weights.get)
+    decoded = chain_crf.viterbi(model, [[name, "unseen"] for name in "abcdef"], steps)
+    assert tuple(decoded) == max(weights, key=weights.get)
 
 
 def page(seed: int) -> tuple[str, str]:

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 from vigilist.llm.mixing import Recipe, leaf_quotas, mix_sources
 
 LEVELS = {"lang": {"en": 3, "xx": 0}, "source": {"big": 2, ("de", "big"): 1}}
+LEAVES = st.tuples(st.sampled_from(["en", "de", None]), st.sampled_from(["big", "a", "b"]))
 
 
 @pytest.mark.parametrize(
@@ -32,10 +33,7 @@ def test_shortages_go_to_siblings_before_other_branches(held, expected):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(
-    st.dictionaries(st.tuples(st.sampled_from(["en", "de", None]), st.sampled_from(["big", "a", "b"])), st.integers(0, 99)),
-    st.integers(0, 999),
-)
+@given(st.dictionaries(LEAVES, st.integers(0, 99)), st.integers(0, 999))
 def test_quotas_use_the_whole_budget_within_the_capacities(held, budget):
     quotas = leaf_quotas(held, Recipe(LEVELS, tokens=budget, max_epochs=2))
     assert sum(quotas.values()) == min(budget, 2 * sum(held.values()))

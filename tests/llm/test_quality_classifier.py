@@ -62,11 +62,13 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, tmp_path):
 
     labels = pq.read_table(f"{sample_dir('sf0.01')}/labels.parquet").to_pandas()
     truth = dict(zip(labels.doc_id, labels.quality))
-    labels.assign(quality=labels.quality ^ labels.doc_id.map(is_held_out).astype(int)).to_parquet(tmp_path / "labels.parquet")
+    flipped = labels.quality ^ labels.doc_id.map(is_held_out).astype(int)
+    labels.assign(quality=flipped).to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir('sf0.01')}/documents.parquet")
 
     result = queries.quality_scores(spark, str(tmp_path)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in result)
     right = [row.predicted == truth[row.doc_id] for row in result if row.held_out and row.doc_id in truth]
     assert sum(right) >= 0.98 * len(right)
-    assert queries.quality_model(spark, str(tmp_path)) == pytest.approx(queries.quality_model(spark, sample_dir("sf0.01")))
+    from_true_labels = queries.quality_model(spark, sample_dir("sf0.01"))
+    np.testing.assert_allclose(queries.quality_model(spark, str(tmp_path)), from_true_labels, rtol=1e-6, atol=1e-12)

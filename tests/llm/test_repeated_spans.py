@@ -33,7 +33,8 @@ def test_cuts_equal_those_of_a_plain_pass_in_id_order(spark, monkeypatch):
     rows += [(600, "again " * 100), (None, passage), (601, f"a {passage}"), (601, f"b {passage}"), *odd_rows()]
     docs = documents(spark, rows)
 
-    in_order = docs.select("doc_id", "text").distinct().orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()
+    distinct = docs.select("doc_id", "text").distinct()
+    in_order = distinct.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()
     removed = dict(zip(map(tuple, in_order), removed_positions([row.text for row in in_order], window=6)))
     with_original = docs.withColumns({"original": F.col("text"), "N_Removed": F.lit("stale")})
     result = collected(remove_repeated_spans(with_original, window=6, passes=3))
