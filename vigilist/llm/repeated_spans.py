@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.llm.arrays import as_lists, flat, parcels, run_starts, scramble, sliced_batches, starts_of
-from vigilist.llm.frames import WORD, annotate, document_key, group_count, keyed, once, settle
+from vigilist.llm.frames import WORD, boxed, document_key, group_count, once, settle, unboxed
 from vigilist.llm.words import Words, rolling_hashes, window_starts
-from vigilist.operators.joins import union_all
+from vigilist.operators.grouping import repeated_keys
+from vigilist.operators.joins import skew_join, union_all
 from vigilist.sources.scratch import unpin
 
 _HASHING_BYTES = 3 << 20
@@ -35,6 +36,14 @@ _SPANS = "array<struct<start: int, stop: int>>"
 Windows = dict[str, np.ndarray]
 
 
+def _tagged(docs: DataFrame) -> DataFrame:
+    """The boxed rows under their key. Every window carries the tag, so it is 0 wherever the id alone will do."""
+    rows = boxed(docs, document_key())
+    marked = skew_join(rows, settle(repeated_keys(rows, ["doc_rank"])), ["doc_rank"], "left")
+    tag = F.when(F.isnull("row_count"), 0).otherwise(F.col("text_tag"))
+    return marked.select("doc_rank", tag.alias("text_tag"), "row")
+
+
 def _pick(windows: Windows, chosen: np.ndarray) -> Windows:
     return {name: values[chosen] for name, values in windows.items()}
 
@@ -159,8 +168,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, passes: int = 2) ->
     """
     if window < 1 or passes < 1:
         raise ValueError("window and passes must be positive")
-    texts = docs.select(*keyed(document_key()), "text")
-    buckets = group_count(texts, _BUCKET_BYTES)
+    rows = _tagged(docs)
+    texts = rows.select("doc_rank", "text_tag", "row.text")
+    buckets = group_count(docs, _BUCKET_BYTES)
     parts = [range(buckets * part // passes, buckets * (part + 1) // passes) for part in range(passes)]
     repeats = [settle(_later_occurrences(_hashed_windows(texts, window, buckets, part), buckets)) for part in parts]
     found = settle(_merged_spans(union_all(repeats), window))
@@ -172,4 +182,4 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, passes: int = 2) ->
         "removed_spans": spans,
         "n_removed": F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start),
     }
-    return annotate(docs, document_key(), found, results)
+    return unboxed(skew_join(rows, found, ["doc_rank", "text_tag"], "left"), results)
