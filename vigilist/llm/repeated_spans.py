@@ -93,7 +93,8 @@ def _hashed_windows(texts: DataFrame, window: int, buckets: int, own_buckets: ra
             repeats = _homeward(later, buckets)
             yield repeats.append_column("hash", pa.nulls(len(repeats), pa.list_(pa.int64())))
 
-    return texts.mapInArrow(deal, f"{_PLACES}, hash array<bigint>")
+    # A task that is run again must cut the same slices, or it would address some windows differently.
+    return texts.sortWithinPartitions("doc_rank", "text_tag").mapInArrow(deal, f"{_PLACES}, hash array<bigint>")
 
 
 def _later_occurrences(hashed: DataFrame, groups: int) -> DataFrame:
