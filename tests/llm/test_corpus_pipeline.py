@@ -72,6 +72,24 @@ def test_the_mix_draws_on_what_is_left_and_all_of_it_is_encoded(results):
     assert_same_rows(encoded, [(row.doc_id, True, True) for row in results["mixing"]])
 
 
+@pytest.mark.parametrize("name, lost", [("near_dedup", [9004, 9010]), ("substring_dedup", []), ("sentencepiece", [])])
+def test_odd_rows_pass_a_stage_unless_they_are_copies(spark, name, lost):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), sample_dir("sf0.001")).collect()
+    assert Counter(row.doc_id for row in kept) + Counter(lost) == Counter(doc_id for doc_id, _ in odd_rows())
+    assert all(row.lossless if name == "sentencepiece" else row[:2] in odd_rows() for row in kept)
+
+
+def test_the_classifier_judges_repeated_rows_alike_and_a_null_text_as_an_empty_one(spark):
+    kept = corpus_pipeline.keep_good_documents(spark, documents(spark, odd_rows()), sample_dir("sf0.001"))
+    uses = Counter(row.doc_id for row in kept.collect())
+    assert uses[9010] in (0, 2) and uses[9001] == uses[9002] == uses[9003] == uses[9004]
+
+
+def test_the_mix_draws_on_null_languages_and_sources_but_never_on_texts_without_words(spark):
+    drawn = corpus_pipeline.mix_to_target_weights(spark, documents(spark, odd_rows()), sample_dir("sf0.001")).collect()
+    assert drawn and all(words(row.text) for row in drawn)
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir('sf0.001')}/{name}").empty_table(), tmp_path / name)
