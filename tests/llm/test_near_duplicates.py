@@ -7,11 +7,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import collected, documents, odd_rows, prose, words
-from tests.support import assert_same_rows
-from vigilist.llm import shingle_weights
+from tests.llm.corpus import assert_matches_sql, collected, documents, odd_rows, prose, words
+from tests.support import assert_same_rows, frame, sample_dir
+from vigilist.llm import expected_sql, queries, shingle_weights
+from vigilist.llm.frames import fingerprint
 from vigilist.llm.near_duplicates import MinHashRule, drop_near_duplicates, near_duplicate_classes
+from vigilist.llm.weighted_jaccard import hopeful_pairs, similar_pairs
 from vigilist.llm.weighted_minhash import weighted_samples
 
 
@@ -77,11 +80,28 @@ def test_the_copies_of_a_much_copied_text_still_count_as_similar(spark):
     assert_same_rows(classed.where("class_size > 1").select("doc_id", "class_id"), [(one, 0) for one in range(61)])
 
 
+def test_the_bound_keeps_every_similar_pair_and_pairs_no_families_that_resemble_each_other_too_little(spark, rows):
+    rng = random.Random(4)
+    template, *endings = (prose(rng, length) for length in (170, 35, 35))
+    families = [[edited(rng, f"{template} {ending}", 1) for _ in range(40)] for ending in endings]
+    docs = documents(spark, [*rows, *((-number, text) for number in (1, 2) for text in families[number - 1])])
+    vectors = shingle_weights.shingle_vectors(docs, 5, 0.05, min_shared=0.8)
+    named = vectors.join(docs.select(fingerprint("text").alias("fingerprint"), "doc_id"), "fingerprint")
+    by_family = named.where("doc_id IN (-1, -2)").withColumnRenamed("doc_id", "component")
+    assert by_family.count() == 80 and hopeful_pairs(by_family, 0.8).isEmpty()
+
+    nodes = [row.node for row in vectors.select("node").collect()]
+    similar = similar_pairs(frame(spark, "a bigint, b bigint", list(combinations(nodes, 2))), vectors, 0.8).collect()
+    hopeful = hopeful_pairs(vectors.withColumn("component", F.col("node")), 0.8).select("a", "b").collect()
+    assert set() < set(map(frozenset, similar)) <= set(map(frozenset, hopeful)) and len(hopeful) < 1.5 * len(similar)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(random.Random(2), 200)
     kept = [(1, f"{text} more", "en", "a"), (5, "", None, None), (7, None, None, None), (7, None, None, None)]
     kept += [(None, "only nulls", None, "a"), (1, "same id, other text", None, None)]
-    dropped = [(1, f"{text} more", "en", "b"), kept[0], (2, text), (None, text), (6, ""), (None, "only nulls", None, "b")]
+    dropped = [(1, f"{text} more", "en", "b"), kept[0], (2, text), (None, text)]
+    dropped += [(6, ""), (None, "only nulls", None, "b")]
     assert_same_rows([row[:4] for row in collected(drop_near_duplicates(documents(spark, dropped + kept)))], kept)
 
 
@@ -93,10 +113,16 @@ def test_an_empty_table_stays_empty(spark):
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     generator = np.random.default_rng(size)
     features, (one, other) = generator.integers(2**63, size=size), generator.uniform(0.1, 40, (2, size))
-    agreement = np.mean(weighted_samples(features, one, 2000) == weighted_samples(features[::-1].copy(), other[::-1], 2000))
+    reordered = weighted_samples(features[::-1].copy(), other[::-1], 2000)
+    agreement = np.mean(weighted_samples(features, one, 2000) == reordered)
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.04)
 
 
+def test_the_query_returns_what_its_sql_does(spark):
+    data_dir = sample_dir("sf0.01")
+    assert_matches_sql(queries.document_classes(spark, data_dir), expected_sql.DOCUMENT_CLASSES, data_dir)
+
+
 def test_an_impossible_threshold_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         MinHashRule(threshold=0)

@@ -5,24 +5,24 @@ agree in a whole band of samples share a bucket. Two texts of a bucket are linke
 weighted Jaccard similarity reaches the threshold, and a class is whatever hangs together by links.
 
 A bucket may hold a third of the corpus, so its pairs are not listed. Each member is compared with the
-bucket's most typical one, its hub, which joins a group of copies in linear time. After that only the
-pairs that could still change the classes are compared: those that are not yet connected and whose
-weights allow the threshold. The classes are thus the same as if all pairs of each bucket had been.
+bucket's most typical one, its hub, which joins a group of copies in linear time. Where that leaves
+members unconnected, an exact bound picks the few pairs that could still join them. So no link is
+lost that comparing all pairs of each bucket would have found.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.llm.frames import annotate, boxed, document_key, fingerprint, keyed, settle, unboxed
 from vigilist.llm.shingle_weights import shingle_vectors
+from vigilist.llm.weighted_jaccard import hopeful_pairs, similar_pairs
 from vigilist.llm.weighted_minhash import band_keys, weighted_samples
 from vigilist.operators.graph import connected_components
-from vigilist.operators.joins import fan_out_join, skew_join
+from vigilist.operators.grouping import first_row_per_key
+from vigilist.operators.joins import skew_join
 from vigilist.sources.scratch import pin, unpin
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
@@ -52,7 +52,7 @@ class MinHashRule:
 
 
 def _bucket_members(vectors: DataFrame, rule: MinHashRule) -> DataFrame:
-    """Each text's weights beside its ``buckets``, one for each band."""
+    """Each ``node`` with its ``buckets``, one for each band, and a ``typicality`` in which there are no ties."""
     sample_count, bands, seed = rule.bands * rule.samples_per_band, rule.bands, rule.seed
 
     @F.arrow_udf("array<bigint>")
@@ -64,83 +64,50 @@ def _bucket_members(vectors: DataFrame, rule: MinHashRule) -> DataFrame:
     # No other text holds a text's unshared shingles, so one feature of their joint weight stands for them all.
     features = F.array_append("shingles", F.xxhash64("fingerprint"))
     weights = F.array_append("weights", F.col("total_weight") - F.col("shared_weight"))
-    return vectors.withColumn("buckets", buckets(features, weights)).drop("shingles", "weights")
-
-
-def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs of nodes (a, b) whose weighted Jaccard similarity reaches the threshold."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            common = np.zeros(len(batch))
-            for index, row in enumerate(zip(*batch.select(["shingles_a", "weights_a", "shingles_b", "weights_b"]))):
-                shingles_a, weights_a, shingles_b, weights_b = (cell.values.to_numpy() for cell in row)
-                _, in_a, in_b = np.intersect1d(shingles_a, shingles_b, assume_unique=True, return_indices=True)
-                common[index] = np.minimum(weights_a[in_a], weights_b[in_b]).sum()
-            union = batch["total_weight_a"].to_numpy() + batch["total_weight_b"].to_numpy() - common
-            yield batch.select(["a", "b"]).filter(common >= (threshold - _ROUNDING) * union)
-
-    for end in "ab":
-        fields = [F.col(name).alias(f"{name}_{end}") for name in ("shingles", "weights", "total_weight")]
-        pairs = skew_join(pairs, vectors.select(F.col("node").alias(end), *fields), [end])
-    return pairs.mapInArrow(verify, "a bigint, b bigint")
+    typicality = F.col("typicality") + F.hash("fingerprint") / 2**40
+    return vectors.select("node", buckets(features, weights).alias("buckets"), typicality.alias("typicality"))
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """Every member of a ``bucket`` but its ``hub``, which is the one with the most common shingles."""
+    """Each ``node`` with the ``hub`` of every bucket in which it is not the hub itself."""
     entries = members.withColumn("bucket", F.explode("buckets"))
-    hubs = (
-        entries.groupBy("bucket")
-        .agg(F.min_by("node", "mean_weight").alias("hub"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    with_hubs = skew_join(entries.select("bucket", "node", "total_weight", "shared_weight"), pin(hubs), ["bucket"])
-    return with_hubs.where(F.col("node") != F.col("hub"))
+    hubs = entries.groupBy("bucket").agg(F.max_by("node", "typicality").alias("hub"), F.count("*").alias("size"))
+    with_hubs = skew_join(entries.select("bucket", "node"), hubs.where(F.col("size") > 1), ["bucket"])
+    return with_hubs.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
 
 
-def _open_pairs(spokes: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of spokes of one bucket that lie in different components and might be similar.
+def _with_component(rows: DataFrame, member: str, components: DataFrame) -> DataFrame:
+    """The rows with the ``component`` of their ``member`` column, which is the member itself if it has no links."""
+    joined = skew_join(rows, components.toDF(member, "found"), [member], "left")
+    return joined.withColumn("component", F.coalesce("found", member)).drop("found")
 
-    An intersection weighs no more than either text's shared shingles, which limits how heavy a
-    similar text can be. Of two unconnected spokes at least one is a stranger to its hub's component.
-    """
-    labelled = spokes.where(F.col("size") > 2)
-    for node, label in (("node", "component"), ("hub", "hub_component")):
-        labelled = skew_join(labelled, components.toDF(node, label), [node], "left")
-        labelled = labelled.withColumn(label, F.coalesce(label, node))
-    heaviest_match = F.col("shared_weight") * (1 + 1 / (threshold - _ROUNDING)) - F.col("total_weight")
-    labelled = pin(labelled.withColumn("reach", heaviest_match))
-
-    lightest = labelled.groupBy("bucket").agg(F.min("total_weight").alias("lightest"))
-    strangers = skew_join(labelled.where(F.col("component") != F.col("hub_component")), lightest, ["bucket"])
-    hopeful = pin(strangers.where(F.col("reach") >= F.col("lightest")))
-
-    def as_end(rows: DataFrame, end: str) -> DataFrame:
-        return rows.select("bucket", F.struct("node", "component", "total_weight", "reach").alias(end))
-
-    a, b = F.col("a"), F.col("b")
-    return (
-        fan_out_join(as_end(hopeful, "a"), as_end(labelled, "b"), ["bucket"])
-        .where((a.component != b.component) & (a.total_weight <= b.reach) & (b.total_weight <= a.reach))
-        .select(F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b"))
-        .distinct()
-    )
+
+def _unconnected(spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``node`` and ``component`` of the spokes of every hub whose spokes lie in several components."""
+    labelled = _with_component(spokes, "node", components)
+    hubs = labelled.groupBy("hub").agg((F.min("component") != F.max("component")).alias("is_mixed"))
+    return skew_join(labelled, hubs.where("is_mixed"), ["hub"], "left_semi").select("node", "component").distinct()
 
 
 def _text_components(docs: DataFrame, rule: MinHashRule) -> DataFrame:
-    """The ``fingerprint`` of each text that is linked to another, with a ``component`` number."""
-    vectors = shingle_vectors(docs, rule.shingle_words, rule.idf_smoothing, min_shared=rule.threshold - _ROUNDING)
+    """A ``component`` number for the ``fingerprint`` of each text that shares enough with others to have a link."""
+    threshold = rule.threshold * (1 - _ROUNDING)
+    vectors = shingle_vectors(docs, rule.shingle_words, rule.idf_smoothing, min_shared=threshold)
     members = pin(_bucket_members(vectors, rule))
     spokes = settle(_spokes(members))
+    links = settle(similar_pairs(spokes.toDF("a", "b"), vectors, threshold))
+    around_hubs = pin(connected_components(links))
 
-    links = settle(_verified(spokes.select("node", "hub").toDF("a", "b").distinct(), vectors, rule.threshold))
-    components = pin(connected_components(links))
-    more_links = settle(_verified(_open_pairs(spokes, components, rule.threshold), vectors, rule.threshold))
-    if not more_links.isEmpty():
-        components = connected_components(components.toDF("a", "b").union(more_links))
-    linked = pin(members.join(components, "node").select("fingerprint", "component"))
-    unpin(vectors, members, spokes, links, more_links)
-    return linked
+    texts = vectors.select("node", "total_weight", "rarest")
+    doubtful = settle(texts.join(_unconnected(spokes, around_hubs), "node"))
+    pairs = hopeful_pairs(doubtful, threshold)
+    bridges = similar_pairs(pairs, vectors, threshold).select("component_a", "component_b")
+    bridged = connected_components(bridges.toDF("a", "b"))
+
+    named = _with_component(vectors.select("node", "fingerprint"), "node", around_hubs)
+    components = settle(_with_component(named, "component", bridged).drop("node"))
+    unpin(vectors, members, spokes, links, around_hubs, doubtful, pairs)
+    return components
 
 
 def _copy_key() -> dict[str, Column]:
@@ -189,8 +156,10 @@ def drop_near_duplicates(docs: DataFrame, rule: MinHashRule = MinHashRule()) ->
     """
     key = _copy_key()
     members = skew_join(docs.select(*keyed(key)), _classes(docs, rule), ["fingerprint"])
-    outranked = members.where(F.struct("doc_rank", "fingerprint") != F.col("first")).select(*key).distinct()
-    among_repeats = Window.partitionBy(*key).orderBy(F.to_json(F.col("row").dropFields("text")))
-    firsts = boxed(docs, key).join(outranked, list(key), "left_anti")
-    numbered = firsts.withColumn("place", F.row_number().over(among_repeats))
-    return unboxed(numbered.where((F.col("place") == 1) | F.isnull("fingerprint")), {})
+    is_first = F.struct("doc_rank", "fingerprint") == F.col("first")
+    surplus = settle(members.groupBy(*key, is_first.alias("is_first")).count().where("NOT is_first OR count > 1"))
+
+    rows = boxed(docs, key)
+    repeated_firsts = skew_join(rows, pin(surplus.where("is_first")), list(key), "left_semi")
+    one_of_each = first_row_per_key(repeated_firsts, list(key), [F.to_json(F.col("row").dropFields("text"))])
+    return unboxed(skew_join(rows, surplus, list(key), "left_anti").unionByName(one_of_each), {})

@@ -25,7 +25,7 @@ _BUCKET_BYTES = 6 << 20
 _COUNTS = "address bigint, shingle array<bigint>, texts array<bigint>"
 _VECTORS = (
     "node bigint, fingerprint binary, shingles array<bigint>, weights array<double>, "
-    "total_weight double, shared_weight double, mean_weight double"
+    "total_weight double, shared_weight double, typicality double, rarest array<struct<shingle: bigint, rest: double>>"
 )
 
 
@@ -41,6 +41,12 @@ def _postings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return distinct, pairs >> 32, pairs & 0xFFFFFFFF, times
 
 
+def _sums_from_here(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For values in ascending groups, each one's sum with those that follow it in its group."""
+    to_the_end = np.append(np.cumsum(values[::-1])[::-1], 0)
+    return to_the_end[:-1] - to_the_end[np.searchsorted(groups, groups, side="right")]
+
+
 def _chunked_texts(docs: DataFrame) -> DataFrame:
     """Each distinct text once, under a ``node`` number, in a ``chunk`` that is named after its first node."""
 
@@ -83,9 +89,11 @@ def shingle_vectors(docs: DataFrame, size: int, smoothing: float, min_shared: fl
     ``n`` times in a text, and in a ``share`` of all distinct texts, has the weight
     ``(1 + ln(n)) * (1 + ln((1 + smoothing) / (share + smoothing)))``.
 
-    Only shared shingles can be part of an intersection, so only they are listed, in ``shingles``
-    (sorted) and ``weights``. All shingles count towards ``total_weight`` and its ``mean_weight`` per
-    occurrence. A text is named by its ``fingerprint`` and by a bigint ``node``.
+    A text is named by its ``fingerprint`` and by a bigint ``node``. All its shingles count towards
+    ``total_weight``, but only shared ones can be part of an intersection, so only they are listed in
+    ``shingles`` and ``weights``, which add up to ``shared_weight``. ``rarest`` has them from the rarest on,
+    each with the weight of the ``rest`` that it begins, for as long as that is ``min_shared`` of the total.
+    ``typicality`` grows with the text's summed cosine similarity to all others.
     """
     texts = _chunked_texts(docs)
     text_count = texts.count()
@@ -93,27 +101,35 @@ def shingle_vectors(docs: DataFrame, size: int, smoothing: float, min_shared: fl
 
     def weigh(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         distinct, text, shingle, times = _postings(chunk["text"].combine_chunks(), size)
-        holders = np.ones(len(distinct), np.int64)
-        holders[np.searchsorted(distinct, flat(answered["shingle"]))] = flat(answered["texts"])
-        weights = (1 + np.log(times)) * (1 + np.log((1 + smoothing) / (holders / text_count + smoothing)))[shingle]
-        is_shared = holders[shingle] > 1
+        counts = np.ones(len(distinct), np.int64)
+        counts[np.searchsorted(distinct, flat(answered["shingle"]))] = flat(answered["texts"])
+        holders = counts[shingle]
+        weights = (1 + np.log(times)) * (1 + np.log((1 + smoothing) / (holders / text_count + smoothing)))
 
-        def per_text(values: np.ndarray) -> np.ndarray:
+        def per_text(values: np.ndarray | None) -> np.ndarray:
             return np.bincount(text, values, len(chunk)).astype(np.float64)
 
-        total, shared = per_text(weights), per_text(weights * is_shared)
+        total, shared = per_text(weights), per_text(weights * (holders > 1))
         wanted = (total > 0) & (shared >= min_shared * total)
-        listed = is_shared & wanted[text]
-        lengths = np.bincount(text[listed], minlength=len(chunk))[wanted]
+
+        def by_text(entries: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+            return as_lists(np.bincount(text[entries], minlength=len(chunk))[wanted], values)
+
+        listed = np.flatnonzero((holders > 1) & wanted[text])
+        ranked = listed[np.lexsort((holders[listed], text[listed]))]
+        rest = _sums_from_here(weights[ranked], text[ranked])
+        leads = rest >= min_shared * total[text[ranked]]
+        rarest = pa.StructArray.from_arrays([distinct[shingle[ranked[leads]]], rest[leads]], ["shingle", "rest"])
         return pa.table(
             {
                 "node": chunk["node"].filter(wanted),
                 "fingerprint": chunk["fingerprint"].filter(wanted),
-                "shingles": as_lists(lengths, distinct[shingle[listed]]),
-                "weights": as_lists(lengths, weights[listed]),
+                "shingles": by_text(listed, distinct[shingle[listed]]),
+                "weights": by_text(listed, weights[listed]),
                 "total_weight": total[wanted],
                 "shared_weight": shared[wanted],
-                "mean_weight": total[wanted] / per_text(times)[wanted],
+                "typicality": per_text(holders - 1)[wanted] / np.sqrt(per_text(None)[wanted]),
+                "rarest": by_text(ranked[leads], rarest),
             }
         )
 
