@@ -20,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilist.llm.arrays import owners, scramble, sliced_batches, text_slices
+from vigilist.llm.arrays import flat, owners, parcels, scramble, sliced_batches, text_slices
+from vigilist.llm.frames import settle
 from vigilist.llm.words import Words, rolling_hashes, string_hashes, window_starts
 from vigilist.operators.joins import having_partner
-from vigilist.sources.scratch import pin, unpin
+from vigilist.sources.scratch import unpin
 
 _EXAMPLES_PER_LEARNER = 2500
+# A learner's progress travels and is averaged in parcels of this many numbers.
+_PARCEL_SIZE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -74,16 +77,18 @@ def _features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """The texts of the labelled ids that come first in a seeded ``draw``."""
+    """The pinned texts of the labelled ids that come first in a seeded ``draw``."""
     known = labels.where(F.isnotnull("label")).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("text"))
-    drawn = (
+    drawn = settle(
         having_partner(known.agg(F.avg(F.col("label").cast("double")).alias("label")), texts, ["doc_id"])
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
         .orderBy("draw")
         .limit(max_examples)
     )
-    return texts.join(F.broadcast(pin(drawn)), "doc_id").select("draw", "text", "label").distinct()
+    examples = settle(texts.join(F.broadcast(drawn), "doc_id").select("draw", "text", "label").distinct())
+    unpin(drawn)
+    return examples
 
 
 def _epoch(examples: DataFrame, state: np.ndarray, learners: int, method: Ftrl, number: int) -> np.ndarray:
@@ -97,23 +102,25 @@ def _epoch(examples: DataFrame, state: np.ndarray, learners: int, method: Ftrl,
             bounds = np.searchsorted(text, np.arange(len(batch) + 1))
             for (start, stop), label in zip(pairwise(bounds), batch["label"].to_numpy()):
                 method.learn(z, n, features[start:stop], values[start:stop], label)
-        progress = own - shared.value
-        touched = np.flatnonzero(progress.any(axis=0))
-        yield pa.record_batch({"feature": touched, "z": progress[0, touched], "n": progress[1, touched]})
+        change = (own - shared.value).astype(np.float32).ravel()
+        yield parcels(np.arange(len(change)) // _PARCEL_SIZE, change=change)
+
+    def average(table: pa.Table) -> pa.Table:
+        total = flat(table["change"]).reshape(len(table), -1).sum(axis=0, dtype=np.float64)
+        return pa.table({"address": table["address"][:1], "change": [total / learners]})
 
     order = F.xxhash64("draw", F.lit(number))
-    progress = (
+    progress = settle(
         examples.repartitionById(learners, F.pmod(order, F.lit(learners)).cast("int"))
         .sortWithinPartitions(order, "text")
-        .mapInArrow(learn, "feature bigint, z double, n double")
-        .groupBy("feature")
-        .agg(*[(F.sum(name) / learners).alias(name) for name in "zn"])
-        .toArrow()
+        .mapInArrow(learn, "address bigint, change array<float>")
+        .groupBy("address")
+        .applyInArrow(average, "address bigint, change array<double>")
     )
+    change = flat(progress.toArrow().sort_by("address")["change"])
     shared.unpersist()
-    after = state.copy()
-    after[:, progress["feature"].to_numpy()] += np.array([progress["z"].to_numpy(), progress["n"].to_numpy()])
-    return after
+    unpin(progress)
+    return state + change.reshape(state.shape)
 
 
 def train_quality_model(
@@ -125,7 +132,7 @@ def train_quality_model(
     text teach nothing, repeated rows count once, and several labels of one id are averaged. Without any
     example all weights are 0, so that every text scores 0.5.
     """
-    examples = pin(_examples(docs, labels, max_examples, seed))
+    examples = _examples(docs, labels, max_examples, seed)
     learners = -(-examples.count() // _EXAMPLES_PER_LEARNER)
     state = np.zeros((2, 2**method.feature_bits))
     for number in range(method.epochs if learners else 0):
