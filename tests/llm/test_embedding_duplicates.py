@@ -7,13 +7,14 @@ import pytest
 
 from tests.llm.corpus import assert_matches_sql, collected, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir
-from vigilist.llm import binary_codes, expected_sql, queries
+from vigilist.llm import binary_codes, embedding_duplicates, expected_sql, queries
 from vigilist.llm.embedding_duplicates import CosineRule, near_duplicate_vectors
 
 
 def linked(spark, rows: list[tuple], rule: CosineRule = CosineRule()) -> list[tuple]:
     vectors = with_clashing_columns(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
-    return [(row.vec_id, row.n_links, row.component_id, row.kept) for row in collected(near_duplicate_vectors(vectors, rule))]
+    result = collected(near_duplicate_vectors(vectors, rule))
+    return [(row.vec_id, row.n_links, row.component_id, row.kept) for row in result]
 
 
 def turned(generator: np.random.Generator, units: np.ndarray, cosine: float | np.ndarray) -> np.ndarray:
@@ -44,6 +45,24 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert_same_rows(linked(spark, list(zip(ids.tolist(), scaled.tolist())), rule), expected)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    generator = np.random.default_rng(3)
+    loose = binary_codes.unit_rows(generator.standard_normal((20, 64)))
+    units = np.concatenate([turned(generator, np.tile(loose[0], (2000, 1)), 0.99), loose[1:]])
+    rule, screen, seats = CosineRule(block_size=50), embedding_duplicates._suspects, []
+
+    def count_and_screen(rows, rule):
+        seats.append(rows.count())
+        return screen(rows, rule)
+
+    monkeypatch.setattr(embedding_duplicates, "_suspects", count_and_screen)
+    expected = [(one, 1999, 0, one == 0) if one < 2000 else (one, 0, one, True) for one in range(len(units))]
+    assert_same_rows(linked(spark, list(enumerate(units.tolist())), rule), expected)
+    tables, _ = rule.layout(len(units))
+    # In each table a copy sits in one tile, and any other vector in one for each of the 40 + 1 blocks.
+    assert seats[0] <= tables * (2000 + 19 * 41)
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_ones_with_each_other(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2 + [[1.0, 0.0, 0.0], [-2.0, 0.0]]
     rows = [*enumerate(alone), (20, [1.0, 0.0]), (20, [1.0, -0.0]), (21, [1e300, 1e299]), (None, [1e-300, 0.0])]

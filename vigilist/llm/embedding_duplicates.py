@@ -5,8 +5,8 @@ others into cells, so that a similar pair shares a cell in at least one of these
 codes travel to the cells. Their estimates and confidence bounds rule out nearly all pairs; full vectors
 are fetched only for the rest, whose cosine is computed in double precision.
 
-A crowded cell is cut into tiles of bounded size. A tile reports link counts and a spanning forest
-rather than its pairs, so a dense cluster takes quadratic arithmetic but is never listed pair by pair.
+A crowded cell is cut into tiles of bounded size, which report link counts and a spanning forest rather
+than pairs. The members of a large clique of near copies are compared only with the vectors outside it.
 """
 
 import math
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vigilist.llm.arrays import as_lists, flat, list_lengths, scramble, slices_by_size
 from vigilist.llm.binary_codes import Codes, encode, may_reach, random_rotation, unit_rows
 from vigilist.llm.frames import annotate, settle
+from vigilist.llm.vector_cliques import NO_CLIQUE, clique_links, cliques_of, find_centres
 from vigilist.operators.graph import connected_components
 from vigilist.operators.joins import skew_join
 from vigilist.sources.scratch import pin, unpin
@@ -39,7 +40,8 @@ class CosineRule:
     ``recall`` is the chance that a pair at exactly the threshold shares a cell; more similar pairs do
     more often. ``confidence`` is the width of the estimates' bounds in standard errors. Cells hold
     about ``cell_size`` vectors if these are spread evenly, and a tile compares about ``block_size``
-    vectors with as many others however they are spread.
+    vectors with as many others however they are spread. Cliques are looked for among ``clique_sample``
+    vectors; one that is missed costs time but no links.
     """
 
     threshold: float = 0.9
@@ -47,6 +49,7 @@ class CosineRule:
     confidence: float = 5.0
     cell_size: int = 512
     block_size: int = 1024
+    clique_sample: int = 2000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -76,8 +79,9 @@ def _loaded(table: pa.Table) -> Codes:
 
 
 def _indexed(vectors: DataFrame, rule: CosineRule) -> DataFrame:
-    """Each ``node`` with its codes and its ``cells``, one in each table."""
+    """Each ``node`` with its ``copies``, its ``clique``, its codes and its ``cells``, one in each table."""
     tables, planes = rule.layout(vectors.count())
+    centres = find_centres(vectors, rule.threshold, rule.clique_sample)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @cache
@@ -93,39 +97,69 @@ def _indexed(vectors: DataFrame, rule: CosineRule) -> DataFrame:
             codes = encode(units @ rotation, np.random.default_rng([rule.seed, rows["node"][0].as_py(), 1]))
             sides = (units @ normals > 0).reshape(len(rows), tables, planes) @ (1 << np.arange(planes))
             cells = scramble((sides ^ table_salts).view(np.uint64)).view(np.int64).ravel()
-            listed = as_lists(np.full(len(rows), tables), cells)
-            return pa.record_batch({"node": rows["node"], "cells": listed, **_stored(codes)})
+            return pa.record_batch(
+                {
+                    "node": rows["node"],
+                    "copies": rows["copies"],
+                    "clique": cliques_of(units, centres, rule.threshold),
+                    "cells": as_lists(np.full(len(rows), tables), cells),
+                    **_stored(codes),
+                }
+            )
 
         for batch in batches:
             lengths = list_lengths(batch["vector"])
             for part in slices_by_size(lengths + tables * planes, _COMPONENTS_AT_ONCE):
                 yield from (of_one_length(batch[part].filter(lengths[part] == n)) for n in np.unique(lengths[part]))
 
-    return vectors.select("node", "vector").mapInArrow(index, f"node bigint, cells array<bigint>, {_CODES}")
+    return vectors.mapInArrow(index, f"node bigint, copies bigint, clique bigint, cells array<bigint>, {_CODES}")
+
+
+def _crowded_cells(placed: DataFrame, block_size: int) -> DataFrame:
+    """The cells that are not one plain block: their ``main_clique``, and how many blocks it and the rest fill."""
+    size, main = F.sum("count"), F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    in_main = F.coalesce(main["count"], F.lit(0))
+    return (
+        placed.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(
+            main.clique.alias("main_clique"),
+            F.ceil(in_main / block_size).alias("clique_blocks"),
+            F.ceil((size - in_main) / block_size).alias("loose_blocks"),
+        )
+        .where((F.col("clique_blocks") > 0) | (F.col("loose_blocks") > 1))
+    )
 
 
 def _seats(indexed: DataFrame, block_size: int) -> DataFrame:
-    """Each node's codes in every tile that pairs its ``block`` of a cell with one of the cell's blocks."""
-    placed = indexed.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells")
-    crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
+    """Each node's codes in every tile that pairs its ``block`` of a cell with one of the cell's blocks.
+
+    The blocks of the cell's main clique come after the others, and are not paired among themselves.
+    """
+    placed = indexed.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells", "copies")
+    in_clique, draw = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
+    loose, tight = F.coalesce("loose_blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
+    block = F.when(in_clique, loose + F.pmod(draw, tight)).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_clique, loose).otherwise(loose + tight)
+    others = F.when(partners > 0, F.sequence(F.lit(0), partners - 1))
     return (
-        skew_join(placed, pin(crowded), ["cell"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        skew_join(placed, pin(_crowded_cells(placed, block_size)), ["cell"], "left")
+        .select(*placed.columns, block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("other")
     )
 
 
 def _doubtful_pairs(tile: pa.Table, rule: CosineRule) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows of a tile that the codes cannot rule out."""
-    block, node, codes = tile["block"].to_numpy(), tile["node"].to_numpy(), _loaded(tile)
+    """The pairs of rows of a tile that neither the codes rule out nor a clique links anyway."""
+    codes, (block, node, clique) = _loaded(tile), (tile[name].to_numpy() for name in ("block", "node", "clique"))
     low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low_block", "high_block"))
     in_low, in_high = np.nonzero(may_reach(codes.take(low), codes.take(high), rule.threshold, rule.confidence))
     a, b = low[in_low], high[in_high]
     counted_once = (block[a] != block[b]) | (node[a] < node[b])
-    return a[counted_once], b[counted_once]
+    doubtful = counted_once & ((clique[a] != clique[b]) | (clique[a] == NO_CLIQUE))
+    return a[doubtful], b[doubtful]
 
 
 def _suspects(seats: DataFrame, rule: CosineRule) -> DataFrame:
@@ -191,7 +225,8 @@ def near_duplicate_vectors(rows: DataFrame, rule: CosineRule = CosineRule()) ->
     )
     indexed = pin(_indexed(vectors, rule))
     suspects = _suspects(_seats(indexed, rule.block_size), rule)
-    links = settle(_tile_links(suspects.join(indexed, "node").join(vectors.drop("first_id"), "node"), rule))
+    with_vectors = suspects.join(indexed, "node").join(vectors.select("node", "vector"), "node")
+    links = settle(_tile_links(with_vectors, rule).union(clique_links(indexed)))
     unpin(indexed)
 
     members = pin(

@@ -1,0 +1,65 @@
+"""Large groups of near copies, whose links need no comparisons.
+
+Two vectors that both lie within half the threshold's angle of one centre are linked for certain. Such a
+clique's links can be counted rather than found, which takes linear time however large it is.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vigilist.llm.arrays import flat, list_lengths
+from vigilist.llm.binary_codes import unit_rows
+
+NO_CLIQUE = -1
+
+_LEAST_SAMPLED = 4
+_ROUNDING = 1e-9
+
+# For each length of vector, the centres as unit rows.
+Centres = dict[int, np.ndarray]
+
+
+def _half_angle_cosine(threshold: float) -> float:
+    return math.sqrt((1 + threshold) / 2) + _ROUNDING
+
+
+def _dense_spots(units: np.ndarray, threshold: float) -> np.ndarray:
+    close = units @ units.T >= _half_angle_cosine(threshold)
+    is_free, centres = np.ones(len(units), bool), []
+    for row in np.argsort(-close.sum(axis=1), kind="stable"):
+        members = close[row] & is_free
+        if members.sum() >= _LEAST_SAMPLED:
+            centres.append(units[members].mean(axis=0))
+            is_free &= ~members
+    return unit_rows(np.reshape(centres, (-1, units.shape[1])))
+
+
+def find_centres(vectors: DataFrame, threshold: float, sample_size: int) -> Centres:
+    """The centres of the groups that show in a sample of about ``sample_size`` vectors, and never twice as many."""
+    drawn = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(max(vectors.count(), 1))) < sample_size)
+    sample = drawn.select("vector").limit(2 * sample_size).toArrow()["vector"]
+    lengths = list_lengths(sample)
+    return {
+        length: _dense_spots(unit_rows(flat(sample.filter(lengths == length)).reshape(-1, length)), threshold)
+        for length in np.unique(lengths).tolist()
+    }
+
+
+def cliques_of(units: np.ndarray, centres: Centres, threshold: float) -> np.ndarray:
+    """For unit rows of one length, a number for the first centre that each is close to, or ``NO_CLIQUE``."""
+    length = units.shape[1]
+    if not len(centres.get(length, ())):
+        return np.full(len(units), NO_CLIQUE)
+    close = units @ centres[length].T >= _half_angle_cosine(threshold)
+    return np.where(close.any(axis=1), length << 32 | close.argmax(axis=1), NO_CLIQUE)
+
+
+def clique_links(nodes: DataFrame) -> DataFrame:
+    """For each ``node`` in a ``clique``: to how many rows of other nodes it ``links`` there, and their ``root``."""
+    members = nodes.where(F.col("clique") != NO_CLIQUE)
+    per_centre = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    links = F.col("size") - F.col("copies")
+    return members.join(F.broadcast(per_centre), "clique").select("node", links.alias("links"), "root")
