@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import collected, documents, odd_rows
 from tests.support import assert_same_rows, sample_dir
 from vigilist.llm import merge_dropout, queries
-from vigilist.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from vigilist.llm.pieces import decode_pieces, encode_and_verify, encode_pieces, load_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,14 @@ def test_more_dropout_gives_more_pieces_that_all_decode_to_the_text(docs, vocabu
     assert all(len(row.piece_ids) == len(row.text) + 1 for row in rows if row.text and row.text.isascii())
 
 
+def test_verifying_gives_the_same_ids_and_notices_a_loss(spark, docs, vocabulary):
+    verified = collected(encode_and_verify(docs, vocabulary))
+    assert [row[:-1] for row in verified] == encode_pieces(docs, vocabulary).collect()
+    assert all(row.lossless for row in verified)
+    broken_on_purpose = replace(vocabulary, surfaces=vocabulary.surfaces[::-1])
+    assert not encode_and_verify(documents(spark, [(1, "some words")]), broken_on_purpose).first().lossless
+
+
 def test_segmentations_follow_the_seed_and_the_id_but_not_the_partitioning(spark, vocabulary):
     docs = documents(spark, [(doc_id, "segmentation " * 30) for doc_id in range(10)])
 

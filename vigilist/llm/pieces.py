@@ -13,11 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from vigilist.llm.arrays import as_lists, list_lengths, ranges, scramble, slices_by_size, starts_of, text_slices
+from vigilist.llm.frames import boxed, unboxed
 from vigilist.llm.merge_dropout import MERGED_AWAY, MergeTable, merge_runs, pair_key
 
 # The character that stands for a space in a model's pieces.
@@ -118,6 +119,29 @@ class _Encoder:
         return np.repeat(positions, ids_needed), spelt
 
 
+class _Decoder:
+    """The bytes of every id as one array, which ends in an entry for all ids that stand for nothing."""
+
+    def __init__(self, surfaces: list[bytes], prefix: str):
+        self._surfaces, self._prefix = pa.array([*surfaces, b""]), prefix
+
+    def __call__(self, id_lists: pa.ListArray) -> pa.Array:
+        nothing = len(self._surfaces) - 1
+        ids = id_lists.flatten().fill_null(nothing).to_numpy()
+        pieces = self._surfaces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+        texts = pc.binary_join(as_lists(list_lengths(id_lists), pieces), b"").to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in texts], pa.string())
+
+
+def _text_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.col("doc_id").cast("bigint"), "text")
+
+
+def _require_chance(dropout: float) -> None:
+    if not 0 <= dropout <= 1:
+        raise ValueError("dropout must lie between 0 and 1")
+
+
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add ``piece_ids``, the encoding of the whole ``text``, skipping each candidate merge with chance ``dropout``.
 
@@ -125,8 +149,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1,
     same ids; use another seed for each pass over the corpus. A null text gives null and an empty one no
     ids. A literal U+2581, which SentencePiece would turn into a space, is spelt out in bytes.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError("dropout must lie between 0 and 1")
+    _require_chance(dropout)
     tables = docs.sparkSession.sparkContext.broadcast(asdict(vocabulary))
 
     @F.arrow_udf("array<int>")
@@ -135,8 +158,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1,
         for texts, keys in batches:
             yield from (encoder(texts[rows], keys[rows].to_numpy()) for rows in text_slices(texts, _ENCODING_BYTES))
 
-    ids = encode("text", F.xxhash64(F.lit(seed).cast("bigint"), F.col("doc_id").cast("bigint"), "text"))
-    return docs.withColumn("piece_ids", F.when(F.isnotnull("text"), ids))
+    return docs.withColumn("piece_ids", F.when(F.isnotnull("text"), encode("text", _text_key(seed))))
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -149,13 +171,31 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array([*surfaces.value, b""])
-        nothing = len(table) - 1
+        decoder = _Decoder(surfaces.value, prefix)
         for batch in batches:
-            for part in slices_by_size(list_lengths(batch), _DECODING_IDS):
-                ids = batch[part].flatten().fill_null(nothing).to_numpy()
-                pieces = table.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
-                texts = pc.binary_join(as_lists(list_lengths(batch[part]), pieces), b"").to_pylist()
-                yield pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts], pa.string())
+            yield from (decoder(batch[part]) for part in slices_by_size(list_lengths(batch), _DECODING_IDS))
 
     return rows.withColumn("decoded", F.when(F.isnotnull("piece_ids"), decode("piece_ids")))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+    """Add the ``piece_ids`` of ``encode_pieces`` and ``lossless``, whether they decode to the text; true for null.
+
+    Doing both in one pass takes one Python worker for each task, where chaining the two steps takes two.
+    """
+    _require_chance(dropout)
+    tables = docs.sparkSession.sparkContext.broadcast(asdict(vocabulary))
+
+    @F.arrow_udf("struct<piece_ids: array<int>, lossless: boolean>")
+    def round_trip(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        own = Vocabulary(**tables.value)
+        encoder, decoder = _Encoder(own, dropout), _Decoder(own.surfaces, own.prefix)
+        for texts, keys in batches:
+            for rows in text_slices(texts, _ENCODING_BYTES):
+                ids = encoder(texts[rows], keys[rows].to_numpy())
+                lossless = pc.equal(decoder(ids), texts[rows]).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
+
+    encoded = boxed(docs, {"trip": round_trip.asNondeterministic()("text", _text_key(seed))})
+    piece_ids = F.when(F.isnotnull("row.text"), F.col("trip.piece_ids"))
+    return unboxed(encoded, {"piece_ids": piece_ids, "lossless": F.col("trip.lossless")})
