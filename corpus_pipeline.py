@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vigilist.llm.frames import settle
 from vigilist.llm.mixing import mix_sources
 from vigilist.llm.near_duplicates import drop_near_duplicates
-from vigilist.llm.pieces import decode_pieces, encode_pieces
+from vigilist.llm.pieces import encode_and_verify
 from vigilist.llm.quality_classifier import score_quality
 from vigilist.llm.queries import (
     GOOD_SCORE,
@@ -61,9 +61,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its piece ids (null for null), and record whether they decode to it."""
-    vocabulary = piece_vocabulary()
-    decoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "lang", "source", "piece_ids", F.equal_null("decoded", "text").alias("lossless"))
+    return encode_and_verify(docs, piece_vocabulary()).select("doc_id", "lang", "source", "piece_ids", "lossless")
 
 
 STAGES = [
