@@ -29,6 +29,7 @@ from vigilist.sources.scratch import unpin
 _EXAMPLES_PER_LEARNER = 2500
 # A learner's progress travels and is averaged in parcels of this many numbers.
 _PARCEL_SIZE = 1 << 16
+_PROGRESS = "address bigint, change array<float>"
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,7 @@ def _epoch(examples: DataFrame, state: np.ndarray, learners: int, method: Ftrl,
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        z, n = own = shared.value.copy()
+        z, n = own = shared.value.astype(np.float64)
         for batch in sliced_batches(batches):
             text, features, values = _features(batch["text"], len(z))
             bounds = np.searchsorted(text, np.arange(len(batch) + 1))
@@ -107,18 +108,18 @@ def _epoch(examples: DataFrame, state: np.ndarray, learners: int, method: Ftrl,
 
     def average(table: pa.Table) -> pa.Table:
         total = flat(table["change"]).reshape(len(table), -1).sum(axis=0, dtype=np.float64)
-        return pa.table({"address": table["address"][:1], "change": [total / learners]})
+        return pa.table({"address": table["address"][:1], "change": [(total / learners).astype(np.float32)]})
 
     order = F.xxhash64("draw", F.lit(number))
     progress = settle(
         examples.repartitionById(learners, F.pmod(order, F.lit(learners)).cast("int"))
         .sortWithinPartitions(order, "text")
-        .mapInArrow(learn, "address bigint, change array<float>")
+        .mapInArrow(learn, _PROGRESS)
         .groupBy("address")
-        .applyInArrow(average, "address bigint, change array<double>")
+        .applyInArrow(average, _PROGRESS)
     )
     change = flat(progress.toArrow().sort_by("address")["change"])
-    shared.unpersist()
+    shared.destroy()
     unpin(progress)
     return state + change.reshape(state.shape)
 
@@ -134,10 +135,11 @@ def train_quality_model(
     """
     examples = _examples(docs, labels, max_examples, seed)
     learners = -(-examples.count() // _EXAMPLES_PER_LEARNER)
-    state = np.zeros((2, 2**method.feature_bits))
+    state = np.zeros((2, 2**method.feature_bits), np.float32)
     for number in range(method.epochs if learners else 0):
         state = _epoch(examples, state, learners, method, number)
     unpin(examples)
+    pa.default_memory_pool().release_unused()
     return method.weights(*state)
 
 
