@@ -41,7 +41,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     Spark still broadcasts the lookup instead when it finds it small enough.
     """
     for key in keys:
-        if rows.schema[key].dataType != lookup.schema[key].dataType:
+        if rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides, or its hashes differ")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
