@@ -7,6 +7,7 @@ The operators are functions from DataFrames to DataFrames and share these conven
 * A word is a run of characters other than the space, tab, line feed, vertical tab, form feed and
   carriage return. A null text has no words.
 * Other columns pass through, whatever their names. One that is named like a result is replaced.
+* An empty table stays empty.
 * Intermediate results go to the folder in ``spark.checkpoint.dir``, so a lost executor loses nothing.
 """
 

@@ -17,7 +17,7 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    return slices_by_size(blob_lengths(texts), limit)
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -47,6 +47,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def ranks_in_runs(keys: np.ndarray) -> np.ndarray:
+    """Each position's distance from the start of its run of equal keys."""
+    starts = run_starts(keys)
+    return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers (the finaliser of SplitMix64)."""
     mixed = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -70,6 +76,22 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_value_length(lists).fill_null(0))
 
 
+def as_blobs(lengths: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Consecutive values as byte strings of so many values each, which Spark moves much faster than lists."""
+    offsets = np.append(0, np.cumsum(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def blob_lengths(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.binary_length(blobs).fill_null(0))
+
+
+def blob_bytes(blobs: pa.Array) -> np.ndarray:
+    """The bytes of all non-null strings, end to end."""
+    joined = pc.binary_join(as_lists(np.array([len(blobs)]), blobs.cast(pa.binary())), b"")[0]
+    return np.frombuffer(joined.as_buffer(), np.uint8)
+
+
 def parcels(addresses: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Bundle many small records into one row of arrays for each ``address``, keeping their order.
 

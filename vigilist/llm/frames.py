@@ -1,8 +1,13 @@
 """DataFrame steps that the operators share."""
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilist.operators.joins import skew_join
@@ -11,6 +16,11 @@ from vigilist.sources.scratch import pin
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settling_lock = threading.Lock()
+_settling: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+
+_GROUPS_PER_TASK = 4
 
 
 def words_of(text: Column | str) -> Column:
@@ -67,12 +77,43 @@ def group_count(docs: DataFrame, group_bytes: int) -> int:
     return max(-(-total // group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
+def dealt_to_tasks(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Shuffle by a key that has about ``groups`` values, so that a task gets a few of them however many there are."""
+    return rows.repartition(max(groups // _GROUPS_PER_TASK, 2 * rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
+def heaviest_rows(rows: DataFrame, weight: str, limit: int) -> tuple[pa.Table, bool]:
+    """At most ``limit`` of the stored rows, from the greatest positive weight down, and whether that is all of them.
+
+    Rows of equal weight come or stay together. The cut is read from a histogram, so nothing is sorted.
+    """
+    level = F.floor(8 * F.log2(weight))
+    histogram = sorted(rows.groupBy(level).count().collect(), reverse=True)
+    fitting = sum(total <= limit for total in accumulate(count for _, count in histogram))
+    if fitting == len(histogram):
+        return rows.toArrow(), True
+    return rows.where(level > histogram[fitting][0]).toArrow(), False
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have a session free the shuffle files of its finished queries for as long as any thread is in such a block."""
+    with _settling_lock:
+        if not _settling[spark]:
+            _setting_before[spark] = spark.conf.get(_FREE_SHUFFLE_FILES)
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        _settling[spark] += 1
+    try:
+        yield
+    finally:
+        with _settling_lock:
+            _settling[spark] -= 1
+            if not _settling[spark]:
+                del _settling[spark]
+                spark.conf.set(_FREE_SHUFFLE_FILES, _setting_before.pop(spark))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Pin the rows and free the shuffle files behind them, which Spark would keep until a garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return pin(rows)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
