@@ -21,6 +21,9 @@ _REPORTS = (
     queries.piece_round_trip,
     queries.quality_scores,
     queries.shard_manifest,
+    queries.token_alignments,
+    queries.repaired_conversations,
+    queries.embedding_neighbours,
 )
 _SELF_LABELLED_PAGES = 1000
 

@@ -1,7 +1,7 @@
 """Each corpus operator, run with production settings over the Parquet tables of one folder.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
 """
 
 import os
@@ -10,16 +10,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilist.llm.conversations import repair_conversations
 from vigilist.llm.embedding_duplicates import near_duplicate_vectors
-from vigilist.llm.frames import once, words_of
+from vigilist.llm.frames import once, settle, words_of
 from vigilist.llm.language import identify_language, train_language_model
 from vigilist.llm.mixing import Recipe, mix_sources
 from vigilist.llm.near_duplicates import near_duplicate_classes
+from vigilist.llm.neighbours import nearest_neighbours
 from vigilist.llm.pieces import Vocabulary, decode_pieces, encode_pieces, load_vocabulary
 from vigilist.llm.quality_classifier import score_quality, train_quality_model
 from vigilist.llm.quality_rules import apply_quality_rules
 from vigilist.llm.repeated_spans import remove_repeated_spans
 from vigilist.llm.sharding import ShardPlan, assign_shards, copy_links, record_size
+from vigilist.llm.token_alignment import align_tokens, count_id_pairs, score_alignments
+from vigilist.llm.tokenizer_files import read_tokenizer
 
 # The score from which a text counts as good.
 GOOD_SCORE = 0.5
@@ -61,9 +65,13 @@ def quality_model(spark: SparkSession, data_dir: str) -> np.ndarray:
     return train_quality_model(documents, labels.select("doc_id", F.col("quality").alias("label")))
 
 
+def _tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_vocabulary(model_path: str | None = None) -> Vocabulary:
     """The model at the path, or else the 32,000-piece one in the folder that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return load_vocabulary(model_path or _tokenizer_path("piece_bpe_32k.model"))
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
@@ -151,3 +159,30 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, first_path: str | None = None, second_path: str | None = None
+) -> DataFrame:
+    """How the tokens that two tokenizers make of each document line up, and how usual those links are.
+
+    Without paths these are the byte-level and the SentencePiece tokenizer in the folder ``TOKENIZER_DIR``.
+    """
+    first = read_tokenizer(first_path or _tokenizer_path("byte_bpe_50k.json"))
+    second = read_tokenizer(second_path or _tokenizer_path("piece_bpe_32k.model"))
+    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = settle(align_tokens(texts, first, second))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_alignments(aligned, count_id_pairs(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and its messages after the cheapest repair; a long one comes in parts."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """The ten nearest among all other vectors, for each vector whose id is a multiple of a hundred."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings)
