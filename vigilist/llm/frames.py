@@ -1,13 +1,16 @@
 """DataFrame steps that the operators share."""
 
+import re
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import accumulate
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from vigilist.operators.joins import skew_join
@@ -15,12 +18,14 @@ from vigilist.sources.scratch import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_settling_lock = threading.Lock()
-_settling: Counter[SparkSession] = Counter()
-_setting_before: dict[SparkSession, str] = {}
+Built = TypeVar("Built")
 
-_GROUPS_PER_TASK = 4
+_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+_settling_lock = threading.Lock()
+_settling_threads: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, dict[str, str]] = {}
 
 
 def words_of(text: Column | str) -> Column:
@@ -77,9 +82,12 @@ def group_count(docs: DataFrame, group_bytes: int) -> int:
     return max(-(-total // group_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def dealt_to_tasks(rows: DataFrame, key: str, groups: int) -> DataFrame:
-    """Shuffle by a key that has about ``groups`` values, so that a task gets a few of them however many there are."""
-    return rows.repartition(max(groups // _GROUPS_PER_TASK, 2 * rows.sparkSession.sparkContext.defaultParallelism), key)
+def grouped(rows: DataFrame, key: str, groups: int, group_bytes: int) -> GroupedData:
+    """Group by a key with about ``groups`` values, in so many tasks that each reads no more than a scan's would."""
+    spark = rows.sparkSession
+    amount, unit = re.match(r"(\d+)([kmgt]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    per_task = max(int(amount) * 1024 ** ["", *"kmgt"].index(unit) // group_bytes, 1)
+    return rows.repartition(max(groups // per_task, spark.sparkContext.defaultParallelism), key).groupBy(key)
 
 
 def heaviest_rows(rows: DataFrame, weight: str, limit: int) -> tuple[pa.Table, bool]:
@@ -95,25 +103,43 @@ def heaviest_rows(rows: DataFrame, weight: str, limit: int) -> tuple[pa.Table, b
     return rows.where(level > histogram[fitting][0]).toArrow(), False
 
 
+def per_task(spark: SparkSession, build: Callable[..., Built], *tables: object) -> Callable[[], Built]:
+    """Broadcast tables of bounded size, and return a function that builds something from them once in each task."""
+    shared, built = spark.sparkContext.broadcast(cloudpickle.dumps(tables)), []
+
+    def get() -> Built:
+        if not built:
+            built.append(build(*cloudpickle.loads(shared.value)))
+        return built[0]
+
+    return get
+
+
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have a session free the shuffle files of its finished queries for as long as any thread is in such a block."""
+def _settling(spark: SparkSession) -> Iterator[None]:
+    """Give a session the settings for settling, for as long as any thread is in such a block."""
+
+    def exchange(settings: Mapping[str, str]) -> dict[str, str]:
+        before = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return before
+
     with _settling_lock:
-        if not _settling[spark]:
-            _setting_before[spark] = spark.conf.get(_FREE_SHUFFLE_FILES)
-            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        _settling[spark] += 1
+        if not _settling_threads[spark]:
+            _settings_before[spark] = exchange(_SETTLING)
+        _settling_threads[spark] += 1
     try:
         yield
     finally:
         with _settling_lock:
-            _settling[spark] -= 1
-            if not _settling[spark]:
-                del _settling[spark]
-                spark.conf.set(_FREE_SHUFFLE_FILES, _setting_before.pop(spark))
+            _settling_threads[spark] -= 1
+            if not _settling_threads[spark]:
+                del _settling_threads[spark]
+                exchange(_settings_before.pop(spark))
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Pin the rows and free the shuffle files behind them, which Spark would keep until a garbage collection."""
-    with _freeing_shuffle_files(rows.sparkSession):
+    with _settling(rows.sparkSession):
         return pin(rows)
