@@ -16,7 +16,6 @@ from vigilist.llm.language import identify_language, train_language_model
 
 # Made-up languages that differ only in how often they use each letter.
 LETTERS = {"aa": "aaaabcdeé", "bb": "abbbbcdeß", "cc": "abccccdeж"}
-MIN_FREQUENCY = 1e-3
 
 
 def features(word: str, order: int) -> list[str]:
@@ -31,10 +30,9 @@ def plain_scores(training: list[tuple], texts: list[str]) -> list[dict[str, floa
             counts[order, lang].update(feature for word in text.split() for feature in features(word, order))
     savings = defaultdict(dict)
     for (order, lang), count in counts.items():
-        total = count.total()
+        total, largest = count.total(), max(counts[order, other].total() for other in LETTERS)
         for feature, times in count.items():
-            if times / total >= MIN_FREQUENCY:
-                savings[order, feature][lang] = math.log(times / total / (MIN_FREQUENCY / 10))
+            savings[order, feature][lang] = math.log(times / total * 10 * largest)
 
     def saving(word: str, lang: str) -> float:
         for order in (0, 5, 4, 3, 2, 1):
@@ -43,7 +41,7 @@ def plain_scores(training: list[tuple], texts: list[str]) -> list[dict[str, floa
         return 0
 
     split = [re.findall(r"[^\W\d_]+", text.lower()) for text in texts]
-    return [{lang: sum(saving(word, lang) for word in text) for lang in LETTERS} for text in split]
+    return [{lang: sum(saving(word, lang) for word in text) / len(text) for lang in LETTERS} for text in split]
 
 
 @pytest.fixture(scope="module")
@@ -55,36 +53,54 @@ def training():
 @pytest.fixture(scope="module")
 def model(spark, training):
     unusable = [(1, None, "aa"), (2, "123", "zz"), *odd_rows()]
-    return train_language_model(documents(spark, training + unusable), min_frequency=MIN_FREQUENCY)
+    return train_language_model(documents(spark, training + unusable))
 
 
-def test_scores_equal_those_of_a_plain_backoff(spark, training, model):
+@pytest.mark.parametrize("broadcast", [10**6, 2000, 0])
+def test_scores_equal_those_of_a_plain_backoff_however_much_is_broadcast(spark, training, model, broadcast):
     rng = random.Random(2)
     texts = [prose(rng, rng.randint(1, 3), "abcdeéßжxyzAÉ-7") + " d" for _ in range(150)]
-    result = sorted(collected(identify_language(documents(spark, list(enumerate(texts))), model)))
+    result = sorted(collected(identify_language(documents(spark, list(enumerate(texts))), model, broadcast)))
     for row, scores in zip(result, plain_scores(training, texts), strict=True):
         assert scores[row.lang_pred] == pytest.approx(max(scores.values()), rel=1e-5)
         assert row.score == pytest.approx(math.exp(scores[row.lang_pred]) / sum(map(math.exp, scores.values())), 1e-4)
 
 
-def test_texts_without_letters_are_undetermined_and_unknown_scripts_tie(spark, model):
-    result = collected(identify_language(documents(spark, [(1, "12 %́"), (2, "שלום"), *odd_rows()]), model))
+@pytest.mark.parametrize("broadcast", [10**6, 2000])
+def test_texts_without_letters_are_undetermined_and_unknown_scripts_tie(spark, model, broadcast):
+    docs = documents(spark, [(1, "12 %́"), (2, "שלום"), *odd_rows()])
+    result = collected(identify_language(docs, model, broadcast))
     assert len(result) == 2 + len(odd_rows())
     for row in result:
         assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, row.text or "")))
     assert_same_rows([(row.lang_pred, row.score) for row in result if row.doc_id == 2], [("aa", 1 / 3)])
 
 
-def test_an_empty_table_teaches_nothing_and_stays_empty(spark):
+def test_an_empty_table_teaches_nothing_and_stays_empty(spark, model):
     nothing = documents(spark, [])
+    assert not collected(identify_language(nothing, model, broadcast_entries=10))
     model = train_language_model(nothing)
     assert not collected(identify_language(nothing, model))
     assert identify_language(documents(spark, [(1, "words")]), model).first().lang_pred == "und"
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, training):
-    with pytest.raises(ValueError, match="more than 10 entries"):
-        train_language_model(documents(spark, training), max_entries=10)
+def test_a_word_seen_once_in_a_large_language_is_known_among_eighty_languages(spark):
+    rng = random.Random(3)
+    alphabets = {f"l{number:02}": "".join(rng.sample("abcdefghijklmnopqrstuvwxy", 5)) for number in range(78)}
+    training = [(0, prose(rng, 300, letters), lang) for lang, letters in alphabets.items()]
+    training += [(1, "ääää öööö " * 400_000 + "zzzzzzz", "large"), (2, "zzzzzz zzzzzzzz", "lookalike")]
+    texts = [(0, prose(rng, 40, letters), lang) for lang, letters in alphabets.items()]
+    texts += [(1, "zzzzzzz", "large"), (2, "zzzzzzzzz", "lookalike")]
+    model = train_language_model(documents(spark, training))
+    result = identify_language(documents(spark, texts), model, broadcast_entries=5000).collect()
+    assert len(model.languages) == len(result) == 80
+    assert not [(alphabets.get(row.lang), alphabets.get(row.lang_pred)) for row in result if row.lang_pred != row.lang]
+
+
+def test_a_mixed_text_scores_lower_than_a_pure_one(spark, model):
+    one, other = (prose(random.Random(4), 500, LETTERS[lang]) for lang in ("aa", "bb"))
+    pure, mixed = sorted(identify_language(documents(spark, [(1, one), (2, f"{one} {other}")]), model).collect())
+    assert mixed.score < 0.5 and 0.75 < pure.score < 1
 
 
 def test_held_out_documents_get_their_language(spark):

@@ -3,20 +3,35 @@
 A word that any language knows costs each language the negative logarithm of its frequency there, or
 a fixed penalty where it is unknown. Any other word costs the mean of its longest character n-grams
 that some language knows. A text is given the language in which its words cost least.
+
+The model is a table in Spark that keeps every word and n-gram learnt. Its commonest entries are broadcast and
+settle most words where the texts lie. The words that are left over are dealt into groups, and each group fetches
+the entries that it may need by one join with the table. Texts are read once and never shuffled.
 """
 
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilist.llm.arrays import owners, ranges, scramble, sliced_batches, starts_of, text_slices
-from vigilist.llm.frames import boxed, settle, unboxed
+from vigilist.llm.arrays import (
+    SLICE_BYTES,
+    as_lists,
+    flat,
+    owners,
+    ranges,
+    run_starts,
+    scramble,
+    sliced_batches,
+    starts_of,
+    text_slices,
+)
+from vigilist.llm.frames import annotate, boxed, document_key, grouped, heaviest_rows, keyed, per_task, settle, unboxed
 from vigilist.llm.words import Words, rolling_hashes, string_hashes, window_starts
 from vigilist.operators.joins import skew_join
 from vigilist.sources.scratch import unpin
@@ -25,21 +40,24 @@ UNDETERMINED = "und"
 
 _WHOLE_WORD = 0
 _COUNTING_BYTES = 8 << 20
+_GROUP_BYTES = 4 << 20
+# The penalty is the cost of being this many times rarer than anything that the largest language has seen.
+_PENALTY_RATIO = 10
+# With more languages than this, slices of text shrink in proportion.
+_LANGUAGES_PER_SLICE = 16
+
+_VERDICT = "lang_pred string, score double"
+_KEY = "doc_rank bigint, text_tag bigint"
+_DRAFT = f"{_KEY}, words bigint, savings array<double>, text string"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A sparse table of costs, with one entry for each feature and language that knows it."""
-
     languages: list[str]
     longest_ngram: int
-    features: np.ndarray
-    """The distinct hashes of the known words and n-grams."""
-    entry_counts: np.ndarray
-    """How many of the entries, in order, belong to each feature."""
-    entry_languages: np.ndarray
-    entry_savings: np.ndarray
-    """How far the entry's cost lies below the penalty, in natural logarithms."""
+    entries: DataFrame
+    """For each hashed ``feature`` and each ``language``, by its number, that knows it: the ``saving``, which is how
+    far its cost lies below the penalty, and the feature's ``occurrences`` in all languages."""
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -97,96 +115,172 @@ def _feature_counts(labelled: DataFrame, longest_ngram: int) -> DataFrame:
     )
 
 
-def train_language_model(
-    docs: DataFrame, longest_ngram: int = 5, min_frequency: float = 2e-6, max_entries: int = 5_000_000
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, longest_ngram: int = 5) -> LanguageModel:
     """Count the words and n-grams of every ``text`` whose ``lang`` is not null; repeated rows count each time.
 
-    A language knows the features that make up at least ``min_frequency`` of their kind in it, so at
-    most ``1 / min_frequency`` of each kind however large the corpus. The penalty is the cost of a tenth
-    of that frequency. A model of more than ``max_entries`` entries is refused rather than broadcast.
+    Nothing is pruned, however rare it is or however many languages there are. Only each language's totals
+    are collected.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     counts = settle(_feature_counts(labelled, longest_ngram))
-    totals = counts.groupBy("lang", "order").agg(F.sum("times").alias("total"))
-    entries = (
-        skew_join(counts, totals, ["lang", "order"])
-        .select("feature", "lang", (F.col("times") / F.col("total")).alias("frequency"))
-        .where(F.col("frequency") >= min_frequency)
-        .limit(max_entries + 1)
-        .toArrow()
-        .sort_by([("feature", "ascending"), ("lang", "ascending")])
-    )
+    totals = counts.groupBy("lang", "order").agg(F.sum("times").alias("total")).toArrow()
+    languages = totals["lang"].unique().sort()
+    totals = totals.join(totals.group_by("order").aggregate([("total", "max")]), "order")
+    kinds = docs.sparkSession.createDataFrame(totals.append_column("language", pc.index_in(totals["lang"], languages)))
+
+    saving = F.log(F.col("times") / F.col("total") * F.col("total_max") * _PENALTY_RATIO).cast("float")
+    # A feature has at most one row for each language.
+    occurrences = F.sum("times").over(Window.partitionBy("feature"))
+    joined = counts.join(F.broadcast(kinds), ["lang", "order"])
+    entries = settle(joined.select("feature", "language", saving.alias("saving"), occurrences.alias("occurrences")))
     unpin(counts)
-    if len(entries) > max_entries:
-        raise ValueError(f"the model has more than {max_entries} entries; raise min_frequency or max_entries")
-    languages = entries["lang"].unique().sort()
-    features, entry_counts = np.unique(entries["feature"].to_numpy(), return_counts=True)
-    return LanguageModel(
-        languages=languages.to_pylist(),
-        longest_ngram=longest_ngram,
-        features=features,
-        entry_counts=entry_counts.astype(np.int32),
-        entry_languages=pc.index_in(entries["lang"], languages).to_numpy(),
-        entry_savings=np.log(entries["frequency"].to_numpy() / (min_frequency / 10)).astype(np.float32),
-    )
+    return LanguageModel(languages.to_pylist(), longest_ngram, entries)
 
 
-class _Identifier:
-    """A model with the lookup table that a task builds from it."""
+class _Lookup:
+    """Some features of a model with all their entries, which must be sorted by feature."""
+
+    def __init__(self, entries: pa.Table):
+        self._languages, self._savings = entries["language"].to_numpy(), entries["saving"].to_numpy()
+        feature = entries["feature"].to_numpy()
+        self._firsts = run_starts(feature)
+        self._sizes = np.diff(self._firsts, append=len(feature))
+        self._features = pd.Index(feature[self._firsts])
 
-    def __init__(self, model: LanguageModel):
-        self._model = model
-        self._features = pd.Index(model.features)
-        self._first_entries = starts_of(model.entry_counts)
+    def knows(self, hashes: np.ndarray) -> np.ndarray:
+        return self._features.get_indexer(hashes) >= 0
 
-    def _mean_savings(self, hashes: np.ndarray, word: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each language and word the mean over the word's known features, and which words have any."""
-        model = self._model
+    def add_savings(self, hashes: np.ndarray, word: np.ndarray, sums: np.ndarray, known: np.ndarray) -> None:
+        """Add each known feature to its word's ``sums`` by language, and count it in the word's ``known``."""
         feature = self._features.get_indexer(hashes)
         feature, word = feature[feature >= 0], word[feature >= 0]
-        entries = ranges(self._first_entries[feature], model.entry_counts[feature])
-        cells = model.entry_languages[entries].astype(np.int64) * words + np.repeat(word, model.entry_counts[feature])
-        sums = np.bincount(cells, model.entry_savings[entries], len(model.languages) * words)
-        known = np.bincount(word, minlength=words)
-        return sums.reshape(len(model.languages), words) / np.maximum(known, 1), known > 0
-
-    def _word_savings(self, words: pa.Array) -> np.ndarray:
-        savings, is_known = self._mean_savings(string_hashes(words).view(np.int64), np.arange(len(words)), len(words))
-        unseen = np.flatnonzero(~is_known)
+        entries = ranges(self._firsts[feature], self._sizes[feature])
+        cells = self._languages[entries].astype(np.int64) * len(known) + np.repeat(word, self._sizes[feature])
+        sums += np.bincount(cells, self._savings[entries], sums.size).reshape(sums.shape)
+        known += np.bincount(word, minlength=len(known))
+
+
+class _Identifier:
+    """What a task knows of a model: its languages and its commonest entries."""
+
+    def __init__(self, languages: list[str], longest_ngram: int, commonest: pa.Table):
+        self._languages, self._longest_ngram, self._common = languages, longest_ngram, _Lookup(commonest)
+        self.slice_bytes = SLICE_BYTES * _LANGUAGES_PER_SLICE // max(len(languages), _LANGUAGES_PER_SLICE)
+
+    def _backoff(self, words: pa.Array, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The features of each order with their words, leaving out the words that the caller has marked ``known``."""
+        yield string_hashes(words).view(np.int64), np.arange(len(words))
+        unseen = np.flatnonzero(known == 0)
         characters, lengths = _padded_characters(words.take(unseen))
-        for size in range(self._model.longest_ngram, 0, -1):
-            savings[:, unseen], is_known = self._mean_savings(*_ngrams(characters, lengths, size), len(unseen))
-            characters = characters[np.repeat(~is_known, lengths)]
-            lengths, unseen = lengths[~is_known], unseen[~is_known]
-        return savings
-
-    def __call__(self, texts: pa.Array) -> pa.StructArray:
-        lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self._model.languages:
-            words = _letter_words(texts)
-            text, by_language = owners(words.counts), self._word_savings(words.vocabulary)
-            totals = np.array([np.bincount(text, savings[words.codes], len(texts)) for savings in by_language])
-            has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-            lang[has_letter] = np.array(self._model.languages, object)[totals.argmax(axis=0)][has_letter]
-            score[has_letter] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)[has_letter]
-        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), score], ["lang_pred", "score"])
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the language of the whole ``text``, and ``score``, its probability among the model's.
+        for size in range(self._longest_ngram, 0, -1):
+            hashes, word = _ngrams(characters, lengths, size)
+            yield hashes, unseen[word]
+            is_left = known[unseen] == 0
+            characters, lengths, unseen = characters[np.repeat(is_left, lengths)], lengths[is_left], unseen[is_left]
+
+    def _by_text(self, words: Words, savings: np.ndarray) -> np.ndarray:
+        text, count = owners(words.counts), len(words.counts)
+        return np.column_stack([np.bincount(text, own[words.codes], count) for own in savings]).astype(float)
+
+    def _blank(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros((len(self._languages), len(words.vocabulary))), np.zeros(len(words.vocabulary), int)
+
+    def draft(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's number of ``words``, the ``savings`` of its common ones, and a ``text`` of the others."""
+        words = _letter_words(texts)
+        savings, known = self._blank(words)
+        self._common.add_savings(*next(self._backoff(words.vocabulary, known)), savings, known)
+        is_left = known[words.codes] == 0
+        left_counts = np.bincount(owners(words.counts)[is_left], minlength=len(texts))
+        has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        return {
+            "words": pa.array(words.counts * has_letter),
+            "savings": as_lists(np.full(len(texts), len(self._languages)), self._by_text(words, savings).ravel()),
+            "text": pc.binary_join(as_lists(left_counts, words.vocabulary.take(words.codes[is_left])), " "),
+        }
+
+    def wanted_features(self, texts: pa.Array) -> np.ndarray:
+        """The features beyond the common ones on which the cost of these words could depend."""
+        words = Words.of(texts).vocabulary
+        wanted, known = [], np.zeros(len(words), bool)
+        for hashes, word in self._backoff(words, known):
+            is_common = self._common.knows(hashes)
+            known[word[is_common]] = True
+            wanted.append(hashes[~is_common])
+        return pd.unique(np.concatenate(wanted))
+
+    def verdicts(self, drafts: pa.RecordBatch, *fetched: _Lookup) -> dict[str, pa.Array]:
+        words = Words.of(drafts["text"])
+        sums, known = self._blank(words)
+        for hashes, word in self._backoff(words.vocabulary, known):
+            for lookup in (self._common, *fetched):
+                lookup.add_savings(hashes, word, sums, known)
+        totals = flat(drafts["savings"]).reshape(len(drafts), -1) + self._by_text(words, sums / np.maximum(known, 1))
+        counts = drafts["words"].to_numpy()
+        odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.maximum(counts, 1)[:, None])
+        best = np.where(counts > 0, totals.argmax(axis=1), len(self._languages))
+        names = pa.array([*self._languages, UNDETERMINED])
+        return {"lang_pred": names.take(best), "score": pa.array((counts > 0) / odds.sum(axis=1))}
+
+
+def _verdicts_by_join(docs: DataFrame, model: LanguageModel, identifier: Callable[[], _Identifier]) -> DataFrame:
+    """One stored verdict for each ``document_key``."""
+    key = list(document_key())
+
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches, identifier().slice_bytes):
+            yield pa.record_batch({name: batch[name] for name in key} | identifier().draft(batch["text"]))
+
+    def ask(group: pa.Table) -> pa.Table:
+        wanted = [identifier().wanted_features(batch["text"]) for batch in sliced_batches(group.to_batches())]
+        features = pd.unique(np.concatenate(wanted))
+        return pa.table({"asker": pa.repeat(group["group"][0], len(features)), "feature": features})
+
+    def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
+        fetched = _Lookup(answers.sort_by("feature"))
+        return pa.concat_tables(
+            pa.table({name: batch[name] for name in key} | identifier().verdicts(batch, fetched))
+            for batch in sliced_batches(group.to_batches(), identifier().slice_bytes)
+        )
+
+    drafted = docs.select(*keyed(document_key()), "text").mapInArrow(draft, _DRAFT)
+    drafts = settle(drafted.withColumn("number", F.monotonically_increasing_id()))
+    size = drafts.agg(F.sum(F.octet_length("text") + 8 * (len(model.languages) + len(key)))).first()[0] or 0
+    groups = max(-(-size // _GROUP_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt = drafts.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(groups)))
+
+    askers = grouped(dealt.select("group", "text"), "group", groups, _GROUP_BYTES)
+    wanted = askers.applyInArrow(ask, "asker bigint, feature bigint")
+    answers = grouped(skew_join(wanted, model.entries.drop("occurrences"), ["feature"]), "asker", groups, _GROUP_BYTES)
+    together = grouped(dealt, "group", groups, _GROUP_BYTES).cogroup(answers)
+    verdicts = settle(together.applyInArrow(finish, f"{_KEY}, {_VERDICT}").dropDuplicates(key))
+    unpin(drafts)
+    return verdicts
+
+
+def identify_language(docs: DataFrame, model: LanguageModel, broadcast_entries: int = 1_000_000) -> DataFrame:
+    """Add ``lang_pred``, the language of the whole ``text``, and ``score``, its probability for the text's mean word.
 
     A text that is null or has no letter gets ``und`` and the score 0, as does every text if the model
     has learnt no language. Ties, as for a text in an unknown script, go to the first language by name.
-    """
-    tables = docs.sparkSession.sparkContext.broadcast(asdict(model))
+    Repeated rows get the same verdict.
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    At most ``broadcast_entries`` go to every task. The others are fetched by a join, with the same result.
+    """
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    commonest, is_whole = heaviest_rows(model.entries, "occurrences", broadcast_entries)
+    tables = model.languages, model.longest_ngram, commonest.drop_columns("occurrences").sort_by("feature")
+    identifier, results = per_task(docs.sparkSession, _Identifier, *tables), ("lang_pred", "score")
+    if not is_whole:
+        verdicts = _verdicts_by_join(docs, model, identifier)
+        return annotate(docs, document_key(), verdicts, {name: F.col(name) for name in results})
+
+    @F.arrow_udf(_VERDICT)
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        identifier = _Identifier(LanguageModel(**tables.value))
-        for texts in batches:
-            yield from (identifier(texts[rows]) for rows in text_slices(texts))
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch, identifier().slice_bytes)):
+            yield pa.record_batch(identifier().verdicts(pa.record_batch(identifier().draft(texts)))).to_struct_array()
 
     # Unless it is marked like this, a filter on the language would have Spark identify it twice.
     judged = boxed(docs, {"verdict": identify.asNondeterministic()("text")})
-    return unboxed(judged, {name: F.col("verdict")[name] for name in ("lang_pred", "score")})
+    return unboxed(judged, {name: F.col("verdict")[name] for name in results})
