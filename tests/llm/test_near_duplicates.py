@@ -18,15 +18,19 @@ from vigilist.llm.weighted_jaccard import hopeful_pairs, similar_pairs
 from vigilist.llm.weighted_minhash import weighted_samples
 
 
-def shingles(text: str) -> Counter:
+def shingles(text: str) -> list[tuple]:
     lowered = words(text.lower())
-    return Counter(zip(*(lowered[skip:] for skip in range(min(5, len(lowered))))))
+    return list(zip(*(lowered[skip:] for skip in range(min(5, len(lowered))))))
 
 
 def classes_by_all_pairs(texts: set[str]) -> dict[str, frozenset]:
-    counts = {text: shingles(text) for text in texts}
-    holders = Counter(shingle for count in counts.values() for shingle in count)
-    rarity = {shingle: 1 + math.log(1.05 / (held / len(texts) + 0.05)) for shingle, held in holders.items()}
+    counts = {text: Counter(shingles(text)) for text in texts}
+    holders, frequency = Counter(shingle for count in counts.values() for shingle in count), Counter()
+    for text in texts:
+        held = [holders[shingle] for shingle in shingles(text)]
+        class_size = min(max(held[start : start + 20], default=1) for start in range(max(len(held) - 19, 1)))
+        frequency.update(dict.fromkeys(counts[text], 1 / class_size))
+    rarity = {shingle: 1 + math.log(len(texts) / max(classes, 1)) for shingle, classes in frequency.items()}
 
     def weight(count: Counter) -> float:
         return sum(rarity[shingle] * (1 + math.log(times)) for shingle, times in count.items())
@@ -80,12 +84,23 @@ def test_the_copies_of_a_much_copied_text_still_count_as_similar(spark):
     assert_same_rows(classed.where("class_size > 1").select("doc_id", "class_id"), [(one, 0) for one in range(61)])
 
 
+def test_shared_boilerplate_merges_nothing_while_copies_of_its_pages_are_found(spark):
+    rng = random.Random(5)
+    boilerplate, original = prose(rng, 450), prose(rng, 490)
+    pages = [f"{boilerplate} {prose(rng, 40)}" for _ in range(200)]
+    copies = [edited(rng, original, 4) for _ in range(500)]
+    texts = [*pages, *(edited(rng, page, 1) for page in pages[:100]), *copies, *(prose(rng, 6) for _ in range(19_200))]
+    merged = near_duplicate_classes(documents(spark, list(enumerate(texts)))).where("doc_id != class_id")
+    expected = [(200 + page, page) for page in range(100)] + [(copy, 300) for copy in range(301, 800)]
+    assert_same_rows(merged.select("doc_id", "class_id"), expected)
+
+
 def test_the_bound_keeps_every_similar_pair_and_pairs_no_families_that_resemble_each_other_too_little(spark, rows):
     rng = random.Random(4)
     template, *endings = (prose(rng, length) for length in (170, 35, 35))
     families = [[edited(rng, f"{template} {ending}", 1) for _ in range(40)] for ending in endings]
     docs = documents(spark, [*rows, *((-number, text) for number in (1, 2) for text in families[number - 1])])
-    vectors = shingle_weights.shingle_vectors(docs, 5, 0.05, min_shared=0.8)
+    vectors = shingle_weights.shingle_vectors(docs, 5, 20, min_shared=0.8)
     named = vectors.join(docs.select(fingerprint("text").alias("fingerprint"), "doc_id"), "fingerprint")
     by_family = named.where("doc_id IN (-1, -2)").withColumnRenamed("doc_id", "component")
     assert by_family.count() == 80 and hopeful_pairs(by_family, 0.8).isEmpty()

@@ -14,14 +14,21 @@ WITH RECURSIVE texts AS (
     SELECT node, place, string_agg(word, ' ') OVER ahead AS shingle, count(*) OVER ahead AS size
     FROM (SELECT node, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     WINDOW ahead AS (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-), counts AS (
-    SELECT node, shingle, count(*) AS times,
-           count(*) OVER (PARTITION BY shingle) / (SELECT count(*) FROM texts) AS share
+), shingles AS (
+    SELECT node, place, shingle, count(DISTINCT node) OVER (PARTITION BY shingle) AS holders
     FROM windows
     WHERE size = 5 OR place = 1
-    GROUP BY node, shingle
+), passages AS (
+    SELECT node, max(holders) OVER ahead AS sharers
+    FROM shingles
+    WINDOW ahead AS (PARTITION BY node ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20 OR place = 1
+), counts AS (
+    SELECT node, shingle, times, greatest(sum(1 / class_size) OVER (PARTITION BY shingle), 1) AS frequency
+    FROM (SELECT node, shingle, count(*) AS times FROM shingles GROUP BY ALL)
+    JOIN (SELECT node, min(sharers) AS class_size FROM passages GROUP BY ALL) USING (node)
 ), weights AS (
-    SELECT node, shingle, (1 + ln(times)) * (1 + ln(1.05 / (share + 0.05))) AS weight FROM counts
+    SELECT node, shingle, (1 + ln(times)) * (1 + ln((SELECT count(*) FROM texts) / frequency)) AS weight FROM counts
 ), totals AS (
     SELECT node, sum(weight) AS total FROM weights GROUP BY node
 ), intersections AS (

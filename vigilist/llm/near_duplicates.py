@@ -33,22 +33,22 @@ _ROUNDING = 1e-9
 class MinHashRule:
     """What counts as a near duplicate. The default bands miss one in 14,000 pairs at the threshold, fewer above.
 
-    Shingles lose weight only as the share of texts that hold them nears ``idf_smoothing``. Without it, the
-    copies of a much-copied text would devalue all that they share and be judged by their few edits.
+    A text with a run of ``passage_shingles`` that are all its own counts in full towards the document frequencies.
+    Texts that differ only by shorter edits are provisionally one class, which counts once.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    idf_smoothing: float = 0.05
+    passage_shingles: int = 20
     bands: int = 24
     samples_per_band: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.idf_smoothing < 0:
-            raise ValueError("the threshold must lie in (0, 1], and the smoothing must not be negative")
-        if min(self.shingle_words, self.bands, self.samples_per_band) < 1:
-            raise ValueError("the numbers of words, bands and samples must be positive")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must lie in (0, 1]")
+        if min(self.shingle_words, self.passage_shingles, self.bands, self.samples_per_band) < 1:
+            raise ValueError("the numbers of words, shingles, bands and samples must be positive")
 
 
 def _bucket_members(vectors: DataFrame, rule: MinHashRule) -> DataFrame:
@@ -92,7 +92,7 @@ def _unconnected(spokes: DataFrame, components: DataFrame) -> DataFrame:
 def _text_components(docs: DataFrame, rule: MinHashRule) -> DataFrame:
     """A ``component`` number for the ``fingerprint`` of each text that shares enough with others to have a link."""
     threshold = rule.threshold * (1 - _ROUNDING)
-    vectors = shingle_vectors(docs, rule.shingle_words, rule.idf_smoothing, min_shared=threshold)
+    vectors = shingle_vectors(docs, rule.shingle_words, rule.passage_shingles, min_shared=threshold)
     members = pin(_bucket_members(vectors, rule))
     spokes = settle(_spokes(members))
     links = settle(similar_pairs(spokes.toDF("a", "b"), vectors, threshold))

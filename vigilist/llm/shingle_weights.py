@@ -4,9 +4,15 @@ The distinct texts are stored in small chunks. Each chunk counts its own shingle
 to the shingles' buckets, which add them up and answer only for shingles that several texts hold. A
 shingle that is everywhere thus reaches its bucket once per chunk, and the many rare ones travel one
 way only.
+
+Counted like that, the copies of a much-copied text would devalue all that they share, and be judged by their
+few edits. So the counts only serve to estimate each text's provisional class: the texts that differ from it in
+scattered words but in no whole passage. A second, much smaller exchange then counts each such class once.
+Boilerplate stays cheap, because every page around it has a passage of its own and so is its own class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,30 +21,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.llm.arrays import as_lists, flat, list_lengths, owners, parcels, ranges, sliced_batches, starts_of
-from vigilist.llm.frames import fingerprint, group_count, settle
-from vigilist.llm.words import Words, rolling_hashes
+from vigilist.llm.frames import fingerprint, group_count, grouped, settle
+from vigilist.llm.words import Words, rolling_hashes, window_starts
 from vigilist.sources.scratch import unpin
 
 _CHUNK_BYTES = 3 << 20
 _BUCKET_BYTES = 6 << 20
+_POSTING_BYTES = 12
 
-_COUNTS = "address bigint, shingle array<bigint>, texts array<bigint>"
+_COUNTS = "address bigint, shingle array<bigint>, texts array<double>"
+_SHARING = (
+    "chunk bigint, node bigint, fingerprint binary, class_size double, own_weight double, typicality double, "
+    "shingles array<bigint>, times array<bigint>, holders array<double>"
+)
 _VECTORS = (
     "node bigint, fingerprint binary, shingles array<bigint>, weights array<double>, "
     "total_weight double, shared_weight double, typicality double, rarest array<struct<shingle: bigint, rest: double>>"
 )
 
 
-def _postings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes, and for each text and shingle in it: the text, the shingle, how often."""
-    words = Words.of(pc.utf8_lower(texts))
-    lengths = np.minimum(words.counts, size)
-    windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
-    text = owners(windows)
-    hashes = rolling_hashes(words.hashes(), ranges(starts_of(words.counts), windows), lengths[text])
-    distinct, shingle = np.unique(hashes.view(np.int64), return_inverse=True)
-    pairs, times = np.unique(text << 32 | shingle, return_counts=True)
-    return distinct, pairs >> 32, pairs & 0xFFFFFFFF, times
+class _Shingles(NamedTuple):
+    """The shingles of some texts."""
+
+    distinct: np.ndarray
+    """Each hash once, sorted."""
+    sequence: np.ndarray
+    """Every shingle in reading order, as its position among the distinct ones."""
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, size: int) -> "_Shingles":
+        words = Words.of(pc.utf8_lower(texts))
+        lengths = np.minimum(words.counts, size)
+        counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        hashes = rolling_hashes(words.hashes(), ranges(starts_of(words.counts), counts), np.repeat(lengths, counts))
+        return cls(*np.unique(hashes.view(np.int64), return_inverse=True), counts)
+
+    def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text and each shingle in it: the text, the shingle, and how often."""
+        pairs, times = np.unique(owners(self.counts) << 32 | self.sequence, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, times
+
+    def class_sizes(self, holders: np.ndarray, passage: int) -> np.ndarray:
+        """For each text, the holders of the commonest shingle in its least shared passage."""
+        commonest, width, text = holders[self.sequence], 1, owners(self.counts)
+        sizes = np.ones(len(self.counts))
+        np.maximum.at(sizes, text, commonest)
+        while step := min(width, passage - width):
+            commonest, width = np.maximum(commonest[:-step], commonest[step:]), width + step
+        starts, text = window_starts(self.counts, passage)
+        np.minimum.at(sizes, text, commonest[starts])
+        return sizes
 
 
 def _sums_from_here(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -59,35 +92,96 @@ def _chunked_texts(docs: DataFrame) -> DataFrame:
     return settle(numbered.mapInArrow(chunk, "text string, node bigint, chunk bigint"))
 
 
-def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """Addressed to each chunk, those of its shingles that several texts hold, and how many."""
-    buckets = group_count(texts, _BUCKET_BYTES)
+def _summed_over_chunks(
+    rows: DataFrame, tally: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], above: float, buckets: int
+) -> DataFrame:
+    """Add up what each chunk tallies for its distinct shingles, and send back the sums above a bound."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batch["chunk"].unique():
-                distinct, _, shingle, _ = _postings(batch["text"].filter(pc.equal(batch["chunk"], chunk)), size)
-                sent = parcels(distinct % buckets, shingle=distinct, texts=np.bincount(shingle))
+                distinct, texts = tally(batch.filter(pc.equal(batch["chunk"], chunk)))
+                sent = parcels(distinct % buckets, shingle=distinct, texts=texts.astype(float))
                 yield sent.append_column("chunk", pa.repeat(chunk, len(sent)))
 
     def answer(table: pa.Table) -> pa.Table:
         shingle = flat(table["shingle"])
         _, which = np.unique(shingle, return_inverse=True)
-        holders = np.bincount(which, flat(table["texts"])).astype(np.int64)[which]
+        sums = np.bincount(which, flat(table["texts"]))[which]
         sender = np.repeat(table["chunk"].to_numpy(), list_lengths(table["shingle"]))
-        shared = holders > 1
-        return pa.Table.from_batches([parcels(sender[shared], shingle=shingle[shared], texts=holders[shared])])
+        matters = sums > above
+        return pa.Table.from_batches([parcels(sender[matters], shingle=shingle[matters], texts=sums[matters])])
+
+    tallies = rows.mapInArrow(send, f"{_COUNTS}, chunk bigint")
+    return settle(grouped(tallies, "address", buckets, _BUCKET_BYTES).applyInArrow(answer, _COUNTS))
+
+
+def _answered(distinct: np.ndarray, answers: pa.Table, otherwise: float) -> np.ndarray:
+    sums = np.full(len(distinct), otherwise)
+    sums[np.searchsorted(distinct, flat(answers["shingle"]))] = flat(answers["texts"])
+    return sums
+
 
-    counted = texts.select("chunk", "text").mapInArrow(count, f"{_COUNTS}, chunk bigint")
-    return settle(counted.groupBy("address").applyInArrow(answer, _COUNTS))
+def _with_answers(
+    rows: DataFrame, answers: DataFrame, buckets: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Pin what ``work`` makes of each chunk and the answers to it, and free the answers."""
+    chunks = grouped(rows, "chunk", buckets, _BUCKET_BYTES)
+    result = settle(chunks.cogroup(grouped(answers, "address", buckets, _BUCKET_BYTES)).applyInArrow(work, schema))
+    unpin(answers)
+    return result
 
 
-def shingle_vectors(docs: DataFrame, size: int, smoothing: float, min_shared: float) -> DataFrame:
+def _sharing_texts(texts: DataFrame, size: int, passage: int, min_shared: float) -> DataFrame:
+    """The shared shingles of the texts that are not alone in their class, or that may share enough to have a link."""
+    buckets = group_count(texts, _BUCKET_BYTES)
+
+    def count_holders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        shingles = _Shingles.of(batch["text"], size)
+        return shingles.distinct, np.bincount(shingles.postings()[1])
+
+    def select(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles = _Shingles.of(chunk["text"].combine_chunks(), size)
+        counts, (text, shingle, times) = _answered(shingles.distinct, answers, 1.0), shingles.postings()
+        holders, class_size, weights = counts[shingle], shingles.class_sizes(counts, passage), 1 + np.log(times)
+
+        def per_text(values: np.ndarray | None) -> np.ndarray:
+            return np.bincount(text, values, len(chunk)).astype(float)
+
+        # No shingle has a higher IDF than an unshared one, so a text's shared part can only shrink from here.
+        total, own = per_text(weights), per_text(weights * (holders == 1))
+        wanted = (class_size > 1) | ((total > 0) & (total - own >= min_shared * total))
+        listed = (holders > 1) & wanted[text]
+        lists = {"shingles": shingles.distinct[shingle[listed]], "times": times[listed], "holders": holders[listed]}
+        return pa.table(
+            {
+                **{name: chunk[name] for name in ("chunk", "node", "fingerprint")},
+                "class_size": class_size,
+                "own_weight": own,
+                "typicality": per_text(holders - 1) / np.sqrt(np.maximum(per_text(None), 1)),
+                **{name: as_lists(per_text(listed).astype(int), values) for name, values in lists.items()},
+            }
+        ).filter(wanted)
+
+    answers = _summed_over_chunks(texts.select("chunk", "text"), count_holders, 1, buckets)
+    return _with_answers(texts.withColumn("fingerprint", fingerprint("text")), answers, buckets, select, _SHARING)
+
+
+def _surplus(sharing: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """By how much these texts count too much for each shingle, if together with its class each is to count once."""
+    distinct, shingle = np.unique(flat(sharing["shingles"]), return_inverse=True)
+    too_much = np.repeat(1 - 1 / sharing["class_size"].to_numpy(), list_lengths(sharing["shingles"]))
+    return distinct, np.bincount(shingle, too_much)
+
+
+def shingle_vectors(docs: DataFrame, size: int, passage: int, min_shared: float) -> DataFrame:
     """The pinned vectors of the distinct texts that share at least ``min_shared`` of their weight with others.
 
-    A shingle is ``size`` consecutive lower-cased words, or the whole of a shorter text. One that occurs
-    ``n`` times in a text, and in a ``share`` of all distinct texts, has the weight
-    ``(1 + ln(n)) * (1 + ln((1 + smoothing) / (share + smoothing)))``.
+    A shingle is ``size`` consecutive lower-cased words, and a passage is ``passage`` consecutive shingles; in a
+    shorter text either is the whole. A passage is shared by as many texts as hold its commonest shingle, and
+    a text's least shared passage gives the size of its provisional class. A shingle's ``frequency`` is the sum
+    of ``1 / class size`` over its holders, but at least 1. Where it occurs ``n`` times, it has the weight
+    ``(1 + ln(n)) * (1 + ln(distinct texts / frequency))``.
 
     A text is named by its ``fingerprint`` and by a bigint ``node``. All its shingles count towards
     ``total_weight``, but only shared ones can be part of an intersection, so only they are listed in
@@ -96,44 +190,35 @@ def shingle_vectors(docs: DataFrame, size: int, smoothing: float, min_shared: fl
     ``typicality`` grows with the text's summed cosine similarity to all others.
     """
     texts = _chunked_texts(docs)
-    text_count = texts.count()
-    answers = _shared_shingles(texts, size)
-
-    def weigh(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        distinct, text, shingle, times = _postings(chunk["text"].combine_chunks(), size)
-        counts = np.ones(len(distinct), np.int64)
-        counts[np.searchsorted(distinct, flat(answered["shingle"]))] = flat(answered["texts"])
-        holders = counts[shingle]
-        weights = (1 + np.log(times)) * (1 + np.log((1 + smoothing) / (holders / text_count + smoothing)))
-
-        def per_text(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(text, values, len(chunk)).astype(np.float64)
-
-        total, shared = per_text(weights), per_text(weights * (holders > 1))
-        wanted = (total > 0) & (shared >= min_shared * total)
-
-        def by_text(entries: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-            return as_lists(np.bincount(text[entries], minlength=len(chunk))[wanted], values)
-
-        listed = np.flatnonzero((holders > 1) & wanted[text])
-        ranked = listed[np.lexsort((holders[listed], text[listed]))]
-        rest = _sums_from_here(weights[ranked], text[ranked])
-        leads = rest >= min_shared * total[text[ranked]]
-        rarest = pa.StructArray.from_arrays([distinct[shingle[ranked[leads]]], rest[leads]], ["shingle", "rest"])
+    text_count, sharing = texts.count(), _sharing_texts(texts, size, passage, min_shared)
+    unpin(texts)
+
+    def weigh(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        shingle, holders, text = flat(chunk["shingles"]), flat(chunk["holders"]), owners(list_lengths(chunk["holders"]))
+        distinct, which = np.unique(shingle, return_inverse=True)
+        frequency = np.maximum(holders - _answered(distinct, answers, 0.0)[which], 1)
+        weights = (1 + np.log(flat(chunk["times"]))) * (1 + np.log(text_count / frequency))
+        shared = np.bincount(text, weights)
+        total = shared + chunk["own_weight"].to_numpy() * (1 + np.log(text_count))
+
+        ranked = np.lexsort((holders, text))
+        rest = _sums_from_here(weights[ranked], text)
+        leads = rest >= min_shared * total[text]
+        rarest = pa.StructArray.from_arrays([shingle[ranked[leads]], rest[leads]], ["shingle", "rest"])
         return pa.table(
             {
-                "node": chunk["node"].filter(wanted),
-                "fingerprint": chunk["fingerprint"].filter(wanted),
-                "shingles": by_text(listed, distinct[shingle[listed]]),
-                "weights": by_text(listed, weights[listed]),
-                "total_weight": total[wanted],
-                "shared_weight": shared[wanted],
-                "typicality": per_text(holders - 1)[wanted] / np.sqrt(per_text(None)[wanted]),
-                "rarest": by_text(ranked[leads], rarest),
+                **{name: chunk[name] for name in ("node", "fingerprint", "shingles")},
+                "weights": as_lists(np.bincount(text), weights),
+                "total_weight": total,
+                "shared_weight": shared,
+                "typicality": chunk["typicality"],
+                "rarest": as_lists(np.bincount(text[leads], minlength=len(chunk)), rarest),
             }
-        )
+        ).filter(shared >= min_shared * total)
 
-    chunks = texts.withColumn("fingerprint", fingerprint("text")).groupBy("chunk")
-    vectors = settle(chunks.cogroup(answers.groupBy("address")).applyInArrow(weigh, _VECTORS))
-    unpin(texts, answers)
+    postings = sharing.agg(F.sum(F.size("times"))).first()[0] or 0
+    buckets = max(postings * _POSTING_BYTES // _BUCKET_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    answers = _summed_over_chunks(sharing.select("chunk", "class_size", "shingles"), _surplus, 0, buckets)
+    vectors = _with_answers(sharing, answers, buckets, weigh, _VECTORS)
+    unpin(sharing)
     return vectors
