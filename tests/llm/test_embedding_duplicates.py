@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_matches_sql, collected, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir
 from vigilist.llm import binary_codes, embedding_duplicates, expected_sql, queries
 from vigilist.llm.embedding_duplicates import CosineRule, near_duplicate_vectors
+from vigilist.llm.vectors import unit_rows
 
 
 def linked(spark, rows: list[tuple], rule: CosineRule = CosineRule()) -> list[tuple]:
@@ -20,13 +22,14 @@ def linked(spark, rows: list[tuple], rule: CosineRule = CosineRule()) -> list[tu
 def turned(generator: np.random.Generator, units: np.ndarray, cosine: float | np.ndarray) -> np.ndarray:
     """For each unit row, a random one with the given cosine to it."""
     other = generator.standard_normal(units.shape)
-    across = binary_codes.unit_rows(other - units * (other * units).sum(axis=1, keepdims=True))
+    across = unit_rows(other - units * (other * units).sum(axis=1, keepdims=True))
     return units * cosine + across * np.sqrt(1 - cosine**2)
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block_components", [24 * 10, 1 << 18])
+def test_links_and_components_equal_those_of_all_pairs(spark, block_components):
     generator = np.random.default_rng(1)
-    loose = binary_codes.unit_rows(generator.standard_normal((500, 24)))
+    loose = unit_rows(generator.standard_normal((500, 24)))
     borderline = turned(generator, loose[:200], generator.uniform(0.88, 0.92, (200, 1)))
     crowd = turned(generator, np.tile(loose[300], (250, 1)), generator.uniform(0.92, 1, (250, 1)))
     chain = [loose[400:401]]
@@ -41,26 +44,52 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
         component = np.where(close, component, len(ids)).min(axis=1)
     expected = zip(ids.tolist(), (close.sum(axis=1) - 1).tolist(), component.tolist(), (component == ids).tolist())
     scaled = units * generator.choice([1, 0.5, 30], (len(units), 1))
-    rule = CosineRule(cell_size=150, block_size=120)
+    rule = CosineRule(block_components=block_components)
     assert_same_rows(linked(spark, list(zip(ids.tolist(), scaled.tolist())), rule), expected)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
-    generator = np.random.default_rng(3)
-    loose = binary_codes.unit_rows(generator.standard_normal((20, 64)))
-    units = np.concatenate([turned(generator, np.tile(loose[0], (2000, 1)), 0.99), loose[1:]])
-    rule, screen, seats = CosineRule(block_size=50), embedding_duplicates._suspects, []
+@pytest.fixture
+def searched(spark, monkeypatch):
+    """Gives the table of links for a matrix of vectors, and the number of pairs that its tiles held."""
+    tile, tilings = embedding_duplicates.tiling_of, []
+    monkeypatch.setattr(embedding_duplicates, "tiling_of", lambda *given: tilings.append(tile(*given)) or tilings[-1])
+
+    def search(units: np.ndarray) -> tuple[pa.Table, float]:
+        table = pa.table({"vec_id": np.arange(len(units)), "embedding": list(units.astype(np.float32))})
+        found = near_duplicate_vectors(spark.createDataFrame(table)).drop("embedding").toArrow()
+        return found.sort_by("vec_id"), tilings[-1].pairs
+
+    return search
 
-    def count_and_screen(rows, rule):
-        seats.append(rows.count())
-        return screen(rows, rule)
 
-    monkeypatch.setattr(embedding_duplicates, "_suspects", count_and_screen)
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(searched):
+    generator = np.random.default_rng(3)
+    loose = unit_rows(generator.standard_normal((20, 64)))
+    units = np.concatenate([turned(generator, np.tile(loose[0], (2000, 1)), 0.99), loose[1:]])
+    found, pairs = searched(units)
     expected = [(one, 1999, 0, one == 0) if one < 2000 else (one, 0, one, True) for one in range(len(units))]
-    assert_same_rows(linked(spark, list(enumerate(units.tolist())), rule), expected)
-    tables, _ = rule.layout(len(units))
-    # In each table a copy sits in one tile, and any other vector in one for each of the 40 + 1 blocks.
-    assert seats[0] <= tables * (2000 + 19 * 41)
+    assert_same_rows([row.values() for row in found.to_pylist()], expected)
+    assert pairs <= 2 * 19 * len(units)
+
+
+def test_crowded_vectors_cost_little_more_than_evenly_spread_ones_and_keep_their_links(searched):
+    generator, count, planted = np.random.default_rng(4), 24_000, 2000
+    direction = np.tile(unit_rows(generator.standard_normal((1, 64))), (count, 1))
+    even, common = (turned(generator, direction, math.sqrt(mutual)) for mutual in (0.0, 0.6))
+    pairs = []
+    for units in (even, common):
+        units[:planted] = turned(generator, units[planted : 2 * planted], 0.9001)
+        found, screened = searched(units)
+        component = found["component_id"].to_numpy()
+        assert (component[:planted] == component[planted : 2 * planted]).mean() >= 0.99
+        pairs.append(screened)
+    assert pairs[1] <= 2 * pairs[0]
+
+    group = turned(generator, direction[: count // 3], math.sqrt(0.93)).astype(np.float32)
+    found, screened = searched(np.concatenate([group, even[len(group) :]]))
+    assert screened < pairs[0] + len(group) ** 2
+    links = (unit_rows(group[:500]) @ unit_rows(group).T >= 0.9).sum(axis=1) - 1
+    assert found["n_links"][:500].to_pylist() == links.tolist()
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_ones_with_each_other(spark):
@@ -84,8 +113,16 @@ def test_the_query_returns_what_its_sql_does(spark):
 @pytest.mark.parametrize("cosine", [0.0, 0.5, 0.9])
 def test_estimates_are_unbiased_and_bounds_keep_just_the_pairs_worth_a_look(cosine):
     generator = np.random.default_rng(2)
-    units = binary_codes.unit_rows(generator.standard_normal((1500, 64)))
-    left, right = (binary_codes.encode(side, generator) for side in (units, turned(generator, units, cosine)))
-    assert np.diag(binary_codes.estimate_products(left, right)).mean() == pytest.approx(cosine, abs=0.01)
-    passed = np.diag(binary_codes.may_reach(left, right, threshold=0.9, confidence=5)).mean()
+    units = unit_rows(generator.standard_normal((1500, 64)))
+    rotation = binary_codes.random_rotation(64, generator)
+    codes, others = binary_codes.encode(units @ rotation), turned(generator, units, cosine) @ rotation
+    assert (binary_codes.stand_ins(codes) * others).sum(axis=1).mean() == pytest.approx(cosine, abs=0.01)
+    passed = np.diag(binary_codes.may_be_within(codes, others, CosineRule().distance, confidence=5)).mean()
     assert passed == 1 if cosine == 0.9 else passed < 0.05
+
+
+def test_bounds_keep_close_pairs_whatever_the_lengths_of_their_residuals():
+    generator, distance = np.random.default_rng(5), CosineRule().distance
+    one, step = (unit_rows(generator.standard_normal((3000, 128))) for _ in range(2))
+    one *= np.linspace(0, 2, len(one))[:, None]
+    assert np.diag(binary_codes.may_be_within(binary_codes.encode(one), one + distance * step, distance, 5)).all()

@@ -1,69 +1,61 @@
-"""One-bit codes of unit vectors, whose inner-product estimates are unbiased and have an error bound.
+"""One-bit codes of residual vectors, whose inner-product estimates are unbiased and have an error bound.
 
-This is RaBitQ (Gao and Long, SIGMOD 2024). A vector ``x`` is turned by a random rotation, and its code
-is the unit vector ``c`` that has the signs of the result. With the stored factor ``<c, x>``, the
-quotient ``<c, y> / <c, x>`` estimates ``<x, y>`` without bias. In the role of ``y`` a vector is rounded
-at random to one byte per dimension, which keeps the estimate unbiased.
+This is RaBitQ (Gao and Long, SIGMOD 2024). A residual, the difference between a vector and a centre, is turned
+by a random rotation, and its code is the unit vector ``c`` that has the signs of the result. With the residual's
+direction ``x`` and the stored factor ``<c, x>``, the quotient ``<c, y> / <c, x>`` estimates ``<x, y>`` without
+bias. The error is in proportion to the residuals' lengths, so it is small wherever vectors crowd together.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
-_TOP_LEVEL = 127
+# Shorter vectors are padded with zeros before the rotation, as the error falls with the number of bits.
+_LEAST_BITS = 128
+_ROUNDING = 1e-5
 
 
-class Codes(NamedTuple):
-    """One row or entry for each vector."""
+def code_bits(dimensions: int) -> int:
+    return max(-(-dimensions // 8) * 8, _LEAST_BITS)
 
-    signs: np.ndarray
-    """The code, eight dimensions to a byte."""
-    factor: np.ndarray
-    levels: np.ndarray
-    """The rotated vector in multiples of ``step``."""
-    step: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Codes":
-        return Codes(*(field[rows] for field in self))
+def code_type(dimensions: int) -> np.dtype:
+    return np.dtype([("length", "f4"), ("factor", "f4"), ("signs", "u1", code_bits(dimensions) // 8)])
 
 
-def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Finite, non-zero rows scaled to length 1. Scaling by a power of two first avoids overflow and is exact."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+def random_rotation(dimensions: int, generator: np.random.Generator) -> np.ndarray:
+    """The matrix by which rows of this length are padded and turned."""
+    orthogonal, triangular = np.linalg.qr(generator.standard_normal((code_bits(dimensions), dimensions)))
+    return (orthogonal * np.sign(np.diag(triangular))).T.astype(np.float32)
 
 
-def random_rotation(dimensions: int, generator: np.random.Generator) -> np.ndarray:
-    orthogonal, triangular = np.linalg.qr(generator.standard_normal((dimensions, dimensions)))
-    return orthogonal * np.sign(np.diag(triangular))
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", rows, rows))
 
 
-def encode(rotated: np.ndarray, generator: np.random.Generator) -> Codes:
-    step = np.abs(rotated).max(axis=1) / _TOP_LEVEL
-    levels = np.floor(rotated / step[:, None] + generator.random(rotated.shape))
-    return Codes(
-        signs=np.packbits(rotated > 0, axis=1),
-        factor=np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1]),
-        levels=levels.clip(-_TOP_LEVEL, _TOP_LEVEL).astype(np.int8),
-        step=step,
-    )
+def encode(rotated: np.ndarray) -> np.ndarray:
+    codes = np.empty(len(rotated), code_type(rotated.shape[1]))
+    codes["length"] = lengths = _lengths(rotated)
+    along_code = np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1])
+    codes["factor"] = np.divide(along_code, lengths, out=np.ones(len(rotated)), where=lengths > 0)
+    codes["signs"] = np.packbits(rotated > 0, axis=1)
+    return codes
 
 
-def estimate_products(left: Codes, right: Codes) -> np.ndarray:
-    """The estimated inner product of every left vector with every right one."""
-    dimensions = right.levels.shape[1]
-    signs = np.unpackbits(left.signs, axis=1, count=dimensions) * 2.0 - 1
-    corrected = signs / (np.sqrt(dimensions) * left.factor[:, None])
-    return corrected.astype(np.float32) @ (right.levels * right.step[:, None]).astype(np.float32).T
+def stand_ins(codes: np.ndarray) -> np.ndarray:
+    """For each code the row whose product with a rotated vector estimates that of the coded residual."""
+    signs = np.unpackbits(codes["signs"], axis=1).view(np.int8) * np.int8(2) - np.int8(1)
+    return signs * (codes["length"] / codes["factor"] / np.float32(np.sqrt(signs.shape[1])))[:, None]
 
 
-def may_reach(left: Codes, right: Codes, threshold: float, confidence: float) -> np.ndarray:
-    """For every pair, whether its estimate is within ``confidence`` standard errors of the threshold or above it.
+def may_be_within(codes: np.ndarray, rotated: np.ndarray, distance: float, confidence: float) -> np.ndarray:
+    """For each code and each rotated residual, whether the estimate allows them to be at most ``distance`` apart.
 
-    The code's error shrinks as the true product grows, so the error at the threshold bounds that of
-    every pair which must not be missed. Rounding adds at most half a step.
+    It does unless it is more than ``confidence`` standard errors too low. At a cosine ``c`` the error has the
+    factor ``sqrt(1 - c * c)``, which is bounded by its tangent near the cosine that is needed. That makes the
+    whole test linear in three more columns, and so one matrix product.
     """
-    dimensions = right.levels.shape[1]
-    code_error = np.sqrt(np.maximum(1 - left.factor**2, 0) * (1 - threshold**2) / max(dimensions - 1, 1))
-    error = (code_error + right.step.max(initial=0) / 2) / left.factor
-    return estimate_products(left, right) >= (threshold - confidence * error).astype(np.float32)[:, None]
+    length, factor, others = codes["length"], codes["factor"], _lengths(rotated)
+    needed = np.clip(1 - distance**2 / np.maximum(2 * length**2, _ROUNDING), 0, 0.99)
+    error = confidence * np.sqrt(np.maximum(1 / factor**2 - 1, 0) / (rotated.shape[1] - 1) / (1 - needed**2))
+    slope = (1 + error * needed) / 2
+    left = np.column_stack([stand_ins(codes), error * length, -slope, slope * (distance**2 - length**2)])
+    return left @ np.column_stack([rotated, others, others**2, np.ones_like(others)]).T >= -_ROUNDING

@@ -1,209 +1,264 @@
 """Near-duplicate vectors by cosine similarity.
 
-Equal vectors are merged first. Several independent sets of random hyperplanes then each cut the
-others into cells, so that a similar pair shares a cell in at least one of these tables. Only compact
-codes travel to the cells. Their estimates and confidence bounds rule out nearly all pairs; full vectors
-are fetched only for the rest, whose cosine is computed in double precision.
+Equal vectors are merged first. Each of the others is a host in its home cell, and a guest there and in the cells
+that it visits. A guest travels only as the one-bit code of its residual from the cell's centre. The codes'
+estimates and confidence bounds rule out nearly all pairs of a guest and a host; full vectors are fetched only for
+the rest, whose cosine is computed in double precision.
 
-A crowded cell is cut into tiles of bounded size, which report link counts and a spanning forest rather
-than pairs. The members of a large clique of near copies are compared only with the vectors outside it.
+A crowded cell is cut into tiles of bounded size, which report link counts and a spanning forest rather than
+pairs. The vectors right at its centre are a clique, whose links among each other are counted and not compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from vigilist.llm.arrays import as_lists, flat, list_lengths, scramble, slices_by_size
-from vigilist.llm.binary_codes import Codes, encode, may_reach, random_rotation, unit_rows
-from vigilist.llm.frames import annotate, settle
-from vigilist.llm.vector_cliques import NO_CLIQUE, clique_links, cliques_of, find_centres
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from vigilist.llm.arrays import as_blobs, blob_bytes, flat, list_lengths, owners, run_starts, slices_by_size
+from vigilist.llm.binary_codes import code_type, encode, may_be_within, random_rotation
+from vigilist.llm.frames import annotate, grouped, keyed, per_task, settle
+from vigilist.llm.vector_cells import Cells, fit_cells
+from vigilist.llm.vector_tiles import LEAST_CLIQUE, Tiling, tiling_of
+from vigilist.llm.vectors import as_matrix, by_length, is_usable, unit_rows
 from vigilist.operators.graph import connected_components
-from vigilist.operators.joins import skew_join
+from vigilist.operators.joins import skew_join, union_all
 from vigilist.sources.scratch import pin, unpin
 
 _COMPONENTS_AT_ONCE = 1 << 19
-_TILE = ("cell", "low_block", "high_block")
-_SEATS = "cell bigint, low_block bigint, high_block bigint, block bigint, table int, node bigint"
-_CODES = "signs binary, factor double, levels binary, step double"
+_PAIRS_AT_ONCE = 1 << 19
+_CODES_AT_ONCE = 2048
+_GROUP_BYTES = 8 << 20
+
+_LOCATED = "home int, visits array<int>, is_central boolean"
+_SUSPECTS = pa.schema({"tile": pa.int64(), "node": pa.int64(), "is_host": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class CosineRule:
     """What counts as a near duplicate, and how hard to look.
 
-    ``recall`` is the chance that a pair at exactly the threshold shares a cell; more similar pairs do
-    more often. ``confidence`` is the width of the estimates' bounds in standard errors. Cells hold
-    about ``cell_size`` vectors if these are spread evenly, and a tile compares about ``block_size``
-    vectors with as many others however they are spread. Cliques are looked for among ``clique_sample``
-    vectors; one that is missed costs time but no links.
+    The cells' margins are set so that a pair at exactly the threshold meets with a chance of at least ``recall``,
+    if it differs in the directions in which the data varies; more similar pairs meet more often. Each vector also
+    visits its ``least_visits`` nearest cells, which makes a miss far rarer unless the vectors are crowded.
+    ``confidence`` is the width of the estimates' bounds in standard errors.
+
+    The rest only bounds resources: the sample that cells are fitted on, the hosts of a tile, and the shuffle space
+    in use at a time, which more ``passes`` over the tiles reduce.
     """
 
     threshold: float = 0.9
-    recall: float = 0.9999
+    recall: float = 0.99
+    least_visits: int = 20
     confidence: float = 5.0
-    cell_size: int = 512
-    block_size: int = 1024
-    clique_sample: int = 2000
+    sample_components: int = 1 << 23
+    block_components: int = 1 << 18
+    passes: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
-
-    def layout(self, vector_count: int) -> tuple[int, int]:
-        """The number of tables and of hyperplanes in each."""
-        planes = math.ceil(math.log2(max(vector_count / self.cell_size, 2)))
-        same_cell = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-same_cell)), planes
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return flat(lists).reshape(len(lists), -1)
-
-
-def _stored(codes: Codes) -> dict[str, pa.Array]:
-    return {name: pa.array(list(map(bytes, rows)) if rows.ndim > 1 else rows) for name, rows in codes._asdict().items()}
-
-
-def _loaded(table: pa.Table) -> Codes:
-    def rows(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_numpy()), kind).reshape(len(table), -1)
-
-    return Codes(rows("signs", np.uint8), table["factor"].to_numpy(), rows("levels", np.int8), table["step"].to_numpy())
-
-
-def _indexed(vectors: DataFrame, rule: CosineRule) -> DataFrame:
-    """Each ``node`` with its ``copies``, its ``clique``, its codes and its ``cells``, one in each table."""
-    tables, planes = rule.layout(vectors.count())
-    centres = find_centres(vectors, rule.threshold, rule.clique_sample)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @cache
-        def geometry(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            generator = np.random.default_rng([rule.seed, dimensions])
-            rotation = random_rotation(dimensions, generator)
-            normals = generator.standard_normal((dimensions, tables * planes))
-            return rotation, normals, generator.integers(2**63, size=tables)
-
-        def of_one_length(rows: pa.RecordBatch) -> pa.RecordBatch:
-            units = unit_rows(_matrix(rows["vector"]))
-            rotation, normals, table_salts = geometry(units.shape[1])
-            codes = encode(units @ rotation, np.random.default_rng([rule.seed, rows["node"][0].as_py(), 1]))
-            sides = (units @ normals > 0).reshape(len(rows), tables, planes) @ (1 << np.arange(planes))
-            cells = scramble((sides ^ table_salts).view(np.uint64)).view(np.int64).ravel()
-            return pa.record_batch(
-                {
-                    "node": rows["node"],
-                    "copies": rows["copies"],
-                    "clique": cliques_of(units, centres, rule.threshold),
-                    "cells": as_lists(np.full(len(rows), tables), cells),
-                    **_stored(codes),
-                }
-            )
-
-        for batch in batches:
-            lengths = list_lengths(batch["vector"])
-            for part in slices_by_size(lengths + tables * planes, _COMPONENTS_AT_ONCE):
-                yield from (of_one_length(batch[part].filter(lengths[part] == n)) for n in np.unique(lengths[part]))
-
-    return vectors.mapInArrow(index, f"node bigint, copies bigint, clique bigint, cells array<bigint>, {_CODES}")
-
-
-def _crowded_cells(placed: DataFrame, block_size: int) -> DataFrame:
-    """The cells that are not one plain block: their ``main_clique``, and how many blocks it and the rest fill."""
-    size, main = F.sum("count"), F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
-    in_main = F.coalesce(main["count"], F.lit(0))
-    return (
-        placed.groupBy("cell", "clique")
-        .count()
-        .groupBy("cell")
-        .agg(
-            main.clique.alias("main_clique"),
-            F.ceil(in_main / block_size).alias("clique_blocks"),
-            F.ceil((size - in_main) / block_size).alias("loose_blocks"),
-        )
-        .where((F.col("clique_blocks") > 0) | (F.col("loose_blocks") > 1))
-    )
+        if min(self.least_visits, self.sample_components, self.block_components, self.passes) < 1:
+            raise ValueError("the numbers of visits, components and passes must be positive")
+
+    @property
+    def distance(self) -> float:
+        """How far apart two unit vectors are at the threshold."""
+        return math.sqrt(2 - 2 * self.threshold)
+
+
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for rows in slices_by_size(list_lengths(batch["vector"]), _COMPONENTS_AT_ONCE):
+            yield from by_length(batch[rows])
+
+
+def _runs(keys: np.ndarray) -> dict[int, slice]:
+    return {keys[first]: slice(first, end) for first, end in pairwise([*run_starts(keys), len(keys)])}
+
+
+class _Index:
+    """What a task knows of the cells and tiles, and the work that it does with them."""
+
+    def __init__(self, cells: dict[int, Cells], tiling: Tiling, rule: CosineRule):
+        self._cells, self.tiling, self._rule = cells, tiling, rule
+        self._turned: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _rotated(self, units: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """The rotated rows, and a function that gives the rotated centres of tiles."""
+        length = units.shape[1]
+        if length not in self._turned:
+            rotation = random_rotation(length, np.random.default_rng([self._rule.seed, length]))
+            self._turned[length] = rotation, self._cells[length].centres @ rotation
+        (rotation, centres), first = self._turned[length], self._cells[length].first
+        return units.astype(np.float32) @ rotation, lambda tile: centres[self.tiling.cell_of(tile) - first]
+
+    @staticmethod
+    def _guest_type(length: int) -> np.dtype:
+        return np.dtype([("tile", "i8"), ("node", "i8"), ("home", "i4"), ("code", code_type(length))])
+
+    def _guests(self, rows: pa.RecordBatch | pa.Table, row: np.ndarray, tile: np.ndarray) -> np.ndarray:
+        units = unit_rows(as_matrix(rows["vector"]))
+        (rotated, centre_of), guests = self._rotated(units), np.empty(len(row), self._guest_type(units.shape[1]))
+        guests["tile"], guests["node"], guests["home"] = tile, rows["node"].take(row), rows["home"].take(row)
+        for first in range(0, len(row), _CODES_AT_ONCE):
+            part = slice(first, first + _CODES_AT_ONCE)
+            guests["code"][part] = encode(rotated[row[part]] - centre_of(tile[part]))
+        return guests
+
+    def parcels_of_guests(self, length: int, rows: pa.RecordBatch, groups: int, own: range) -> pa.RecordBatch:
+        """The codes that these rows send to each of some groups of tiles."""
+        row, tile = self.tiling.guest_seats(rows)
+        sent = np.flatnonzero((tile % groups >= own.start) & (tile % groups < own.stop))
+        sent = sent[np.lexsort((tile[sent], tile[sent] % groups))]
+        group, counts = np.unique(tile[sent] % groups, return_counts=True)
+        guests = as_blobs(counts, self._guests(rows, row[sent], tile[sent]))
+        return pa.record_batch({"group": group, "length": np.full(len(group), length), "guests": guests})
+
+    def _doubtful(self, guests: np.ndarray, hosts: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In parts, the guests of a tile that the codes do not clear, each with the hosts that it might link with.
+
+        A pair that could meet twice counts only once: in the earlier cell, and there with its later node as guest.
+        """
+        rotated, centre_of = self._rotated(unit_rows(as_matrix(hosts["vector"])))
+        residuals, cell = rotated - centre_of(guests["tile"][0]), self.tiling.cell_of(guests["tile"][0])
+        nodes, visited, visitor = hosts["node"].to_numpy(), flat(hosts["visits"]), owners(list_lengths(hosts["visits"]))
+        at_once = -(-_PAIRS_AT_ONCE // max(len(hosts), rotated.shape[1]))
+        for first in range(0, len(guests), at_once):
+            codes = guests["code"][first : first + at_once]
+            pairs = may_be_within(codes, residuals, self._rule.distance, self._rule.confidence)
+            uncleared = np.flatnonzero(pairs.any(axis=1))
+            pairs, node, home = pairs[uncleared], *(guests[name][first + uncleared] for name in ("node", "home"))
+            pairs &= ~np.isin(node, nodes)[:, None] | (node[:, None] > nodes)
+            homes, which = np.unique(home, return_inverse=True)
+            has_met, is_earlier = np.zeros((len(homes), len(hosts)), bool), np.isin(visited, homes[homes < cell])
+            has_met[np.searchsorted(homes, visited[is_earlier]), visitor[is_earlier]] = True
+            pairs &= ~has_met[which]
+            yield first + uncleared[pairs.any(axis=1)], pairs[pairs.any(axis=1)]
+
+    def suspects(self, parcels: pa.Table, hosts: pa.Table) -> pa.Table:
+        """The guests and hosts of a group of tiles whose vectors are needed, because they are in a doubtful pair."""
+        hosts, found = hosts.sort_by("tile"), [_SUSPECTS.empty_table()]
+        hosts_of = _runs(hosts["tile"].to_numpy())
+        for length in parcels["length"].unique().to_pylist():
+            packed = parcels["guests"].filter(parcels["length"].to_numpy() == length).combine_chunks()
+            guests = blob_bytes(packed).view(self._guest_type(length))
+            order = np.argsort(guests["tile"], kind="stable")
+            guests_of = _runs(guests["tile"][order])
+            for tile in guests_of.keys() & hosts_of.keys():
+                own_guests, own_hosts = guests.take(order[guests_of[tile]]), hosts[hosts_of[tile]]
+                doubts = [(guest, pairs.any(axis=0)) for guest, pairs in self._doubtful(own_guests, own_hosts)]
+                as_guest = own_guests["node"][np.concatenate([guest for guest, _ in doubts])]
+                nodes = np.append(as_guest, own_hosts["node"].filter(np.any([host for _, host in doubts], axis=0)))
+                is_host = np.arange(len(nodes)) >= len(as_guest)
+                found.append(pa.table([np.full(len(nodes), tile), nodes, is_host], schema=_SUSPECTS))
+        return pa.concat_tables(found).combine_chunks()
+
+    def _tile_links(self, tile: int, seats: pa.Table) -> pa.Table:
+        guest_count = np.count_nonzero(~np.asarray(seats["is_host"]))
+        guests = self._guests(seats, np.arange(guest_count), np.full(guest_count, tile))
+        units, copies = unit_rows(as_matrix(seats["vector"])), seats["copies"].to_numpy().astype(float)
+        links, root = np.zeros(len(seats)), np.arange(len(seats))
+        for guest, pairs in self._doubtful(guests, seats[guest_count:]):
+            is_doubted = pairs.any(axis=0)
+            host = guest_count + np.flatnonzero(is_doubted)
+            linked = pairs.compress(is_doubted, axis=1) & (units[guest] @ units[host].T >= self._rule.threshold)
+            links[guest] += linked @ copies[host]
+            links[host] += copies[guest] @ linked
+            root = _joined(root, guest, host, linked)
+        node = seats["node"].to_numpy()
+        return pa.table({"node": node, "links": links.astype(np.int64), "root": node[root]}).filter(links > 0)
+
+    def links(self, suspects: pa.Table) -> pa.Table:
+        """For each tile and linked ``node``: to how many rows it ``links`` there, and the ``root`` they lead to."""
+        seats = suspects.sort_by([("tile", "ascending"), ("is_host", "ascending")])
+        tiles = _runs(seats["tile"].to_numpy())
+        return pa.concat_tables(self._tile_links(tile, seats[own]) for tile, own in tiles.items()).combine_chunks()
+
+
+def _joined(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Each seat's least connected seat, once a matrix of links is added. Only links between trees are listed."""
+    while (between := linked & (root[rows, None] != root[columns])).any():
+        row, column = np.flatnonzero(between.any(axis=1)), np.flatnonzero(between.any(axis=0))
+        a = root[rows[np.append(row, between[:, column].argmax(axis=0))]]
+        b = root[columns[np.append(between[row].argmax(axis=1), column)]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
-def _seats(indexed: DataFrame, block_size: int) -> DataFrame:
-    """Each node's codes in every tile that pairs its ``block`` of a cell with one of the cell's blocks.
+def _located(vectors: DataFrame, cells: dict[int, Cells], rule: CosineRule) -> DataFrame:
+    shared = per_task(vectors.sparkSession, dict, cells)
 
-    The blocks of the cell's main clique come after the others, and are not paired among themselves.
-    """
-    placed = indexed.select("*", F.posexplode("cells").alias("table", "cell")).drop("cells", "copies")
-    in_clique, draw = F.col("clique") == F.col("main_clique"), F.xxhash64("node")
-    loose, tight = F.coalesce("loose_blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
-    block = F.when(in_clique, loose + F.pmod(draw, tight)).otherwise(F.pmod(draw, loose))
-    partners = F.when(in_clique, loose).otherwise(loose + tight)
-    others = F.when(partners > 0, F.sequence(F.lit(0), partners - 1))
-    return (
-        skew_join(placed, pin(_crowded_cells(placed, block_size)), ["cell"], "left")
-        .select(*placed.columns, block.alias("block"), F.explode(others).alias("other"))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("other")
-    )
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, rows in _of_one_length(batches):
+            places = shared()[length].locate(unit_rows(as_matrix(rows["vector"])), rule.distance, rule.least_visits)
+            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | places)
 
+    return vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, {_LOCATED}")
 
-def _doubtful_pairs(tile: pa.Table, rule: CosineRule) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows of a tile that neither the codes rule out nor a clique links anyway."""
-    codes, (block, node, clique) = _loaded(tile), (tile[name].to_numpy() for name in ("block", "node", "clique"))
-    low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low_block", "high_block"))
-    in_low, in_high = np.nonzero(may_reach(codes.take(low), codes.take(high), rule.threshold, rule.confidence))
-    a, b = low[in_low], high[in_high]
-    counted_once = (block[a] != block[b]) | (node[a] < node[b])
-    doubtful = counted_once & ((clique[a] != clique[b]) | (clique[a] == NO_CLIQUE))
-    return a[doubtful], b[doubtful]
 
+def _suspects(located: DataFrame, index: Callable[[], _Index], groups: int, own: range) -> DataFrame:
+    """Screen the tiles of some of the groups."""
 
-def _suspects(seats: DataFrame, rule: CosineRule) -> DataFrame:
-    """The seats whose vectors are needed, because they are in a doubtful pair."""
+    def send_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (index().parcels_of_guests(length, rows, groups, own) for length, rows in _of_one_length(batches))
 
-    def screen(tile: pa.Table) -> pa.Table:
-        return tile.select([*_TILE, "block", "table", "node"]).take(np.union1d(*_doubtful_pairs(tile, rule)))
+    def seat_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, rows in _of_one_length(batches):
+            row, tile = index().tiling.host_seats(rows)
+            seated = np.flatnonzero((tile % groups >= own.start) & (tile % groups < own.stop))
+            for part in slices_by_size(np.full(len(seated), length), _COMPONENTS_AT_ONCE):
+                yield rows.take(row[seated[part]]).append_column("tile", pa.array(tile[seated[part]]))
 
-    return seats.groupBy(*_TILE).applyInArrow(screen, _SEATS)
+    rows = located.drop("copies", "first_id")
+    guests = rows.mapInArrow(send_guests, "group bigint, length bigint, guests binary")
+    hosts = rows.mapInArrow(seat_hosts, f"{rows.schema.toDDL()}, tile bigint")
+    seated = grouped(hosts.withColumn("host_group", F.col("tile") % groups), "host_group", len(own), _GROUP_BYTES)
+    together = grouped(guests, "group", len(own), _GROUP_BYTES).cogroup(seated)
+    return together.applyInArrow(lambda sent, present: index().suspects(sent, present), from_arrow_schema(_SUSPECTS))
 
 
-def _forest_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` rows, the least row that the pairs (a, b) connect it with."""
-    root = np.arange(size)
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
+def _clique_links(located: DataFrame) -> DataFrame:
+    """For each ``node`` in a clique: to how many rows of other nodes it ``links`` there, and their ``root``."""
+    members, measures = located.where("is_central"), [F.sum("copies").alias("size"), F.min("node").alias("root")]
+    per_cell = members.groupBy("home").agg(*measures, F.count("*").alias("nodes")).where(F.col("nodes") >= LEAST_CLIQUE)
+    links = F.col("size") - F.col("copies")
+    return members.join(F.broadcast(per_cell), "home").select("node", links.alias("links"), "root")
 
 
-def _tile_links(suspects: DataFrame, rule: CosineRule) -> DataFrame:
-    """For each tile and linked ``node``: to how many rows it ``links`` there, and the ``root`` that they lead to."""
+def _links(located: DataFrame, cells: dict[int, Cells], rule: CosineRule) -> DataFrame:
+    spark, tiling = located.sparkSession, tiling_of(located, cells, rule.block_components)
+    index, vector_bytes = per_task(spark, _Index, cells, tiling, rule), 8 * max(cells, default=0) + 128
 
-    def link(tile: pa.Table) -> pa.Table:
-        a, b = _doubtful_pairs(tile, rule)
-        # A pair belongs to the first table in which it shares a cell.
-        for earlier_cells in _matrix(tile["cells"]).T[: tile["table"][0].as_py()]:
-            apart = earlier_cells[a] != earlier_cells[b]
-            a, b = a[apart], b[apart]
-        units, cosine = unit_rows(_matrix(tile["vector"])), np.zeros(len(a))
-        for part in slices_by_size(np.full(len(a), units.shape[1]), _COMPONENTS_AT_ONCE):
-            cosine[part] = np.einsum("ij,ij->i", units[a[part]], units[b[part]])
-        a, b = a[cosine >= rule.threshold], b[cosine >= rule.threshold]
+    def group_count(vectors: int) -> int:
+        return max(vectors * vector_bytes // _GROUP_BYTES, 4 * spark.sparkContext.defaultParallelism)
 
-        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(tile)).astype(np.int64)
-        return pa.table({"node": node, "links": links, "root": node[_forest_roots(len(tile), a, b)]}).filter(links > 0)
+    groups = group_count(tiling.load)
+    parts = [range(groups * part // rule.passes, groups * (part + 1) // rule.passes) for part in range(rule.passes)]
+    screened = [settle(_suspects(located, index, groups, own)) for own in parts]
 
-    return suspects.groupBy(*_TILE).applyInArrow(link, "node bigint, links bigint, root bigint")
+    suspects = union_all(screened)
+    groups = group_count(suspects.count())
+    with_vectors = suspects.join(located.drop("first_id"), "node").withColumn("group", F.col("tile") % groups)
+    by_group = grouped(with_vectors, "group", groups, _GROUP_BYTES)
+    compared = by_group.applyInArrow(lambda seats: index().links(seats), "node bigint, links bigint, root bigint")
+    links = settle(compared.union(_clique_links(located)))
+    unpin(*screened)
+    return links
 
 
-def _is_comparable(vector: Column) -> Column:
-    return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
+def _vector_key(vector: str) -> dict[str, Column]:
+    """128 bits that stand for a vector among all others; null for one that is not usable."""
+    hashes = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+    return {"vector_key": F.when(is_usable(F.col(vector)), hashes)}
 
 
 def near_duplicate_vectors(rows: DataFrame, rule: CosineRule = CosineRule()) -> DataFrame:
@@ -216,27 +271,26 @@ def near_duplicate_vectors(rows: DataFrame, rule: CosineRule = CosineRule()) ->
     neither do vectors of different lengths. Repeated rows link with each other. A row with a null id
     links like any other; it is kept only if its component has no other id.
     """
-    vector = F.col("embedding").cast("array<double>")
     vectors = settle(
-        rows.where(_is_comparable(vector))
-        .groupBy(vector.alias("vector"))
+        rows.where(is_usable(F.col("embedding")))
+        .groupBy(F.col("embedding").alias("vector"))
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    indexed = pin(_indexed(vectors, rule))
-    suspects = _suspects(_seats(indexed, rule.block_size), rule)
-    with_vectors = suspects.join(indexed, "node").join(vectors.select("node", "vector"), "node")
-    links = settle(_tile_links(with_vectors, rule).union(clique_links(indexed)))
-    unpin(indexed)
+    cells = fit_cells(vectors, rule.distance, rule.recall, rule.sample_components)
+    located = settle(_located(vectors, cells, rule))
+    unpin(vectors)
+    links = _links(located, cells, rule)
 
     members = pin(
-        vectors.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        located.select("node", "copies", "first_id", *keyed(_vector_key("vector")))
+        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(links.select("node", "root").toDF("a", "b")), "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
-        .select("vector", "first_id", "n_links", F.coalesce("component", "node").alias("component"))
+        .select("vector_key", "first_id", "n_links", F.coalesce("component", "node").alias("component"))
     )
-    unpin(vectors, links)
+    unpin(located, links)
     components = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     component_id = F.coalesce("component_id", "row.vec_id").cast("bigint")
     results = {
@@ -244,4 +298,4 @@ def near_duplicate_vectors(rows: DataFrame, rule: CosineRule = CosineRule()) ->
         "component_id": component_id,
         "kept": component_id.eqNullSafe(F.col("row.vec_id")),
     }
-    return annotate(rows, {"vector": vector}, skew_join(members, components, ["component"]), results)
+    return annotate(rows, _vector_key("embedding"), skew_join(members, components, ["component"]), results)
