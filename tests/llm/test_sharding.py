@@ -3,14 +3,16 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import collected, documents, odd_rows, prose
 from tests.support import assert_same_rows, frame, sample_dir
-from vigilist.llm import cli, queries
+from vigilist.llm import cli, queries, sharding
 from vigilist.llm.sharding import ShardPlan, assign_shards, copy_links, grant_moves
 
 
@@ -52,6 +54,39 @@ def test_copies_stay_together_unless_they_overflow_a_shard(spark):
     assert sum(len({row.shard for row in result if row.text == text}) == 1 for text in groups) >= 24
 
 
+def test_a_tiny_graph_is_cut_as_little_as_by_the_best_of_all_even_splits(spark):
+    links = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 9)]
+    docs, plan = documents(spark, [(doc_id, "text") for doc_id in range(14)]), ShardPlan(2, slack=0, tolerance=-1)
+    placed = assign_shards(docs, frame(spark, "a int, b int", links), plan).collect()
+
+    def cut(half) -> int:
+        return sum((a in half) != (b in half) for a, b in links)
+
+    first = [row.doc_id for row in placed if row.shard == 0]
+    assert len(first) == 7 and cut(first) == min(map(cut, combinations(range(14), 7)))
+
+
+def test_one_step_weighs_every_wish_among_512_shards(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_PANEL_NODES_PER_SHARD", 100)
+    docs = spark.range(800_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    links = spark.range(500_000).select(F.col("id").alias("a"), F.col("id").bitwiseXOR(1).alias("b"))
+    placed = assign_shards(docs, links, ShardPlan(512, max_steps=1)).select("doc_id", "shard").toArrow()
+    shard = placed.sort_by("doc_id")["shard"].to_numpy()
+    assert (shard[:500_000:2] == shard[1:500_000:2]).all()
+    assert list(Counter(shard.tolist()).values()) == pytest.approx([800_000 / 512] * 512, rel=0.01)
+
+
+def test_the_manifest_keeps_all_copies_together_in_forty_even_shards(spark):
+    texts = pq.read_table(f"{sample_dir('sf0.1')}/documents.parquet").to_pydict()
+    manifest = queries.shard_manifest(spark, sample_dir("sf0.1"))
+    shard, sizes = {}, Counter()
+    for row in manifest.collect():
+        shard[row.doc_id] = row.shard
+        sizes[row.shard] += row["size"]
+    assert list(sizes.values()) == pytest.approx([sizes.total() / 40] * 40, rel=0.01)
+    assert len(set(zip(texts["text"], map(shard.get, texts["doc_id"])))) == len(set(texts["text"]))
+
+
 @pytest.mark.parametrize(
     ("moves", "filler", "granted"),
     [

@@ -4,8 +4,9 @@ The documents that have links are dealt evenly over the shards. In each step the
 the shard that holds most of their neighbours, and the moves are granted as far as the shards' quotas
 allow. At the end the documents without links, which cost no cut wherever they go, level the shards.
 
-Documents and links stay in Spark. Only the totals of a bounded number of lots are collected, which are
-groups of documents that are placed or moved together.
+Every wish is weighed in every step. For that the documents are dealt into panels of bounded size, each of which
+shares out an equal part of all quotas in a task of its own. Documents, links and moves stay in Spark; only
+the shards' loads are collected, and the sizes of the lots in which documents are first dealt.
 """
 
 import heapq
@@ -16,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilist.llm.frames import boxed, fingerprint, settle, unboxed
+from vigilist.llm.frames import boxed, fingerprint, grouped, settle, unboxed
 from vigilist.operators.graph import both_directions
 from vigilist.operators.joins import skew_join
 from vigilist.operators.sequences import running_total
@@ -29,10 +31,10 @@ from vigilist.sources.scratch import pin, unpin
 RECORD_OVERHEAD = 16
 
 _LOTS_PER_SHARD = 256
-_LOTS_PER_ROUTE = 8
-# Of more lots than this, those that gain least ask again in the next step.
-_MOVING_LOTS = 200_000
-_MOVE = ["shard", "target", "gain_class", "lot"]
+# A panel has this many documents, or more if it takes that for a shard's arrivals and departures to even out.
+_PANEL_NODES = 100_000
+_PANEL_NODES_PER_SHARD = 256
+_WISH_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -104,12 +106,10 @@ def _wishes(placed: DataFrame, neighbours: DataFrame, step: int) -> DataFrame:
         placed.join(pulls, "node", "left")
         .groupBy(*placed.columns)
         .agg(best.target.alias("target"), gain.alias("gain"))
-        .withColumn("gain_class", F.when(F.col("gain") > 0, F.floor(F.log2("gain"))))
-        .withColumn("lot", F.pmod(F.xxhash64(F.lit(step), "node"), F.lit(_LOTS_PER_ROUTE)))
     )
 
 
-def grant_moves(moves: pa.Table, loads: Sequence[int], filler: int, slack: float) -> tuple[pa.Table, list[int]]:
+def grant_moves(moves: pa.Table, loads: Sequence[float], filler: float, slack: float) -> tuple[pa.Table, list[float]]:
     """Those moves (``shard``, ``target``, ``size``, ``gain``) that the quotas allow, and the loads after them.
 
     All moves are granted at first, so that swaps and longer cycles need no room. Then those that gain
@@ -118,43 +118,58 @@ def grant_moves(moves: pa.Table, loads: Sequence[int], filler: int, slack: float
     """
     source, target, size, gain = (moves[name].to_numpy() for name in ("shard", "target", "size", "gain"))
     mean = (sum(loads) + filler) / len(loads)
-    highest, lowest = np.maximum(loads, mean * (1 + slack)), np.minimum(loads, mean * (1 - slack))
-    after, granted = np.array(loads), np.ones(len(moves), bool)
-    np.add.at(after, np.append(target, source), np.append(size, -size))
+    room, lack = np.maximum(mean * (1 + slack) - np.array(loads), 0), mean * (1 - slack) - np.array(loads)
+    growth, least_growth, granted = np.zeros(len(loads), np.int64), np.minimum(lack, 0), np.ones(len(moves), bool)
+    np.add.at(growth, np.append(target, source), np.append(size, -size))
 
     arriving, leaving = defaultdict(list), defaultdict(list)
     for move in np.argsort(-gain / size, kind="stable"):
         arriving[target[move]].append(move)
         leaving[source[move]].append(move)
     while True:
-        if (after > highest).any():
-            move = arriving[np.argmax(after - highest)].pop()
-        elif (after < lowest).any() and np.maximum(mean * (1 - slack) - after, 0).sum() > filler:
-            move = leaving[np.argmax(lowest - after)].pop()
+        if (growth > room).any():
+            move = arriving[np.argmax(growth - room)].pop()
+        elif (growth < least_growth).any() and np.maximum(lack - growth, 0).sum() > filler:
+            move = leaving[np.argmax(least_growth - growth)].pop()
         else:
-            return moves.filter(granted), after.tolist()
+            return moves.filter(granted), (loads + growth).tolist()
         if granted[move]:
             granted[move] = False
-            after[[source[move], target[move]]] += size[move], -size[move]
+            growth[[source[move], target[move]]] += size[move], -size[move]
+
+
+def _moved(wishes: DataFrame, loads: Sequence[int], filler: int, slack: float, panels: int, step: int) -> DataFrame:
+    """Every node in its ``shard`` after the granted moves, with the ``gain`` of its own, or 0.
+
+    Quotas are linear in the loads, so if each panel keeps to its part of them, all moves together keep to the whole.
+    """
+    own_loads, own_filler = np.array(loads) / panels, filler / panels
+
+    def decide(panel: pa.Table) -> pa.Table:
+        panel = panel.sort_by("node").append_column("place", pa.array(np.arange(len(panel))))
+        granted, _ = grant_moves(panel.filter(pc.greater(panel["gain"], 0)), own_loads, own_filler, slack)
+        shard, gain = panel["shard"].to_numpy().copy(), np.zeros(len(panel), np.int64)
+        shard[granted["place"]], gain[granted["place"]] = granted["target"], granted["gain"]
+        return pa.table({name: panel[name] for name in ("node", "rows", "size")} | {"shard": shard, "gain": gain})
+
+    dealt = wishes.withColumn("panel", F.pmod(F.xxhash64(F.lit(step), "node"), F.lit(panels)))
+    by_panel = grouped(dealt, "panel", panels, _PANEL_NODES * _WISH_BYTES)
+    return by_panel.applyInArrow(decide, "node bigint, rows bigint, size bigint, shard int, gain bigint")
 
 
 def _propagated(nodes: DataFrame, neighbours: DataFrame, filler: int, plan: ShardPlan) -> tuple[DataFrame, list[int]]:
     """The linked nodes with their final ``shard``, and the shards' loads."""
     placed, loads = _dealt(nodes, [0] * plan.shards, plan.seed)
+    panels = -(-nodes.count() // max(_PANEL_NODES, _PANEL_NODES_PER_SHARD * plan.shards))
     link_count, superseded = neighbours.count() // 2, []
-    for step in range(plan.max_steps):
-        wishes = settle(_wishes(placed, neighbours, step))
+    for step in range(plan.max_steps if panels else 0):
+        moved = settle(_moved(_wishes(placed, neighbours, step), loads, filler, plan.slack, panels, step))
         unpin(*superseded)
-        superseded = [wishes]
-        totals = [F.sum(name).alias(name) for name in ("size", "gain")]
-        lots = wishes.where(F.col("gain") > 0).groupBy(_MOVE).agg(*totals)
-        moves = lots.orderBy(F.desc("gain"), *_MOVE).limit(_MOVING_LOTS).toArrow()
-        granted, loads = grant_moves(moves, loads, filler, plan.slack)
-
-        permits = nodes.sparkSession.createDataFrame(granted.select(_MOVE)).withColumn("new_shard", F.col("target"))
-        moved = wishes.join(F.broadcast(permits), _MOVE, "left").withColumn("shard", F.coalesce("new_shard", "shard"))
-        placed = moved.select(*placed.columns)
-        if granted["gain"].to_numpy().sum() <= plan.tolerance * link_count:
+        placed, superseded = moved.drop("gain"), [moved]
+        loads, mended = [0] * plan.shards, 0
+        for shard, load, gain in moved.groupBy("shard").sum("size", "gain").collect():
+            loads[shard], mended = load, mended + gain
+        if mended <= plan.tolerance * link_count:
             break
     return placed, loads
 
