@@ -10,8 +10,8 @@ import pytest
 from tests.llm.corpus import collected, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 from vigilist.llm import chain_crf
-from vigilist.llm.html_blocks import read_page
-from vigilist.llm.main_text import extract_main_text, label_by_markup, train_extractor
+from vigilist.llm.html_blocks import read_page, text_of
+from vigilist.llm.main_text import block_labels, extract_main_text, label_by_markup, train_extractor
 
 
 @pytest.mark.parametrize(
@@ -31,6 +31,14 @@ def test_pages_are_cut_into_visible_blocks(html, blocks):
     assert [block.text for block in read_page(html).blocks] == blocks
 
 
+def test_a_named_inline_element_is_a_leaf_only_where_it_holds_whole_sentences():
+    blocks = read_page('<p>A <b id="x">bold</b> word.<ins id="y">Buy!</ins> More.<p><i id="z">Next</i>').blocks
+    assert [block.text for block in blocks] == ["A bold word.", "Buy!", "More.", "Next"]
+    assert text_of(blocks, [1, 1, 1, 1]) == "A bold word.Buy! More.\nNext"
+    for labels in ([1, 0, 1, 1], [1, 1, 1, 0], [0, 0, 0, 1]):
+        assert block_labels(blocks, text_of(blocks, labels)) == labels
+
+
 def test_decoding_and_marginals_equal_an_enumeration_of_all_labellings():
     generator, steps = np.random.default_rng(1), [0, 1, 1, 0, 1]
     scores, transitions = generator.standard_normal(6), generator.standard_normal((3, 2, 2))
@@ -80,9 +88,10 @@ def test_held_out_and_odd_pages_give_their_main_text(spark, model):
     assert_same_rows([row[:2] for row in collected(extract_main_text(pages, model))], cases)
 
 
-def test_only_pages_with_one_article_label_themselves(spark):
-    marked = '<nav>menu</nav><article><p>story<div class="ad">buy</div><p><a href="/">next</a></article>'
-    pages = frame(spark, "html string", [(marked,), (marked * 2,), ("<p>plain",), (None,)])
+def test_only_pages_with_one_plain_article_label_themselves(spark):
+    marked = '<nav>menu</nav><article><p>story<aside class="ad">buy</aside><p><a href="/">next</a></article>'
+    doubtful = marked.replace("aside", "div")
+    pages = frame(spark, "html string", [(marked,), (marked * 2,), (doubtful,), ("<p>plain",), (None,)])
     assert_same_rows(label_by_markup(pages), [(marked, "story")])
 
 

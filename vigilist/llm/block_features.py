@@ -1,128 +1,210 @@
-"""What the extractor knows of a leaf block: its ancestors, its place beside the page's core, and its text.
+"""What the extractor knows of a leaf block: its text, its ancestors' tags and names, and its place on the page.
 
-The core is the element that holds most of the page's prose. It gives the features a point of
-reference that works in any language and without semantic markup.
+No word means anything here. Each word of a class, id, role or label is a feature of its own, apart from the tags,
+and training decides what it is worth. Names count separately where they are on the frame, the elements around
+the headline, because there they tell what the page is about or has rather than what a part of it is.
+
+A first labelling by these features points to the core, the element that holds most of the article's prose. The
+final labelling also knows where each block lies from there, which works in any language and without any names.
 """
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from itertools import pairwise
 
-from vigilist.llm.html_blocks import Block, Element, Page
-
-# How two consecutive blocks are related: alike and in one parent, only in one parent, or neither.
-STEP_KINDS = 3
-
-# The tags, and the words in classes, ids and roles, with which authors mark content and furniture.
-_CONTENT_TAGS = frozenset({"article", "main"})
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
-_CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe tags teaser toolbar topbar trending widget".split()
-)
-# A name that begins like this tells what an element has or is about, not what it is.
-_ASIDE_REMARK = re.compile(r"(?<![\w-])(?:has|with|no|category|tag)[-_][\w-]*")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-_PROSE_WEIGHT = {"content": 2.0, "furniture": 0.02, "": 1.0}
+from vigilist.llm.html_blocks import SENTENCE_ENDS, Block, Element, Page
+
+# How two consecutive blocks are related: alike and in one parent, only in one parent, neither, or in one line.
+STEP_KINDS = 4
+
+_NAME_WORDS = re.compile(r"[A-Z]?[a-zà-ÿ]+|[A-Z]+(?![a-z])")
+_STEM = 5
+# The names of so many of the nearest named ancestors count, which keeps the work linear however deep the page is.
+_NAMED_ANCESTORS = 6
+
+_ARTICLE_TAGS = frozenset({"article", "main"})
 _GROUPING_TAGS = frozenset({"blockquote", "dl", "figure", "header", "hgroup", "ol", "ul"})
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+
 
+def name_features(names: str, kind: str = "") -> list[str]:
+    """Each name whole, its first, last and other words, and pieces of words for compounds and kindred languages.
 
-def role_of(element: Element) -> str:
-    """What the markup says that an element is: 'content', 'furniture' or ''."""
-    words = [word.lower() for word in _NAME_WORDS.findall(_ASIDE_REMARK.sub("", element.names))]
-    if element.tag in _FURNITURE_TAGS or (element.tag != "body" and not _FURNITURE_WORDS.isdisjoint(words)):
-        return "furniture"
-    return "content" if element.tag in _CONTENT_TAGS or not _CONTENT_WORDS.isdisjoint(words) else ""
+    An element's further names often only qualify its first, so they can earn weights of their own.
+    """
+    features = []
+    for place, name in enumerate(names.split()):
+        if words := [word.lower() for word in _NAME_WORDS.findall(name)]:
+            features += f"{kind}name:{'-'.join(words)}", f"{kind}first:{words[0]}", f"{kind}last:{words[-1]}"
+            features += [f"{kind}word:{word}" for word in words]
+            if place:
+                features += [f"further word:{word}" for word in words if len(words) > 1]
+            elif not kind:
+                features += [f"stem:{word[at : at + _STEM]}" for word in words for at in range(len(word) - _STEM + 1)]
+    return features
 
 
 def _is_title(block: Block, page: Page) -> bool:
     return 4 * len(block.text) > len(page.title) and block.text in page.title
 
 
-def _container(element: Element) -> Element:
-    """The element in whose flow a block of this element stands."""
-    container = element if element.tag in ("div", "td") else element.parent or element
+def _line_element(block: Block) -> Element:
+    return block.element.parent if block.is_inline else block.element
+
+
+def _container(block: Block) -> Element:
+    """The element in whose flow a block stands."""
+    element = _line_element(block)
+    container = element if element.tag in ("div", "td", "section", *_ARTICLE_TAGS) else element.parent or element
     return container.parent if container.tag in _GROUPING_TAGS else container
 
 
-def _core(page: Page, roles: dict[Element, str]) -> Element:
-    """The container with most unlinked text, weighted by its ancestors' roles and by being near the headline."""
-    headings = [block for block in page.blocks if block.element.tag in ("h1", "h2") and not block.linked_chars]
-    headline = max(headings, key=lambda block: (_is_title(block, page), block.element.tag == "h1"), default=None)
-    headed = _container(headline.element) if headline else None
+def _steps_up(element: Element | None) -> dict[Element, int]:
+    """The element and its ancestors, each with its distance."""
+    steps: dict[Element, int] = {}
+    while element:
+        steps[element], element = len(steps), element.parent
+    return steps
 
-    weights: dict[Element | None, float] = {None: 1.0}
-    for element in page.elements:
-        weights[element] = min(weights[element.parent] * _PROSE_WEIGHT[roles[element]], 4.0)
-    prose: dict[Element, float] = defaultdict(float)
-    for block in page.blocks:
-        prose[_container(block.element)] += (len(block.text) - block.linked_chars) * weights[block.element]
-    return max(prose, key=lambda one: prose[one] * (6 if one is headed else 3 if one.parent is headed else 1))
-
-
-def _ancestry(page: Page, core: Element, roles: dict[Element, str]) -> dict[Element, tuple[int, int, frozenset[str]]]:
-    """For each element: the steps from the core up to their common ancestor, the steps down, and the features met."""
-    around_core = [core]
-    while around_core[-1].parent:
-        around_core.append(around_core[-1].parent)
-    ancestry, shared, innermost = {}, frozenset(), "around:"
-    for up, element in reversed(list(enumerate(around_core))):
-        if element.tag in _CONTENT_TAGS:
-            shared |= {f"shares:{element.tag}"}
-        if roles[element]:
-            innermost = f"around:{element.tag if element.tag == 'form' else roles[element]}"
-        ancestry[element] = up, 0, shared | {innermost}
 
+def _quarters(part: int, whole: int) -> int:
+    return -(-4 * part // max(whole, 1))
+
+
+@dataclass(slots=True)
+class _Extent:
+    """The blocks within an element."""
+
+    first: int
+    last: int = -1
+    chars: int = 0
+    linked_chars: int = 0
+    has_paragraph: bool = False
+
+
+def _extents(page: Page) -> dict[Element, _Extent]:
+    extents = {element: _Extent(len(page.blocks)) for element in page.elements}
+
+    def add(extent: _Extent, first: int, last: int, chars: int, linked_chars: int) -> None:
+        extent.first, extent.last = min(extent.first, first), max(extent.last, last)
+        extent.chars, extent.linked_chars = extent.chars + chars, extent.linked_chars + linked_chars
+
+    for at, block in enumerate(page.blocks):
+        add(extents[block.element], at, at, len(block.text), block.linked_chars)
+    for element in reversed(page.elements[1:]):
+        own, above = extents[element], extents[element.parent]
+        add(above, own.first, own.last, own.chars, own.linked_chars)
+        above.has_paragraph |= element.tag == "p" and own.chars > 0
+    return extents
+
+
+def _headline(page: Page) -> int | None:
+    """The place of the heading that is likeliest to be the article's."""
+    in_article: dict[Element | None, bool] = {None: False}
     for element in page.elements:
-        if element not in ancestry:
-            up, down, met = ancestry[element.parent]
-            is_like_core = element.tag == core.tag and element.names == core.names and element.parent is core.parent
-            marks = {f"under:{element.tag}", f"under:{roles[element]}"} if roles[element] else {f"under:{element.tag}"}
-            if is_like_core and (core.names or core.tag != "div"):
-                marks.add("like core")
-            if element.names and not roles[element]:
-                marks.add(f"under:named {element.tag}")
-            ancestry[element] = up, down + 1, met | marks
-    return ancestry
+        in_article[element] = in_article[element.parent] or element.tag in _ARTICLE_TAGS
+    merits = {}
+    for at, block in enumerate(page.blocks):
+        tag = _line_element(block).tag
+        if tag == "h1" or (tag == "h2" and _is_title(block, page)):
+            merits[at] = _is_title(block, page) + in_article[block.element], not block.linked_chars, len(block.text)
+    return max(merits, key=merits.get, default=None)
 
 
-def _step_kind(first: Element, second: Element) -> int:
-    if first.parent is not second.parent:
-        return 2
-    return 0 if first.tag == second.tag and first.names == second.names else 1
+def _step_kind(first: Block, second: Block) -> int:
+    one, other = _line_element(first), _line_element(second)
+    if second.glue != "\n":
+        return 3
+    return 2 if one.parent is not other.parent else int(one.tag != other.tag or one.names != other.names)
 
 
 def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     """The features of each block, and the kind of each step from one block to the next."""
-    if not page.blocks:
-        return [], []
-    roles = {element: role_of(element) for element in page.elements}
-    core = _core(page, roles)
-    ancestry = _ancestry(page, core, roles)
-
-    features, side = [], "before"
-    for block in page.blocks:
-        text, tag = block.text, block.element.tag
-        up, down, met = ancestry[block.element]
-        side = "after" if up == 0 else side
-        place = f"{side} {min(up, 3)}" if up else "inside"
+    extents, headline = _extents(page), _headline(page)
+    frame = {} if headline is None else _steps_up(page.blocks[headline].element)
+    is_titled = headline is not None and _is_title(page.blocks[headline], page)
+
+    def may_be_frame(element: Element) -> bool:
+        own, whole = extents[element], extents[page.elements[0]]
+        return headline is None and 2 * (own.chars - own.linked_chars) > whole.chars - whole.linked_chars
+
+    def fork(element: Element) -> list[str]:
+        """Where a branch leaves the frame: how far above the headline, and whether the frame there begins with it."""
+        if element.parent not in frame:
+            return []
+        above, side = extents[element.parent], "before" if extents[element].first < headline else "after"
+        span = f"{above.first == headline} {above.last == len(page.blocks) - 1}"
+        return [f"fork {side} {min(frame[element.parent], 4)} {is_titled}", f"fork spans {span} {is_titled}"]
+
+    def shape(element: Element) -> list[str]:
+        own, above = extents[element], extents[element.parent]
+        kind = f"{'named ' * bool(element.names)}{element.tag}"
+        setting = f"{'last' if own.last == above.last else 'amid'} {above.has_paragraph}"
+        return [
+            f"{kind} {setting}",
+            f"{kind} headed {_line_element(page.blocks[own.first]).tag in _HEADINGS}",
+            f"blocks {min((own.last - own.first).bit_length(), 4)} {setting}",
+            f"linked {_quarters(own.linked_chars, own.chars)}",
+        ]
+
+    # For each element: the features of its tags, those of its named ancestors, and its branch off the frame.
+    contexts = {None: (frozenset(), (), None)}
+    for element in (element for element in page.elements if extents[element].chars):
+        tags, names, branch = contexts[element.parent]
+        if element in frame or element.tag in ("html", "body", "main"):
+            innermost = (name_features(element.names, "frame "),) if element.names else names
+            contexts[element] = tags | {f"frame:{element.tag}"}, innermost, None
+        else:
+            own = (name_features(element.names, "article " * (element.tag == "article")),) if element.names else ()
+            tags |= {"under:most of the prose"} if may_be_frame(element) else set()
+            branch = branch or [f"branch:{feature}" for feature in shape(element) + fork(element)]
+            contexts[element] = tags | {f"under:{element.tag}"}, (names + own)[-_NAMED_ANCESTORS:], branch
+
+    features = []
+    for at, block in enumerate(page.blocks):
+        (tags, names, branch), text, tag = contexts[block.element], block.text, _line_element(block).tag
+        container = _container(block)
         features.append(
             [
-                *met,
-                f"tag:{tag}",
-                f"tag:{tag} {place}",
-                f"place:{place}",
-                f"place:{place} down {min(down, 4)}",
+                *tags.union(*names),
+                *(branch or ()),
+                *([f"container:{feature}" for feature in shape(container)] if contexts[container][2] else ()),
+                f"tag:{tag} {block.is_inline}",
+                f"headline:{'none' if headline is None else max(min(at - headline, 2), -1)} {is_titled}",
                 f"length:{min(len(text).bit_length(), 9)}",
-                f"linked:{-(-4 * block.linked_chars // len(text))}",
-                f"sentence:{text[-1] in '.!?。'}",
+                f"linked:{_quarters(block.linked_chars, len(text))}",
+                f"sentence:{text.endswith(SENTENCE_ENDS)}",
                 f"title:{_is_title(block, page)} {tag}",
                 f"copyright:{'©' in text}",
             ]
         )
-    return features, [_step_kind(first.element, second.element) for first, second in pairwise(page.blocks)]
+    return features, [_step_kind(first, second) for first, second in pairwise(page.blocks)]
+
+
+def with_places(page: Page, features: list[list[str]], labels: list[int]) -> list[list[str]]:
+    """The features together with each block's place from the core that a first labelling points to."""
+    prose: dict[Element, int] = defaultdict(int)
+    for block, label in zip(page.blocks, labels):
+        if label:
+            prose[_container(block)] += len(block.text) - block.linked_chars
+    if not prose:
+        return [[*own, "place:none"] for own in features]
+
+    core = max(prose, key=prose.get)
+    # For each element: the steps from the core up to their common ancestor, those down, and if one is like the core.
+    places = {element: (up, 0, False) for element, up in _steps_up(core).items()}
+    for element in page.elements:
+        if element not in places:
+            up, down, is_alike = places[element.parent]
+            is_twin = (element.tag, element.names) == (core.tag, core.names) and bool(core.names or core.tag != "div")
+            places[element] = up, down + 1, is_alike or (is_twin and down + 1 == up)
+
+    placed, side = [], "before"
+    for block, own in zip(page.blocks, features):
+        up, down, is_alike = places[_line_element(block)]
+        side = "after" if up == 0 else side
+        place = f"place:{side} {min(up, 3)}" if up else "place:inside"
+        details = f"{place} down {min(down, 4)}", f"{place} {_line_element(block).tag}"
+        placed.append([*own, place, *details, f"alike:{is_alike}"])
+    return placed

@@ -8,16 +8,18 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from vigilist.llm.arrays import owners, starts_of
+from vigilist.llm.arrays import flat, list_lengths, owners, starts_of
 
-
-class Chain(NamedTuple):
-    """A labelled sequence: the features of each item, the kind of each step, and each item's label."""
-
-    features: Sequence[Sequence[str]]
-    steps: Sequence[int]
-    labels: Sequence[int]
+# Labelled sequences: the features of each item, the kind of each step, and each item's label.
+CHAINS = pa.schema(
+    {"features": pa.list_(pa.list_(pa.string())), "steps": pa.list_(pa.int8()), "labels": pa.list_(pa.int8())}
+)
+# A rarer feature would only serve to learn its chains by heart.
+_LEAST_CHAINS = 4
 
 
 class ChainModel(NamedTuple):
@@ -50,30 +52,42 @@ def pair_marginals(potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ``potentials[item, before, own]`` is the log score of an item's label after its predecessor's, and the
     result is the probability of each such pair. A first item counts as following the label 0.
     """
-    factors = np.exp(potentials - potentials.max(axis=(1, 2), keepdims=True))
-    firsts = starts_of(lengths)
-    positions = [firsts[lengths > position] + position for position in range(1, lengths.max())]
-    reaching, leaving = np.tile([1.0, 0.0], (len(factors), 1)), np.ones((len(factors), 2))
-    for items in positions:
-        forward = (reaching[items - 1, :, None] * factors[items - 1]).sum(axis=1)
-        reaching[items] = forward / forward.sum(axis=1, keepdims=True)
-    for items in reversed(positions):
-        backward = (factors[items] * leaving[items, None, :]).sum(axis=2)
-        leaving[items - 1] = backward / backward.sum(axis=1, keepdims=True)
-    joint = reaching[:, :, None] * factors * leaving[:, None, :]
-    return joint / joint.sum(axis=(1, 2), keepdims=True)
-
-
-def fit(chains: Sequence[Chain], step_kinds: int, l2: float = 0.3, iterations: int = 120) -> ChainModel:
+    order = np.argsort(-lengths, kind="stable")
+    counts = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
+    # Items are rearranged by position, longest chains first, so that each step works on two slices.
+    items = np.concatenate([starts_of(lengths)[order[:count]] + position for position, count in enumerate(counts)])
+    firsts = starts_of(counts)
+    steps = [(slice(a, a + count), slice(b, b + count)) for a, b, count in zip(firsts, firsts[1:], counts[1:])]
+
+    scores = np.ascontiguousarray(potentials.take(items, axis=0).transpose(1, 2, 0))
+    factors = np.exp(scores - scores.max(axis=(0, 1)))
+    reaching, leaving = np.tile([[1.0], [0.0]], len(items)), np.ones((2, len(items)))
+    for before, own in steps:
+        forward = (reaching[:, None, before] * factors[:, :, before]).sum(axis=0)
+        reaching[:, own] = forward / forward.sum(axis=0)
+    for before, own in reversed(steps):
+        backward = (factors[:, :, own] * leaving[:, own]).sum(axis=1)
+        leaving[:, before] = backward / backward.sum(axis=0)
+    joint, marginals = reaching[:, None] * factors * leaving, np.empty_like(potentials)
+    marginals[items] = (joint / joint.sum(axis=(0, 1))).transpose(2, 0, 1)
+    return marginals
+
+
+def _occurrences(features: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The features that enough chains have, and for each use of one its number and its item."""
+    items = pc.list_flatten(features)
+    encoded, item = pc.list_flatten(items).dictionary_encode(), owners(list_lengths(items))
+    feature = np.asarray(encoded.indices, int)
+    is_learnt = np.bincount(pd.unique(feature << 32 | owners(list_lengths(features))[item]) >> 32) >= _LEAST_CHAINS
+    used = is_learnt[feature]
+    return encoded.dictionary.filter(is_learnt).to_pylist(), np.cumsum(is_learnt)[feature[used]] - 1, item[used]
+
+
+def fit(chains: pa.Table, step_kinds: int, l2: float = 1.0, iterations: int = 100) -> ChainModel:
     """Maximise the regularised conditional likelihood of non-empty chains by Adam."""
-    names = sorted({name for chain in chains for item in chain.features for name in item})
-    numbers = {name: number for number, name in enumerate(names)}
-    items = [item for chain in chains for item in chain.features]
-    feature = np.array([numbers[name] for item in items for name in item])
-    item = owners(np.array([len(item) for item in items]))
-    lengths = np.array([len(chain.labels) for chain in chains])
-    label = np.concatenate([chain.labels for chain in chains])
-    kind = np.concatenate([[step_kinds, *chain.steps] for chain in chains])
+    names, feature, item = _occurrences(chains["features"].combine_chunks())
+    lengths, label = list_lengths(chains["labels"]), flat(chains["labels"])
+    kind = np.insert(flat(chains["steps"]), starts_of(lengths - 1), step_kinds).astype(int)
     observed = np.zeros((len(label), 2, 2))
     observed[np.arange(len(label)), np.where(kind == step_kinds, 0, np.roll(label, 1)), label] = 1
     transition = (kind[:, None] * 4 + np.arange(4)).ravel()

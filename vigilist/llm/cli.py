@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.llm import queries
-from vigilist.llm.main_text import extract_main_text, label_by_markup, sample_pages, train_extractor
+from vigilist.llm.main_text import extract_main_text, train_extractor
 from vigilist.llm.sharding import ShardPlan, assign_shards, copy_links, write_shards
 from vigilist.session import build_session
 
@@ -25,16 +25,13 @@ _REPORTS = (
     queries.repaired_conversations,
     queries.embedding_neighbours,
 )
-_SELF_LABELLED_PAGES = 1000
 
 
 def _extracted(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.labelled:
+        return queries.page_texts(spark, args.data)
     pages = queries.read_corpus_table(spark, args.data, "pages")
-    if args.labelled:
-        labelled = spark.read.parquet(args.labelled)
-    else:
-        labelled = label_by_markup(sample_pages(pages, _SELF_LABELLED_PAGES))
-    return extract_main_text(pages, train_extractor(labelled)).drop("html")
+    return extract_main_text(pages, train_extractor(spark.read.parquet(args.labelled))).drop("html")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         jobs.add_parser(report.__name__, help=summary, parents=[folders]).set_defaults(report=report)
 
     extract = jobs.add_parser("extract", help="The main text of every page.", parents=[folders])
-    extract.add_argument("--labelled", help="Parquet table (html, text) to learn from, instead of the pages' markup")
+    extract.add_argument("--labelled", help="Parquet table (html, text) to learn from, instead of practice pages")
     shard = jobs.add_parser("shard", help="Store the documents in shards of nearly equal size.", parents=[folders])
     shard.add_argument("--shards", type=int, required=True)
     shard.add_argument("--links", help="Parquet table (a, b) of ids to keep together, instead of equal texts")

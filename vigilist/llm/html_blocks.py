@@ -1,12 +1,15 @@
 """Cutting a page into leaf blocks: the runs of visible text between the borders of block elements.
 
-The page is read in one linear pass that, like a browser, tolerates missing and stray end tags.
+The page is read in one linear pass that, like a browser, tolerates missing and stray end tags. A named inline
+element that holds whole sentences is a leaf of its own within its line, since it may be an advert.
 """
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 # The elements that begin and end a block of text.
 _BLOCKS = frozenset(
@@ -28,6 +31,8 @@ _ENDED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 
+SENTENCE_ENDS = (".", "!", "?", "。")
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -38,13 +43,13 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``names`` holds the values of its class, id and role."""
+    """``names`` holds its classes, id, role and label, with spaces between them."""
 
     tag: str
     names: str
@@ -53,40 +58,77 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
+    """``glue`` is what stands between it and the leaf before: a line feed, or within a line a space or nothing."""
+
     text: str
     linked_chars: int
     element: Element
+    glue: str
+    is_inline: bool
 
 
 @dataclass(slots=True)
 class Page:
-    """A page's block elements, each after its parent, and its leaf blocks in reading order."""
+    """A page's elements, each after its parent, and its leaf blocks in reading order."""
 
     title: str = ""
     elements: list[Element] = field(default_factory=lambda: [Element("html", "", None)])
     blocks: list[Block] = field(default_factory=list)
 
 
+class _Run(NamedTuple):
+    text: str
+    linked_chars: int
+    inset: Element | None
+
+
+def _merged(runs: list[_Run]) -> list[_Run]:
+    together = ((inset, list(parts)) for inset, parts in groupby(runs, lambda run: run.inset))
+    return [_Run("".join(run.text for run in own), sum(run.linked_chars for run in own), one) for one, own in together]
+
+
+def _leaves(runs: list[_Run]) -> list[_Run]:
+    """The runs of a line, all merged but for the named inline elements that begin and end where sentences do."""
+    runs, is_between_sentences = _merged(runs), True
+    last = max((at for at, run in enumerate(runs) if run.text.strip()), default=0)
+    for at, run in enumerate(runs):
+        visible = run.text.strip()
+        if run.inset and not (is_between_sentences and (at == last or visible.endswith(SENTENCE_ENDS))):
+            runs[at] = run._replace(inset=None)
+        is_between_sentences = visible.endswith(SENTENCE_ENDS) if visible else is_between_sentences
+    return _merged(runs)
+
+
+def _names_of(tag: str, attributes: str) -> str:
+    found = [(kind.lower(), value.strip("\"'").split()) for kind, value in _NAMES.findall(attributes)]
+    names = [("-" if kind == "aria-label" else " ").join(parts) for kind, parts in found if parts]
+    return " ".join([*names, tag] if "-" in tag else names)
+
+
 class _Reader:
     def __init__(self) -> None:
         self.page = Page()
-        # For each open element: its tag, the block element that it is or lies in, and whether it is unseen.
-        self._open = [("", self.page.elements[0], False)]
+        # For each open element: its tag, the block element that it is or lies in, whether it is unseen, and the
+        # outermost named inline element that it is or lies in within that block.
+        self._open: list[tuple[str, Element, bool, Element | None]] = [("", self.page.elements[0], False, None)]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._pieces: list[str] = []
-        self._linked_chars = 0
+        self._runs: list[_Run] = []
 
     def text(self, raw: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(text := unescape(raw))
-            if self._depths["a"]:
-                self._linked_chars += len(text.strip())
+        _, _, is_unseen, inset = self._open[-1]
+        if not is_unseen:
+            text = unescape(raw)
+            self._runs.append(_Run(text, len(text.strip()) if self._depths["a"] else 0, inset))
 
     def end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.page.blocks.append(Block(text, min(self._linked_chars, len(text)), self._open[-1][1]))
-            self._pieces, self._linked_chars = [], 0
+        glue = "\n"
+        for raw, linked_chars, inset in _leaves(self._runs) if len(self._runs) > 1 else self._runs:
+            glue = glue or " " * raw[:1].isspace()
+            if text := " ".join(raw.split()):
+                element = inset or self._open[-1][1]
+                self.page.blocks.append(Block(text, min(linked_chars, len(text)), element, glue, inset is not None))
+                glue = " " * raw[-1].isspace()
+        self._runs = []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -99,13 +141,17 @@ class _Reader:
             self.end(tag)
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        _, element, is_unseen = self._open[-1]
+        _, element, is_unseen, inset = self._open[-1]
+        names = _names_of(tag, attributes) if attributes or "-" in tag else ""
         if tag in _BLOCKS:
-            element = Element(tag, " ".join(_NAMES.findall(attributes)) if attributes else "", element)
+            element, inset = Element(tag, names, inset or element), None
             self.page.elements.append(element)
+        elif names and not inset:
+            inset = Element(tag, names, element)
+            self.page.elements.append(inset)
         is_hidden = ("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes) is not None
         self._depths[tag].append(len(self._open))
-        self._open.append((tag, element, is_unseen or is_hidden or tag in _UNSEEN))
+        self._open.append((tag, element, is_unseen or is_hidden or tag in _UNSEEN, inset))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -118,6 +164,17 @@ class _Reader:
                 self._depths[self._open.pop()[0]].pop()
 
 
+def text_of(blocks: list[Block], is_kept: list[int]) -> str:
+    """The kept leaves, each line's on a line of their own."""
+    parts, glue = [], ""
+    for block, kept in zip(blocks, is_kept):
+        glue = "\n" if "\n" in (glue, block.glue) else (glue or block.glue) if kept else " "
+        if kept:
+            parts += glue, block.text
+            glue = ""
+    return "".join(parts[1:])
+
+
 def read_page(html: str) -> Page:
     """The blocks of a page, with character references decoded and white space collapsed and trimmed."""
     reader, position = _Reader(), 0

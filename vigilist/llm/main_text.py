@@ -1,12 +1,15 @@
 """Extracting the main text of web pages with a conditional random field over their leaf blocks.
 
 The field is trained on labelled pages: rows of ``html`` beside the ``text`` that should come out, one
-block to a line. They can be made by hand, or by ``label_by_markup`` from pages whose authors marked
-their article. Extraction needs no shuffle; each page is read, described and decoded where it lies.
+block to a line. They can be made by hand, by ``label_by_markup`` from pages whose authors marked their
+article, or by ``practice_pages``. Extraction needs no shuffle; each page is read, described and decoded where
+it lies.
 """
 
 from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,21 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vigilist.llm.arrays import text_slices
-from vigilist.llm.block_features import STEP_KINDS, describe, role_of
-from vigilist.llm.chain_crf import Chain, ChainModel, fit, viterbi
-from vigilist.llm.html_blocks import read_page
+from vigilist.llm.block_features import STEP_KINDS, describe, with_places
+from vigilist.llm.chain_crf import CHAINS, ChainModel, fit, viterbi
+from vigilist.llm.frames import settle
+from vigilist.llm.html_blocks import Block, read_page, text_of
+from vigilist.sources.scratch import unpin
 
-_CHAINS = pa.schema(
-    {"features": pa.list_(pa.list_(pa.string())), "steps": pa.list_(pa.int8()), "labels": pa.list_(pa.int8())}
-)
+# The elements that HTML itself sets apart from the article around them.
+_APART = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
 
 
-def _per_page(text_of: Callable[[str], str | None]) -> Column:
+class Extractor(NamedTuple):
+    """Two fields: the first finds the page's core, and the second labels the blocks knowing where that is."""
+
+    first: ChainModel
+    second: ChainModel
+
+
+def _per_page(extract: Callable[[str], str | None]) -> Column:
     @F.arrow_udf("string")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pages in batches:
             for rows in text_slices(pages):
-                yield pa.array([text_of(html or "") for html in pages[rows].to_pylist()], pa.string())
+                yield pa.array([extract(html or "") for html in pages[rows].to_pylist()], pa.string())
 
     # Unless it is marked like this, a filter on the text would have Spark read every page twice.
     return apply.asNondeterministic()("html")
@@ -49,56 +60,84 @@ def _marked_article(html: str) -> str | None:
     in_article = {None: False}
     for element in page.elements:
         is_inside = in_article[element.parent] or element.tag == "article"
-        in_article[element] = is_inside and role_of(element) != "furniture"
-    prose = [block for block in page.blocks if in_article[block.element] and 2 * block.linked_chars < len(block.text)]
-    return "\n".join(block.text for block in prose)
+        in_article[element] = is_inside and element.tag not in _APART
+        if in_article[element.parent] and in_article[element] and element.names:
+            return None
+    is_prose = [in_article[block.element] and 2 * block.linked_chars < len(block.text) for block in page.blocks]
+    return text_of(page.blocks, is_prose)
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labelled pages from those with exactly one ``article``: its blocks, less marked furniture and link lists."""
+    """Labelled pages from those whose tags leave no doubt: the prose of their only ``article``, less what is set apart.
+
+    A page with a named element in that prose is left out, as only a guess at the name could label it.
+    """
     return pages.select("html", _per_page(_marked_article).alias("text")).where(F.isnotnull("text"))
 
 
-def _chain(html: str, text: str) -> Chain:
-    page = read_page(html)
-    labels = [0] * len(page.blocks)
-    alignment = SequenceMatcher(None, [block.text for block in page.blocks], text.split("\n"))
-    for first, _, size in alignment.get_matching_blocks():
-        labels[first : first + size] = [1] * size
-    features, steps = describe(page)
-    return Chain([sorted(names) for names in features], steps, labels)
+def block_labels(blocks: list[Block], text: str) -> list[int]:
+    """Which blocks make up the text. A line may have lost one of its inline leaves, or all of them."""
+    wanted = text.split("\n")
+    known, lines = set(wanted), []
+    for first, end in pairwise([*(at for at, block in enumerate(blocks) if block.glue == "\n"), len(blocks)]):
+        inline = [at for at in range(first, end) if blocks[at].is_inline]
+        choices = [[int(at not in lost) for at in range(first, end)] for lost in ([], *([at] for at in inline), inline)]
+        kept = max(choices, key=lambda choice: text_of(blocks[first:end], choice) in known)
+        lines.append((text_of(blocks[first:end], kept), slice(first, end), kept))
 
+    labels = [0] * len(blocks)
+    for first, _, size in SequenceMatcher(None, [line for line, _, _ in lines], wanted).get_matching_blocks():
+        for _, leaves, kept in lines[first : first + size]:
+            labels[leaves] = kept
+    return labels
 
-def train_extractor(labelled: DataFrame, max_pages: int = 1000, max_blocks: int = 500) -> ChainModel:
-    """Fit the field to a sample of at most ``max_pages`` labelled pages, leaving out those over ``max_blocks`` blocks.
 
-    Spark reads and describes the pages; these two bounds limit what is collected to fit on. Rows with a
-    null teach nothing and repeated pages count once. It is an error if no page with a block is left.
-    """
+def _fitted(sample: DataFrame, max_blocks: int, first: ChainModel | None) -> ChainModel:
+    schema = CHAINS.append(pa.field("draw", pa.int64()))
+
+    def chain(html: str, text: str, draw: int) -> Iterator[dict]:
+        if 0 < len((page := read_page(html)).blocks) <= max_blocks:
+            features, steps = describe(page)
+            features = with_places(page, features, viterbi(first, features, steps)) if first else features
+            yield dict(zip(schema.names, (list(map(sorted, features)), steps, block_labels(page.blocks, text), draw)))
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described = (_chain(**page) for page in batch.to_pylist())
-            usable = [chain._asdict() for chain in described if 0 < len(chain.labels) <= max_blocks]
-            yield pa.RecordBatch.from_pylist(usable, _CHAINS)
+            yield pa.RecordBatch.from_pylist([one for row in batch.to_pylist() for one in chain(**row)], schema)
 
-    sample = sample_pages(labelled.select("html", "text").dropna(), max_pages)
-    rows = sample.mapInArrow(chains, from_arrow_schema(_CHAINS)).toArrow().to_pylist()
-    if not rows:
+    described = sample.withColumn("draw", F.xxhash64("html")).mapInArrow(chains, from_arrow_schema(schema)).toArrow()
+    if not len(described):
         raise ValueError("there is no labelled page to learn from")
-    return fit(sorted(Chain(**row) for row in rows), STEP_KINDS)
+    return fit(described.sort_by("draw"), STEP_KINDS)
+
 
+def train_extractor(labelled: DataFrame, max_pages: int = 2500, max_blocks: int = 500) -> Extractor:
+    """Fit the fields to a sample of at most ``max_pages`` labelled pages, leaving out those over ``max_blocks`` blocks.
 
-def main_text_of(html: str, model: ChainModel) -> str:
+    Spark reads and describes the pages; these two bounds limit what is collected to fit on. Rows with a
+    null teach nothing and repeated pages count once. It is an error if no page with a block is left.
+    """
+    drawn = sample_pages(labelled.select("html", "text").dropna(), max_pages)
+    sample = settle(drawn.repartition(labelled.sparkSession.sparkContext.defaultParallelism))
+    first = _fitted(sample, max_blocks, None)
+    extractor = Extractor(first, _fitted(sample, max_blocks, first))
+    unpin(sample)
+    return extractor
+
+
+def main_text_of(html: str, model: Extractor) -> str:
     page = read_page(html)
-    return "\n".join(block.text for block, label in zip(page.blocks, viterbi(model, *describe(page))) if label)
+    features, steps = describe(page)
+    placed = with_places(page, features, viterbi(model.first, features, steps))
+    return text_of(page.blocks, viterbi(model.second, placed, steps))
 
 
-def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that the model takes for the article, one to a line.
 
     Character references are decoded, and white space within a block, line breaks included, becomes one
     space. Scripts, styles, comments, controls and hidden elements never count. A page that is null,
     empty or has no article gives an empty text; one that is cut off or malformed is read as far as it goes.
+    Every row is read on its own, so repeated rows stay and get the same text.
     """
     return pages.withColumn("text", _per_page(lambda html: main_text_of(html, model)))

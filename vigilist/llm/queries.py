@@ -14,10 +14,12 @@ from vigilist.llm.conversations import repair_conversations
 from vigilist.llm.embedding_duplicates import near_duplicate_vectors
 from vigilist.llm.frames import once, settle, words_of
 from vigilist.llm.language import identify_language, train_language_model
+from vigilist.llm.main_text import extract_main_text, label_by_markup, sample_pages, train_extractor
 from vigilist.llm.mixing import Recipe, mix_sources
 from vigilist.llm.near_duplicates import near_duplicate_classes
 from vigilist.llm.neighbours import nearest_neighbours
 from vigilist.llm.pieces import Vocabulary, decode_pieces, encode_pieces, load_vocabulary
+from vigilist.llm.practice_pages import practice_pages
 from vigilist.llm.quality_classifier import score_quality, train_quality_model
 from vigilist.llm.quality_rules import apply_quality_rules
 from vigilist.llm.repeated_spans import remove_repeated_spans
@@ -137,6 +139,17 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str, self_labelled: int = 200) -> DataFrame:
+    """The main text of every page.
+
+    The extractor learns from the practice pages, and from a sample of these pages where their markup labels them.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labelled = settle(practice_pages(spark).union(label_by_markup(sample_pages(pages, self_labelled))))
+    extracted = extract_main_text(pages, train_extractor(labelled))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a third of the documents are held out from training."""
     scored = score_quality(read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
