@@ -3,6 +3,7 @@
 import os
 import random
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -73,7 +74,23 @@ def test_segmentations_follow_the_seed_and_the_id_but_not_the_partitioning(spark
     assert len({*first.values(), *encoded(docs, seed=2).values()}) == 20
 
 
-def test_runs_merge_alike_side_by_side_and_one_at_a_time(vocabulary, monkeypatch):
+def plain_dropout(symbols: list[int], keys: list[int], table: merge_dropout.MergeTable, dropout: float) -> list[int]:
+    """Merge the best pair that its hash does not drop, looking through the whole list again every time."""
+    pieces = list(zip(symbols, keys))
+    while True:
+        agenda = []
+        for at, ((left, key), (right, _)) in enumerate(pairwise(pieces)):
+            if (pair := merge_dropout.pair_key(left, right)) in table.pairs:
+                entry = table.pairs.get_loc(pair)
+                if key * int(table.salt[entry]) % 2**64 >= dropout * 2**64:
+                    agenda.append((table.rank[entry], at, int(table.merged[entry]), key))
+        if not agenda:
+            return [symbol for symbol, _ in pieces]
+        _, at, *merged = min(agenda)
+        pieces[at : at + 2] = [merged]
+
+
+def test_runs_merge_alike_side_by_side_one_at_a_time_and_by_a_plain_list(vocabulary, monkeypatch):
     runs = [" internationalisation", " the", "a", "        ", " " + "banana" * 9] * 40
     symbols = np.array([vocabulary.characters[ord(character)] for character in "".join(runs)])
     starts = np.cumsum([0, *map(len, runs[:-1])])
@@ -82,6 +99,9 @@ def test_runs_merge_alike_side_by_side_and_one_at_a_time(vocabulary, monkeypatch
     side_by_side = merge_dropout.merge_runs(*arguments)
     monkeypatch.setattr(merge_dropout, "_WIDTHS", ())
     assert merge_dropout.merge_runs(*arguments).tolist() == side_by_side.tolist()
+    for own_symbols, own_keys, merged in zip(*(np.split(whole, starts[1:]) for whole in (symbols, keys, side_by_side))):
+        expected = plain_dropout(own_symbols.tolist(), own_keys.tolist(), *arguments[3:])
+        assert merged[merged != merge_dropout.MERGED_AWAY].tolist() == expected
 
 
 def test_ids_that_stand_for_no_text_are_skipped(spark, vocabulary):

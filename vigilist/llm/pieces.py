@@ -13,12 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from vigilist.llm.arrays import as_lists, list_lengths, ranges, scramble, slices_by_size, starts_of, text_slices
-from vigilist.llm.frames import boxed, unboxed
+from vigilist.llm.frames import boxed, document_key, unboxed
 from vigilist.llm.merge_dropout import MERGED_AWAY, MergeTable, merge_runs, pair_key
 
 # The character that stands for a space in a model's pieces.
@@ -28,6 +28,8 @@ _ENCODING_BYTES = 1 << 18
 _DECODING_IDS = 1 << 18
 _CODE_POINTS = 0x110000
 
+Seed = int | Column
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -133,7 +135,13 @@ class _Decoder:
         return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in texts], pa.string())
 
 
-def _text_key(seed: int) -> Column:
+def number_uses(docs: DataFrame) -> DataFrame:
+    """Add ``use``, which counts from 0 through the rows that agree on id and text, as a document's epochs do."""
+    among_copies = F.row_number().over(Window.partitionBy(*document_key().values()).orderBy("doc_id"))
+    return docs.withColumn("use", among_copies - 1)
+
+
+def _text_key(seed: Seed) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.col("doc_id").cast("bigint"), "text")
 
 
@@ -142,12 +150,13 @@ def _require_chance(dropout: float) -> None:
         raise ValueError("dropout must lie between 0 and 1")
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: Seed = 0) -> DataFrame:
     """Add ``piece_ids``, the encoding of the whole ``text``, skipping each candidate merge with chance ``dropout``.
 
     The choices depend only on the seed, the id and the text, so a repeated run, task or row gives the
-    same ids; use another seed for each pass over the corpus. A null text gives null and an empty one no
-    ids. A literal U+2581, which SentencePiece would turn into a space, is spelt out in bytes.
+    same ids. Use another seed for each pass over the corpus, or a column such as that of ``number_uses``. A null
+    text gives null and an empty one no ids. A literal U+2581, which SentencePiece would turn into a space,
+    is spelt out in bytes.
     """
     _require_chance(dropout)
     tables = docs.sparkSession.sparkContext.broadcast(asdict(vocabulary))
@@ -178,7 +187,7 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.when(F.isnotnull("piece_ids"), decode("piece_ids")))
 
 
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: Seed = 0) -> DataFrame:
     """Add the ``piece_ids`` of ``encode_pieces`` and ``lossless``, whether they decode to the text; true for null.
 
     Doing both in one pass takes one Python worker for each task, where chaining the two steps takes two.
