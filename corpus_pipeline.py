@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vigilist.llm.frames import settle
 from vigilist.llm.mixing import mix_sources
 from vigilist.llm.near_duplicates import drop_near_duplicates
-from vigilist.llm.pieces import encode_and_verify
+from vigilist.llm.pieces import encode_and_verify, number_uses
 from vigilist.llm.quality_classifier import score_quality
 from vigilist.llm.queries import (
     GOOD_SCORE,
@@ -60,8 +60,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its piece ids (null for null), and record whether they decode to it."""
-    return encode_and_verify(docs, piece_vocabulary()).select("doc_id", "lang", "source", "piece_ids", "lossless")
+    """Replace each row's text by its piece ids (null for null), and record whether they decode to it.
+
+    Repeated rows are the uses of one document. They are numbered in ``use``, and each drops other merges.
+    """
+    encoded = encode_and_verify(number_uses(docs), piece_vocabulary(), seed=F.col("use"))
+    return encoded.select("doc_id", "lang", "source", "piece_ids", "lossless", "use")
 
 
 STAGES = [
