@@ -72,6 +72,13 @@ def test_the_mix_draws_on_what_is_left_and_all_of_it_is_encoded(results):
     assert_same_rows(encoded, [(row.doc_id, True, True) for row in results["mixing"]])
 
 
+def test_each_use_of_a_document_is_encoded_differently_but_alike_in_every_run(spark, results):
+    lengthy = [(row.doc_id, *row.piece_ids) for row in results["sentencepiece"] if len(row.piece_ids) > 100]
+    assert len(set(lengthy)) == len(lengthy) > len({doc_id for doc_id, *_ in lengthy})
+    again = corpus_pipeline.encode_to_pieces(spark, documents(spark, results["mixing"][::-1]), sample_dir("sf0.001"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, results["sentencepiece"]))
+
+
 @pytest.mark.parametrize("name, lost", [("near_dedup", [9004, 9010]), ("substring_dedup", []), ("sentencepiece", [])])
 def test_odd_rows_pass_a_stage_unless_they_are_copies(spark, name, lost):
     kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), sample_dir("sf0.001")).collect()

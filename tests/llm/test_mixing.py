@@ -4,12 +4,14 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import collected, documents, odd_rows, prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_dir
+from vigilist.llm import queries
 from vigilist.llm.mixing import Recipe, leaf_quotas, mix_sources
 
 LEVELS = {"lang": {"en": 3, "xx": 0}, "source": {"big": 2, ("de", "big"): 1}}
@@ -63,6 +65,46 @@ def test_each_leaf_gives_the_prefix_of_its_epochs_that_meets_its_quota(spark, co
     assert_same_rows(collected(mix_sources(docs, recipe)), expected)
 
 
+def plain_quotas(held: dict[tuple, int], weights: list[dict], budget: float, epochs: int, at: tuple = ()) -> dict:
+    """Raise the level of all siblings in proportion to their weights, each up to its brim, until the budget is used."""
+    if len(at) == len(weights):
+        return {at: budget}
+    brims = Counter()
+    for leaf, tokens in held.items():
+        if leaf[: len(at)] == at:
+            brims[leaf[len(at)]] += tokens * epochs
+
+    def filled(level: float) -> dict:
+        return {name: min(brim, level * weights[len(at)].get(name, 1)) for name, brim in brims.items()}
+
+    low, high = 0.0, 1e12
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(filled(middle).values()) < budget else (low, middle)
+    below = [plain_quotas(held, weights, share, epochs, (*at, name)) for name, share in filled(high).items()]
+    return {leaf: quota for quotas in below for leaf, quota in quotas.items()}
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.dictionaries(st.tuples(*[st.sampled_from("abc")] * 3), st.integers(0, 9999)), st.integers(0, 99_999))
+def test_quotas_on_three_levels_equal_a_plain_filling_but_for_rounding(held, budget):
+    weights = {"domain": {"a": 5, "b": 0.5}, "lang": {"b": 3}, "source": {"c": 2}}
+    expected = plain_quotas(held, list(weights.values()), budget, epochs=2)
+    assert leaf_quotas(held, Recipe(weights, tokens=budget, max_epochs=2)) == pytest.approx(expected, abs=3)
+
+
+def test_the_training_mix_gives_each_source_its_plain_quota_to_within_its_last_document(spark):
+    domains = {source: domain for domain, sources in queries.DOMAIN_SOURCES.items() for source in sources}
+    held, taken, recipe = Counter(), defaultdict(list), queries.TRAINING_MIX
+    for row in pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").to_pylist():
+        held[domains.get(row["source"], "web"), row["lang"], row["source"]] += len(words(row["text"]))
+    for row in queries.training_mix(spark, sample_dir("sf0.01")).orderBy("epoch", "draw").collect():
+        taken[row.domain, row.lang, row.source].append(len(words(row.text)))
+    quotas = plain_quotas(held, list(recipe.weights.values()), recipe.corpus_share * held.total(), recipe.max_epochs)
+    assert taken.keys() == quotas.keys()
+    assert all(sum(taken[leaf][:-1]) - 3 < quota <= sum(taken[leaf]) + 3 for leaf, quota in quotas.items())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not collected(mix_sources(documents(spark, []), Recipe(LEVELS)))
 

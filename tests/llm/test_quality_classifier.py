@@ -1,11 +1,16 @@
 """The classifier on held-out labels. The junk texts here are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import collected, documents, odd_rows, prose
 from tests.support import frame, sample_dir
@@ -42,6 +47,44 @@ def test_several_learners_recognise_junk_in_words_they_never_saw(spark, monkeypa
     assert scores[None] == scores[""] == pytest.approx(1 / (1 + np.exp(-weights[0])))
 
 
+def plain_features(text: str) -> dict[tuple, float]:
+    words = text.split()
+    shapes = [("shape", re.sub(r"[^\W_]+", "w", word), word == before) for before, word in pairwise([None, *words])]
+    counts = Counter([*zip(words), *pairwise(words), *shapes])
+    return {(): 1, **{feature: math.sqrt(times / len(words)) for feature, times in counts.items()}}
+
+
+def plain_scores(examples: list[tuple[str, int]], texts: list[str], method: Ftrl) -> list[float]:
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(feature: tuple) -> float:
+        shrunk = math.copysign(max(abs(z[feature]) - method.l1, 0), z[feature])
+        return -shrunk / ((method.smoothing + math.sqrt(n[feature])) / method.learning_rate + method.l2)
+
+    def score(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in plain_features(text).items())))
+
+    for text, label in examples:
+        error = score(text) - label
+        for feature, value in plain_features(text).items():
+            grown = n[feature] + (error * value) ** 2
+            step = (math.sqrt(grown) - math.sqrt(n[feature])) / method.learning_rate
+            z[feature], n[feature] = z[feature] + error * value - step * weight(feature), grown
+    return list(map(score, texts))
+
+
+def test_training_and_scoring_equal_a_plain_learner_without_hashing(spark):
+    rng, method, vocabulary = random.Random(3), Ftrl(epochs=2), ["the", "sea,", "moon.", "é", "buy$$$", "#", "1-2"]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 12))) for _ in range(90)]
+    labels = frame(spark, "doc_id bigint, label int", [(at, int("$" not in texts[at])) for at in range(60)])
+    docs = documents(spark, list(enumerate(texts)))
+    found = [row.score for row in sorted(score_quality(docs, train_quality_model(docs, labels, method)).collect())]
+
+    orders = [labels.orderBy(F.xxhash64(F.xxhash64(F.lit(0), "doc_id"), F.lit(epoch))) for epoch in range(2)]
+    examples = [(texts[doc_id], label) for order in orders for doc_id, label in order.collect()]
+    assert found == pytest.approx(plain_scores(examples, texts, method), abs=1e-4)
+
+
 def test_an_update_follows_the_published_rule():
     method, (z, n) = Ftrl(learning_rate=1, smoothing=1, l1=0.25, l2=1), np.zeros((2, 3))
     method.learn(z, n, np.array([0, 2]), np.array([2.0, 0.2]), label=1)

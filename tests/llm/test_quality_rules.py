@@ -57,6 +57,30 @@ def test_lines_above_a_hosts_limits_go_and_depleted_documents_are_rejected(spark
     assert_same_rows([(row.doc_id, row.text, row.n_removed_lines, row.kept) for row in result], expected)
 
 
+def test_the_line_rule_equals_a_plain_count_of_documents(spark):
+    rng = random.Random(3)
+    stock = [prose(rng, rng.randint(1, 9)) for _ in range(40)] + ["", "--"]
+
+    def line() -> str:
+        chosen = rng.choices(stock, [1 / rank for rank in range(1, len(stock) + 1)])[0]
+        return rng.choice([str.lower, str.upper, "{}!".format, f"{{}} {rng.randrange(999)}".format])(chosen)
+
+    def normal(line: str) -> str:
+        return re.sub("[0-9]+", "0", "".join(filter(str.isalnum, line.lower())))
+
+    pages = [(doc_id, [line() for _ in range(rng.randint(1, 8))], rng.choice([*"aaab", None])) for doc_id in range(150)]
+    sizes = Counter(host for _, lines, host in pages if any(map(normal, lines)))
+    holders = Counter((host, form) for _, lines, host in pages for form in set(map(normal, lines)) - {""})
+    expected = []
+    for doc_id, lines, host in pages:
+        cut = [line for line in lines if holders[host, normal(line)] > max(3, 0.1 * sizes[host])]
+        left = "\n".join(line for line in lines if line not in cut)
+        expected.append((doc_id, left, len(cut), 2 * len("".join(cut)) > len("\n".join(lines))))
+    docs = documents(spark, [(doc_id, "\n".join(lines), None, host) for doc_id, lines, host in pages])
+    result = apply_quality_rules(docs, F.col("source"), QualityLimits(max_line_share=0.1))
+    assert_same_rows(result.select("doc_id", "text", "n_removed_lines", "depleted"), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not collected(apply_quality_rules(documents(spark, []), F.col("source")))
 
