@@ -40,9 +40,13 @@ def latest_names(names: DataFrame) -> DataFrame:
     )
 
 
+def is_selected(strength_mask: int) -> Column:
+    """Whether a name row is fit for screening and of a strength that the mask selects."""
+    return shares_bits("name_bits", FIT_FOR_SCREENING) & shares_bits("strength_bits", strength_mask)
+
+
 def is_eligible(strength_mask: int) -> Column:
-    """Whether a name row is valid, fit for screening and of a strength that the mask selects."""
-    return is_valid_name() & shares_bits("name_bits", FIT_FOR_SCREENING) & shares_bits("strength_bits", strength_mask)
+    return is_valid_name() & is_selected(strength_mask)
 
 
 def main_candidates(names: DataFrame, strength_mask: int) -> DataFrame:

@@ -14,10 +14,11 @@ from vigilist.functions.text import (
     presence_code,
     within_width,
 )
+from vigilist.operators.bloom import may_be_among
 from vigilist.operators.grouping import rollup_if_short
 from vigilist.operators.joins import having_partner, skew_join, union_all
 from vigilist.operators.sequences import assign_ids, highest_id
-from vigilist.plans.sync.candidates import main_candidates
+from vigilist.plans.sync.candidates import is_selected, main_candidates
 from vigilist.plans.sync.staging import ADDRESS_WIDTH, ID_NUMBER_WIDTH, PLACE_WIDTH
 from vigilist.sources.settings import Settings
 from vigilist.sources.tables import Tables
@@ -35,10 +36,11 @@ def listed_gender() -> Column:
     return F.min(map_values("gender", GENDER_CODES))
 
 
-def entity_profiles(tables: Tables, id_code: str | None) -> DataFrame:
+def entity_profiles(tables: Tables, id_code: str | None, is_wanted: Column | None = None) -> DataFrame:
     """Per entity its first live address, identifier and birth date, and its gender, in list form.
 
-    The four tables are stacked and reduced by one aggregation instead of being joined one by one.
+    The four tables are stacked and reduced by one aggregation instead of being joined one by one. A
+    condition on ``entity_id`` is applied to each of them at its scan.
     """
 
     def part(rows: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -52,7 +54,8 @@ def entity_profiles(tables: Tables, id_code: str | None) -> DataFrame:
             tables["feed_entities"].where(is_live()).select("entity_id", "gender"),
         ]
     )
-    firsts = stacked.groupBy("entity_id").agg(
+    wanted = stacked if is_wanted is None else stacked.where(is_wanted)
+    firsts = wanted.groupBy("entity_id").agg(
         *[F.min(name).alias(name) for name in ("place", "paper", "birth")],
         listed_gender().alias("gender"),
     )
@@ -68,10 +71,17 @@ def entity_profiles(tables: Tables, id_code: str | None) -> DataFrame:
     )
 
 
+def may_have_candidate(tables: Tables, settings: Settings) -> Column:
+    """True for the ``entity_id`` of every main candidate, and of few others. It takes a scan of ids and bits only."""
+    selected = tables["feed_names"].where(is_selected(settings.strength_mask))
+    return may_be_among(selected, "entity_id", tables["feed_entities"].count())
+
+
 def main_snapshot(tables: Tables, settings: Settings) -> DataFrame:
     """Each main candidate with its entity's profile; the profile columns are null if there is none."""
     candidates = main_candidates(tables["feed_names"], settings.strength_mask)
-    return skew_join(candidates, entity_profiles(tables, settings.id_code), ["entity_id"], "left")
+    profiles = entity_profiles(tables, settings.id_code, may_have_candidate(tables, settings))
+    return skew_join(candidates, profiles, ["entity_id"], "left")
 
 
 def reference_rollup(references: DataFrame, notice: str = OVERFLOW_NOTICE) -> DataFrame:
