@@ -12,6 +12,9 @@ from vigilist.session import shuffle_partitions
 KeyPairs = Sequence[tuple[str, str]]
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+LANE = "_lane"
+LANE_SIZE = 20_000
+
 _KEY_HASH = "_key_hash"
 
 # Bounds the broadcast list of salted keys. A key beyond it has under a thousandth of the work and joins unsalted.
@@ -64,41 +67,58 @@ def flag_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return skew_join(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def full_join_to_unique(
-    rows: DataFrame, unique: DataFrame, keys: Sequence[str], row_id: str, lane_size: int = 20_000
-) -> DataFrame:
-    """A full outer join with a side that must hold each key once; computing it fails otherwise.
-
-    Spark cannot split the partitions of a full outer join, so the keys that ``rows`` holds more than
-    ``lane_size`` times, null ones included, are salted: their rows are dealt into lanes by ``row_id``,
-    and their partner is copied into each lane. The uniqueness check shares the join's shuffle and sort.
-    """
-    key, lanes = F.struct(*keys).alias("_key"), F.coalesce("_lanes", F.lit(1))
-    hot_keys = (
+def hot_key_lanes(rows: DataFrame, keys: Sequence[str], lane_size: int) -> DataFrame:
+    """The number of ``_lanes`` for each ``_key`` that more than ``lane_size`` rows hold, null ones included."""
+    return (
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / lane_size).alias("_lanes"))
-        .where(lanes > 1)
+        .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), *keys)
         .limit(_MAX_HOT_KEYS)
-        .select(key, "_lanes")
+        .select(F.struct(*keys).alias("_key"), "_lanes")
     )
 
-    def with_lanes(side: DataFrame) -> DataFrame:
-        return side.select("*", key).join(F.broadcast(hot_keys), "_key", "left").drop("_key")
 
-    dealt = with_lanes(rows).withColumns({"_lane": F.pmod(F.xxhash64(row_id), lanes), "_dealt": F.lit(True)})
-    can_match = ~any_of(map(F.isnull, keys))
-    complaint = F.concat(F.lit("a key that must be unique occurs twice: "), F.to_json(F.struct(*keys)))
-    copied = (
-        with_lanes(unique)
-        .withColumn("_lanes", F.when(can_match, F.col("_lanes")))
-        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .withColumn("_holders", F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy("_lane")))
-        .where(F.when(F.col("_holders") > 1, F.raise_error(complaint)).otherwise(True))
+def _with_lanes(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_key", "left").drop("_key")
+
+
+def dealt_into_lanes(rows: DataFrame, keys: Sequence[str], row_id: str, hot_keys: DataFrame) -> DataFrame:
+    lane = F.pmod(F.xxhash64(row_id), F.coalesce("_lanes", F.lit(1)))
+    return _with_lanes(rows, keys, hot_keys).withColumn(LANE, lane).drop("_lanes")
+
+
+def copied_into_lanes(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Each row in every lane in which it can find a match. ``_lanes`` is null unless its key is hot."""
+    return (
+        _with_lanes(rows, keys, hot_keys)
+        .withColumn("_lanes", F.when(~any_of(map(F.isnull, keys)), F.col("_lanes")))
+        .withColumn(LANE, F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)))
     )
+
+
+def refusing_repeats(rows: DataFrame, keys: Sequence[str], join_columns: Sequence[str]) -> DataFrame:
+    """The rows, whose computation fails, naming the keys, if two of them agree in the columns of the coming join."""
+    complaint = F.concat(F.lit("a key that must be unique occurs twice: "), F.to_json(F.struct(*keys)))
+    numbered = rows.withColumn("_holders", F.row_number().over(Window.partitionBy(*join_columns).orderBy(LANE)))
+    return numbered.where(F.when(F.col("_holders") > 1, F.raise_error(complaint)).otherwise(True)).drop("_holders")
+
+
+def full_join_to_unique(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], row_id: str, lane_size: int = LANE_SIZE
+) -> DataFrame:
+    """A full outer join with a side that must hold each key once; computing it fails otherwise.
+
+    Spark cannot split the partitions of a full outer join, so the keys that ``rows`` holds more than
+    ``lane_size`` times, null ones included, are salted: their rows are dealt into lanes by ``row_id``,
+    and their partner is copied into each lane. The uniqueness check shares the join's shuffle and sort.
+    """
+    hot_keys, columns = hot_key_lanes(rows, keys, lane_size), [*keys, LANE]
+    dealt = dealt_into_lanes(rows, keys, row_id, hot_keys).withColumn("_dealt", F.lit(True))
+    copied = refusing_repeats(copied_into_lanes(unique, keys, hot_keys), keys, columns)
     # A hot key is known to have rows, so a copy that finds its lane empty is not an unmatched row.
-    joined = dealt.drop("_lanes").join(copied, [*keys, "_lane"], "full").where(F.col("_dealt") | F.isnull("_lanes"))
-    return joined.drop("_lane", "_lanes", "_dealt", "_holders")
+    joined = dealt.join(copied, columns, "full").where(F.col("_dealt") | F.isnull("_lanes"))
+    return joined.drop(LANE, "_lanes", "_dealt")
 
 
 def lacking_any_key(left: DataFrame, right: DataFrame, key_pairs: KeyPairs) -> DataFrame:
@@ -144,19 +164,26 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_si
 
 
 def join_on_any_key(
-    left: DataFrame, right: DataFrame, key_pairs: KeyPairs, keep_unmatched: bool = False, join: Join = fan_out_join
+    left: DataFrame,
+    right: DataFrame,
+    key_pairs: KeyPairs,
+    keep_unmatched: bool = False,
+    join: Join = fan_out_join,
+    unique_key: str | None = None,
 ) -> DataFrame:
     """Join rows that agree on at least one (left column, right column) pair.
 
     An OR in a join condition would compare every row with every other. Instead each key gets its
     own equi-``join``, which leaves out what an earlier key has matched. A pair that agrees on several
     keys therefore comes once, while repeated input rows stay repeated. Column names must differ
-    between the two sides. Where one side is small, ``skew_join`` saves counting the keys.
+    between the two sides. Where one side is small, ``skew_join`` saves counting the keys. The left
+    side's ``unique_key`` cannot multiply rows, so it is never counted.
     """
     parts = []
     matched_earlier = F.lit(False)
     for left_key, right_key in key_pairs:
-        joined = join(left.withColumn("_link", F.col(left_key)), right.withColumn("_link", F.col(right_key)), ["_link"])
+        sides = left.withColumn("_link", F.col(left_key)), right.withColumn("_link", F.col(right_key))
+        joined = (skew_join if left_key == unique_key else join)(*sides, ["_link"])
         parts.append(joined.where(~matched_earlier).drop("_link"))
         matched_earlier = matched_earlier | F.coalesce(F.col(left_key) == F.col(right_key), F.lit(False))
     if keep_unmatched:

@@ -13,7 +13,7 @@ flagged 'N'             no                            soft_delete  03
 
 Nothing else is a change, even if other columns differ. A null key never matches, a null version
 never differs, and target rows that share a key are each judged alone. The snapshot must be
-complete: whatever it lacks is soft-deleted.
+complete: whatever it lacks is soft-deleted. A target that lies in buckets is merged in place.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,6 +26,7 @@ from vigilist.functions.flags import is_active, is_deleted
 from vigilist.functions.text import ColumnOrName, fold
 from vigilist.operators.joins import full_join_to_unique, skew_join, union_all
 from vigilist.operators.sequences import number_rows
+from vigilist.operators.slots import SLOT, buckets_of, full_join_in_place, lacking_in_place
 from vigilist.sources.scratch import pin
 
 INSERT, UPDATE, REACTIVATE, SOFT_DELETE = "insert", "update", "reactivate", "soft_delete"
@@ -72,7 +73,8 @@ def reconcile(snapshot: DataFrame, target: DataFrame, keys: Sequence[str], id_co
     """
     values = [column for column in snapshot.columns if column not in keys]
     offered = snapshot.select(*keys, F.struct(*values).alias("incoming"))
-    joined = full_join_to_unique(target.withColumn("_in_target", F.lit(True)), offered, keys, id_column)
+    sides = target.withColumn("_in_target", F.lit(True)), offered
+    joined = full_join_in_place(*sides, keys) if buckets_of(target) else full_join_to_unique(*sides, keys, id_column)
     judged = action_for_target_row(F.isnotnull("incoming"), incoming("version"))
     return joined.withColumn("action", F.when(F.col("_in_target"), judged).otherwise(INSERT)).drop("_in_target")
 
@@ -117,7 +119,8 @@ class Merge:
         values = {name: F.when(refreshed, new).otherwise(F.col(name)) for name, new in self.rules.on_refresh.items()}
         for name, new in self.rules.on_soft_delete.items():
             values[name] = F.when(removed, new).otherwise(values.get(name, F.col(name)))
-        return union_all([self.changed.withColumns(values).drop("incoming"), self.unchanged])
+        changed, buckets = self.changed.withColumns(values).drop("incoming"), buckets_of(self.unchanged)
+        return union_all([changed.repartition(buckets, SLOT) if buckets else changed, self.unchanged])
 
     def change_log(self) -> DataFrame:
         """One row per change: the new row of an insert, the old row otherwise, and ``action_code``."""
@@ -128,6 +131,8 @@ def _other_rows(target: DataFrame, changed: DataFrame, rules: MergeRules) -> Dat
     """The target rows that are not among the changed ones. Ids may repeat, so all that decides an action counts."""
     deciding = [*rules.keys, "version", "del_flag"]
     case = {"_id": F.coalesce(rules.id_column, F.lit(0)), "_state": F.xxhash64(*deciding, *map(F.isnull, deciding))}
+    if buckets_of(target):
+        return lacking_in_place(target.withColumns(case), changed.withColumns(case), "_state").select(*target.columns)
     others = skew_join(target.withColumns(case), changed.withColumns(case).select(*case), list(case), "left_anti")
     return others.select(*target.columns)
 

@@ -9,9 +9,9 @@ from vigilist.operators.grouping import first_row_per_key
 from vigilist.operators.joins import flag_partner, having_partner, lacking_partner, skew_join
 from vigilist.operators.merge import INSERT, SOFT_DELETE, is_refresh
 from vigilist.operators.similarity import edit_distance_pairs
-from vigilist.plans.sync.merging import BY_HAND, compare, main_detail_values, with_entry_keys, with_feed_keys
+from vigilist.plans.sync.merging import BY_HAND, compare, main_detail_values, with_feed_keys
 from vigilist.sources.scratch import pin
-from vigilist.sources.watchlists import in_groups
+from vigilist.sources.watchlists import in_groups, with_entry_keys
 
 
 def entry_field_diffs(details: DataFrame, entries: DataFrame, group_id: int) -> DataFrame:

@@ -8,8 +8,8 @@ from vigilist.operators.joins import union_all
 from vigilist.operators.merge import INSERT, action_for_target_row
 from vigilist.plans.sync.candidates import is_eligible
 from vigilist.plans.sync.history import ACTION_COUNTS
-from vigilist.plans.sync.merging import with_entry_keys, with_feed_keys
-from vigilist.sources.watchlists import in_groups
+from vigilist.plans.sync.merging import with_feed_keys
+from vigilist.sources.watchlists import in_groups, with_entry_keys
 
 # Bits of ``feed_names.strength_bits``.
 STRENGTHS = {"weak": 1, "medium": 2, "strong": 4, "unrated": 8}

@@ -9,8 +9,7 @@ from vigilist.functions.text import any_of, is_blank, parse_integer
 from vigilist.operators.grouping import labels_that_apply, repeated_keys
 from vigilist.operators.joins import flag_partner
 from vigilist.operators.sequences import id_gaps
-from vigilist.plans.sync.merging import MERGE_KEYS, with_entry_keys
-from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist
+from vigilist.sources.watchlists import MAIN, MERGE_KEYS, OWNERSHIP, Watchlist, with_entry_keys
 
 _DELETION_STAMPS = ("deleted_by", "deleted_at", "deleted_at_utc")
 

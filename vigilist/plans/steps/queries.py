@@ -15,7 +15,7 @@ from vigilist.plans.sync import candidates, details, merging, nightly, staging
 from vigilist.plans.sync.trial import TRIAL_JOB, main_trial
 from vigilist.sources.settings import Settings, read_settings
 from vigilist.sources.tables import TableFolder, read_table, read_tables
-from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist, in_groups
+from vigilist.sources.watchlists import MAIN, OWNERSHIP, Watchlist, in_groups, with_entry_keys
 
 _DATE_PARTS = ("year_part", "month_part", "day_part")
 
@@ -210,7 +210,7 @@ def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main candidates without any entry in the feed group, and that group's entries without a candidate."""
     keys = ["ref_key", "name_key"]
     feed = merging.with_feed_keys(_main_candidates(spark, data_dir))
-    listed = merging.with_entry_keys(_entries(spark, data_dir, MAIN).where(in_groups([MAIN.feed_group])))
+    listed = with_entry_keys(_entries(spark, data_dir, MAIN).where(in_groups([MAIN.feed_group])))
     only_in_feed = joins.lacking_partner(feed, listed, keys).withColumn("side", F.lit("feed"))
     only_in_list = joins.lacking_partner(listed, feed, keys).withColumn("side", F.lit("list"))
     return joins.union_all([only_in_feed, only_in_list]).select("side", *keys, "entry_id")

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from vigilist.functions.dates import moment
 from vigilist.functions.text import fold
+from vigilist.operators.joins import union_all
 from vigilist.operators.merge import INSERT, Merge, MergeRules, NewIds, action_code, incoming, reconcile, snapshot_merge
 from vigilist.operators.sequences import highest_id
+from vigilist.operators.slots import SLOT_COLUMNS, buckets_of
 from vigilist.plans.sync.staging import MAIN_SNAPSHOT, OWNERSHIP_SNAPSHOT, conform
-from vigilist.sources.watchlists import in_groups
+from vigilist.sources.watchlists import MERGE_KEYS, in_groups, with_entry_keys
 
-MERGE_KEYS = ("group_id", "ref_key", "name_key")
 OWNERSHIP_SOURCE = "Sanctions Control Ownership"
 
 # Values of ``entry_flag``.
@@ -55,11 +56,6 @@ class ListUpdate(NamedTuple):
     log: DataFrame
 
 
-def with_entry_keys(entries: DataFrame) -> DataFrame:
-    """Add the folded ``ref_key`` and ``name_key``. References compare as text, so '007' is not entity 7."""
-    return entries.withColumns({"ref_key": fold("entity_ref"), "name_key": fold("name")})
-
-
 def with_feed_keys(names: DataFrame) -> DataFrame:
     """Add the ``ref_key`` and ``name_key`` under which a feed name would be listed."""
     return names.withColumns({"ref_key": F.col("entity_id").cast("string"), "name_key": fold("name")})
@@ -155,26 +151,37 @@ def ownership_rules(stamp: RunStamp, source: str) -> MergeRules:
     )
 
 
-def merge_main(details: DataFrame, entries: DataFrame, groups: Sequence[int], stamp: RunStamp) -> Merge:
-    """Merge the main details into each of the groups. New ids follow the whole list's highest."""
+def merge_main(
+    details: DataFrame, entries: DataFrame, groups: Sequence[int], stamp: RunStamp, in_place: DataFrame | None = None
+) -> Merge:
+    """Merge the main details into each of the groups. New ids follow the whole list's highest.
+
+    Given those groups' entries ``in_place``, as a bucketed store offers them, the merge does not shuffle them.
+    """
     new_ids = NewIds(highest_id(entries, "entry_id"), ["group_id", F.col("ref_key").cast("bigint"), "name_key"])
-    target = with_entry_keys(entries.where(in_groups(groups)))
+    target = with_entry_keys(in_place or entries.where(in_groups(groups)))
     snapshot = _offered_to(conform(details, MAIN_SNAPSHOT), groups)
     return snapshot_merge(snapshot, target, main_rules(stamp), new_ids)
 
 
 def merge_ownership(
-    details: DataFrame, entries: DataFrame, group_id: int, stamp: RunStamp, source: str = OWNERSHIP_SOURCE
+    details: DataFrame,
+    entries: DataFrame,
+    group_id: int,
+    stamp: RunStamp,
+    source: str = OWNERSHIP_SOURCE,
+    in_place: DataFrame | None = None,
 ) -> Merge:
     """Merge the ownership details, which bring their own ids, into one group."""
-    target = with_entry_keys(entries.where(in_groups([group_id])))
+    target = with_entry_keys(in_place or entries.where(in_groups([group_id])))
     snapshot = _offered_to(conform(details, OWNERSHIP_SNAPSHOT), [group_id])
     return snapshot_merge(snapshot, target, ownership_rules(stamp, source))
 
 
 def list_update(merge: Merge, entries: DataFrame, groups: Sequence[int], stamp: RunStamp) -> ListUpdate:
     """Complete a merge of some groups with the untouched other groups, and stamp its audit rows."""
+    merged = merge.next_state().select(*entries.columns, *(SLOT_COLUMNS if buckets_of(merge.unchanged) else ()))
     return ListUpdate(
-        entries=merge.next_state().select(*entries.columns).unionByName(entries.where(~in_groups(groups))),
+        entries=union_all([merged, entries.where(~in_groups(groups))]),
         log=merge.change_log().withColumns(stamp.of_audit_row()),
     )

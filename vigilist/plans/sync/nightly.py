@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from vigilist.concurrency import side_by_side
 from vigilist.functions.flags import is_active
-from vigilist.operators.joins import union_all
 from vigilist.operators.merge import ADDED, REMOVED, UPDATED
 from vigilist.plans.sync import staging
 from vigilist.plans.sync.candidates import OWNERSHIP_CATEGORIES, ownership_candidates
 from vigilist.plans.sync.details import OVERFLOW_NOTICE, main_snapshot, ownership_details
 from vigilist.plans.sync.merging import OWNERSHIP_SOURCE, ListUpdate, RunStamp, list_update, merge_main, merge_ownership
-from vigilist.sources.list_store import ListStore
+from vigilist.sources.list_store import ListStore, StoredRun
 from vigilist.sources.scratch import scratch_scope
 from vigilist.sources.settings import Settings, read_settings
 from vigilist.sources.tables import TableFolder, Tables
@@ -26,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 MAIN_INPUTS = ("feed_names", "feed_entities", "feed_addresses", "feed_identifiers", "feed_dates", "sync_settings")
 OWNERSHIP_INPUTS = ("feed_names", "feed_entities", "feed_categories", "feed_aliases", "feed_references")
+SUMMARY_COUNTS = ("rows_before", "rows_after", "active_after", "added", "updated", "removed")
 
 
 def log_step(list_name: str, step: str) -> None:
@@ -38,7 +38,8 @@ class SyncJob:
 
     ``strict`` stops the run, instead of setting rows aside, if a feed value cannot be listed.
     ``before_step`` hears the list's name and 'merge', 'write log', 'write entries' or 'commit';
-    by raising it cancels that list's half of the run.
+    by raising it cancels that list's half of the run. ``buckets`` keeps the lists in so many buckets
+    from now on, which costs this run a shuffle and spares every later one; 0 ends that.
     """
 
     stamp: RunStamp
@@ -48,6 +49,7 @@ class SyncJob:
     ownership_source: str = OWNERSHIP_SOURCE
     overflow_notice: str = OVERFLOW_NOTICE
     strict: bool = False
+    buckets: int | None = None
     before_step: Callable[[str, str], None] = log_step
 
     def groups_of(self, watchlist: Watchlist) -> list[int]:
@@ -59,15 +61,21 @@ class SyncJob:
         return f"sync-{self.stamp.at_utc.isoformat()}-groups-{groups}"
 
 
+def _size(store: ListStore) -> int:
+    """The number of entries, which only after a run of another kind has to be read from the files' footers."""
+    counts = store.runs[-1].counts
+    return counts["rows_after"] if counts else store.entries().count()
+
+
 def _store_run(
-    store: ListStore, job: SyncJob, violations: Callable[[], DataFrame], merge: Callable[[], ListUpdate]
+    store: ListStore, job: SyncJob, violations: Callable[[], DataFrame], merge: Callable[[StoredRun], ListUpdate]
 ) -> str:
     """Set the violations aside, merge, write list and log, and commit, unless the run is already stored."""
     run_id = job.run_id(store.watchlist)
     if store.has_run(run_id):
         logger.info("%s list: %s is already stored", store.watchlist.name, run_id)
         return run_id
-    run = store.begin(run_id, job.stamp.at_utc, job.groups_of(store.watchlist))
+    run = store.begin(run_id, job.stamp.at_utc, job.groups_of(store.watchlist), job.buckets)
 
     def step(name: str, action: Callable, *arguments):
         job.before_step(store.watchlist.name, name)
@@ -76,22 +84,30 @@ def _store_run(
     def set_aside() -> None:
         staging.quarantine(violations(), store.quarantine_path(run), job.strict)
 
+    code = F.col("action_code")
+    in_log = {"added": code == ADDED, "updated": code == UPDATED, "removed": code == REMOVED}
+    write_log = partial(store.write_log, run, **in_log, inserted=(code == ADDED) & is_active())
+    is_synced_and_active = in_groups(job.groups_of(store.watchlist)) & is_active()
+    write_entries = partial(store.write_entries, run, written=F.lit(True), active_after=is_synced_and_active)
+
     with scratch_scope(store.spark):
-        _, update = side_by_side(store.spark, [set_aside, partial(step, "merge", merge)])
-        write_log = partial(step, "write log", store.write_log, run, update.log)
-        write_entries = partial(step, "write entries", store.write_entries, run, update.entries)
-        side_by_side(store.spark, [write_log, write_entries])
-    step("commit", store.commit, run)
+        _, update = side_by_side(store.spark, [set_aside, partial(step, "merge", merge, run)])
+        writes = ("write log", write_log, update.log), ("write entries", write_entries, update.entries)
+        logged, listed = side_by_side(store.spark, [partial(step, *write) for write in writes])
+    # No entry is ever removed, so the list has grown by just its inserts.
+    rows_after = listed["written"] if run.groups is None else _size(store) + logged["inserted"]
+    sizes = {"rows_before": rows_after - logged["inserted"], "rows_after": rows_after}
+    step("commit", store.commit, run, sizes | listed | logged)
     return run_id
 
 
 def sync_main_list(tables: Tables, settings: Settings, store: ListStore, job: SyncJob) -> str:
     """Bring the job's groups of the main list in step with the feed, and return the run's id."""
 
-    def merge() -> ListUpdate:
+    def merge(run: StoredRun) -> ListUpdate:
         entries, groups = store.entries(), job.groups_of(MAIN)
-        details = main_snapshot(tables, settings)
-        return list_update(merge_main(details, entries, groups, job.stamp), entries, groups, job.stamp)
+        merged = merge_main(main_snapshot(tables, settings), entries, groups, job.stamp, store.in_place(run))
+        return list_update(merged, entries, groups, job.stamp)
 
     return _store_run(store, job, partial(staging.find_violations, tables), merge)
 
@@ -99,11 +115,11 @@ def sync_main_list(tables: Tables, settings: Settings, store: ListStore, job: Sy
 def sync_ownership_list(tables: Tables, store: ListStore, job: SyncJob) -> str:
     """Bring the job's group of the ownership list in step with the feed, and return the run's id."""
 
-    def merge() -> ListUpdate:
+    def merge(run: StoredRun) -> ListUpdate:
         entries, group = store.entries(), job.ownership_group
         candidates = ownership_candidates(tables, job.ownership_categories)
         details = ownership_details(candidates, tables["feed_references"], entries, group, job.overflow_notice)
-        merged = merge_ownership(details, entries, group, job.stamp, job.ownership_source)
+        merged = merge_ownership(details, entries, group, job.stamp, job.ownership_source, store.in_place(run))
         return list_update(merged, entries, [group], job.stamp)
 
     return _store_run(store, job, partial(staging.find_violations, tables, staging.NAME_LIMITS), merge)
@@ -118,25 +134,10 @@ def open_store(spark: SparkSession, store_dir: str, watchlist: Watchlist, tables
 
 
 def run_summary(store: ListStore, job: SyncJob) -> DataFrame:
-    """One row that counts a stored run's list before and after, and its audit rows by action code."""
-    run_id = job.run_id(store.watchlist)
-    is_synced_and_active = in_groups(job.groups_of(store.watchlist)) & is_active()
-    marks = union_all(
-        [
-            store.entries_before(run_id).select(F.lit(True).alias("before")),
-            store.entries(run_id).select(F.lit(True).alias("after"), is_synced_and_active.alias("active")),
-            store.log(run_id).select("action_code"),
-        ]
-    )
-    return marks.agg(
-        F.lit(store.watchlist.name).alias("list_name"),
-        F.count_if("before").alias("rows_before"),
-        F.count_if("after").alias("rows_after"),
-        F.count_if("active").alias("active_after"),
-        F.count_if(F.col("action_code") == ADDED).alias("added"),
-        F.count_if(F.col("action_code") == UPDATED).alias("updated"),
-        F.count_if(F.col("action_code") == REMOVED).alias("removed"),
-    )
+    """One row of what a stored run counted as it wrote: its list before and after, and its audit rows by action."""
+    counts = store.run(job.run_id(store.watchlist)).counts or {}
+    columns = [F.lit(counts.get(name)).cast("bigint").alias(name) for name in SUMMARY_COUNTS]
+    return store.spark.range(1, numPartitions=1).select(F.lit(store.watchlist.name).alias("list_name"), *columns)
 
 
 def sync_stores(tables: Tables, main: ListStore, ownership: ListStore, job: SyncJob) -> DataFrame:

@@ -13,6 +13,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def absolute(self) -> str:
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

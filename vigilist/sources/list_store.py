@@ -6,37 +6,62 @@
     <store_dir>/<list name>/data/<folder>/entries/      the groups that run synced, by group_id
     <store_dir>/<list name>/data/<folder>/log/          that run's audit rows
     <store_dir>/<list name>/data/<folder>/quarantine/   the feed rows that run set aside
+    <store_dir>/<list name>/data/<folder>/id_map/       the ids that run changed, if it was a renumbering
 
 The first run stores the whole list. Later runs store only their own groups and leave the others where they are.
+A list can be kept in buckets by its merge key, so that later syncs need not shuffle it.
 """
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigilist.operators.joins import union_all
+from vigilist.operators.slots import SLOT, SLOT_COLUMNS, lying_in, with_slots
+from vigilist.sources.buckets import read_buckets, write_buckets
 from vigilist.sources.commits import CommitLog
+from vigilist.sources.files import Folder
 from vigilist.sources.schemas import Schema, ddl
 from vigilist.sources.tables import empty_table
-from vigilist.sources.watchlists import Watchlist, in_groups
+from vigilist.sources.watchlists import MERGE_KEYS, Watchlist, in_groups, with_entry_keys
+
+Counts = dict[str, int]
 
 
 @dataclass(frozen=True)
 class StoredRun:
-    """``groups`` are those whose entries lie in the run's folder; None stands for the whole list."""
+    """``groups`` are those whose entries lie in the run's folder; None stands for the whole list.
+
+    ``counts`` are what the run counted while it wrote. They are committed with it, so a restart finds them again.
+    """
 
     run_id: str
     at_utc: str
     folder: str
     groups: list[int] | None
+    buckets: int | None = None
+    counts: Counts | None = None
 
     def holds_entry(self) -> Column:
         return F.lit(True) if self.groups is None else in_groups(self.groups)
 
 
+def _counting(write: Callable[[DataFrame], None], rows: DataFrame, conditions: dict[str, Column]) -> Counts:
+    """Write the rows, and count on the way how many meet each condition.
+
+    The counting is part of the tasks that write, of which Spark accepts one attempt each, so retries add nothing.
+    """
+    if not conditions:
+        write(rows)
+        return {}
+    observation = Observation()
+    write(rows.observe(observation, *[F.count_if(condition).alias(name) for name, condition in conditions.items()]))
+    return observation.get
+
+
 class ListStore:
     """One stored watchlist. Before its first run it holds what ``initial`` returns, or no entries."""
 
@@ -72,6 +97,21 @@ class ListStore:
         runs = self.runs
         return self._entries_after(runs[: runs.index(self.run(run_id))])
 
+    def in_place(self, run: StoredRun) -> DataFrame | None:
+        """The current entries of a new run's groups with their slots, if all lie in the buckets that it will write."""
+        if not (run.buckets and run.groups):
+            return None
+        schema, parts = {**self.watchlist.entry_schema, **SLOT_COLUMNS}, []
+        for group in run.groups:
+            holder = next(stored for stored in reversed(self.runs) if stored.groups is None or group in stored.groups)
+            if holder.buckets != run.buckets:
+                return None
+            folder, name = self._path(holder, "entries"), f"group_id={group}"
+            if Folder(self.spark, folder).has(name):
+                stored = read_buckets(self.spark, schema, f"{folder}/{name}", SLOT, run.buckets)
+                parts.append(stored.withColumn("group_id", F.lit(group).cast("bigint")))
+        return lying_in(union_all(parts), run.buckets) if parts else None
+
     def log(self, run_id: str | None = None) -> DataFrame:
         """The whole audit log, or the rows of one run."""
         return self._read(self.watchlist.log_schema, self.runs if run_id is None else [self.run(run_id)], "log")
@@ -79,24 +119,50 @@ class ListStore:
     def quarantine_path(self, run: StoredRun) -> str:
         return self._path(run, "quarantine")
 
-    def begin(self, run_id: str, at_utc: datetime, groups: list[int] | None = None) -> StoredRun:
-        """Choose a fresh folder for a run that changes these groups. It stays invisible until ``commit``."""
+    def id_map_path(self, run: StoredRun) -> str:
+        return self._path(run, "id_map")
+
+    def begin(
+        self, run_id: str, at_utc: datetime, groups: list[int] | None = None, buckets: int | None = None
+    ) -> StoredRun:
+        """Choose a fresh folder for a run that changes these groups. It stays invisible until ``commit``.
+
+        Each group is written in so many ``buckets``, in none for 0, and by default as the run before did.
+        """
         if self.has_run(run_id):
             raise ValueError(f"run {run_id} is already stored")
         if self.runs and at_utc < datetime.fromisoformat(self.runs[-1].at_utc):
             raise ValueError(f"run {run_id} is older than the last stored run, which would disorder the log")
-        return StoredRun(run_id, at_utc.isoformat(), self._commits.new_folder(), groups if self.runs else None)
-
-    def write_entries(self, run: StoredRun, entries: DataFrame) -> None:
-        own = entries.where(run.holds_entry()).select(*self.watchlist.entry_schema)
-        own.write.partitionBy("group_id").parquet(self._path(run, "entries"))
-
-    def write_log(self, run: StoredRun, log: DataFrame) -> None:
-        log.select(*self.watchlist.log_schema).write.parquet(self._path(run, "log"))
-
-    def commit(self, run: StoredRun) -> None:
+        if buckets is None and self.runs:
+            buckets = self.runs[-1].buckets
+        return StoredRun(run_id, at_utc.isoformat(), self._commits.new_folder(), groups if self.runs else None, buckets)
+
+    def write_entries(self, run: StoredRun, entries: DataFrame, **conditions: Column) -> Counts:
+        """Write the run's groups, and count the written entries that meet each condition.
+
+        Entries that come with slots, from a merge in place, are taken to be partitioned by them already.
+        """
+        own, path = entries.where(run.holds_entry()), self._path(run, "entries")
+        if run.buckets and SLOT not in own.columns:
+            own = with_slots(with_entry_keys(own), MERGE_KEYS, "entry_id").repartition(run.buckets, SLOT)
+
+        def write(rows: DataFrame) -> None:
+            if run.buckets:
+                write_buckets(self.spark, rows.write.partitionBy("group_id"), path, SLOT, run.buckets)
+            else:
+                rows.write.partitionBy("group_id").parquet(path)
+
+        columns = *self.watchlist.entry_schema, *(SLOT_COLUMNS if run.buckets else ())
+        return _counting(write, own.select(*columns), conditions)
+
+    def write_log(self, run: StoredRun, log: DataFrame, **conditions: Column) -> Counts:
+        """Write the run's audit rows, and count those that meet each condition."""
+        path = self._path(run, "log")
+        return _counting(lambda rows: rows.write.parquet(path), log.select(*self.watchlist.log_schema), conditions)
+
+    def commit(self, run: StoredRun, counts: Counts | None = None) -> None:
         """Make the run's list current and its audit rows part of the log, in one step."""
-        self._commits.commit({"runs": [asdict(stored) for stored in [*self.runs, run]]})
+        self._commits.commit({"runs": [asdict(stored) for stored in [*self.runs, replace(run, counts=counts)]]})
 
     def adopt(self, entries: DataFrame, at_utc: datetime) -> None:
         """Take over a list that was kept elsewhere, unchanged and with an empty log, as the first run."""

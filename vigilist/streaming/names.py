@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from vigilist.operators.joins import lacking_partner, skew_join, union_all
 from vigilist.operators.sequences import highest_id, number_rows
 from vigilist.plans.sync.candidates import main_candidates
-from vigilist.plans.sync.merging import FROM_FEED, with_entry_keys, with_feed_keys
+from vigilist.plans.sync.merging import FROM_FEED, with_feed_keys
 from vigilist.plans.sync.staging import NAME_LIMITS, find_violations
 from vigilist.sources.scratch import pin
 from vigilist.sources.upsert_table import UpsertTable
-from vigilist.sources.watchlists import MAIN, in_groups
+from vigilist.sources.watchlists import MAIN, in_groups, with_entry_keys
 from vigilist.streaming.jobs import AppendJob, UpsertJob
 
 
