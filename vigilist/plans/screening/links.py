@@ -48,7 +48,7 @@ def message_hit_pairs(messages: DataFrame, hits: DataFrame) -> DataFrame:
     same_id = F.col("message_id") == F.col("origin_id")
     matched_by = F.when(same_reference() & same_id, "both").when(same_reference(), "reference").when(same_id, "id")
     headers = keyed_messages(messages.select(*MESSAGE_HEADER))
-    pairs = join_on_any_key(headers, keyed_hits(hits), LINKS, keep_unmatched=True)
+    pairs = join_on_any_key(headers, keyed_hits(hits), LINKS, keep_unmatched=True, unique_key="message_id")
     return pairs.select(*MESSAGE_HEADER, matched_by.alias("matched_by"), *HIT_DETAILS, "screened_at")
 
 
