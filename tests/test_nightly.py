@@ -107,13 +107,14 @@ def test_a_changed_column_stops_the_job_before_any_write(spark, tmp_path, versio
 
 @pytest.mark.parametrize("bad_file", ["0 first", "9 last"])
 @pytest.mark.parametrize("name_bits", [None, pa.array([1], pa.int64())], ids=["missing", "retyped"])
-def test_one_bad_file_among_good_ones_stops_every_job_that_stores(spark, tmp_path, bad_file, name_bits):
+def test_one_bad_file_among_good_ones_stops_every_sync_and_preview(spark, tmp_path, bad_file, name_bits):
     data_dir, names = write_tables(tmp_path, without=["feed_names"]), tmp_path / "feed_names.parquet"
     write_file(names / "5.parquet", "feed_names", [{"entity_id": 1}])
     bad = pq.read_table(names / "5.parquet").drop_columns("name_bits")
     pq.write_table(bad.append_column("name_bits", name_bits) if name_bits else bad, names / f"{bad_file}.parquet")
 
-    for job in (queries.staging_violations, queries.main_list_sync, queries.ownership_list_sync):
+    previews = queries.main_changes, queries.ownership_changes
+    for job in (queries.staging_violations, queries.main_list_sync, queries.ownership_list_sync, *previews):
         with pytest.raises(SchemaError, match="feed_names"):
             job(spark, data_dir)
     with pytest.raises(SchemaError, match="feed_names"):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilist.catalog import Query, named_queries
 from vigilist.plans.screening.search import CLEARING_NOTES
-from vigilist.plans.sync import history, nightly, repair
+from vigilist.plans.sync import history, nightly, renumbering, repair
 from vigilist.plans.sync.merging import RunStamp
 from vigilist.session import build_session
 from vigilist.sources.commits import ConcurrentCommitError
@@ -74,7 +74,8 @@ def _run_query(args: argparse.Namespace) -> None:
 
 
 def _sync_job(args: argparse.Namespace, at_utc: datetime) -> nightly.SyncJob:
-    return nightly.SyncJob(RunStamp(at_utc, args.zone, args.actor), main_groups=args.groups, strict=args.strict)
+    stamp = RunStamp(at_utc, args.zone, args.actor)
+    return nightly.SyncJob(stamp, main_groups=args.groups, strict=args.strict, buckets=args.buckets)
 
 
 def _sync(args: argparse.Namespace) -> None:
@@ -98,6 +99,10 @@ def _repair(args: argparse.Namespace) -> None:
         repair.stored_repairs(store, repair.repair_list(store, watchlist.feed_group, RunStamp(args.time))).show()
 
 
+def _renumber(args: argparse.Namespace) -> None:
+    _deliver(renumbering.renumber_list(_existing_store(args, OWNERSHIP), RunStamp(args.time)), args)
+
+
 def _list_runs(args: argparse.Namespace) -> None:
     for name, watchlist in _WATCHLISTS.items():
         store = ListStore(build_session(), args.store, watchlist)
@@ -178,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--zone", default=RunStamp.local_zone, help="zone of the local time stamps")
     sync.add_argument("--actor", default=RunStamp.actor, help="name under which changes are recorded")
     sync.add_argument("--strict", action="store_true", help="stop instead of setting unusable feed values aside")
+    sync.add_argument("--buckets", type=int, help="keep the lists in so many buckets, so later syncs shuffle less")
 
     parser = argparse.ArgumentParser(prog="vigilist", description="Watchlist sync and screening analysis on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -197,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("repair", _repair, "Rewrite padded references and retire doubled entries.", data, store)
     option("--time", type=_utc_time, required=True, help="the time under which the repair is logged")
 
+    option = command("renumber", _renumber, "Give new ids to ownership entries that share one.", store, output)
+    option("--time", type=_utc_time, required=True, help="the time under which the changes are logged")
+
     command("runs", _list_runs, "List the stored runs.", store)
 
     option = command("export", _export, "Read a stored list or its audit log.", store, output)

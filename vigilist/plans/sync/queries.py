@@ -17,10 +17,11 @@ from vigilist.concurrency import side_by_side
 from vigilist.functions.dates import partial_date
 from vigilist.operators.grouping import string_rollup
 from vigilist.operators.joins import union_all
-from vigilist.plans.sync import candidates, details, history, merging, nightly, repair, staging, timeline
+from vigilist.plans.sync import candidates, details, history, merging, nightly, renumbering, repair, staging, timeline
 from vigilist.plans.sync.merging import RunStamp
 from vigilist.plans.sync.nightly import SyncJob
 from vigilist.plans.sync.trial import RUN_TIME, TRIAL_JOB, main_trial, ownership_trial
+from vigilist.sources.buckets import buckets_for
 from vigilist.sources.list_store import ListStore
 from vigilist.sources.scratch import scratch_path
 from vigilist.sources.settings import read_settings
@@ -44,7 +45,8 @@ def _synced_main(spark: SparkSession, data_dir: str, job: SyncJob = TRIAL_JOB) -
 
 def _backfilled_main(spark: SparkSession, data_dir: str) -> tuple[ListStore, dict[datetime, str]]:
     tables, settings, store = main_trial(spark, data_dir)
-    return store, history.backfill(tables, settings, store, TRIAL_JOB, MONTH_END_RUNS)
+    job = replace(TRIAL_JOB, buckets=buckets_for(tables["list_entries"]))
+    return store, history.backfill(tables, settings, store, job, MONTH_END_RUNS)
 
 
 def _synced_ownership(spark: SparkSession, data_dir: str) -> tuple[ListStore, str]:
@@ -89,7 +91,7 @@ def main_details(spark: SparkSession, data_dir: str, quarantine_dir: str = "") -
 
 def main_changes(spark: SparkSession, data_dir: str, group_id: int = MAIN.feed_group) -> DataFrame:
     """The main entries that today's feed would add, change, restore or remove. Writes nothing."""
-    tables = TableFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir).verified(["feed_names", "sync_settings", "list_entries"])
     names = candidates.main_candidates(tables["feed_names"], read_settings(tables["sync_settings"]).strength_mask)
     return merging.preview_changes(names, MAIN.entries_in(tables["list_entries"]), group_id)
 
@@ -178,7 +180,7 @@ def ownership_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership entries that today's feed would add, change, restore or remove. Writes nothing."""
-    tables = TableFolder(spark, data_dir)
+    tables = TableFolder(spark, data_dir).verified([*nightly.OWNERSHIP_INPUTS, "list_entries"])
     names, entries = candidates.ownership_candidates(tables), OWNERSHIP.entries_in(tables["list_entries"])
     return merging.preview_changes(names, entries, OWNERSHIP.feed_group)
 
@@ -195,6 +197,12 @@ def ownership_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.log(run_id)
 
 
+def ownership_id_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the ownership list, give new ids to the entries that this leaves sharing one, and return the stored map."""
+    store, _ = _synced_ownership(spark, data_dir)
+    return renumbering.renumber_list(store, RunStamp(RUN_TIME + timedelta(hours=1)))
+
+
 def sync_both_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole nightly job, with one row per list that counts what was stored."""
     return nightly.sync_both_lists(spark, data_dir, scratch_path(spark, "lists"), TRIAL_JOB)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vigilist.operators.grouping import first_row_per_key
 from vigilist.operators.joins import union_all
-from vigilist.operators.merge import INSERT
+from vigilist.operators.merge import ADDED, INSERT, REMOVED
 from vigilist.operators.sequences import running_total
 from vigilist.plans.sync.history import logged_action
 
@@ -15,6 +15,11 @@ STATE_COLUMNS = (
 )
 
 
+def _changes(log: DataFrame) -> DataFrame:
+    dated = log.dropna(subset=["entry_id", "action_at"]).select("entry_id", "action_at", "action_code", *STATE_COLUMNS)
+    return first_row_per_key(dated, ["entry_id", "action_at"], ["action_code", *STATE_COLUMNS])
+
+
 def entry_timelines(log: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per state of an entry, numbered from 1, with the time and code of the change that opened it.
 
@@ -22,10 +27,8 @@ def entry_timelines(log: DataFrame, entries: DataFrame) -> DataFrame:
     the last state and has no end. ``valid_from`` is null where the log does not reach back far enough.
     Audit rows without an id or a time are ignored, and of those that share both the least one counts.
     """
-    dated = log.dropna(subset=["entry_id", "action_at"]).select("entry_id", "action_at", "action_code", *STATE_COLUMNS)
-    changes = first_row_per_key(dated, ["entry_id", "action_at"], ["action_code", *STATE_COLUMNS])
     current = entries.select("entry_id", *STATE_COLUMNS)
-    events = union_all([changes, current]).withColumn("is_current", F.isnull("action_at"))
+    events = union_all([_changes(log), current]).withColumn("is_current", F.isnull("action_at"))
     events = running_total(events, "entry_id", ["is_current", "action_at"], F.lit(1), "place")
 
     openings = events.select(
@@ -44,3 +47,16 @@ def entry_timelines(log: DataFrame, entries: DataFrame) -> DataFrame:
         "opening_code",
         *STATE_COLUMNS,
     )
+
+
+def listing_gaps(log: DataFrame) -> DataFrame:
+    """Each removal whose entry's very next change restores it: (entry_id, name, removed_at, restored_at).
+
+    The changes are those of ``entry_timelines``, and the name is the one that the removal shows.
+    """
+    changes = _changes(log).select("entry_id", "name", "action_at", "action_code")
+    placed, code = running_total(changes, "entry_id", ["action_at"], F.lit(1), "place"), F.col("action_code")
+    restorations = placed.where(code == ADDED).select("entry_id", F.col("place") - 1, "action_at")
+    removals = placed.where(code == REMOVED).withColumnRenamed("action_at", "removed_at")
+    gaps = removals.join(restorations.toDF("entry_id", "place", "restored_at"), ["entry_id", "place"])
+    return gaps.select("entry_id", "name", "removed_at", "restored_at")
