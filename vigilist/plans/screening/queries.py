@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilist.plans.screening import coverage, estimates, links, outcomes, resends, rules, search, transfers
+from vigilist.plans.screening import coverage, estimates, gaps, links, outcomes, resends, rules, search, transfers
 from vigilist.plans.sync.queries import main_changes
+from vigilist.plans.sync.timeline import listing_gaps
 from vigilist.plans.sync.trial import RUN_TIME
 from vigilist.sources.tables import read_table, read_tables
 
@@ -122,6 +123,12 @@ def hits_on_unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.hits_on_unlisted_names(*read_tables(spark, data_dir, "screening_hits", "list_entries"))
 
 
+def listing_gap_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which a main entry was removed only to be restored, with the payments that named it meanwhile."""
+    log, messages, hits = read_tables(spark, data_dir, "main_log_archive", "messages", "screening_hits")
+    return gaps.payments_in_gaps(listing_gaps(log), messages, hits)
+
+
 def near_miss_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment parties whose name is one typing error away from an active list name."""
     return coverage.near_miss_parties(*read_tables(spark, data_dir, "messages", "list_entries"))
