@@ -88,6 +88,13 @@ def test_a_later_merge_shuffles_only_the_feed_and_the_changes(spark, nights, mes
         reconcile(offer.union(offer), with_entry_keys(target), MERGE_KEYS, "entry_id").collect()
 
 
+@pytest.mark.parametrize("watchlist", [MAIN, OWNERSHIP], ids=lambda watchlist: watchlist.name)
+def test_every_entry_that_a_merge_in_place_stored_has_the_slot_of_its_key(spark, nights, watchlist):
+    store = ListStore(spark, str(nights[5][0]), watchlist)
+    entries = with_entry_keys(store.in_place(store.begin("next", NEXT_NIGHT.stamp.at_utc, [watchlist.feed_group])))
+    assert entries.where(~F.equal_null(slots.SLOT, F.xxhash64(*MERGE_KEYS, slots.LANE))).isEmpty()
+
+
 def test_other_runs_keep_a_store_in_buckets(spark, nights):
     plain, bucketed = (ListStore(spark, str(folder), MAIN) for folder, _ in nights.values())
     for store in (plain, bucketed):

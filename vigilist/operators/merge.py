@@ -26,7 +26,7 @@ from vigilist.functions.flags import is_active, is_deleted
 from vigilist.functions.text import ColumnOrName, fold
 from vigilist.operators.joins import full_join_to_unique, skew_join, union_all
 from vigilist.operators.sequences import number_rows
-from vigilist.operators.slots import SLOT, buckets_of, full_join_in_place, lacking_in_place
+from vigilist.operators.slots import SLOT, buckets_of, full_join_in_place, lacking_in_place, slot_columns
 from vigilist.sources.scratch import pin
 
 INSERT, UPDATE, REACTIVATE, SOFT_DELETE = "insert", "update", "reactivate", "soft_delete"
@@ -144,7 +144,8 @@ def snapshot_merge(snapshot: DataFrame, target: DataFrame, rules: MergeRules, ne
     """
     is_insert = F.col("action") == INSERT
     judged = pin(reconcile(snapshot, target, rules.keys, rules.id_column).where(F.isnotnull("action")))
-    existing, inserts = judged.where(~is_insert), judged.where(is_insert).select(*rules.keys, "action", "incoming")
+    place = *rules.keys, *slot_columns(target)
+    existing, inserts = judged.where(~is_insert), judged.where(is_insert).select(*place, "action", "incoming")
     if new_ids:
         inserts = number_rows(inserts, rules.id_column, new_ids.after, new_ids.order)
     changed = union_all([existing, inserts.withColumns(dict(rules.on_insert))])

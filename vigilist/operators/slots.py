@@ -21,7 +21,7 @@ from vigilist.operators.joins import (
     refusing_repeats,
 )
 
-SLOT = "_slot"
+SLOT = "_key_slot"
 SLOT_COLUMNS = {LANE: "bigint", SLOT: "bigint"}
 
 
@@ -40,6 +40,11 @@ def buckets_of(rows: DataFrame) -> int | None:
     return rows.schema[SLOT].metadata.get("buckets") if SLOT in rows.columns else None
 
 
+def slot_columns(rows: DataFrame) -> list[str]:
+    """The columns that whatever is stored with these rows must carry along; none unless they lie in buckets."""
+    return list(SLOT_COLUMNS) if buckets_of(rows) else []
+
+
 def _joined(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """Join on the slot and further columns; the other side's row becomes the struct ``_other``."""
     other = F.col("_other")

@@ -13,7 +13,7 @@ from vigilist.functions.text import fold
 from vigilist.operators.joins import union_all
 from vigilist.operators.merge import INSERT, Merge, MergeRules, NewIds, action_code, incoming, reconcile, snapshot_merge
 from vigilist.operators.sequences import highest_id
-from vigilist.operators.slots import SLOT_COLUMNS, buckets_of
+from vigilist.operators.slots import slot_columns
 from vigilist.plans.sync.staging import MAIN_SNAPSHOT, OWNERSHIP_SNAPSHOT, conform
 from vigilist.sources.watchlists import MERGE_KEYS, in_groups, with_entry_keys
 
@@ -180,7 +180,7 @@ def merge_ownership(
 
 def list_update(merge: Merge, entries: DataFrame, groups: Sequence[int], stamp: RunStamp) -> ListUpdate:
     """Complete a merge of some groups with the untouched other groups, and stamp its audit rows."""
-    merged = merge.next_state().select(*entries.columns, *(SLOT_COLUMNS if buckets_of(merge.unchanged) else ()))
+    merged = merge.next_state().select(*entries.columns, *slot_columns(merge.unchanged))
     return ListUpdate(
         entries=union_all([merged, entries.where(~in_groups(groups))]),
         log=merge.change_log().withColumns(stamp.of_audit_row()),
