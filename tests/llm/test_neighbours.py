@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import assert_matches_sql, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir
+from vigilist.llm.expected_sql import EMBEDDING_NEIGHBOURS
 from vigilist.llm.neighbours import Heaps, Int8Codes, SearchPlan, nearest_neighbours
 from vigilist.llm.queries import embedding_neighbours
 
@@ -94,3 +95,4 @@ def test_the_query_on_the_sample(spark):
     rows, found = list(zip(sample["vec_id"], sample["embedding"])), embedding_neighbours(spark, sample_dir("sf0.1"))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert_same_rows(found, all_pairs([row for row in rows if row[0] % 100 == 0], rows))
+    assert_matches_sql(found, EMBEDDING_NEIGHBOURS, sample_dir("sf0.1"))

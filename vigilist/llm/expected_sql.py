@@ -70,6 +70,22 @@ FROM reached
 GROUP BY vec_id
 """
 
+EMBEDDING_NEIGHBOURS = """
+WITH vectors AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(part), false) FOR part IN embedding])
+      AND list_bool_or([part <> 0 FOR part IN embedding])
+), distances AS (
+    SELECT one.vec_id AS query_id, other.vec_id, list_distance(one.vector, other.vector) AS score
+    FROM vectors one JOIN vectors other ON len(one.vector) = len(other.vector) AND one.vec_id <> other.vec_id
+    WHERE one.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INT AS rank, vec_id, score
+FROM distances
+QUALIFY rank <= 10
+"""
+
 REPEATED_SPAN_REMOVAL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
