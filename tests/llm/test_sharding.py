@@ -1,6 +1,7 @@
 """Sharding by its promises: even sizes, gapless slots and few cut links."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -76,9 +77,12 @@ def test_one_step_weighs_every_wish_among_512_shards(spark, monkeypatch):
     assert list(Counter(shard.tolist()).values()) == pytest.approx([800_000 / 512] * 512, rel=0.01)
 
 
-def test_the_manifest_keeps_all_copies_together_in_forty_even_shards(spark):
+def test_the_manifest_keeps_all_copies_together_in_forty_even_shards_and_shuffles_no_text(spark, capsys):
     texts = pq.read_table(f"{sample_dir('sf0.1')}/documents.parquet").to_pydict()
     manifest = queries.shard_manifest(spark, sample_dir("sf0.1"))
+    manifest.explain("formatted")
+    assert not re.search(r"Exchange\nInput .*\b(text|row)#", capsys.readouterr().out)
+
     shard, sizes = {}, Counter()
     for row in manifest.collect():
         shard[row.doc_id] = row.shard

@@ -163,10 +163,10 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 40) -> Data
     ``law`` names what is balanced. ``grown_shard`` is null, as a further shard would mean a new layout.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
-    return assign_shards(documents, copy_links(documents), ShardPlan(shards)).select(
+    measures = {"size": record_size("text"), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))}
+    return assign_shards(documents.withColumns(measures), copy_links(documents), ShardPlan(shards)).select(
         "doc_id",
-        record_size("text").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        *measures,
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -180,7 +180,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, plan: ShardPlan) -> DataFra
     The shards' totals of ``record_size`` are nearly equal, as far as the largest documents allow, and few
     of the ``links`` (a, b) between ids are cut. Links have no direction; repeats, loops and links to null
     or unknown ids are ignored. Rows that share an id stay together, as do rows without an id that share
-    a text, and each gets a slot of its own.
+    a text, and each gets a slot of its own. Only the columns that are used afterwards are shuffled.
     """
     node = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     ends = links.select(*[F.col(end).cast("bigint") for end in "ab"]).where(F.col("a") != F.col("b"))
@@ -196,9 +196,9 @@ def assign_shards(docs: DataFrame, links: DataFrame, plan: ShardPlan) -> DataFra
     numbered = running_total(placed.drop("size"), "shard", ["node"], "rows", "end")
     unpin(neighbours, nodes)
 
-    among_namesakes = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("row.text")))
+    among_namesakes = F.row_number().over(Window.partitionBy("node").orderBy("text_tag"))
     results = {"shard": F.col("shard"), "slot": F.col("end") - among_namesakes}
-    return unboxed(boxed(docs, {"node": node}).join(numbered, "node"), results)
+    return unboxed(boxed(docs, {"node": node, "text_tag": F.xxhash64("text")}).join(numbered, "node"), results)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
