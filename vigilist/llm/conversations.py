@@ -59,22 +59,24 @@ def _between(earlier: Column, later: Column) -> dict[str, Column]:
 
 def _described(messages: DataFrame) -> DataFrame:
     """One row for each part: its ``messages`` in order, the letters of its ``steps``, and the counts of its faults."""
-    ordered = Window.partitionBy(*_PART).orderBy(*_ORDER)
+    ordered = Window.partitionBy("owner", *_PART).orderBy(*_ORDER)
     last_character = F.substring(F.rtrim(F.coalesce("text", F.lit("")), F.lit(_WHITE_SPACE)), -1, 1)
-    is_repeat = F.row_number().over(Window.partitionBy(*_PART, "role", fingerprint("text")).orderBy("place")) > 1
+    alike = Window.partitionBy("owner", *_PART, "role", fingerprint("text")).orderBy("place")
     fault = (
         F.when(last_character == "", "blank")
-        .when(is_repeat | F.col("is_in_earlier_part"), "duplicate")
+        .when((F.row_number().over(alike) > 1) | F.col("is_in_earlier_part"), "duplicate")
         .when(~last_character.isin(*".!?"), "truncated")
     )
     initial, header = _initial(F.col("role")), F.struct("turn", "role")
     letter = F.when(F.isnull("fault"), initial).when(F.col("fault") == "truncated", F.upper(initial))
     step = letter.otherwise(DISPOSABLE).alias("step")
+    # Spark drops constant keys from some steps but not from others. One column for them all keeps it to one shuffle.
     return (
-        messages.repartition(*_PART)
+        messages.withColumn("owner", F.xxhash64(*_PART))
+        .repartition("owner")
         .withColumns({"place": F.row_number().over(ordered), "earlier": F.lag(header).over(ordered)})
         .withColumn("fault", fault)
-        .groupBy(*_PART)
+        .groupBy("owner", *_PART)
         .agg(
             F.sort_array(F.collect_list(F.struct("place", step, *_ORDER))).alias("messages"),
             *[F.count_if(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")],
