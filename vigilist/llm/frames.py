@@ -22,6 +22,7 @@ Built = TypeVar("Built")
 
 _SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 _settling_lock = threading.Lock()
 _settling_threads: Counter[SparkSession] = Counter()
@@ -140,6 +141,9 @@ def _settling(spark: SparkSession) -> Iterator[None]:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Pin the rows and free the shuffle files behind them, which Spark would keep until a garbage collection."""
+    """Pin the rows and free the shuffle files behind them, which Spark would keep until a garbage collection.
+
+    Meanwhile Python workers get their input in small batches, since several copies of each are in memory at once.
+    """
     with _settling(rows.sparkSession):
         return pin(rows)

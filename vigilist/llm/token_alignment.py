@@ -28,7 +28,6 @@ _ENDS_A, _ENDS_B, _ENDS_GROUP = 1, 2, 3
 # What follows an id in a listing of groups: within a side, after its A side, after a group, after the last group.
 _SEPARATORS = (",", "|", ";", "")
 
-_ENCODING_BYTES = 2 << 20
 _JOINING_BYTES = 1 << 17
 _LINKS_AT_ONCE = 1 << 17
 _COUNTS_BETWEEN_MERGES = 1 << 19
@@ -80,7 +79,7 @@ def align_tokens(docs: DataFrame, first: TokenizerFile, second: TokenizerFile) -
     @F.arrow_udf(_ALIGNED)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(TokenizerFile(*file) for file in files.value)
-        for texts in (batch[rows] for batch in batches for rows in text_slices(batch, _ENCODING_BYTES)):
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch)):
             (a, b), parts = encoder(texts), text_slices(texts, _JOINING_BYTES)
             yield pa.concat_arrays([_aligned(a[rows], b[rows], *encoder.token_lengths) for rows in parts])
 
