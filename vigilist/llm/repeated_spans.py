@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.llm.arrays import as_lists, flat, parcels, run_starts, scramble, sliced_batches, starts_of
-from vigilist.llm.frames import WORD, boxed, document_key, group_count, once, settle, unboxed
+from vigilist.llm.frames import WORD, boxed, document_key, group_count, grouped, once, settle, unboxed
 from vigilist.llm.words import Words, rolling_hashes, window_starts
 from vigilist.operators.grouping import repeated_keys
 from vigilist.operators.joins import skew_join, union_all
@@ -26,6 +26,8 @@ from vigilist.sources.scratch import unpin
 _HASHING_BYTES = 3 << 20
 _BUCKET_BYTES = 6 << 20
 _WINDOWS_BETWEEN_SORTS = 1 << 20
+# Tasks that merge repeats are sized for a corpus of which a third is repeated.
+_WINDOWS_PER_REPEAT = 3
 
 # Where a window lies. Comparing these fields in turn tells which of two windows is the earlier.
 _PLACE = ("doc_rank", "text_tag", "start")
@@ -97,7 +99,7 @@ def _hashed_windows(texts: DataFrame, window: int, buckets: int, own_buckets: ra
     return texts.sortWithinPartitions("doc_rank", "text_tag").mapInArrow(deal, f"{_PLACES}, hash array<bigint>")
 
 
-def _later_occurrences(hashed: DataFrame, groups: int) -> DataFrame:
+def _later_occurrences(hashed: DataFrame, groups: int, own_buckets: range) -> DataFrame:
     """Count each bucket's windows by hash, and address all but the first of each homeward."""
 
     def sift(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,10 +119,10 @@ def _later_occurrences(hashed: DataFrame, groups: int) -> DataFrame:
                 yield keep_firsts()
         yield keep_firsts()
 
-    return hashed.groupBy("address").applyInArrow(sift, _PLACES)
+    return grouped(hashed, "address", len(own_buckets), _BUCKET_BYTES).applyInArrow(sift, _PLACES)
 
 
-def _merged_spans(repeats: DataFrame, window: int) -> DataFrame:
+def _merged_spans(repeats: DataFrame, window: int, groups: int) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         places = [flat(table[name]) for name in _PLACE]
         order = np.lexsort(places[::-1])
@@ -138,7 +140,8 @@ def _merged_spans(repeats: DataFrame, window: int) -> DataFrame:
             }
         )
 
-    return repeats.groupBy("address").applyInArrow(merge, f"doc_rank bigint, text_tag bigint, spans {_SPANS}")
+    by_home = grouped(repeats, "address", groups, _BUCKET_BYTES // _WINDOWS_PER_REPEAT)
+    return by_home.applyInArrow(merge, f"doc_rank bigint, text_tag bigint, spans {_SPANS}")
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -173,8 +176,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, passes: int = 2) ->
     texts = rows.select("doc_rank", "text_tag", "row.text")
     buckets = group_count(docs, _BUCKET_BYTES)
     parts = [range(buckets * part // passes, buckets * (part + 1) // passes) for part in range(passes)]
-    repeats = [settle(_later_occurrences(_hashed_windows(texts, window, buckets, part), buckets)) for part in parts]
-    found = settle(_merged_spans(union_all(repeats), window))
+    repeats = [settle(_later_occurrences(_hashed_windows(texts, window, buckets, own), buckets, own)) for own in parts]
+    found = settle(_merged_spans(union_all(repeats), window, buckets))
     unpin(*repeats)
 
     text, spans = F.col("row.text"), F.coalesce("spans", F.array().cast(_SPANS))
