@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 from tests.support import assert_same_rows, frame
+from vigilist.operators import graph
 from vigilist.operators.graph import connected_components, nearest_sources
 
 
@@ -31,6 +32,14 @@ def test_chains_stars_and_tangles_are_found_whole(spark):
     assert all(label in members for label, members in found.items())
 
 
+def test_a_tree_of_two_levels_collapses_in_one_step(spark, monkeypatch):
+    contract, steps = graph._contract, []
+    monkeypatch.setattr(graph, "_contract", lambda *given: steps.append(given) or contract(*given))
+    edges = [(node // 10, node) for node in range(1, 100)]
+    assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), [(n, 0) for n in range(100)])
+    assert len(steps) == 1
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert connected_components(frame(spark, "a bigint, b bigint", [(1, 1), (2, None)])).isEmpty()
 

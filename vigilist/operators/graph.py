@@ -1,6 +1,8 @@
 """Connected components and breadth-first search over edge tables."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vigilist.operators.joins import skew_join, union_all
@@ -31,7 +33,15 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 
     node, neighbour = F.col("node"), F.col("neighbour")
     first_end = F.when(rank(neighbour) < rank(node), neighbour).otherwise(node)
-    return both_directions(edges).groupBy("node").agg(F.min_by(first_end, rank(first_end)).alias("leader"))
+    # A join on the node would add this filter to one use only, and the uses could no longer share their shuffle.
+    ends = both_directions(edges).where(F.isnotnull(node))
+    return ends.groupBy("node").agg(F.min_by(first_end, rank(first_end)).alias("leader"))
+
+
+def _followed(leaders: DataFrame, onward: DataFrame) -> DataFrame:
+    """Pass each node on to the leader that its own has in ``onward``, if it has one there."""
+    joined = skew_join(leaders, onward.toDF("leader", "next"), ["leader"], "left")
+    return joined.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -41,26 +51,28 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simplified(edges)
 
 
+def _pinned_with_count(edges: DataFrame) -> tuple[DataFrame, int]:
+    written = Observation()
+    return pin(edges.observe(written, F.count("*").alias("edges"))), written.get["edges"]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the bigint edges (a, b) with a ``component``, which is one of its nodes.
 
     The graph is contracted until no edge is left, each step removing a constant share of the nodes
     in expectation, so even a long chain takes only logarithmically many (Bögeholz, Brand and Todor,
-    ICDE 2020). A hub costs nothing extra: its neighbours are only ever reduced by ``min_by``.
+    ICDE 2020). Within a step every node moves on to its leader's leader, which costs a join of the
+    nodes and spares passes over the edges. A hub's neighbours are only ever reduced by ``min_by``.
     """
-    edges = pin(_simplified(edges))
+    edges, remaining = _pinned_with_count(_simplified(edges))
     steps = []
-    while not steps or not edges.isEmpty():
-        steps.append(pin(_choose_leaders(edges, len(steps))))
-        superseded, edges = edges, pin(_contract(edges, steps[-1]))
+    while remaining or not steps:
+        superseded, chosen = edges, _choose_leaders(edges, len(steps))
+        steps.append(pin(_followed(chosen, chosen)))
+        edges, remaining = _pinned_with_count(_contract(edges, steps[-1]))
         unpin(superseded)
     unpin(edges)
-
-    labels = steps.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(steps):
-        joined = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return reduce(lambda labels, leaders: _followed(leaders, labels), reversed(steps)).toDF("node", "component")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
