@@ -149,6 +149,32 @@ def test_a_reference_that_turns_hot_later_is_spread_over_tasks(harness, configur
     assert sum(rows_per_task) == 800 and max(rows_per_task) < 400
 
 
+def test_the_hits_of_one_message_are_spread_over_tasks(harness, configured):
+    configured({"spark.sql.shuffle.partitions": "13"})
+
+    def job():
+        return pairs.message_hit_pairs(harness.stream("messages"), harness.stream("screening_hits"), harness.folder)
+
+    storm = [{"origin_id": 1, "rule_id": number, "screened_at": at(1)} for number in range(800)]
+    stored = harness.deliver(job, messages=[{"message_id": 1, "created_at": at(0)}], screening_hits=storm)
+    assert_same_rows(stored.select("message_id", "rule_id"), [(1, number) for number in range(800)])
+    assert max(bag(stored.select(F.input_file_name())).values()) < 480
+
+
+@pytest.mark.parametrize("tasks", [1, 8, 200, 8000])
+def test_no_other_number_of_lanes_leaves_the_busiest_task_much_less(tasks):
+    def busiest(lanes):
+        return 1 / 3 / lanes + lanes / tasks
+
+    assert busiest(pairs.balanced_lanes(tasks)) <= 1.1 * min(map(busiest, range(1, tasks + 1)))
+
+
+def test_a_key_without_lanes_is_refused(harness):
+    streams = harness.stream("messages"), harness.stream("screening_hits")
+    with pytest.raises(ValueError, match="at least one lane"):
+        pairs.message_hit_pairs(*streams, harness.folder, id_lanes=0)
+
+
 def test_a_batch_reads_the_stored_list_once(spark, tmp_path):
     scanned = spark.sparkContext.accumulator(0)
 

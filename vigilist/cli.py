@@ -150,7 +150,7 @@ def _stream_jobs(spark: SparkSession, args: argparse.Namespace) -> list[StreamJo
         case "keyword-alerts":
             return [messages.keyword_alerts(inbox("messages"), CLEARING_NOTES, folder)]
         case "pairs":
-            tuning = {"max_lateness": args.max_lateness, "reference_lanes": args.lanes}
+            tuning = {"max_lateness": args.max_lateness, "reference_lanes": args.lanes, "id_lanes": args.id_lanes}
             return [pairs.message_hit_pairs(inbox("messages"), inbox("screening_hits"), folder, **tuning)]
         case "distinct-hits":
             return [hits.distinct_hits(inbox("screening_hits"), folder)]
@@ -236,7 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", help="folder with list_entries and sync_settings, for listed-parties and names")
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
     option("--max-lateness", help="for pairs: forget rows after this time, such as '4 days'")
-    option("--lanes", type=int, default=8, help="for pairs: over how many tasks to spread each reference and hour")
+    option("--lanes", type=int, help="for pairs: over how many tasks to spread each reference and hour")
+    option("--id-lanes", type=int, help="for pairs: over how many tasks to spread each message's hits of an hour")
     return parser
 
 

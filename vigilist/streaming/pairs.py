@@ -1,6 +1,7 @@
 """Pairing the stream of messages with the stream of hits, on either key, in one stateful equi-join."""
 
 import json
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -9,11 +10,25 @@ from pyspark.sql import functions as F
 
 from vigilist.functions.dates import as_instant, time_slot
 from vigilist.plans.screening.links import keyed_hits, keyed_messages, same_reference
+from vigilist.session import shuffle_partitions
 from vigilist.sources.files import Folder
 from vigilist.streaming.jobs import AppendJob
 
 _HIT_COLUMNS = ("screened_at", "rule_id", "detected_name", "hit_result")
 _JOIN_KEY = ("by_reference", "link", "lane", "slot")
+# The share of all rows that one key is expected to reach at worst.
+_HOT_SHARE = 1 / 3
+# Placeholder references are common, and hits are few enough to be kept this often even on a small cluster.
+_LEAST_REFERENCE_LANES = 8
+
+
+def balanced_lanes(tasks: int) -> int:
+    """The number of lanes that leaves the busiest of so many tasks the least to do.
+
+    That task gets one lane of a hot key, which shrinks with more lanes, and its even share of the copies,
+    which grows with them. The sum is least where the two are equal.
+    """
+    return math.ceil(math.sqrt(tasks * _HOT_SHARE))
 
 
 def _first_choice(folder: Folder, lanes: Sequence[int]) -> list[int]:
@@ -45,8 +60,8 @@ def message_hit_pairs(
     folder: str,
     within: timedelta = timedelta(hours=1),
     max_lateness: str | None = None,
-    reference_lanes: int = 8,
-    id_lanes: int = 1,
+    reference_lanes: int | None = None,
+    id_lanes: int | None = None,
 ) -> AppendJob:
     """Pair each message with the hits that follow it ``within`` a given time.
 
@@ -56,9 +71,15 @@ def message_hit_pairs(
     The join key includes a time slot, so a hit looks at two slots of its key and not at its whole past.
     Any reference may turn into a placeholder that very many messages share, so the messages of every
     reference and slot are dealt into ``reference_lanes``, at the price of keeping each hit that often.
-    ``id_lanes`` does the same for the hits of one message. Both affect speed only.
+    ``id_lanes`` does the same for the different hits of one message. Both affect speed only, and by default
+    grow with the root of the session's shuffle partitions.
     """
-    reference_lanes, id_lanes = _first_choice(Folder(messages.sparkSession, folder), [reference_lanes, id_lanes])
+    balanced = balanced_lanes(shuffle_partitions(messages.sparkSession))
+    asked = (reference_lanes, max(balanced, _LEAST_REFERENCE_LANES)), (id_lanes, balanced)
+    counts = [default if count is None else count for count, default in asked]
+    if min(counts) < 1:
+        raise ValueError("each key needs at least one lane")
+    reference_lanes, id_lanes = _first_choice(Folder(messages.sparkSession, folder), counts)
     lanes = F.when(F.col("by_reference"), reference_lanes).otherwise(id_lanes)
     sent = keyed_messages(messages.where(F.isnotnull("created_at"))).select(
         "message_id",
