@@ -45,6 +45,26 @@ def test_true_distances_lie_within_the_radii_of_the_coded_ones(dimensions):
     assert (codes.radius < 0.02 * np.linalg.norm(vectors, axis=1)).all()
 
 
+@pytest.mark.parametrize("dimensions", [1, 64, 3000])
+@pytest.mark.parametrize("greatest_power", [0, 3, 300])
+def test_nothing_within_a_limit_is_ruled_out(dimensions, greatest_power):
+    generator = np.random.default_rng(dimensions)
+    scales = 10.0 ** generator.integers(-greatest_power, greatest_power + 1, (40, 1))
+    vectors = np.vstack([generator.standard_normal((40, dimensions)) * scales, np.zeros((2, dimensions))])
+    with np.errstate(over="ignore", invalid="ignore"):
+        codes, distances = Int8Codes.of(vectors), np.sqrt(np.square(vectors[:, None] - vectors).sum(axis=2))
+        for limit in distances.T:
+            assert not (codes.are_beyond(codes, limit) & (distances <= limit[:, None])).any()
+        assert not codes.are_beyond(codes, np.full(len(vectors), np.nan)).any()
+
+
+def test_what_lies_well_beyond_a_limit_is_ruled_out_even_from_the_origin():
+    vectors = np.vstack([np.random.default_rng(3).standard_normal((200, 64)), np.zeros((1, 64))])
+    codes, distances = Int8Codes.of(vectors), np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    limit = np.sort(distances)[:, 10]
+    assert codes.are_beyond(codes, limit)[distances > 1.03 * limit[:, None]].all()
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 10])
 def test_heaps_keep_the_least_entries_offered(size):
     generator, heaps, offered = np.random.default_rng(size), Heaps(40, size), []

@@ -28,6 +28,8 @@ _TOP_LEVEL = 127
 _EXACT_IN_SINGLE = 2**24
 # Covers the rounding of a distance that is computed from squares, relative to the vectors' lengths.
 _ROUNDING = 1e-6
+# No product of two factors up to this overflows.
+_GREATEST_FACTOR = 1e150
 _TILE_QUERIES, _TILE_CANDIDATES = 64, 2048
 _COMPONENTS_AT_ONCE = 1 << 18
 
@@ -61,22 +63,43 @@ class Int8Codes(NamedTuple):
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Int8Codes":
-        step = np.maximum(np.abs(vectors).max(axis=1) / _TOP_LEVEL, np.finfo(float).tiny)
+        top = np.abs(vectors).max(axis=1)
+        step = np.where(top == 0, 1.0, np.maximum(top / _TOP_LEVEL, np.finfo(float).tiny))
         levels = np.rint(vectors / step[:, None])
         coded = levels * step[:, None]
         square = np.square(coded).sum(axis=1)
         radius = np.linalg.norm(vectors - coded, axis=1) + _ROUNDING * np.sqrt(square)
         return cls(levels.astype(np.int8), step, square, radius)
 
+    def widened(self) -> "Int8Codes":
+        """With the levels in the narrowest type that multiplies them fast and exactly."""
+        exact = np.float32 if self.levels.shape[1] * _TOP_LEVEL**2 <= _EXACT_IN_SINGLE else np.float64
+        return self._replace(levels=self.levels.astype(exact, copy=False))
+
+    def _products(self, others: "Int8Codes") -> np.ndarray:
+        return self.widened().levels @ others.widened().levels.T
+
     def distances(self, others: "Int8Codes") -> np.ndarray:
         """From every code to every other one. The vectors' own distance is within their two radii of it."""
-        exact = np.float32 if self.levels.shape[1] * _TOP_LEVEL**2 <= _EXACT_IN_SINGLE else np.float64
-        squares = (self.levels.astype(exact) @ others.levels.astype(exact).T) * (-2 * self.step[:, None])
+        squares = self._products(others) * (-2 * self.step[:, None])
         squares *= others.step
         squares += others.square
         squares += self.square[:, None]
         return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
 
+    def are_beyond(self, others: "Int8Codes", limit: np.ndarray) -> np.ndarray:
+        """For each vector, which of the others are certainly further away than its ``limit``; none if that is NaN.
+
+        They are if the codes' distance exceeds the limit and both radii. Solved for the product of the levels,
+        that bound is a matrix product of three columns itself, so no distance has to be worked out.
+        """
+        reach = limit + self.radius
+        own = np.column_stack([self.square - reach**2, np.ones_like(reach), -2 * reach]) / (2 * self.step[:, None])
+        other = np.stack([np.ones_like(others.step), others.square - others.radius**2, others.radius]) / others.step
+        for factors in (own, other):
+            factors[np.abs(factors) > _GREATEST_FACTOR] = np.nan
+        return self._products(others) < own @ other
+
 
 class Heaps:
     """For each query a binary heap of its least (score, id) entries so far, with the greatest of them on top.
@@ -140,26 +163,33 @@ class _Block:
 
     def _survivors(self, rows: slice, own: Int8Codes, ids: np.ndarray, codes: Int8Codes) -> tuple[np.ndarray, ...]:
         """The pairs whose lower bound is beyond neither the query's heap nor the tile's least upper bounds."""
-        distances, limit = own.distances(codes), self._heaps.scores[rows, 0]
+        limit = self._heaps.scores[rows, 0]
         if np.isnan(limit).any() and len(ids) >= self._neighbours:
-            at_most = np.where(self._ids[rows, None] == ids, np.inf, distances + codes.radius)
+            at_most = np.where(self._ids[rows, None] == ids, np.inf, own.distances(codes) + codes.radius)
             limit = np.fmin(limit, np.partition(at_most, self._neighbours - 1)[:, self._neighbours - 1] + own.radius)
-        distances -= codes.radius
-        query, candidate = np.divmod(np.flatnonzero(~(distances > (limit + own.radius)[:, None])), len(ids))
+        query, candidate = np.divmod(np.flatnonzero(~own.are_beyond(codes, limit)), len(ids))
         is_other = self._ids[rows][query] != ids[candidate]
         return query[is_other] + rows.start, candidate[is_other]
 
+    def _gathered_survivors(self, ids: np.ndarray, codes: Int8Codes, at_once: int) -> Iterator[np.ndarray]:
+        """Those of all tiles, ``at_once`` at a time. Full heaps leave a tile too few to be worth a sifting."""
+        waiting = np.zeros((2, 0), int)
+        for rows, own in self._tiles:
+            waiting = np.hstack([waiting, self._survivors(rows, own, ids, codes)])
+            while waiting.shape[1] >= at_once:
+                yield waiting[:, :at_once]
+                waiting = waiting[:, at_once:]
+        if waiting.size:
+            yield waiting
+
     def meet(self, candidates: pa.RecordBatch) -> None:
         ids, vectors = candidates["vec_id"].to_numpy(), as_matrix(candidates["vector"])
         needed = _without_surplus_copies(ids, vectors, self._neighbours + 1)
         ids, vectors = ids[needed], vectors[needed].astype(float)
         codes, at_once = Int8Codes.of(vectors - self._origin), -(-_COMPONENTS_AT_ONCE // vectors.shape[1])
-        for rows, own in self._tiles:
-            pairs = self._survivors(rows, own, ids, codes)
-            for first in range(0, len(pairs[0]), at_once):
-                query, candidate = (side[first : first + at_once] for side in pairs)
-                scores = np.sqrt(np.square(vectors[candidate] - self._vectors[query]).sum(axis=1))
-                self._heaps.offer(query, scores, ids[candidate])
+        for query, candidate in self._gathered_survivors(ids, codes.widened(), at_once):
+            scores = np.sqrt(np.square(vectors[candidate] - self._vectors[query]).sum(axis=1))
+            self._heaps.offer(query, scores, ids[candidate])
 
     def found(self) -> pa.RecordBatch:
         columns = [self._ids, self._queries["tag"], *self._heaps.sorted_lists()]
