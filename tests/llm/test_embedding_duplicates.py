@@ -26,8 +26,8 @@ def turned(generator: np.random.Generator, units: np.ndarray, cosine: float | np
     return units * cosine + across * np.sqrt(1 - cosine**2)
 
 
-@pytest.mark.parametrize("block_components", [24 * 10, 1 << 18])
-def test_links_and_components_equal_those_of_all_pairs(spark, block_components):
+@pytest.mark.parametrize("rule", [CosineRule(block_components=24 * 10), CosineRule(), CosineRule(pass_load=0.03)])
+def test_links_and_components_equal_those_of_all_pairs(spark, rule):
     generator = np.random.default_rng(1)
     loose = unit_rows(generator.standard_normal((500, 24)))
     borderline = turned(generator, loose[:200], generator.uniform(0.88, 0.92, (200, 1)))
@@ -44,7 +44,6 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_components):
         component = np.where(close, component, len(ids)).min(axis=1)
     expected = zip(ids.tolist(), (close.sum(axis=1) - 1).tolist(), component.tolist(), (component == ids).tolist())
     scaled = units * generator.choice([1, 0.5, 30], (len(units), 1))
-    rule = CosineRule(block_components=block_components)
     assert_same_rows(linked(spark, list(zip(ids.tolist(), scaled.tolist())), rule), expected)
 
 

@@ -12,6 +12,7 @@ pairs. The vectors right at its centre are a clique, whose links among each othe
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +35,8 @@ _COMPONENTS_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 1 << 19
 _CODES_AT_ONCE = 2048
 _GROUP_BYTES = 8 << 20
+# A suspect's vector travels twice: to the join that fetches it, and on to its tile.
+_SUSPECT_LOAD = 2
 
 _LOCATED = "home int, visits array<int>, is_central boolean"
 _SUSPECTS = pa.schema({"tile": pa.int64(), "node": pa.int64(), "is_host": pa.bool_()})
@@ -49,7 +52,8 @@ class CosineRule:
     ``confidence`` is the width of the estimates' bounds in standard errors.
 
     The rest only bounds resources: the sample that cells are fitted on, the hosts of a tile, and the shuffle space
-    in use at a time, which more ``passes`` over the tiles reduce.
+    in use at a time. The tiles are worked off in as many passes as it takes for each to move no more than about
+    ``pass_load`` times the distinct vectors, so crowded vectors, which visit more cells, cost time but not space.
     """
 
     threshold: float = 0.9
@@ -58,14 +62,14 @@ class CosineRule:
     confidence: float = 5.0
     sample_components: int = 1 << 23
     block_components: int = 1 << 18
-    passes: int = 2
+    pass_load: float = 2.0
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
-        if min(self.least_visits, self.sample_components, self.block_components, self.passes) < 1:
-            raise ValueError("the numbers of visits, components and passes must be positive")
+        if min(self.least_visits, self.sample_components, self.block_components, self.pass_load) <= 0:
+            raise ValueError("the numbers of visits and components and the load of a pass must be positive")
 
     @property
     def distance(self) -> float:
@@ -226,6 +230,15 @@ def _suspects(located: DataFrame, index: Callable[[], _Index], groups: int, own:
     return together.applyInArrow(lambda sent, present: index().suspects(sent, present), from_arrow_schema(_SUSPECTS))
 
 
+def _compared(
+    located: DataFrame, suspects: DataFrame, index: Callable[[], _Index], groups: int, own: range
+) -> DataFrame:
+    """Fetch the vectors of the suspects in some of the groups, and find their links."""
+    seated = suspects.withColumn("group", F.col("tile") % groups).where(F.col("group").between(own[0], own[-1]))
+    by_group = grouped(seated.join(located.drop("first_id"), "node"), "group", len(own), _GROUP_BYTES)
+    return by_group.applyInArrow(lambda seats: index().links(seats), "node bigint, links bigint, root bigint")
+
+
 def _clique_links(located: DataFrame) -> DataFrame:
     """For each ``node`` in a clique: to how many rows of other nodes it ``links`` there, and their ``root``."""
     members, measures = located.where("is_central"), [F.sum("copies").alias("size"), F.min("node").alias("root")]
@@ -234,23 +247,22 @@ def _clique_links(located: DataFrame) -> DataFrame:
     return members.join(F.broadcast(per_cell), "home").select("node", links.alias("links"), "root")
 
 
-def _links(located: DataFrame, cells: dict[int, Cells], rule: CosineRule) -> DataFrame:
+def _tiled_links(located: DataFrame, cells: dict[int, Cells], rule: CosineRule) -> list[DataFrame]:
+    """The links that are not within a clique, in pinned parts."""
     spark, tiling = located.sparkSession, tiling_of(located, cells, rule.block_components)
     index, vector_bytes = per_task(spark, _Index, cells, tiling, rule), 8 * max(cells, default=0) + 128
+    load_of_a_pass = rule.pass_load * max((tiling.loose + tiling.clique).sum(), _GROUP_BYTES // vector_bytes)
 
-    def group_count(vectors: int) -> int:
-        return max(vectors * vector_bytes // _GROUP_BYTES, 4 * spark.sparkContext.defaultParallelism)
-
-    groups = group_count(tiling.load)
-    parts = [range(groups * part // rule.passes, groups * (part + 1) // rule.passes) for part in range(rule.passes)]
-    screened = [settle(_suspects(located, index, groups, own)) for own in parts]
+    def in_passes(load: int, work: Callable[[int, range], DataFrame]) -> list[DataFrame]:
+        """Deal so many vectors' worth of tiles into groups, and pin what the work makes of a few at a time."""
+        groups = max(load * vector_bytes // _GROUP_BYTES, 4 * spark.sparkContext.defaultParallelism)
+        passes = min(max(math.ceil(load / load_of_a_pass), 1), groups)
+        bounds = [groups * part // passes for part in range(passes + 1)]
+        return [settle(work(groups, range(first, end))) for first, end in pairwise(bounds)]
 
+    screened = in_passes(tiling.load, partial(_suspects, located, index))
     suspects = union_all(screened)
-    groups = group_count(suspects.count())
-    with_vectors = suspects.join(located.drop("first_id"), "node").withColumn("group", F.col("tile") % groups)
-    by_group = grouped(with_vectors, "group", groups, _GROUP_BYTES)
-    compared = by_group.applyInArrow(lambda seats: index().links(seats), "node bigint, links bigint, root bigint")
-    links = settle(compared.union(_clique_links(located)))
+    links = in_passes(_SUSPECT_LOAD * suspects.count(), partial(_compared, located, suspects, index))
     unpin(*screened)
     return links
 
@@ -280,7 +292,8 @@ def near_duplicate_vectors(rows: DataFrame, rule: CosineRule = CosineRule()) ->
     cells = fit_cells(vectors, rule.distance, rule.recall, rule.sample_components)
     located = settle(_located(vectors, cells, rule))
     unpin(vectors)
-    links = _links(located, cells, rule)
+    parts = _tiled_links(located, cells, rule)
+    links = union_all([*parts, _clique_links(located)])
 
     members = pin(
         located.select("node", "copies", "first_id", *keyed(_vector_key("vector")))
@@ -290,7 +303,7 @@ def near_duplicate_vectors(rows: DataFrame, rule: CosineRule = CosineRule()) ->
         .where(F.col("n_links") > 0)
         .select("vector_key", "first_id", "n_links", F.coalesce("component", "node").alias("component"))
     )
-    unpin(located, links)
+    unpin(located, *parts)
     components = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     component_id = F.coalesce("component_id", "row.vec_id").cast("bigint")
     results = {
