@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir
+from vigilist.llm import neighbours as search
 from vigilist.llm.expected_sql import EMBEDDING_NEIGHBOURS
 from vigilist.llm.neighbours import Heaps, Int8Codes, SearchPlan, nearest_neighbours
 from vigilist.llm.queries import embedding_neighbours
@@ -105,6 +106,23 @@ def test_heaps_carry_over_from_tile_to_tile(spark):
     assert_same_rows(found, [(ids[0], rank, ids[rank]) for ids in nearest for rank in range(1, 11)])
 
 
+def test_many_blocks_take_several_passes_and_many_stripes_several_merges(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(4).integers(1, 4, (300, 4)).astype(float).tolist()))
+    settle, stored = search.settle, []
+    monkeypatch.setattr(search, "settle", lambda part: stored.append(settle(part)) or stored[-1])
+    plan = SearchPlan(block_components=40, stripe_components=120, pass_load=1, fan_in=3)
+    found = nearest_neighbours(embeddings(spark, rows[::10]), embeddings(spark, rows), plan)
+    assert len(stored) == 2 and all(0 < part.count() < 30 for part in stored)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("collect_list") == 3
+    assert_same_rows(found, all_pairs(rows[::10], rows))
+
+
+@pytest.mark.parametrize("sizes", [{"neighbours": 0}, {"pass_load": 0}, {"fan_in": 1}])
+def test_a_plan_that_could_not_finish_is_refused(sizes):
+    with pytest.raises(ValueError):
+        SearchPlan(**sizes)
+
+
 def test_an_empty_table_on_either_side_gives_nothing(spark):
     some, none = embeddings(spark, [(1, [1.0]), (2, [2.0])]), embeddings(spark, [])
     assert not nearest_neighbours(some, none).collect() + nearest_neighbours(none, some).collect()

@@ -3,7 +3,7 @@
 The queries are dealt into blocks and the candidates into stripes. A task holds one block while one stripe
 streams past it, and multiplies their int8 codes tile by tile. Each code's distance from its vector is known,
 so every product bounds the true distance from both sides. Only the pairs that could still be among a query's
-nearest are recomputed in double precision and offered to its heap; the heaps of the stripes are then merged.
+nearest are recomputed in double precision and offered to its heap. The stripes' heaps are merged in a tree.
 
 The bounds are certain, so nothing is missed, and no pair but a stripe's few nearest ever leaves a task.
 """
@@ -13,15 +13,18 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.llm.arrays import as_lists, ranks_in_runs, run_starts
+from vigilist.llm.frames import settle
 from vigilist.llm.vectors import as_matrix, by_length, is_usable
+from vigilist.operators.joins import union_all
 
 _TOP_LEVEL = 127
 # Single precision holds whole numbers up to this, so it multiplies codes of up to 1,040 components exactly.
@@ -33,7 +36,9 @@ _GREATEST_FACTOR = 1e150
 _TILE_QUERIES, _TILE_CANDIDATES = 64, 2048
 _COMPONENTS_AT_ONCE = 1 << 18
 
-_FOUND = "query_id bigint, tag bigint, scores array<double>, ids array<bigint>"
+_ENTRY = pa.struct({"score": pa.float64(), "vec_id": pa.int64()})
+_NEAREST = "array<struct<score: double, vec_id: bigint>>"
+_FOUND = f"query_id bigint, tag bigint, meeting bigint, nearest {_NEAREST}"
 
 
 @dataclass(frozen=True)
@@ -41,16 +46,20 @@ class SearchPlan:
     """How many ``neighbours`` to find, and how many components a block of queries and a stripe of candidates hold.
 
     A block must fit a task's memory, and all candidates are shuffled once for each block. A stripe is streamed,
-    so its size only decides how much work is lost with a task.
+    so its size only decides how much work is lost with a task. The blocks are worked off in passes, each of
+    which shuffles one block's meetings or as many more as fit ``pass_load`` times the two tables. At most
+    ``fan_in`` heaps of a query are merged at a time. None of these changes the result.
     """
 
     neighbours: int = 10
     block_components: int = 1 << 24
     stripe_components: int = 1 << 23
+    pass_load: int = 3
+    fan_in: int = 256
 
     def __post_init__(self) -> None:
-        if min(astuple(self)) < 1:
-            raise ValueError("the number of neighbours and the sizes of blocks and stripes must be positive")
+        if min(astuple(self)) < 1 or self.fan_in < 2:
+            raise ValueError("all sizes of a search must be positive, and a merge takes at least two heaps")
 
 
 class Int8Codes(NamedTuple):
@@ -192,8 +201,10 @@ class _Block:
             self._heaps.offer(query, scores, ids[candidate])
 
     def found(self) -> pa.RecordBatch:
-        columns = [self._ids, self._queries["tag"], *self._heaps.sorted_lists()]
-        return pa.record_batch(columns, names=["query_id", "tag", "scores", "ids"])
+        scores, ids = self._heaps.sorted_lists()
+        entries = pa.StructArray.from_arrays([scores.values, ids.values], fields=list(_ENTRY))
+        asked = self._queries.select(["vec_id", "tag", "meeting"]).rename_columns({"vec_id": "query_id"})
+        return asked.append_column("nearest", pa.ListArray.from_arrays(scores.offsets, entries))
 
 
 def _search_meetings(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
@@ -219,16 +230,36 @@ def _search_meetings(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iter
         yield from (block.found() for block in blocks.values())
 
 
-def _merged(lists: Column, neighbours: int) -> Column:
-    """The least entries of several sorted lists of scores and ids."""
+def _merged(heaps: DataFrame, stripes: int, plan: SearchPlan) -> DataFrame:
+    """Each query's ``nearest`` of all, from those of each ``stripe``."""
 
-    @F.arrow_udf("array<struct<score: double, vec_id: bigint>>")
+    @F.arrow_udf(_NEAREST)
     def merge(queries: pa.Array) -> pa.Array:
-        stripes = ([zip(found["scores"], found["ids"]) for found in query.as_py()] for query in queries)
-        kind = pa.list_(pa.struct({"score": pa.float64(), "vec_id": pa.int64()}))
-        return pa.array([list(islice(heapq.merge(*found), neighbours)) for found in stripes], kind)
-
-    return merge(lists)
+        entries = (heapq.merge(*query.as_py(), key=itemgetter("score", "vec_id")) for query in queries)
+        return pa.array([list(islice(own, plan.neighbours)) for own in entries], pa.list_(_ENTRY))
+
+    while stripes > 1:
+        together = heaps.groupBy("query_id", "tag", F.floor(F.col("stripe") / plan.fan_in).alias("stripe"))
+        heaps = together.agg(F.collect_list("nearest").alias("nearest")).withColumn("nearest", merge("nearest"))
+        stripes = -(-stripes // plan.fan_in)
+    return heaps
+
+
+def _searched(queries: DataFrame, candidates: DataFrame, blocks: range, stripes: int, plan: SearchPlan) -> DataFrame:
+    """Let the queries whose ``block`` is one of these meet every stripe of the candidates."""
+    first, last = (F.col("block") - blocks.start) * stripes, len(blocks) * stripes - 1
+    every_stripe = F.explode(F.sequence(first, first + stripes - 1))
+    every_block = F.explode(F.sequence(F.pmod(F.xxhash64("vec_id"), F.lit(stripes)), F.lit(last), F.lit(stripes)))
+    heaps = (
+        queries.where(F.col("block").between(blocks[0], blocks[-1]))
+        .distinct()
+        .select("vec_id", "vector", "tag", every_stripe.alias("meeting"))
+        .union(candidates.select("*", F.lit(None), every_block))
+        .repartitionById(last + 1, F.col("meeting").cast("int"))
+        .sortWithinPartitions("meeting", F.isnull("tag"))
+        .mapInArrow(lambda batches: _search_meetings(batches, plan.neighbours), _FOUND)
+    )
+    return _merged(heaps.withColumn("stripe", F.col("meeting") % stripes), stripes, plan).select("query_id", "nearest")
 
 
 def _taking_part(rows: DataFrame) -> DataFrame:
@@ -236,8 +267,8 @@ def _taking_part(rows: DataFrame) -> DataFrame:
     return named.where(F.isnotnull("vec_id") & is_usable(F.col("vector")))
 
 
-def _share_count(rows: DataFrame, components: int) -> int:
-    return max(-(-(rows.agg(F.sum(F.array_size("embedding"))).first()[0] or 0) // components), 1)
+def _components(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.array_size("embedding"))).first()[0] or 1
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, plan: SearchPlan = SearchPlan()) -> DataFrame:
@@ -251,23 +282,19 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, plan: SearchPl
     component. A repeated query is answered once, and a repeated candidate is listed each time. Queries that
     share only their id are ranked separately. If either table is empty, so is the result.
     """
-    blocks = _share_count(queries, plan.block_components)
-    enough_for_all_cores = -(-queries.sparkSession.sparkContext.defaultParallelism // blocks)
-    stripes = max(_share_count(candidates, plan.stripe_components), enough_for_all_cores)
-    tag, last = F.xxhash64("vec_id", "vector"), blocks * stripes - 1
-    block, stripe = F.pmod(tag, F.lit(blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(stripes))
-
-    every_stripe = F.explode(F.sequence(block * stripes, (block + 1) * stripes - 1))
-    every_block = F.explode(F.sequence(stripe, F.lit(last), F.lit(stripes)))
-    asking = _taking_part(queries).distinct().select("*", tag.alias("tag"), every_stripe.alias("meeting"))
-    offered = _taking_part(candidates).select("*", F.lit(None), every_block)
+    asked, offered = _components(queries), _components(candidates)
+    blocks, cores = -(-asked // plan.block_components), queries.sparkSession.sparkContext.defaultParallelism
+    stripes = max(-(-offered // plan.stripe_components), -(-cores // blocks))
+    at_once = max(plan.pass_load * (asked + offered) // (offered + stripes * asked // blocks), 1)
+
+    tag = F.xxhash64("vec_id", "vector")
+    dealt = _taking_part(queries).withColumns({"tag": tag, "block": F.pmod(tag, F.lit(blocks))})
+    *earlier, last = (
+        _searched(dealt, _taking_part(candidates), range(blocks)[first : first + at_once], stripes, plan)
+        for first in range(0, blocks, at_once)
+    )
     return (
-        asking.union(offered)
-        .repartitionById(last + 1, F.col("meeting").cast("int"))
-        .sortWithinPartitions("meeting", F.isnull("tag"))
-        .mapInArrow(lambda batches: _search_meetings(batches, plan.neighbours), _FOUND)
-        .groupBy("query_id", "tag")
-        .agg(F.collect_list(F.struct("scores", "ids")).alias("by_stripe"))
-        .select("query_id", F.posexplode(_merged(F.col("by_stripe"), plan.neighbours)).alias("place", "found"))
+        union_all([*map(settle, earlier), last])
+        .select("query_id", F.posexplode("nearest").alias("place", "found"))
         .select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score")
     )
