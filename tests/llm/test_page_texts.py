@@ -61,6 +61,42 @@ DISGUISED = [
         for remark in (REMARK, "Thank you for this.")
     ),
 ]
+# Furniture without a telling class or id, which only its caption, its form or its data gives away.
+UNNAMED = [
+    *(
+        f"<article>{HEADLINE}{FIRST}{REST}{comments}</article>"
+        for comments in (
+            f"<section><h2>Comments</h2><p>{REMARK}</p><p>Thank you.</p></section>",
+            f"<div class='x9f3k'><h3>Leave a reply</h3><p>{REMARK}</p></div>",
+            f"<section><h3>27 reader comments</h3><article><p>{REMARK}</p></article></section>",
+        )
+    ),
+    *(
+        f"<article>{HEADLINE}{FIRST}{inset}{REST}</article>"
+        for inset in (
+            "<div><p>Advertisement</p></div>",
+            f"<div class='css-k2j3'><div>Advertisement</div><p>{ADVERT}</p></div>",
+            f"<div data-ad-slot='77'>{ADVERT}</div>",
+            f"<div data-testid='ad-container'>{ADVERT}</div>",
+            f"<p class='advert'>{ADVERT}</p>",
+            "<div><p>Get the tides in your inbox.</p><form><input name='address'><button>Go</button></form></div>",
+        )
+    ),
+]
+# Bodies under a name of furniture, and sections whose id repeats a heading that sounds like furniture.
+LOOK_ALIKES = [
+    *(
+        (f"<article>{HEADLINE}<div class='{name}'>{FIRST}{REST}</div></article>", STORY)
+        for name in ("ad-free-zone", "commentary", "sidebar-layout__main")
+    ),
+    *(
+        (
+            f"<article>{HEADLINE}{FIRST}<section id='{name}'><h2>{heading}</h2><p>{STORY[3]}</p></section></article>",
+            [*STORY[:2], heading, STORY[3]],
+        )
+        for name, heading in (("advertising-revenue", "Advertising revenue"), ("cookie-factory", "The cookie factory"))
+    ),
+]
 
 
 def article_of(page: str | None) -> str:
@@ -78,8 +114,10 @@ def outcomes(spark, tmp_path_factory):
         "sample": [(page, article_of(page)) for page in [*sample, None, ""]],
         "held out": [practice_page(seed) for seed in range(10_000, 10_400)],
     }
-    for kind, bodies in {"hand-written": HAND_WRITTEN, "misleading": MISLEADING, "disguised": DISGUISED}.items():
-        cases[kind] = [(f"<title>Tides &amp; moons</title><body>{body}", "\n".join(STORY)) for body in bodies]
+    of_the_story = {"hand-written": HAND_WRITTEN, "misleading": MISLEADING, "disguised": DISGUISED, "unnamed": UNNAMED}
+    written = {kind: [(body, STORY) for body in bodies] for kind, bodies in of_the_story.items()}
+    for kind, pairs in (written | {"look-alike": LOOK_ALIKES}).items():
+        cases[kind] = [(f"<title>Tides &amp; moons</title><body>{body}", "\n".join(lines)) for body, lines in pairs]
     pages = [page for pairs in cases.values() for page, _ in pairs]
     folder = tmp_path_factory.mktemp("pages")
     table = pa.table({"page_id": range(len(pages)), "url": ["/"] * len(pages), "html": pages})
@@ -91,7 +129,7 @@ def outcomes(spark, tmp_path_factory):
     return {kind: [(extracted[page], text) for page, text in pairs] for kind, pairs in cases.items()}
 
 
-@pytest.mark.parametrize("kind", ["sample", "hand-written", "misleading", "disguised"])
+@pytest.mark.parametrize("kind", ["sample", "hand-written", "misleading", "disguised", "unnamed", "look-alike"])
 def test_every_page_gives_exactly_its_article(outcomes, kind):
     assert not [(found, text) for found, text in outcomes[kind] if found != text]
 

@@ -1,8 +1,9 @@
 """What the extractor knows of a leaf block: its text, its ancestors' tags and names, and its place on the page.
 
 No word means anything here. Each word of a class, id, role or label is a feature of its own, apart from the tags,
-and training decides what it is worth. Names count separately where they are on the frame, the elements around
-the headline, because there they tell what the page is about or has rather than what a part of it is.
+and so is the wording of a caption, the short block that heads a part. Training decides what each is worth.
+Names count separately where they are on the frame, the elements around the headline, or on the body that follows
+it, because there they tell what the page is about or has rather than what a part of it is.
 
 A first labelling by these features points to the core, the element that holds most of the article's prose. The
 final labelling also knows where each block lies from there, which works in any language and without any names.
@@ -10,6 +11,7 @@ final labelling also knows where each block lies from there, which works in any
 
 import re
 from collections import defaultdict
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,10 +24,14 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-zà-ÿ]+|[A-Z]+(?![a-z])")
 _STEM = 5
 # The names of so many of the nearest named ancestors count, which keeps the work linear however deep the page is.
 _NAMED_ANCESTORS = 6
+_CAPTION_WORDS = re.compile(r"[^\W\d_]+")
+_CAPTION_CHARS = 40
+_NESTED_CAPTIONS = 3
 
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _GROUPING_TAGS = frozenset({"blockquote", "dl", "figure", "header", "hgroup", "ol", "ul"})
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_CAPTION_TAGS = _HEADINGS | {"aside", "div", "header", "legend", "p", "section", "summary"}
 
 
 def name_features(names: str, kind: str = "") -> list[str]:
@@ -45,6 +51,18 @@ def name_features(names: str, kind: str = "") -> list[str]:
     return features
 
 
+def _wording(text: str) -> list[str]:
+    return _CAPTION_WORDS.findall(text.lower())
+
+
+def _is_anchor(name: str, heading: str) -> bool:
+    """Whether a name only repeats a heading, or most of it, and so tells no more than the heading does."""
+    if len(heading) > 3 * len(name):
+        return False
+    named, said = set(_wording(name)), set(_wording(heading))
+    return named <= said and 2 * len(named) > len(said)
+
+
 def _is_title(block: Block, page: Page) -> bool:
     return 4 * len(block.text) > len(page.title) and block.text in page.title
 
@@ -81,6 +99,11 @@ class _Extent:
     chars: int = 0
     linked_chars: int = 0
     has_paragraph: bool = False
+    has_form: bool = False
+
+    @property
+    def prose(self) -> int:
+        return self.chars - self.linked_chars
 
 
 def _extents(page: Page) -> dict[Element, _Extent]:
@@ -96,6 +119,7 @@ def _extents(page: Page) -> dict[Element, _Extent]:
         own, above = extents[element], extents[element.parent]
         add(above, own.first, own.last, own.chars, own.linked_chars)
         above.has_paragraph |= element.tag == "p" and own.chars > 0
+        above.has_form |= element.tag == "form"
     return extents
 
 
@@ -112,6 +136,38 @@ def _headline(page: Page) -> int | None:
     return max(merits, key=merits.get, default=None)
 
 
+def _body(page: Page, extents: dict[Element, _Extent], headline: int) -> set[Element]:
+    """The wrappers that begin right after the headline and hold nearly all the prose that stands beside it."""
+    following = _steps_up(page.blocks[headline + 1].element) if headline + 1 < len(page.blocks) else ()
+    wrappers = [element for element in following if extents[element].first > headline]
+    beside = extents[wrappers[-1].parent].prose - len(page.blocks[headline].text) if wrappers else 0
+    return {element for element in wrappers if 4 * extents[element].prose > 3 * beside > 0}
+
+
+def _captions(page: Page, extents: dict[Element, _Extent], frame: Container[Element]) -> Iterator[set[str]]:
+    """For each block its wording if it is short, and that of the captions which it stands under.
+
+    A caption that opens an element heads all of that. A heading further down heads what follows it there.
+    """
+    heading: list[tuple[Element, list[str]]] = []
+    for at, block in enumerate(page.blocks):
+        element = _line_element(block)
+        part = element if extents[element].last > at else element.parent or element
+        part = part.parent if extents[part].first == extents[part].last and part.tag == "header" else part
+        while heading and (extents[heading[-1][0]].last < at or (heading[-1][0] is part and element.tag in _HEADINGS)):
+            heading.pop()
+
+        is_short = len(block.text) <= _CAPTION_CHARS and not block.linked_chars and element.tag in _CAPTION_TAGS
+        words = _wording(block.text) if is_short and element not in frame else ()
+        wording = [f"is:{' '.join(words)}", f"begins:{words[0]}", f"ends:{words[-1]}"] if words else []
+        if wording and extents[part].first == at and part not in frame:
+            reach = "heading" if element.tag in _HEADINGS else f"label {extents[part].last - at < 3}"
+            heading.append((part, [f"{reach} {feature}" for feature in wording]))
+        elif wording and element.tag in _HEADINGS:
+            heading.append((part, [f"subheading {feature}" for feature in wording]))
+        yield set(wording).union(*(features for _, features in heading[-_NESTED_CAPTIONS:]))
+
+
 def _step_kind(first: Block, second: Block) -> int:
     one, other = _line_element(first), _line_element(second)
     if second.glue != "\n":
@@ -124,10 +180,18 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     extents, headline = _extents(page), _headline(page)
     frame = {} if headline is None else _steps_up(page.blocks[headline].element)
     is_titled = headline is not None and _is_title(page.blocks[headline], page)
+    body = set() if headline is None else _body(page, extents, headline)
+    articles = min(sum(element.tag == "article" for element in page.elements), 2)
 
     def may_be_frame(element: Element) -> bool:
-        own, whole = extents[element], extents[page.elements[0]]
-        return headline is None and 2 * (own.chars - own.linked_chars) > whole.chars - whole.linked_chars
+        return headline is None and 2 * extents[element].prose > extents[page.elements[0]].prose
+
+    def own_names(element: Element) -> list[str]:
+        first, names = page.blocks[extents[element].first], element.names.split()
+        if _line_element(first).tag in _HEADINGS:
+            names = [name for name in names if not _is_anchor(name, first.text)]
+        kind = f"body {is_titled} " if element in body else "article " * (element.tag == "article")
+        return name_features(" ".join(names), kind)
 
     def fork(element: Element) -> list[str]:
         """Where a branch leaves the frame: how far above the headline, and whether the frame there begins with it."""
@@ -144,8 +208,9 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
         return [
             f"{kind} {setting}",
             f"{kind} headed {_line_element(page.blocks[own.first]).tag in _HEADINGS}",
-            f"blocks {min((own.last - own.first).bit_length(), 4)} {setting}",
+            f"blocks {min((own.last - own.first).bit_length(), 4)} {setting} {element.tag in ('div', 'section')}",
             f"linked {_quarters(own.linked_chars, own.chars)}",
+            *[f"form in {kind} of {min(own.prose // 150, 3)}"] * own.has_form,
         ]
 
     # For each element: the features of its tags, those of its named ancestors, and its branch off the frame.
@@ -156,18 +221,21 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
             innermost = (name_features(element.names, "frame "),) if element.names else names
             contexts[element] = tags | {f"frame:{element.tag}"}, innermost, None
         else:
-            own = (name_features(element.names, "article " * (element.tag == "article")),) if element.names else ()
+            own = (own_names(element),) if element.names else ()
+            tags |= {f"under:body {is_titled}"} if element in body else set()
+            if element.tag == "article":
+                tags |= {f"under:article of {articles} {'frame:article' in tags} {may_be_frame(element)} {not branch}"}
             tags |= {"under:most of the prose"} if may_be_frame(element) else set()
             branch = branch or [f"branch:{feature}" for feature in shape(element) + fork(element)]
             contexts[element] = tags | {f"under:{element.tag}"}, (names + own)[-_NAMED_ANCESTORS:], branch
 
     features = []
-    for at, block in enumerate(page.blocks):
+    for at, (block, captions) in enumerate(zip(page.blocks, _captions(page, extents, frame.keys() | body))):
         (tags, names, branch), text, tag = contexts[block.element], block.text, _line_element(block).tag
         container = _container(block)
         features.append(
             [
-                *tags.union(*names),
+                *tags.union(captions, *names),
                 *(branch or ()),
                 *([f"container:{feature}" for feature in shape(container)] if contexts[container][2] else ()),
                 f"tag:{tag} {block.is_inline}",

@@ -43,13 +43,16 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# The attributes whose values name an element.
+_NAMING = "class|id|role|itemprop|aria-label|data-component|data-module|data-role|data-testid"
+_NAMES = re.compile(rf"""(?:^|\s)({_NAMING})\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_DATA_KEYS = re.compile(r"(?<=\s)data-[\w-]++", re.IGNORECASE)
 _HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``names`` holds its classes, id, role and label, with spaces between them."""
+    """``names`` holds its classes, id, role and label, or else the keys of its data, with spaces between them."""
 
     tag: str
     names: str
@@ -102,6 +105,7 @@ def _leaves(runs: list[_Run]) -> list[_Run]:
 def _names_of(tag: str, attributes: str) -> str:
     found = [(kind.lower(), value.strip("\"'").split()) for kind, value in _NAMES.findall(attributes)]
     names = [("-" if kind == "aria-label" else " ").join(parts) for kind, parts in found if parts]
+    names = names or _DATA_KEYS.findall(attributes)
     return " ".join([*names, tag] if "-" in tag else names)
 
 

@@ -1,8 +1,8 @@
 """Made-up pages whose main text is known, which give the extractor a start where no pages have been labelled.
 
-The words are nonsense. What varies is the layout: semantic tags or none, furniture inside and around the article,
-reader comments, page builders, and articles of every shape. Names are telling, meaningless or misleading, as they
-are on the web, so that training learns how far each word can be trusted and where.
+The prose is nonsense. What varies is the layout: semantic tags or none, furniture inside and around the article,
+reader comments, page builders, and articles of every shape. Names and captions are telling, meaningless or
+misleading, as they are on the web, so that training learns how far each word can be trusted and where.
 """
 
 import random
@@ -22,9 +22,17 @@ _FURNITURE = {
     "advert": ("div", "ad ads ad-slot advert advertisement adsbygoogle sponsored promo werbung anzeige publicidad"),
     "notice": ("div", "cookie-notice cookie-banner cookies consent gdpr alert notice popup modal"),
     "form": ("form", "newsletter subscribe signup search login respond"),
-    "comments": ("section", "comments comment-list replies discussion commentaires comentarios kommentar"),
+    "comments": ("section", "comments comment-list replies responses discussion commentaires comentarios kommentar"),
     "share": ("div", "share sharing social social-links tags"),
 }
+# What sites write above some kinds of furniture, in a few languages.
+_CAPTIONS = {
+    "sidebar": "Related, Related articles, Related stories, Read more, Most read, You may also like, Mehr zum Thema",
+    "advert": "Advertisement, Advertisement, Ad, Sponsored, Sponsored content, Anzeige, Publicité, Publicidad",
+    "form": "Newsletter, Subscribe, Sign up, Stay informed",
+    "comments": "Comments, Comments, Leave a comment, Leave a reply, Responses, Kommentare, Commentaires, Comentarios",
+    "share": "Share this, Share this article, Follow us, Tags",
+}
 # Words that sites add to any name without changing what it means.
 _FILLERS = "area block box container inner item list module section wrap wrapper".split()
 # What comes before or after a word in a name that only tells what the page has or is about.
@@ -32,6 +40,7 @@ _STATE_PREFIXES = "category has is layout no section tag theme topic type with".
 _STATE_SUFFIXES = "closed disabled enabled free left off on open right".split()
 # Words of furniture that are everyday words too, and so turn up in the names of an article's own parts.
 _EVERYDAY = "alert banner discussion foot legal menu notice recommended related search share side social tags".split()
+_CAPTION_WORDS = sorted({word.strip(",") for captions in _CAPTIONS.values() for word in captions.lower().split()})
 _FURNITURE_NAMES = [name for _, names in _FURNITURE.values() for name in names.split()]
 
 
@@ -83,7 +92,8 @@ class _Site:
         if not remarks and self._chance(0.2 if is_obscure else 0.7 * (tag not in ("div", "section"))):
             return f"<{tag}{label}>{content}</{tag}>"
         name = self._words(1, 1) if is_obscure else self._dressed(self._random.choice(names.split()))
-        return f'<{tag} class="{name}{remarks}"{label}>{content}</{tag}>'
+        attribute = self._random.choices(['class="{}"', 'data-testid="{}"', 'data-{}="1"'], [18, 1, 1])[0]
+        return f"<{tag} {attribute.format(name + remarks)}{label}>{content}</{tag}>"
 
     def _links(self, longest: int = 3) -> str:
         def link() -> str:
@@ -114,8 +124,32 @@ class _Site:
         text = self._some(lambda: self._remark(70), 1, 2)
         return self._box(author + text, self._random.choice(["article", "div"]), "comment item text")
 
+    def _comments(self) -> str:
+        frame = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<article><p>{}</p></article>", "<div><p>{}</p></div>"])
+        return self._some(self._comment if self._chance(0.5) else lambda: frame.format(escape(self._prose())), 1, 5)
+
+    def _captioned(self, kind: str) -> str:
+        """Furniture that only its caption gives away."""
+        caption = self._random.choice(_CAPTIONS[kind].split(", "))
+        if kind == "comments" and " " not in caption:
+            caption = self._random.choice(["{}", "12 {}", "{} (3)", f"{self._words(1, 1)} {{}}"]).format(caption)
+        content = {
+            "sidebar": lambda: self._links(9),
+            "advert": lambda: self._maybe(lambda: f"<p>{escape(self._prose(30))}</p>", 0.7),
+            "form": lambda: f"<p>{escape(self._prose(15))}</p><form><input><button>ok</button></form>",
+            "comments": self._comments,
+            "share": self._links,
+        }[kind]()
+        tag = self._random.choice(["div", "p"] if self._chance(0.85 if kind == "advert" else 0.1) else ["h2", "h3"])
+        whole = f"<{tag}>{caption}</{tag}>" * (kind != "form" or self._chance(0.5)) + content
+        if (not content or (kind not in ("advert", "form") and tag[0] == "h")) and self._chance(0.25):
+            return whole
+        name = self._maybe(lambda: f' class="{self._words(1, 1)}"', 0.4)
+        return "<{0}{1}>{2}</{0}>".format(self._random.choice(["div", "section"]), name, whole)
+
     def _furniture(self, kind: str) -> str:
-        kinds_of_comment = [self._comment, self._comment, lambda: f"<p>{escape(self._prose())}</p>"]
+        if kind in _CAPTIONS and self._chance(0.3):
+            return self._captioned(kind)
         content = {
             "menu": self._links,
             "header": lambda: self._site_name() + self._maybe(self._remark, 0.3) + self._maybe(self._links, 0.5),
@@ -124,7 +158,7 @@ class _Site:
             "advert": self._remark,
             "notice": lambda: self._remark(50) + self._maybe(lambda: "<button>ok</button>", 0.5),
             "form": lambda: self._heading() + self._remark() + f"<label>{self._words(1, 2)}</label><input>",
-            "comments": lambda: self._heading() + self._some(self._random.choice(kinds_of_comment), 1, 5),
+            "comments": lambda: self._heading() + self._comments(),
             "share": self._links,
         }
         return self._box(content[kind](), *_FURNITURE[kind])
@@ -132,9 +166,9 @@ class _Site:
     def _any_of(self, *kinds: str, probability: float) -> str:
         return "".join(self._furniture(kind) for kind in kinds if self._chance(probability))
 
-    def _inline_advert(self) -> str:
+    def _bare_advert(self, *tags: str) -> str:
         name = self._dressed(self._random.choice(_FURNITURE["advert"][1].split()))
-        return '<{0} class="{1}">{2}</{0}>'.format(self._random.choice(["ins", "span"]), name, escape(self._prose(20)))
+        return '<{0} class="{1}">{2}</{0}>'.format(self._random.choice(tags), name, escape(self._prose(20)))
 
     def _block(self, tag: str, text: str) -> str:
         words, named = escape(text).split(" "), f'<span class="{self._words(1, 1)}">{{}}</span>'
@@ -145,56 +179,78 @@ class _Site:
             text += f" {(sentence := self._prose(20))}"
             words.append(named.format(escape(sentence)))
         elif tag == "p" and text.endswith(".") and self._chance(0.04):
-            words.append(self._inline_advert())
+            words.append(self._bare_advert("ins", "span"))
         elif self._chance(0.04):
             words = [named.format(" ".join(words))]
         self._article.append(text)
         name = self._maybe(lambda: f' id="{self._topic()}"', 0.3 if tag[0] == "h" else 0.03)
+        name += self._maybe(lambda: f' data-{self._topic()}="1"', 0.02)
         return f"<{tag}{name}>{' '.join(words)}</{tag}>"
 
+    def _subheading(self) -> str:
+        borrowed = [f"{self._random.choice(_CAPTION_WORDS)} {self._words(1, 3)}", self._topic().replace("-", " ")]
+        return self._random.choice(borrowed) if self._chance(0.5) else self._words(1, 6)
+
     def _part(self, paragraph: str) -> str:
         """A section that is named after its topic, or a box with a name of the site's own."""
-        is_section = self._chance(0.65)
-        heading = self._maybe(lambda: self._block("h2", self._words(1, 5)), 0.85 if is_section else 0.3)
+        is_section, title = self._chance(0.7), self._subheading()
+        heading = self._maybe(lambda: self._block("h2", title), 0.85 if is_section else 0.3)
         content = heading + self._some(lambda: self._block(paragraph, self._prose()), 1, 3)
         if is_section:
-            return '<{0} id="{1}">{2}</{0}>'.format("section" if self._chance(0.8) else "div", self._topic(), content)
+            name = title.replace(" ", "-") if heading and self._chance(0.3) else self._topic()
+            return '<{0} id="{1}">{2}</{0}>'.format("section" if self._chance(0.8) else "div", name, content)
         return f'<div class="{self._dressed(self._words(1, 1))}">{content}</div>'
 
-    def _passage(self, paragraph: str) -> str:
-        def row() -> str:
-            return f"<tr>{self._some(lambda: self._block('td', self._words(1, 4)), 2, 3)}</tr>"
+    def _display(self) -> str:
+        """A list, quotation, table or figure of the article."""
+
+        def row(cell: str = "td") -> str:
+            return f"<tr>{self._some(lambda: self._block(cell, self._words(1, 4)), 2, 3)}</tr>"
+
+        def definition() -> str:
+            return self._block("dt", self._words(1, 3)) + self._block("dd", self._prose(20))
 
-        rare = [
-            lambda: self._block(self._random.choice(["h2", "h3", "h4"]), self._words(1, 8)),
+        kinds = [
+            lambda: f"<dl>{self._some(definition, 1, 2)}</dl>",
             lambda: "<{0}>{1}</{0}>".format(
                 self._random.choice(["ul", "ol"]), self._some(lambda: self._block("li", self._prose(20)), 2, 4)
             ),
             lambda: f"<blockquote>{self._block('p', self._prose())}</blockquote>",
             lambda: self._block(self._random.choice(["blockquote", "pre"]), self._prose()),
             lambda: self._random.choice(["<table>{}</table>", "<table><tbody>{}</tbody></table>"]).format(
-                self._some(row, 1, 2)
+                self._maybe(lambda: row("th"), 0.5) + self._some(row, 1, 2)
             ),
             lambda: f"<figure><img>{self._block('figcaption', self._prose(15))}</figure>",
         ]
+        return self._random.choice(kinds)()
+
+    def _passage(self, paragraph: str) -> str:
+        if self._chance(0.04):
+            return self._block(self._random.choice(["h2", "h3", "h4"]), self._subheading())
+        if self._chance(0.03):
+            return self._bare_advert("ins", "span", "p")
         if self._chance(0.11):
             kinds = ["share", "form"] if self._style == "obscure" else ["advert", "advert", "sidebar", "form", "notice"]
-            return self._inline_advert() if self._chance(0.2) else self._furniture(self._random.choice(kinds))
+            return self._furniture(self._random.choice(kinds))
         if self._chance(0.1):
             return self._part(paragraph)
-        return self._random.choice(rare)() if self._chance(0.2) else self._block(paragraph, self._prose())
+        return self._display() if self._chance(0.18) else self._block(paragraph, self._prose())
 
     def _story(self, headline: str) -> str:
         paragraph = "div" if self._chance(0.08) else "p"
-        head = self._maybe(lambda: self._block("h2" if self._chance(0.1) else "h1", headline), 0.9)
+        shape = self._random.choice(["flat", "flat", "flat", "wrapped", "wrapped", "sections", "built", "note"])
+        level = "h2" if self._chance(0.1) else "h1"
+        head = self._maybe(lambda: self._block(level, headline), 0.4 if shape == "note" else 0.9)
         if self._chance(0.2):
             head = self._box(head, "header", "entry-header title")
 
         def flow(most: int) -> str:
-            return self._block(paragraph, self._prose()) + self._some(lambda: self._passage(paragraph), 0, most)
+            opening = self._maybe(lambda: self._captioned("advert"), 0.04) + self._block(paragraph, self._prose())
+            return opening + self._some(lambda: self._passage(paragraph), 0, most)
 
-        shape = self._random.choice(["flat", "flat", "flat", "wrapped", "wrapped", "sections", "built"])
-        if shape == "sections":
+        if shape == "note":
+            body = flow(0)
+        elif shape == "sections":
             section = self._random.choice(["<section>{}</section>", '<div class="part">{}</div>'])
             body = self._some(lambda: section.format(flow(3)), 2, 4)
         elif shape == "built":
@@ -205,12 +261,13 @@ class _Site:
             head = frame.format(head) if self._chance(0.3) else head
             body = self._some(lambda: frame.format(flow(3)), 1, 3)
         else:
-            body = flow(2 if self._terse else 9) + self._maybe(lambda: self._part(paragraph), 0.25)
+            body = flow(2 if self._terse else 9) + self._maybe(lambda: self._part(paragraph), 0.3)
+            body += self._maybe(self._display, 0.15)
             if shape == "wrapped":
                 body = self._box(body, "div", "entry-content article-body inner text prose", self._chance(0.4))
         tail = self._any_of("share", probability=0.2)
         if self._style != "obscure":
-            tail += self._any_of("sidebar", "footer", probability=0.1) + self._any_of("comments", probability=0.25)
+            tail += self._any_of("sidebar", "footer", probability=0.1) + self._any_of("comments", probability=0.4)
         tag = self._random.choice(["article", "article", "main"])
         return self._box(head + body + tail, tag, "post content story entry article", may_mislead=True)
 
