@@ -87,6 +87,16 @@ def _runs(keys: np.ndarray) -> dict[int, slice]:
     return {keys[first]: slice(first, end) for first, end in pairwise([*run_starts(keys), len(keys)])}
 
 
+def _is_among(tile: np.ndarray | Column, own: range) -> np.ndarray | Column:
+    """Whether a tile's group is in a range that strides through all the groups."""
+    return tile % own.stop % own.step == own.start
+
+
+def _as_hosts(located: DataFrame) -> DataFrame:
+    """Of its visits a host needs only those to earlier cells, where it may have met a guest already."""
+    return located.withColumn("visits", F.filter("visits", lambda cell: cell < F.col("home")))
+
+
 class _Index:
     """What a task knows of the cells and tiles, and the work that it does with them."""
 
@@ -119,7 +129,7 @@ class _Index:
     def parcels_of_guests(self, length: int, rows: pa.RecordBatch, groups: int, own: range) -> pa.RecordBatch:
         """The codes that these rows send to each of some groups of tiles."""
         row, tile = self.tiling.guest_seats(rows)
-        sent = np.flatnonzero((tile % groups >= own.start) & (tile % groups < own.stop))
+        sent = np.flatnonzero(_is_among(tile, own))
         sent = sent[np.lexsort((tile[sent], tile[sent] % groups))]
         group, counts = np.unique(tile[sent] % groups, return_counts=True)
         guests = as_blobs(counts, self._guests(rows, row[sent], tile[sent]))
@@ -218,13 +228,13 @@ def _suspects(located: DataFrame, index: Callable[[], _Index], groups: int, own:
     def seat_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, rows in _of_one_length(batches):
             row, tile = index().tiling.host_seats(rows)
-            seated = np.flatnonzero((tile % groups >= own.start) & (tile % groups < own.stop))
+            seated = np.flatnonzero(_is_among(tile, own))
             for part in slices_by_size(np.full(len(seated), length), _COMPONENTS_AT_ONCE):
                 yield rows.take(row[seated[part]]).append_column("tile", pa.array(tile[seated[part]]))
 
     rows = located.drop("copies", "first_id")
     guests = rows.mapInArrow(send_guests, "group bigint, length bigint, guests binary")
-    hosts = rows.mapInArrow(seat_hosts, f"{rows.schema.toDDL()}, tile bigint")
+    hosts = _as_hosts(rows).mapInArrow(seat_hosts, f"{rows.schema.toDDL()}, tile bigint")
     seated = grouped(hosts.withColumn("host_group", F.col("tile") % groups), "host_group", len(own), _GROUP_BYTES)
     together = grouped(guests, "group", len(own), _GROUP_BYTES).cogroup(seated)
     return together.applyInArrow(lambda sent, present: index().suspects(sent, present), from_arrow_schema(_SUSPECTS))
@@ -234,8 +244,9 @@ def _compared(
     located: DataFrame, suspects: DataFrame, index: Callable[[], _Index], groups: int, own: range
 ) -> DataFrame:
     """Fetch the vectors of the suspects in some of the groups, and find their links."""
-    seated = suspects.withColumn("group", F.col("tile") % groups).where(F.col("group").between(own[0], own[-1]))
-    by_group = grouped(seated.join(located.drop("first_id"), "node"), "group", len(own), _GROUP_BYTES)
+    fetched = suspects.where(_is_among(F.col("tile"), own)).join(_as_hosts(located), "node")
+    seated = fetched.withColumns({"group": F.col("tile") % groups, "visits": F.when(F.col("is_host"), F.col("visits"))})
+    by_group = grouped(seated.drop("first_id", "is_central"), "group", len(own), _GROUP_BYTES)
     return by_group.applyInArrow(lambda seats: index().links(seats), "node bigint, links bigint, root bigint")
 
 
@@ -257,8 +268,8 @@ def _tiled_links(located: DataFrame, cells: dict[int, Cells], rule: CosineRule)
         """Deal so many vectors' worth of tiles into groups, and pin what the work makes of a few at a time."""
         groups = max(load * vector_bytes // _GROUP_BYTES, 4 * spark.sparkContext.defaultParallelism)
         passes = min(max(math.ceil(load / load_of_a_pass), 1), groups)
-        bounds = [groups * part // passes for part in range(passes + 1)]
-        return [settle(work(groups, range(first, end))) for first, end in pairwise(bounds)]
+        # The largest cells come first, so neighbouring groups would make one pass far heavier than the others.
+        return [settle(work(groups, range(first, groups, passes))) for first in range(passes)]
 
     screened = in_passes(tiling.load, partial(_suspects, located, index))
     suspects = union_all(screened)
