@@ -61,8 +61,9 @@ DISGUISED = [
         for remark in (REMARK, "Thank you for this.")
     ),
 ]
-# Furniture without a telling class or id, which only its caption, its form or its data gives away.
+# Furniture without a telling class or id, which only its tag, its caption, its form or its data gives away.
 UNNAMED = [
+    f"<article>{HEADLINE}<aside>{f'<p>{REMARK}</p>' * 3}</aside>{FIRST}{REST}</article>",
     *(
         f"<article>{HEADLINE}{FIRST}{REST}{comments}</article>"
         for comments in (

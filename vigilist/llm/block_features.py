@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from vigilist.llm.html_blocks import SENTENCE_ENDS, Block, Element, Page
 
@@ -29,6 +29,7 @@ _CAPTION_CHARS = 40
 _NESTED_CAPTIONS = 3
 
 _ARTICLE_TAGS = frozenset({"article", "main"})
+_WRAPPER_TAGS = _ARTICLE_TAGS | {"div", "section"}
 _GROUPING_TAGS = frozenset({"blockquote", "dl", "figure", "header", "hgroup", "ol", "ul"})
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _CAPTION_TAGS = _HEADINGS | {"aside", "div", "header", "legend", "p", "section", "summary"}
@@ -74,7 +75,7 @@ def _line_element(block: Block) -> Element:
 def _container(block: Block) -> Element:
     """The element in whose flow a block stands."""
     element = _line_element(block)
-    container = element if element.tag in ("div", "td", "section", *_ARTICLE_TAGS) else element.parent or element
+    container = element if element.tag in ("td", *_WRAPPER_TAGS) else element.parent or element
     return container.parent if container.tag in _GROUPING_TAGS else container
 
 
@@ -139,8 +140,9 @@ def _headline(page: Page) -> int | None:
 def _body(page: Page, extents: dict[Element, _Extent], headline: int) -> set[Element]:
     """The wrappers that begin right after the headline and hold nearly all the prose that stands beside it."""
     following = _steps_up(page.blocks[headline + 1].element) if headline + 1 < len(page.blocks) else ()
-    wrappers = [element for element in following if extents[element].first > headline]
-    beside = extents[wrappers[-1].parent].prose - len(page.blocks[headline].text) if wrappers else 0
+    inwards = (element for element in reversed(following) if extents[element].first > headline)
+    wrappers = list(takewhile(lambda element: element.tag in _WRAPPER_TAGS, inwards))
+    beside = extents[wrappers[0].parent].prose - len(page.blocks[headline].text) if wrappers else 0
     return {element for element in wrappers if 4 * extents[element].prose > 3 * beside > 0}
 
 
