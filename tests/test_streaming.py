@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bag, duck, table, write_file
 from vigilist.catalog import expected_sql
+from vigilist.sources.files import Folder
 from vigilist.sources.upsert_table import UpsertTable
 from vigilist.sources.watchlists import MAIN
 from vigilist.streaming import hits, messages, names, pairs, queries
@@ -175,6 +176,69 @@ def test_a_key_without_lanes_is_refused(harness):
         pairs.message_hit_pairs(*streams, harness.folder, id_lanes=0)
 
 
+def pairs_job(harness, **tuning):
+    streams = harness.stream("messages"), harness.stream("screening_hits")
+    return lambda: pairs.message_hit_pairs(*streams, harness.folder, **tuning)
+
+
+def test_pairing_remembers_each_row_once_and_not_in_streaming_state(spark, harness):
+    sent = [{"message_id": n, "client_ref": f"r{n}", "created_at": at(n)} for n in range(100)]
+    raised = [{"origin_id": n, "txn_ref": f"r{n}", "screened_at": at(n + 30)} for n in range(100)]
+    write_file(harness.root / "messages" / "1.parquet", "messages", sent)
+    write_file(harness.root / "screening_hits" / "1.parquet", "screening_hits", raised)
+    job = pairs_job(harness)()
+    query = job.start()
+    query.awaitTermination()
+    assert_same_rows(job.result().select("message_id"), [(n,) for n in range(100)])
+    assert not query.lastProgress.stateOperators
+    assert spark.read.parquet(f"{harness.folder}/history", recursiveFileLookup=True).count() == 200
+
+
+@pytest.mark.parametrize("renamed", [False, True])
+@pytest.mark.parametrize("step", ["history", "table"])
+def test_a_crash_within_a_batch_neither_loses_nor_doubles_pairs(harness, monkeypatch, step, renamed):
+    job, rename = pairs_job(harness), Folder.rename
+
+    def rename_and_crash(folder, name, new_name):
+        if renamed or not new_name.startswith(step):
+            rename(folder, name, new_name)
+        if new_name.startswith(step):
+            raise RuntimeError("crashed on purpose")
+
+    hit = {"origin_id": 1, "screened_at": at(1)}
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="crashed on purpose"):
+        patched.setattr(Folder, "rename", rename_and_crash)
+        harness.deliver(job, messages=[{"message_id": 1, "created_at": at(0)}], screening_hits=[{**hit, "rule_id": 1}])
+    stored = harness.deliver(job, screening_hits=[{**hit, "rule_id": 2}])
+    assert_same_rows(stored.select("message_id", "rule_id"), [(1, 1), (1, 2)])
+
+
+def test_pairs_form_with_rows_whose_history_folders_were_merged(harness, monkeypatch):
+    monkeypatch.setattr("vigilist.streaming.jobs._FOLDERS_PER_MERGE", 2)
+    job = pairs_job(harness)
+    assert harness.deliver(job, messages=[{"message_id": 9, "client_ref": "r"}]).isEmpty()
+    for n in range(4):
+        message = {"message_id": n, "client_ref": "r", "created_at": at(59)}
+        hit = {"rule_id": n, "txn_ref": "r", "screened_at": at(119)}
+        stored = harness.deliver(job, messages=[message], screening_hits=[hit])
+    assert (harness.root / "job" / "history" / "0-3").is_dir()
+    assert_same_rows(stored.select("message_id", "rule_id"), [(m, n) for m in range(4) for n in range(4)])
+
+
+def test_a_job_that_has_streaming_state_stays_with_it(spark, harness):
+    folder, job = Folder(spark, harness.folder), pairs_job(harness)
+    folder.publish_text("lanes.json", "[2, 2]")
+    harness.deliver(job, messages=[{"message_id": 1, "created_at": at(0)}])
+    assert harness.deliver(job, screening_hits=[{"origin_id": 1, "screened_at": at(1)}]).count() == 1
+    assert folder.has("checkpoint/state") and not folder.has("history")
+
+
+def test_a_lateness_that_would_forget_the_history_is_refused(harness):
+    harness.deliver(pairs_job(harness), messages=[{"message_id": 1, "created_at": at(0)}])
+    with pytest.raises(ValueError, match="needs a new folder"):
+        harness.deliver(pairs_job(harness, max_lateness="1 day"))
+
+
 def test_a_batch_reads_the_stored_list_once(spark, tmp_path):
     scanned = spark.sparkContext.accumulator(0)
 

@@ -236,8 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", help="folder with list_entries and sync_settings, for listed-parties and names")
     option("--every", help="keep running and look for files at this interval, such as '1 minute'")
     option("--max-lateness", help="for pairs: forget rows after this time, such as '4 days'")
-    option("--lanes", type=int, help="for pairs: over how many tasks to spread each reference and hour")
-    option("--id-lanes", type=int, help="for pairs: over how many tasks to spread each message's hits of an hour")
+    option("--lanes", type=int, help="with --max-lateness: over how many tasks to spread each reference and hour")
+    option("--id-lanes", type=int, help="with --max-lateness: the same for each message's hits of an hour")
     return parser
 
 

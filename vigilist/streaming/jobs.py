@@ -1,17 +1,24 @@
-"""Reading an inbox folder as a stream, and the two ways in which a stream is stored."""
+"""Reading an inbox folder as a stream, and the ways in which a stream is stored."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from vigilist.session import using_shuffle_partitions
+from vigilist.sources.files import Folder
 from vigilist.sources.schemas import SCHEMAS, Schema, ddl
 from vigilist.sources.scratch import scratch_scope
 from vigilist.sources.upsert_table import UpsertTable
 
+# This many folders of a history, each with equally many batches, are copied into one.
+_FOLDERS_PER_MERGE = 16
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
     """The Parquet files that arrive below a folder, as a stream with the table's declared schema.
@@ -63,6 +70,62 @@ class AppendJob(StreamJob):
         return writer.partitionBy(*self.partition_by)
 
 
+def _spans(batches: int) -> list[range]:
+    """The batch ids in each folder of a history of so many batches. The folders are logarithmically few."""
+    if not batches:
+        return []
+    width = 1
+    while batches % (width * _FOLDERS_PER_MERGE) == 0:
+        width *= _FOLDERS_PER_MERGE
+    return [*_spans(batches - width), range(batches - width, batches)]
+
+
+@dataclass(frozen=True)
+class HistoryJob(StreamJob):
+    """Remembers the whole stream in Parquet, and adds what each batch makes with it to a table, exactly once.
+
+    ``added_rows`` turns a batch and all rows before it into rows of the ``schema``. The history takes no
+    memory between batches. A folder gets its name only when it is complete, so renaming one must be atomic.
+    """
+
+    schema: StructType
+    added_rows: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def result(self) -> DataFrame:
+        return self.rows.sparkSession.read.schema(self.schema).parquet(f"{self.folder}/table").drop("batch")
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = Folder(spark, self.folder)
+
+        def written_once(name: str, rows: Callable[[], DataFrame]) -> str:
+            if not folder.has(name):
+                draft = f"_draft-{uuid.uuid4().hex}"
+                rows().write.parquet(f"{folder.path}/{draft}")
+                folder.rename(draft, name)
+            return f"{folder.path}/{name}"
+
+        def history(spans: Sequence[range]) -> DataFrame:
+            paths = [written_once(f"history/{span[0]}-{span[-1]}", partial(content, span)) for span in spans]
+            return spark.read.schema(batch.schema).parquet(*paths)
+
+        def content(span: range) -> DataFrame:
+            if batch_id in span:
+                return batch
+            if len(span) == 1:
+                raise FileNotFoundError(f"batch {span[0]} is missing from the history in {folder.path}")
+            width = len(span) // _FOLDERS_PER_MERGE
+            return history([range(first, first + width) for first in span[::width]])
+
+        arrived = history([range(batch_id, batch_id + 1)])
+        earlier = history(_spans(batch_id)) if batch_id else arrived.limit(0)
+        written_once(f"table/batch={batch_id}", lambda: self.added_rows(arrived, earlier))
+
+    def _writer(self) -> DataStreamWriter:
+        Folder(self.rows.sparkSession, self.folder).make_subfolder("table")
+        return self.rows.writeStream.foreachBatch(self.store_batch)
+
+
 @dataclass(frozen=True)
 class UpsertJob(StreamJob):
     """Keeps an ``UpsertTable`` current.

@@ -1,20 +1,23 @@
-"""Pairing the stream of messages with the stream of hits, on either key, in one stateful equi-join."""
+"""Pairing the stream of messages with the stream of hits, on either key, in one equi-join."""
 
 import json
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilist.functions.dates import as_instant, time_slot
+from vigilist.operators.joins import LANE_SIZE, fan_out_join, union_all
 from vigilist.plans.screening.links import keyed_hits, keyed_messages, same_reference
 from vigilist.session import shuffle_partitions
 from vigilist.sources.files import Folder
-from vigilist.streaming.jobs import AppendJob
+from vigilist.streaming.jobs import AppendJob, HistoryJob, StreamJob
 
 _HIT_COLUMNS = ("screened_at", "rule_id", "detected_name", "hit_result")
+_PAIR_COLUMNS = ("message_id", "created_at", *_HIT_COLUMNS)
 _JOIN_KEY = ("by_reference", "link", "lane", "slot")
 # The share of all rows that one key is expected to reach at worst.
 _HOT_SHARE = 1 / 3
@@ -54,6 +57,51 @@ def _in_lanes(linked: DataFrame, lanes: Column, is_crowd: Column) -> DataFrame:
     return linked.withColumn("lane", F.explode(F.when(is_crowd, one_lane).otherwise(every_lane)))
 
 
+def _linked_messages(sent: DataFrame) -> DataFrame:
+    timed = sent.select("message_id", "ref_key", "created_at", as_instant("created_at").alias("sent"), "slot")
+    return _under_each_key(timed, "ref_key", "message_id")
+
+
+def _linked_hits(raised: DataFrame) -> DataFrame:
+    """Each hit under its keys, in both slots in which its messages can lie."""
+    slots = F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot")
+    timed = raised.select("origin_id", "txn_key", *_HIT_COLUMNS, as_instant("screened_at").alias("raised"), slots)
+    return _under_each_key(timed, "txn_key", "origin_id")
+
+
+def _pairs_of_batch(batch: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs of which the message, the hit or both are in the batch."""
+    arrived, first, last = batch.agg(F.count("*"), F.min("slot") - 1, F.max("slot") + 1).first()
+    near = earlier.where(F.col("slot").between(first, last))
+    # New messages meet all hits, and earlier messages meet the new ones.
+    sent, raised = [], []
+    for meeting, (messages, hits) in enumerate([(batch, batch.union(near)), (near, batch)]):
+        sent.append(_linked_messages(messages.where(F.isnotnull("created_at"))).withColumn("meeting", F.lit(meeting)))
+        raised.append(_linked_hits(hits.where(F.isnotnull("screened_at"))).withColumn("meeting", F.lit(meeting)))
+
+    # A key is hot as soon as it makes more pairs than one task's share of the batch has rows.
+    lane_size = min(arrived // shuffle_partitions(batch.sparkSession) + 1, LANE_SIZE)
+    met = fan_out_join(union_all(sent), union_all(raised), ["link", "by_reference", "slot", "meeting"], lane_size)
+    in_time = F.col("screened_at").between(F.col("created_at"), F.col("created_at") + F.lit(within))
+    return met.where(in_time & (F.col("by_reference") | ~same_reference())).select(*_PAIR_COLUMNS)
+
+
+def _pairs_in_state(
+    sent: DataFrame, raised: DataFrame, within: timedelta, max_lateness: str | None, reference_lanes: int, id_lanes: int
+) -> DataFrame:
+    """The pairs from a streaming join, whose watermark lets it forget rows."""
+    lanes = F.when(F.col("by_reference"), reference_lanes).otherwise(id_lanes)
+    sent = _in_lanes(_linked_messages(sent), lanes, is_crowd=F.col("by_reference"))
+    raised = _in_lanes(_linked_hits(raised), lanes, is_crowd=~F.col("by_reference"))
+    if max_lateness:
+        sent, raised = sent.withWatermark("sent", max_lateness), raised.withWatermark("raised", max_lateness)
+
+    same_key = [sent[column] == raised[column] for column in _JOIN_KEY]
+    in_time = F.col("raised").between(F.col("sent"), F.col("sent") + F.lit(within))
+    not_paired_twice = sent["by_reference"] | ~same_reference()
+    return sent.join(raised, [*same_key, in_time, not_paired_twice]).select(*_PAIR_COLUMNS)
+
+
 def message_hit_pairs(
     messages: DataFrame,
     hits: DataFrame,
@@ -62,47 +110,36 @@ def message_hit_pairs(
     max_lateness: str | None = None,
     reference_lanes: int | None = None,
     id_lanes: int | None = None,
-) -> AppendJob:
+) -> StreamJob:
     """Pair each message with the hits that follow it ``within`` a given time.
 
-    By default all rows are remembered, so no pair is ever lost. A ``max_lateness`` such as '4 days'
-    bounds the state, and drops rows that come later still.
-
     The join key includes a time slot, so a hit looks at two slots of its key and not at its whole past.
-    Any reference may turn into a placeholder that very many messages share, so the messages of every
-    reference and slot are dealt into ``reference_lanes``, at the price of keeping each hit that often.
-    ``id_lanes`` does the same for the different hits of one message. Both affect speed only, and by default
-    grow with the root of the session's shuffle partitions.
+
+    By default every row is remembered, once and in Parquet, so no pair is ever lost. Each batch is joined
+    with the earlier rows of its period, and only the keys that are hot in that join are dealt into lanes.
+
+    A ``max_lateness`` such as '4 days', given from the first start on, keeps just that much in streaming state
+    and drops rows that come later still. The state is laid out before any key is known to be hot, so the
+    messages of every reference and slot are dealt into ``reference_lanes``, at the price of keeping each hit
+    that often. ``id_lanes`` does the same for the different hits of one message. Both affect speed only, and
+    by default grow with the root of the session's shuffle partitions. A job that has such state stays with it.
     """
     balanced = balanced_lanes(shuffle_partitions(messages.sparkSession))
     asked = (reference_lanes, max(balanced, _LEAST_REFERENCE_LANES)), (id_lanes, balanced)
     counts = [default if count is None else count for count, default in asked]
     if min(counts) < 1:
         raise ValueError("each key needs at least one lane")
-    reference_lanes, id_lanes = _first_choice(Folder(messages.sparkSession, folder), counts)
-    lanes = F.when(F.col("by_reference"), reference_lanes).otherwise(id_lanes)
     sent = keyed_messages(messages.where(F.isnotnull("created_at"))).select(
-        "message_id",
-        "ref_key",
-        "created_at",
-        as_instant("created_at").alias("sent"),
-        time_slot("created_at", within).alias("slot"),
+        "message_id", "ref_key", "created_at", time_slot("created_at", within).alias("slot")
     )
-    own_slot = time_slot("screened_at", within)
     raised = keyed_hits(hits.where(F.isnotnull("screened_at"))).select(
-        "origin_id",
-        "txn_key",
-        *_HIT_COLUMNS,
-        as_instant("screened_at").alias("raised"),
-        F.explode(F.array(own_slot - 1, own_slot)).alias("slot"),
+        "origin_id", "txn_key", *_HIT_COLUMNS, time_slot("screened_at", within).alias("slot")
     )
-    sent = _in_lanes(_under_each_key(sent, "ref_key", "message_id"), lanes, is_crowd=F.col("by_reference"))
-    raised = _in_lanes(_under_each_key(raised, "txn_key", "origin_id"), lanes, is_crowd=~F.col("by_reference"))
-    if max_lateness:
-        sent, raised = sent.withWatermark("sent", max_lateness), raised.withWatermark("raised", max_lateness)
 
-    same_key = [sent[column] == raised[column] for column in _JOIN_KEY]
-    in_time = F.col("raised").between(F.col("sent"), F.col("sent") + F.lit(within))
-    not_paired_twice = sent["by_reference"] | ~same_reference()
-    pairs = sent.join(raised, [*same_key, in_time, not_paired_twice])
-    return AppendJob(pairs.select("message_id", "created_at", *_HIT_COLUMNS), folder)
+    home = Folder(messages.sparkSession, folder)
+    if max_lateness and home.has("history"):
+        raise ValueError("a job that was started without max_lateness needs a new folder to get one")
+    if max_lateness or home.has("lanes.json"):
+        return AppendJob(_pairs_in_state(sent, raised, within, max_lateness, *_first_choice(home, counts)), folder)
+    rows = union_all([sent, raised])
+    return HistoryJob(rows, folder, rows.select(*_PAIR_COLUMNS).schema, partial(_pairs_of_batch, within=within))
