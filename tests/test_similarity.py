@@ -1,14 +1,16 @@
 """The similarity joins against comparing every text with every other."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 from vigilist.operators.similarity import edit_distance_pairs, trigram_similar_pairs
+from vigilist.sources.scratch import pin
 
 ALPHABET = "abc é語𠀁\n"
 
@@ -95,3 +97,39 @@ def test_no_similar_pair_is_missed(spark, threshold):
     found = trigram_similar_pairs(frame(spark, "t string", [(text,) for text in [*texts, None]]), "t", threshold)
     assert len(expected) > 150
     assert_same_rows([(*sorted([a, b]), value) for a, b, value in found.collect()], expected)
+
+
+@pytest.mark.parametrize("bucket_size", [0, 3])
+def test_no_similar_pair_is_missed_in_crowds_lanes_or_among_uncounted_trigrams(
+    spark, configured, monkeypatch, bucket_size
+):
+    configured({"spark.sql.shuffle.partitions": "23"})
+    monkeypatch.setattr("vigilist.operators.similarity._COMMON_TRIGRAMS", 100)
+    rng = random.Random(5)
+    texts = families(rng, list(range(3, 100, 4)), variants=6, max_edits=3)
+    texts += [f"long shared words of a company {number}" for number in range(60)]
+    texts += ["".join(rng.choices("ab", k=rng.randint(3, 14))) for _ in range(100)]
+    grams = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in texts if len(text) >= 3}
+    overlaps = [(a, b, len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in combinations(sorted(grams), 2)]
+    expected = [(a, b, shared / either) for a, b, shared, either in overlaps if 5 * shared >= 4 * either]
+
+    rows = frame(spark, "t string", [(text,) for text in texts])
+    found = trigram_similar_pairs(rows, "t", Fraction(4, 5), bucket_size)
+    assert len(expected) > 1500
+    assert_same_rows([(*sorted([a, b]), value) for a, b, value in found.collect()], expected)
+
+
+def test_neither_signatures_nor_single_trigrams_are_shuffled_for_ordinary_names(spark, configured, monkeypatch):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+
+    def noting_pin(rows):
+        plans.append(final_plan(rows))
+        return pin(rows)
+
+    monkeypatch.setattr("vigilist.operators.similarity.pin", noting_pin)
+    texts = families(random.Random(6), list(range(20, 40)), variants=4, max_edits=1)
+    found = trigram_similar_pairs(frame(spark, "t string", [(text,) for text in texts]), "t", Fraction(4, 5))
+    ran = "\n".join([*plans, final_plan(found)])
+    assert not found.isEmpty()
+    assert not re.search(r"Exchange hashpartitioning\(_signature|SortMergeJoin [^\n]*gram#", ran)

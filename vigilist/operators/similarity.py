@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilist.functions.text import ColumnOrName
-from vigilist.operators.joins import skew_join, spread
+from vigilist.operators.joins import fan_out_join, skew_join, spread
+from vigilist.session import shuffle_partitions
 from vigilist.sources.scratch import pin
 
 # Texts that share a bucket agree on all but one part in this many.
@@ -25,6 +26,16 @@ _BUCKET_SIZE = 256
 # Sets with more trigrams than this are signed by pairs of trigrams; triples would be too many.
 _LARGE_SET = 64
 
+# Bounds the broadcast trigram frequencies. The others count as equally rare; any order finds all pairs.
+_COMMON_TRIGRAMS = 100_000
+_TRIGRAM_BITS = 31
+
+# About as many signatures as a task sorts in 100 MB of memory.
+_SIGNATURES_PER_TASK = 1_000_000
+
+# A signature with more indexed texts than this is compared in a join over many tasks instead of in one array.
+_TRIGRAM_BUCKET_SIZE = 2_000
+
 
 def _join_signatures(left: DataFrame, right: DataFrame) -> DataFrame:
     """Spark's size estimates ignore how signatures multiply rows, so it must not pick a broadcast here."""
@@ -145,68 +156,127 @@ def trigrams(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
 
 
-def _ranked_trigrams(texts: DataFrame) -> DataFrame:
-    """Per text its trigrams from rare to common, their number, and a 64-bit map of their hashes."""
-    grams = texts.withColumn("gram", F.explode(trigrams("text"))).withColumn("gram", F.xxhash64("gram"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+def _spare(size: Column, may_lack: Fraction) -> Column:
+    """How many of a text's trigrams a partner can be without, if it may lack that share of them."""
+    return _div(size * may_lack.numerator, may_lack.denominator)
+
+
+def _signature_tasks(texts: DataFrame, threshold: Fraction) -> tuple[int, int]:
+    """The number of texts, and of tasks that can sort their signatures in memory."""
+    size = F.greatest(F.length("text").cast("long") - 2, F.lit(0))
+    spare = _spare(size, 1 - threshold).cast("double")
+    pairs = (spare + 1) * (spare + 2) / 2
+    signatures = F.when(size > _LARGE_SET, pairs).otherwise(pairs * (spare + 3) / 3)
+    count, tasks = texts.agg(F.count("*"), F.ceil(F.sum(signatures) / _SIGNATURES_PER_TASK)).first()
+    return count, max(tasks or 0, shuffle_partitions(texts.sparkSession))
+
+
+def _ranked_trigrams(texts: DataFrame, tasks: int) -> DataFrame:
+    """Per text its trigrams from rare to common, their number, and a 64-bit map of their hashes.
+
+    A ranked trigram is one number, with its hash in the low bits and its frequency above them.
+    """
+    gram = F.shiftrightunsigned(F.xxhash64("gram"), 64 - _TRIGRAM_BITS)
+    grams = texts.repartition(tasks, "id").select("id", F.explode(trigrams("text")).alias("gram"))
+    grams = grams.withColumn("gram", gram)
+    common = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(_COMMON_TRIGRAMS)
+    ranked = F.shiftleft(F.coalesce("count", F.lit(0)), _TRIGRAM_BITS).bitwiseOR(F.col("gram"))
     # Two fillers that all texts share let even a single trigram make up a triple.
     return (
-        spread(skew_join(grams, grams.groupBy("gram").count(), ["gram"]), "id")
-        .groupBy("id", "text")
+        grams.join(F.broadcast(common), "gram", "left")
+        .groupBy("id")
         .agg(
-            F.concat(by_rarity, F.lit([0, 0])).alias("rarest_first"),
+            F.concat(F.sort_array(F.collect_list(ranked)), F.lit([0, 0])).alias("rarest_first"),
             F.count("*").alias("size"),
             F.bit_or(F.expr("shiftleft(1L, int(pmod(gram, 64)))")).alias("bitmap"),
         )
     )
 
 
-def _trigram_signatures(ranked: DataFrame, side: str, may_lack: Fraction, by_pairs: Column) -> DataFrame:
+def _trigram_signatures(texts: DataFrame, threshold: Fraction, may_differ: Fraction) -> DataFrame:
     """Hash every choice of trigrams that could be the rarest three (or two) shared with a partner.
 
-    ``may_lack`` is the largest share of the text's trigrams that a partner can be without.
+    A choice is ``indexed`` if that partner can be as large as the text, or larger. The signatures are never
+    shuffled: a text travels once for each possible ``lead``, the first of the three, and is signed where it
+    arrives. A lead in more than one task's share of the texts is split into lanes by the second trigram.
     """
-    spare = _div(F.col("size") * may_lack.numerator, may_lack.denominator)
-    second = F.col("second")
-    thirds = F.when(F.col("by_pairs"), F.array(second)).otherwise(F.sequence(second + 1, spare + 2))
-    chosen = [F.get("rarest_first", F.col(position)) for position in ("first", "second", "third")]
+    text_count, tasks = _signature_tasks(texts, threshold)
+    texts_per_lane = text_count // shuffle_partitions(texts.sparkSession) + 1
+    size, width, first, second = map(F.col, ("size", "width", "first", "second"))
+
+    def width_for(is_large: Column) -> Column:
+        return F.when(is_large, 2).otherwise(3)
+
+    def hash_of(ranked: Column) -> Column:
+        return ranked.bitwiseAND(2**_TRIGRAM_BITS - 1).cast("int")
+
+    own_width = width_for(size > _LARGE_SET)
+    partner_width = width_for(size * threshold.denominator > _LARGE_SET * threshold.numerator)
+    spare = F.when(width == own_width, _spare(size, 1 - threshold)).otherwise(_spare(size, may_differ))
+    led = (
+        _ranked_trigrams(texts, tasks)
+        .withColumn("width", F.explode(F.array_distinct(F.array(own_width, partner_width))))
+        .select("*", F.posexplode(F.slice("rarest_first", 1, spare + 1)).alias("first", "lead"))
+        .select(
+            *("id", "size", "bitmap", "width", "first"),
+            hash_of(F.col("lead")).alias("lead"),
+            (_div(F.shiftrightunsigned("lead", _TRIGRAM_BITS), texts_per_lane) + 1).alias("lanes"),
+            F.transform(F.slice("rarest_first", first + 2, spare + width - first - 1), hash_of).alias("rest"),
+        )
+        .withColumn("lane", F.explode(F.array_distinct(F.transform("rest", lambda gram: gram % F.col("lanes")))))
+        .repartition(tasks, "lead", "lane")
+    )
+    last = F.size("rest") - 1
+    thirds = F.when(width == 2, F.array(second)).otherwise(F.sequence(second + 1, last))
     return (
-        ranked.withColumn("by_pairs", by_pairs)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
-        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, spare + 1)))
+        led.withColumn("second", F.explode(F.sequence(F.lit(0), last - (width - 2))))
+        .where(F.get("rest", second) % F.col("lanes") == F.col("lane"))
         .withColumn("third", F.explode(thirds))
         .select(
-            *[F.col(column).alias(f"{column}_{side}") for column in ("id", "size", "bitmap")],
-            F.xxhash64(*chosen).alias("_signature"),
+            *("id", "size", "bitmap", "lead", "lane"),
+            F.xxhash64("width", "lead", F.get("rest", second), F.get("rest", F.col("third"))).alias("_signature"),
+            (first + 1 + F.col("third") < _spare(size, may_differ) + width).alias("indexed"),
         )
     )
 
 
-def trigram_similar_pairs(rows: DataFrame, text: str, threshold: Fraction) -> DataFrame:
+def _signature_mates(signed: DataFrame, may_differ: Fraction, bucket_size: int) -> DataFrame:
+    """The ids of the texts with close bitmaps that share a signature under which the smaller one is indexed."""
+    a, b, indexed, crowded = map(F.col, ("a", "b", "indexed", "crowded"))
+    is_smaller = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["id"] < b["id"]))
+    differing_bits = F.bit_count(a["bitmap"].bitwiseXOR(b["bitmap"]))
+    is_close = (differing_bits * may_differ.denominator <= (a["size"] + b["size"]) * may_differ.numerator) & is_smaller
+    ids = a["id"].alias("id_a"), b["id"].alias("id_b")
+
+    # Lead and lane follow from the signature; naming them shows Spark that each bucket already lies in one task.
+    bucket, text = Window.partitionBy("_signature", "lead", "lane"), F.struct("id", "size", "bitmap")
+    compared = pin(
+        signed.withColumn("crowded", F.count_if(indexed).over(bucket) > bucket_size)
+        .withColumn("mates", F.collect_list(F.when(indexed & ~crowded, text)).over(bucket))
+        .select("_signature", indexed, crowded, text.alias("b"), F.explode_outer("mates").alias("a"))
+        .where(crowded | is_close)
+        .select(*ids, F.when(crowded, F.struct("_signature", indexed, b)).alias("waiting"))
+        .distinct()
+    )
+    crowd = compared.where(F.isnotnull("waiting")).select("waiting.*")
+    smaller, larger = crowd.where(indexed).select("_signature", b.alias("a")), crowd.drop("indexed")
+    in_crowds = fan_out_join(larger, smaller, ["_signature"]).where(is_close).select(*ids)
+    return compared.where(F.isnull("waiting")).select("id_a", "id_b").union(in_crowds).distinct()
+
+
+def trigram_similar_pairs(
+    rows: DataFrame, text: str, threshold: Fraction, bucket_size: int = _TRIGRAM_BUCKET_SIZE
+) -> DataFrame:
     """Every pair of different texts whose trigram sets reach the Jaccard threshold, once.
 
     Returns ``text_a``, ``text_b`` and ``similarity``. With trigrams ordered from rare to common, two
     similar texts must share three of their first few (Wang, Li and Feng, SIGMOD 2012). Of the texts
-    that do, most are dismissed inside the join because their bitmaps differ in too many places.
+    that do, most are dismissed on the spot because their bitmaps differ in too many places.
     """
-    texts = spread(rows.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).dropna(), "id").distinct()
-    ranked, size = _ranked_trigrams(texts), F.col("size")
+    texts = pin(rows.select(F.col(text).alias("text")).dropna().distinct())
+    texts = texts.select(F.xxhash64("text").alias("id"), "text")
     may_differ = (1 - threshold) / (1 + threshold)
-
-    partner_may_be_large = size * threshold.denominator > _LARGE_SET * threshold.numerator
-    either_scheme = F.explode(F.array_distinct(F.array(size > _LARGE_SET, partner_may_be_large)))
-    smaller = _trigram_signatures(ranked, "a", may_differ, either_scheme)
-    larger = _trigram_signatures(ranked, "b", 1 - threshold, size > _LARGE_SET)
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    differing_bits = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
-    met = (
-        _join_signatures(larger, smaller)
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
-        .where(differing_bits * may_differ.denominator <= (size_a + size_b) * may_differ.numerator)
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    met = _signature_mates(_trigram_signatures(texts, threshold, may_differ), may_differ, bucket_size)
     for side in "ab":
         met = skew_join(met, texts.toDF(f"id_{side}", f"text_{side}"), [f"id_{side}"])
 
